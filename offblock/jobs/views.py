@@ -19,6 +19,6 @@ def publish_views(flights: DataFrame, as_of: datetime, hub: str = DEFAULT_HUB) -
     unified_kpis(flights.sparkSession.table(BASE_VIEW), as_of).createOrReplaceTempView(KPI_VIEW)
 
 
-def query_views(spark: SparkSession, sql: str, **parameters: Any) -> DataFrame:
+def query_views(spark: SparkSession, sql: str, /, **parameters: Any) -> DataFrame:
     """Run Spark SQL with ``:name`` markers. Parameters are bound as values and never read as SQL."""
     return spark.sql(sql, args=parameters)

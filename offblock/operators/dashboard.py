@@ -1,7 +1,7 @@
 """The tables behind the operations dashboard.
 
 Here a whole flight is in a window if its later event is, unlike in the warehouse ranking. Each table is
-computed for every window and airline choice at once; ``for_selection`` picks out what one page shows.
+computed for every window and airline choice at once; ``screens`` picks out what one page shows.
 """
 
 from datetime import datetime
@@ -30,23 +30,6 @@ from offblock.operators.windows import for_window, in_windows, window_table
 
 SELECTION = ["window_type", "airline_choice"]
 
-# Column headers of the dashboard's tables.
-SCORECARD_HEADERS = {
-    "position": "Rank",
-    "airline_name": "Airline Name",
-    "flights": "Flights",
-    "ota_pct": "OTA %",
-    "otd_pct": "OTD %",
-    "avg_delay_min": "Avg Delay",
-    "score": "Score",
-}
-ROUTE_HEADERS = {"route": "Route", "flights": "Flights", "on_time_pct": "On-Time %", "avg_delay_min": "Avg Delay"}
-
-
-def for_selection(table: DataFrame, window: str, airline: str | None = None) -> DataFrame:
-    """The rows of a dashboard table for one window and airline. Spark filters before it aggregates."""
-    return for_window(table, window).where(F.col("airline_choice") == (airline or ALL_AIRLINES))
-
 
 def list_airlines(base: DataFrame, as_of: datetime) -> DataFrame:
     """Each window's airline menu: ``All Airlines``, then the codes in order."""
@@ -122,15 +105,6 @@ def selected_airline_scorecard(base: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def sort_scorecard(scorecard: DataFrame, by: str = "position") -> DataFrame:
-    """Order each window by position, or by ``ota_pct``, ``flights`` or ``score``, highest first."""
-    choices = ("position", "ota_pct", "flights", "score")
-    if by not in choices:
-        raise ValueError(f"can't sort the scorecard by {by!r}; choose one of {', '.join(choices)}")
-    leading = [] if by == "position" else [F.desc_nulls_last(by)]
-    return scorecard.orderBy("window_type", *leading, "position")
-
-
 def route_performance(
     base: DataFrame, as_of: datetime, best: int = 10, worst: int = 5, min_flights: int = 3
 ) -> DataFrame:

@@ -27,6 +27,13 @@ from offblock.schemas import KPI_COLUMNS
 # The dimensions by which an on-time rate is broken down, and their base columns.
 BREAKDOWNS = {"route": "route", "hour": "dep_hour"}
 
+# The ways to order a report within each window. Values go from high to low.
+REPORT_ORDERS = {
+    "airline": ["airline_iata", "metric_name"],
+    "metric": ["metric_name", "airline_iata"],
+    "value": ["metric_name", "metric_value", "airline_iata"],
+}
+
 
 def otd_report(base: DataFrame, as_of: datetime) -> DataFrame:
     """On-time departure rate per airline: overall, by route and by scheduled hour."""
@@ -115,19 +122,11 @@ def unify_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def in_report_order(kpis: DataFrame, by: str = "airline", first: int | None = None) -> DataFrame:
-    """Sort long KPI rows for reading, whole or as a preview of the ``first`` rows.
-
-    Within a window, ``by`` is "airline" (then metric), "metric" (then airline) or "value" (per metric,
-    highest first).
-    """
-    orders = {
-        "airline": ["airline_iata", F.asc_nulls_last("metric_name")],
-        "metric": [F.asc_nulls_last("metric_name"), "airline_iata"],
-        "value": [F.asc_nulls_last("metric_name"), F.desc_nulls_last("metric_value"), "airline_iata"],
-    }
-    if by not in orders:
-        raise ValueError(f"unknown report order {by!r}; choose one of {', '.join(orders)}")
-    ordered = kpis.orderBy("window_type", *orders[by])
+    """Sort long KPI rows by one of ``REPORT_ORDERS``, whole or as a preview of the ``first`` rows."""
+    if by not in REPORT_ORDERS:
+        raise ValueError(f"unknown report order {by!r}; choose one of {', '.join(REPORT_ORDERS)}")
+    order = [(F.desc_nulls_last if name == "metric_value" else F.asc_nulls_last)(name) for name in REPORT_ORDERS[by]]
+    ordered = kpis.orderBy("window_type", *order)
     return ordered if first is None else ordered.limit(first)
 
 

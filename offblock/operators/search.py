@@ -25,20 +25,6 @@ SEARCH_LIMIT = 20
 # The shortlist holds at most ``limit`` rows per request. Up to this many rows, it is broadcast.
 MAX_BROADCAST_ROWS = 100_000
 
-# Column headers of the search results.
-SEARCH_HEADERS = {
-    "flight_iata": "Flight",
-    "airline_name": "Airline",
-    "route": "Route",
-    "flight_status": "Status",
-    "departure_delay_min": "Dep Delay (min)",
-    "arrival_delay_min": "Arr Delay (min)",
-    "scheduled_departure": "Sched Dep",
-    "actual_departure": "Actual Dep",
-    "scheduled_arrival": "Sched Arr",
-    "actual_arrival": "Actual Arr",
-}
-
 _SEARCHED = ["flight_iata", "airline_name", "route"]
 _GRAM_LENGTH = 3
 

@@ -4,3 +4,22 @@ Queries that run a job write to a new folder in scratch space, leave the inputs
 read back. Beside most queries lies a ``.sql`` file of the same name, which states the result independently
 in DuckDB's SQL; see ``statements``.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+TOPICS = ("feed", "warehouse", "kpis", "dashboard", "reports", "history", "analysis", "streams", "models")
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+    }

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.base import enrich_flights
 from offblock.plans.common import AS_OF
+from offblock.sources.inputs import INPUT_SCHEMAS
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 NOON = datetime(2024, 1, 30, 12)
@@ -139,7 +140,7 @@ def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
 def base_of(spark: SparkSession, flights: Sequence[dict]) -> DataFrame:

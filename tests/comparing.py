@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Iterable
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from offblock.plans.common import AS_OF
 from offblock.plans.statements import statement
 from offblock.sources.inputs import INPUT_SCHEMAS, input_path
 
@@ -26,6 +28,26 @@ def stated(data_dir: str, name: str, **tables: pa.Table) -> pa.Table:
     return duck(data_dir, statement(name), **tables)
 
 
+def stated_snapshots(data_dir: str, times: list[datetime], flights: pa.Table | None = None) -> pa.Table:
+    """The snapshots of ``times``: of all ``flights`` if given, else of the folder's flights known at each time."""
+
+    def snapshot(time: datetime) -> pa.Table:
+        known = duck(data_dir, f"FROM flights WHERE ingestion_time <= '{time}'") if flights is None else flights
+        kpis = statement("unified_kpis").replace(str(AS_OF), str(time))
+        stored = "SELECT * REPLACE (metric_value::DECIMAL(12, 2) AS metric_value)"
+        return duck(data_dir, f"{stored} FROM ({kpis}) WHERE metric_name IS NOT NULL", flights=known)
+
+    return pa.concat_tables(map(snapshot, times))
+
+
+def assert_flight_table(table: DataFrame, data_dir: str, added: pa.Table) -> None:
+    """The table holds the folder's flights unchanged and ``added`` under new ids, with no id twice."""
+    rows = table.toArrow()
+    assert_same_rows(duck(data_dir, "FROM result SEMI JOIN flights USING (id)", result=rows), duck(data_dir, "FROM flights"))
+    assert_same_rows(duck(data_dir, "SELECT * EXCLUDE (id) FROM result ANTI JOIN flights USING (id)", result=rows), added)
+    assert len(rows["id"].drop_null().unique()) == len(rows)
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """Rows as sorted tuples."""
     if isinstance(rows, DataFrame):

@@ -1,26 +1,17 @@
 """Every ready-made query with a fixed result equals the SQL statement beside it."""
 
-import importlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from offblock.plans import catalog
 from offblock.plans.statements import statement_files
 from tests.comparing import assert_same_rows, stated
 
-
-def _stated_queries() -> dict[str, Callable]:
-    modules = {
-        name: importlib.import_module(f"offblock.plans.{path.parent.name}")
-        for name, path in statement_files().items()
-    }
-    return {name: getattr(module, name) for name, module in modules.items() if hasattr(module, name)}
-
-
-QUERIES = _stated_queries()
+QUERIES = {name: query for name, query in catalog().items() if name in statement_files()}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
