@@ -10,12 +10,15 @@ WHITE_SPACE = (
 )
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; ``trim`` alone removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    spaces = F.lit(WHITE_SPACE)
+    # Few texts are padded, and looking at both ends costs far less than btrim does.
+    is_padded = spaces.contains(F.substring(text, 1, 1)) | spaces.contains(F.substring(text, -1, 1))
+    return F.when(is_padded, F.btrim(text, spaces)).otherwise(text)
 
 
-def clean_text(text: Column | str, limit: int) -> Column:
+def clean_text(text: Column, limit: int) -> Column:
     """Strip ``text`` and cut it to ``limit`` characters. Blank text becomes null."""
     return F.nullif(F.substring(strip(text), 1, limit), F.lit(""))
 

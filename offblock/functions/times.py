@@ -23,6 +23,9 @@ _ISO_TIME = (
     r"\p{IsWhite_Space}*\z"
 )
 
+# The form that nearly all feed times have. It needs no conversion.
+_USUAL_TIME = r"^[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\+00:00|Z|)\z"
+
 
 def timestamp(moment: datetime) -> Column:
     """A literal time; ``lit`` would read a naive ``datetime`` in the machine's zone."""
@@ -32,14 +35,13 @@ def timestamp(moment: datetime) -> Column:
 def parse_utc(text: Column) -> Column:
     """Parse an ISO 8601 date or time and convert it to UTC. No offset means UTC.
 
-    Other text and impossible dates give null. The pattern is needed because a bare cast would accept
+    Other text and impossible dates give null. The patterns are needed because a bare cast would accept
     ``2024`` and ignore the offset.
     """
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, _ISO_TIME, 2)
-    shifted = local - F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
-    # Nearly all feed times are in UTC already, and need the pattern only once.
-    return F.when(text.endswith("+00:00") | text.endswith("Z"), local).otherwise(shifted)
+    offset = F.rpad(F.regexp_extract(text, _ISO_TIME, 2), 6, "+00:00").cast("interval hour to minute")
+    usual = F.substring(text, 1, len("yyyy-MM-ddTHH:mm:ss")).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_USUAL_TIME), usual).when(text.rlike(_ISO_TIME), local - offset)
 
 
 def micros(length: timedelta) -> int:

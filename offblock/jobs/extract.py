@@ -1,6 +1,8 @@
 """The extract step, and the quarantines for what ingest can't use."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +10,18 @@ from pyspark.sql import functions as F
 
 from offblock import schemas
 from offblock.config import DEFAULT_HUB, Paging
-from offblock.operators import pages as page_operators
+from offblock.operators.pages import (
+    extract_records,
+    is_good,
+    number_records,
+    page_slots,
+    parse_responses,
+    poll_stops,
+    screen_responses,
+    unwrap_records,
+)
 from offblock.operators.records import rejected_records
-from offblock.session import materialize
+from offblock.session import cached, materialize, spread
 from offblock.sources.table import MONTH, Table
 
 logger = logging.getLogger(__name__)
@@ -23,53 +34,47 @@ class ExtractReport:
     extracted: int
 
 
-def parse_pages(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Parse each landed response once, for the several passes that the paging rules take."""
-    responses = page_operators.parse_responses(pages.distinct(), paging)
-    return materialize(responses.withColumn("body", F.when(~page_operators.is_good(), F.col("body"))), "responses")
-
-
-def report_polls(responses: DataFrame, paging: Paging = Paging()) -> tuple[int, int]:
-    """Count all polls and the failed ones, and log a warning if any failed."""
-    has_failed = F.col("failed").isNotNull()
-    example = F.max(F.when(has_failed, F.struct("poll_id", "failed.direction", "failed.page_offset")))
-    polls, failed, latest = (
-        page_operators.poll_stops(responses, paging).agg(F.count("*"), F.count_if(has_failed), example).first()
-    )
-    if failed:
-        logger.warning("%d of %d polls lack a page and are skipped, such as %s", failed, polls, latest.asDict())
-    return polls, failed
+@contextmanager
+def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[tuple[DataFrame, int, int]]:
+    """Give the extracted records, the number of polls and that of failed polls, parsing each body once."""
+    with cached(parse_responses(spread(pages), paging)) as responses:
+        has_failed = F.col("failed").isNotNull()
+        example = F.max(F.when(has_failed, F.struct("poll_id", "failed.direction", "failed.page_offset")))
+        stops = poll_stops(page_slots(responses, paging), paging)
+        polls, failed, missing = stops.agg(F.count("*"), F.count_if(has_failed), example).first()
+        if failed:
+            logger.warning("%d of %d polls lack a page and are skipped, such as %s", failed, polls, missing)
+        yield extract_records(responses, paging), polls, failed
 
 
 def extract_feed(pages: DataFrame, paging: Paging = Paging()) -> tuple[DataFrame, ExtractReport]:
     """Each successful poll's distinct raw records, numbered in list order. A failed poll stops no other."""
-    responses = parse_pages(pages, paging)
-    records = materialize(page_operators.extract_records(responses, paging), "extracted")
-    report = ExtractReport(*report_polls(responses, paging), extracted=records.count())
+    with extracting(pages, paging) as (extracted, polls, failed_polls):
+        records = materialize(extracted, "extracted")
+    report = ExtractReport(polls, failed_polls, records.count())
     logger.info("%s", report)
-    return page_operators.number_records(records), report
+    return number_records(records), report
 
 
 def page_quarantine(spark: SparkSession, path: str) -> Table:
     """A table of unusable responses, each with the reason."""
-    return Table(spark, path, f"{schemas.FEED_PAGES}, reason string", partition_by="polled_at", period=MONTH)
+    return Table(spark, path, f"{schemas.FEED_PAGES}, reason string", "polled_at", MONTH)
 
 
 def record_quarantine(spark: SparkSession, path: str) -> Table:
     """A table of rejected records, each with the reason."""
-    return Table(spark, path, f"{schemas.FEED_RECORDS}, reason string", partition_by="polled_at", period=MONTH)
+    return Table(spark, path, f"{schemas.FEED_RECORDS}, reason string", "polled_at", MONTH)
 
 
 def unwrap_pages(pages: DataFrame, quarantine: Table, paging: Paging = Paging()) -> DataFrame:
     """The records of all good responses, without paging rules. The other responses go to ``quarantine``."""
-    responses = parse_pages(pages, paging)
-    failed = responses.where(~page_operators.is_good()).withColumnRenamed("failure", "reason")
+    failed = screen_responses(spread(pages), paging).where(~is_good()).withColumnRenamed("failure", "reason")
     logger.info("%d responses newly quarantined", quarantine.create().append_unseen(failed).rows)
-    return page_operators.unwrap_records(responses)
+    return unwrap_records(parse_responses(pages.distinct(), paging))
 
 
 def quarantine_records(records: DataFrame, quarantine: Table, hub: str = DEFAULT_HUB) -> int:
-    """Add the records that ingest drops to ``quarantine``, unless they are there. Returns how many were added."""
-    added = quarantine.create().append_unseen(rejected_records(records, hub)).rows
+    """Add the records that ingest drops to ``quarantine``, unless they are there. Returns how many."""
+    added = quarantine.create().append_unseen(rejected_records(spread(records), hub)).rows
     logger.info("%d records newly quarantined", added)
     return added

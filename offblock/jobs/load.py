@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, Paging
-from offblock.jobs.extract import parse_pages, report_polls
+from offblock.jobs.extract import extracting
 from offblock.jobs.warehouse import Warehouse
-from offblock.operators.pages import LIST_ORDER, extract_records
-from offblock.operators.records import SIGHTING_ORDER, clean_records, flatten_records, is_valid, valid_sightings
+from offblock.operators.pages import LIST_ORDER
+from offblock.operators.records import (
+    DECIDING_COLUMNS,
+    DETAIL_COLUMNS,
+    SIGHTING_ORDER,
+    clean_records,
+    flatten_records,
+    is_valid,
+)
 from offblock.operators.skew import first_per_key, last_per_key
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
-from offblock.session import cached
+from offblock.session import cached, spread
 from offblock.sources.table import Change, Table, Version, with_new_ids
 
 logger = logging.getLogger(__name__)
@@ -40,17 +47,15 @@ def load_records(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HU
     The first write wins: a flight first seen as scheduled never gets its actual times, and so never enters
     a rate. ``upsert_latest_state`` is the alternative, and ``first_write_bias`` measures the difference.
     """
-    return _append_unseen_flights(warehouse.flights, flatten_records(records), SIGHTING_ORDER, hub)
+    return _append_unseen_flights(warehouse.flights, flatten_records(spread(records)), SIGHTING_ORDER, hub)
 
 
 def extract_and_load(
     warehouse: Warehouse, pages: DataFrame, hub: str = DEFAULT_HUB, paging: Paging = Paging()
 ) -> LoadReport:
     """Append the unseen flights of every poll in ``pages`` that succeeded. The first write wins."""
-    responses = parse_pages(pages, paging)
-    report_polls(responses, paging)
-    order = ["polled_at", "poll_id", *LIST_ORDER]
-    return _append_unseen_flights(warehouse.flights, extract_records(responses, paging), order, hub)
+    with extracting(pages, paging) as (extracted, _, _):
+        return _append_unseen_flights(warehouse.flights, extracted, ["polled_at", "poll_id", *LIST_ORDER], hub)
 
 
 def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> UpsertReport:
@@ -59,15 +64,17 @@ def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEF
     Only the days that have an update are rewritten; new flights on other days are appended.
     """
     table = warehouse.flights.create()
-    latest = last_per_key(valid_sightings(records, hub), FLIGHT_KEY, SIGHTING_ORDER)
+    valid = clean_records(flatten_records(spread(records)), DECIDING_COLUMNS).where(is_valid(hub))
     updates_by_period: dict[str, int] = {}
 
-    with cached(latest.select(*FEED_COLUMNS, F.col("polled_at").alias("ingestion_time"))) as sightings:
+    with cached(_as_flights(last_per_key(valid, FLIGHT_KEY, SIGHTING_ORDER))) as sightings:
         periods = table.periods_of(sightings)
 
         def plan(version: Version) -> Change:
             nonlocal updates_by_period
-            stored = table.read(periods, version).select(*FLIGHT_KEY, "id", F.col("ingestion_time").alias("stored_at"))
+            stored = table.matching(sightings, FLIGHT_KEY, periods, version).select(
+                *FLIGHT_KEY, "id", F.col("ingestion_time").alias("stored_at")
+            )
             updates = sightings.join(stored, FLIGHT_KEY).where(F.col("ingestion_time") > F.col("stored_at"))
             updates_by_period = dict(updates.groupBy(table.period()).count().collect())
             inserts = with_new_ids(sightings.join(stored, FLIGHT_KEY, "left_anti"), FLIGHT_KEY, version)
@@ -82,22 +89,26 @@ def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEF
 
 
 def _append_unseen_flights(table: Table, flat: DataFrame, order: list[str], hub: str) -> LoadReport:
-    cleaned = clean_records(flat.select(*order, *FEED_COLUMNS)).withColumn("valid", is_valid(hub))
-    # Invalid records fall into one group, so that the same pass counts them.
-    key = F.when(F.col("valid"), F.struct(*FLIGHT_KEY))
-    with cached(first_per_key(cleaned, [key], order, records=F.count("*"))) as firsts:
+    judged = clean_records(flat.select(*order, *FEED_COLUMNS), DECIDING_COLUMNS).withColumn("valid", is_valid(hub))
+    # Invalid records are grouped too, so that the same pass counts them.
+    with cached(first_per_key(judged, ["valid", *FLIGHT_KEY], order, records=F.count("*"))) as firsts:
         extracted, valid, periods = firsts.agg(
             F.zeroifnull(F.sum("records")),
             F.zeroifnull(F.sum(F.when(F.col("valid"), F.col("records")))),
             F.collect_set(F.when(F.col("valid"), table.period())),
         ).first()
-        flights = firsts.where("valid").select(*FEED_COLUMNS, F.col("polled_at").alias("ingestion_time"))
+        sightings = firsts.where("valid")
 
         def plan(version: Version) -> Change:
-            unseen = flights.join(table.read(periods, version), FLIGHT_KEY, "left_anti")
-            return Change(with_new_ids(unseen, FLIGHT_KEY, version))
+            unseen = sightings.join(table.matching(sightings, FLIGHT_KEY, periods, version), FLIGHT_KEY, "left_anti")
+            return Change(with_new_ids(_as_flights(unseen), FLIGHT_KEY, version))
 
         inserted = table.create().commit(plan).inserted
     report = LoadReport(extracted, inserted, skipped=valid - inserted)
     logger.info("%s", report)
     return report
+
+
+def _as_flights(chosen: DataFrame) -> DataFrame:
+    """Finish the cleaning. Most sightings are never chosen, so their details are never parsed."""
+    return clean_records(chosen, DETAIL_COLUMNS).select(*FEED_COLUMNS, F.col("polled_at").alias("ingestion_time"))

@@ -1,6 +1,6 @@
 """Unusual values in the history of KPI snapshots."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.config import SNAPSHOT_INTERVAL
@@ -22,31 +22,42 @@ def kpi_anomalies(history: DataFrame, threshold: float = 8.0, neighbours: int =
     that level moves when it does. A series that has hardly moved says little about itself, so the step is
     at least that of the same metric and window at other airlines.
     """
-    values = readings(history).withColumn("slot", floor_time("calculated_at", SNAPSHOT_INTERVAL))
-    # Series are ordered by slot, so the calendar bounds their length however often the job has run.
-    in_order = Window.partitionBy(*SERIES_KEY).orderBy("slot")
-    around = F.sort_array(F.collect_list("level").over(in_order.rowsBetween(-neighbours, neighbours)))
-    count = F.array_size("around")
-    expected = (F.get("around", F.shiftright(count - 1, 1)) + F.get("around", F.shiftright(count, 1))) / 2
-    step = F.nullifzero(F.abs(F.col("expected_value") - F.lag("expected_value").over(in_order)))
-    levels = materialize(
-        values.groupBy(*SERIES_KEY, "slot")
-        .agg(F.avg(F.col("metric_value")).cast("double").alias("level"))
-        .withColumn("around", around)
-        .withColumn("expected_value", expected)
-        .withColumns({"step": step, "metric": F.substring_index("metric_name", "|", 1)})
-        .withColumn("own_step", F.median("step").over(Window.partitionBy(*SERIES_KEY)))
-        .drop("level", "around"),
-        "kpi-levels",
-    )
+    slot = floor_time("calculated_at", SNAPSHOT_INTERVAL)
+    levels = materialize(_levels(history.withColumn("slot", slot), neighbours), "kpi-levels")
     peers = levels.groupBy("metric", "window_type").agg(F.percentile_approx("step", 0.5).alias("peer_step"))
-    typical = F.greatest("own_step", "peer_step", F.lit(_RESOLUTION))
-    normal = lookup(levels, peers, ["metric", "window_type"]).withColumn("typical_step", typical)
 
-    deviation = (F.col("metric_value") - F.col("expected_value")) / F.col("typical_step")
+    def deviation(value: str) -> Column:
+        return (F.col(value) - F.col("expected_value")) / F.col("typical_step")
+
+    # Only the few slots with an extreme beyond the threshold are joined back to their values.
+    suspects = (
+        lookup(levels, peers, ["metric", "window_type"])
+        .withColumn("typical_step", F.greatest("own_step", "peer_step", F.lit(_RESOLUTION)))
+        .where(F.greatest(deviation("highest"), -deviation("lowest")) > threshold)
+    )
     return (
-        lookup(values, normal, [*SERIES_KEY, "slot"])
+        lookup(readings(history).withColumn("slot", slot), suspects, [*SERIES_KEY, "slot"])
         .select(*SERIES_KEY, "calculated_at", "metric_value", "expected_value", "typical_step")
-        .withColumn("deviation", deviation)
+        .withColumn("deviation", deviation("metric_value"))
         .where(F.abs("deviation") > threshold)
     )
+
+
+def _levels(history: DataFrame, neighbours: int) -> DataFrame:
+    """One row per series and slot, so the calendar bounds a series' length however often the job has run."""
+    value = F.col("metric_value").cast("double")
+    in_order = Window.partitionBy(*SERIES_KEY).orderBy("slot")
+    around = F.array(*[F.lag("level", offset).over(in_order) for offset in range(-neighbours, neighbours + 1)])
+    count = F.array_size("around")
+    median = (F.get("around", F.shiftright(count - 1, 1)) + F.get("around", F.shiftright(count, 1))) / 2
+    step = F.abs(F.col("expected_value") - F.lag("expected_value").over(in_order))
+    return (
+        history.groupBy(*SERIES_KEY, "slot")
+        .agg(F.avg(value).alias("level"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+        .withColumn("around", F.sort_array(F.array_compact(around)))
+        .withColumn("expected_value", median)
+        .drop("level", "around")
+        .withColumn("step", F.when(step >= _RESOLUTION / 2, step))
+        .withColumn("own_step", F.median("step").over(Window.partitionBy(*SERIES_KEY)))
+        .withColumn("metric", F.substring_index("metric_name", "|", 1))
+    )

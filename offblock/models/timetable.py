@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from offblock.functions.times import timestamp
 from offblock.session import cached
 
 _HASHED_FEATURES = 1 << 15
+_CELLS_PER_TASK = 100_000
 
 
 def scheduled_before(cutoff: datetime) -> Column:
@@ -29,6 +30,7 @@ def fit_and_save(cells: DataFrame, features: list[str], learner: Estimator, pena
         inputCols=features, categoricalCols=features, outputCol="features", numFeatures=_HASHED_FEATURES
     )
     with cached(cells):
-        weight = cells.agg(F.sum("weight")).first()[0]
+        count, weight = cells.agg(F.count("*"), F.sum("weight")).first()
         learner.setWeightCol("weight").setStandardization(False).setRegParam(penalty / weight)
-        Pipeline(stages=[hasher, learner]).fit(cells).save(path)
+        # Every iteration is a job, so the cells shouldn't be spread more thinly than is worth a task.
+        Pipeline(stages=[hasher, learner]).fit(cells.coalesce(count // _CELLS_PER_TASK + 1)).save(path)

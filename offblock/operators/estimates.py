@@ -68,7 +68,7 @@ def frequent_feed_codes(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     Counts combine before the shuffle, which leaves so little to move that they are exact.
     """
     counts = (
-        records.groupBy(strip("flight.iata").alias("flight_iata"))
+        records.groupBy(strip(F.col("flight.iata")).alias("flight_iata"))
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("flight_iata") != "")
     )

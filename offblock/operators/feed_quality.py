@@ -11,39 +11,39 @@ from offblock.operators.records import flatten_records
 from offblock.schemas import FEED_PATHS, TEXT_LIMITS
 from offblock.session import materialize
 
+# What cleaning can find in a value, as bits of one small number.
+_FINDINGS = {"missing": 1, "blank": 2, "padded": 4, "too_long": 8, "unparseable": 16}
+
 
 def field_quality(records: DataFrame) -> DataFrame:
-    """Per day and feed field, how many values are missing, blank, padded, too long or no valid time."""
-    fields = [
-        F.struct(
-            F.lit(path).alias("field"),
-            F.col(column).alias("raw"),
-            F.lit(TEXT_LIMITS.get(column)).cast("int").alias("max_length"),
-        )
-        for column, path in FEED_PATHS.items()
-    ]
-    raw, text = F.col("raw"), F.col("text")
-    is_time = F.col("max_length").isNull()
-    return (
-        flatten_records(records.drop("poll_id", "direction"))
+    """Per day and feed field, how many values are missing, blank, padded, too long or no valid time.
+
+    Each record is reduced to its findings first, so that dropping repeated rows shuffles no text.
+    """
+    stripped = {f"stripped_{column}": strip(F.col(column)) for column in FEED_PATHS}
+    patterns = (
+        flatten_records(records)
+        .withColumns(stripped)
+        .select("record_id", day_of("polled_at").alias("day"), *map(_findings, FEED_PATHS))
         .distinct()
-        .select(day_of("polled_at").alias("day"), F.inline(F.array(*fields)))
-        .withColumn("text", strip(raw))
-        .withColumn("is_junk", is_time & (text != "") & parse_utc(text).isNull())
+        .groupBy("day", *FEED_PATHS)
+        .count()
+    )
+    fields = [F.struct(F.lit(path).alias("field"), F.col(column).alias("found")) for column, path in FEED_PATHS.items()]
+
+    def records_with(finding: str) -> Column:
+        applies = F.col("found").bitwiseAND(_FINDINGS[finding]) > 0
+        return F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(finding)
+
+    return (
+        patterns.select("day", "count", F.inline(F.array(*fields)))
         .groupBy("day", "field")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(raw.isNull()).alias("missing"),
-            F.count_if(text == "").alias("blank"),
-            F.count_if((text != "") & (text != raw)).alias("padded"),
-            F.count_if(F.col("max_length") < F.length(text)).alias("too_long"),
-            F.count(F.when(F.col("is_junk"), 1)).alias("unparseable"),
-        )
+        .agg(F.sum("count").alias("records"), *map(records_with, _FINDINGS))
     )
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
-    """Every member path and JSON type in the records of parsed responses: how often, and when it was seen.
+    """Every member path and JSON type in the records of screened responses: how often, and when it was seen.
 
     Records are first grouped by shape, that is by their keys and types. Only one example of each shape is
     then taken apart, a level of nesting at a time, down to any depth. Arrays are not entered.
@@ -79,6 +79,20 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def _findings(column: str) -> Column:
+    raw, text = F.col(column), F.col(f"stripped_{column}")
+    if column in TEXT_LIMITS:
+        fault = F.when(F.length(text) > TEXT_LIMITS[column], _FINDINGS["too_long"])
+    else:
+        fault = F.when(parse_utc(text).isNull(), _FINDINGS["unparseable"])
+    return (
+        F.when(raw.isNull(), _FINDINGS["missing"])
+        .when(text == "", _FINDINGS["blank"])
+        .otherwise(F.when(text != raw, _FINDINGS["padded"]).otherwise(0) + fault.otherwise(0))
+        .alias(column)
+    )
+
+
 def _members(objects: DataFrame) -> DataFrame:
     members = F.explode(F.col("value").cast("map<string, variant>")).alias("key", "member")
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offblock.config import Paging
 from offblock.operators.records import dedupe_observations, flatten_records
-from offblock.operators.skew import first_per_key, lookup, running_total
+from offblock.operators.skew import lookup, running_total
 from offblock.schemas import FEED_COLUMNS, FEED_RECORD
 
 DIRECTIONS = (0, 1)
@@ -17,138 +17,145 @@ PAGE_KEY = ["poll_id", "direction", "page_offset"]
 LIST_ORDER = ["direction", "page_offset", "position"]
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_ENVELOPES = "array<struct<data: array<string>, error: string, end_of: bigint>>"
 _EMPTY_ERRORS = ("", "{}", "[]")
 
 
-def parse_responses(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Add ``failure``, null for a good response, and its ``records`` as JSON texts with their ``size``.
+def screen_responses(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Add ``failure``, null for a good response, and a good one's ``records`` as JSON texts and ``size``."""
+    return _read_envelopes(pages, paging, "string").withColumn("size", F.array_size("records"))
 
-    Records stay text at this stage, so that one odd element can't void the rest of its page.
-    """
-    # from_json ignores text after the first value. Followed by a marker in an array, the body has to be
-    # one complete value for the marker to be read.
-    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end_of":'), F.col("response_id").cast("string"), F.lit("}]"))
-    envelope, marker = F.get("_parsed", 0), F.get("_parsed", 1)
-    is_object = envelope.isNotNull() & marker["end_of"].eqNullSafe(F.col("response_id"))
-    failure = (
-        F.when(F.col("attempt") > paging.max_attempts, "too_many_attempts")
-        .when(F.col("http_status").isNull(), "no_response")
-        .when(F.col("http_status") >= 400, "http_error")
-        .when(~is_object, "malformed_body")
-        .when(~envelope["error"].isin(*_EMPTY_ERRORS), "feed_error")
-    )
-    # The generator keeps Spark from copying the parser into every later filter.
-    parsed = pages.withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, _ENVELOPES, _STRICT_JSON))))
+
+def parse_responses(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Like ``screen_responses``, but ``records`` have the declared feed schema and replace the body."""
+    # One element that is no object voids a typed array. Only such a page is read element by element.
+    texts = F.from_json("body", "data array<string>", _STRICT_JSON)["data"]
+    one_by_one = F.transform(texts, lambda text: F.from_json(text, FEED_RECORD, _STRICT_JSON))
     return (
-        parsed.withColumn("failure", failure)
-        .withColumn("records", F.when(is_good(), envelope["data"]))
-        .withColumn("size", F.zeroifnull(F.array_size("records")))
-        .drop("_parsed")
+        _read_envelopes(pages, paging, f"struct<{FEED_RECORD}>")
+        .withColumn("records", F.coalesce("records", F.when(is_good(), one_by_one)))
+        .withColumn("size", F.array_size("records"))
+        .drop("body")
     )
 
 
 def is_good() -> Column:
-    """Whether a parsed response can be used."""
+    """Whether a screened or parsed response can be used."""
     return F.col("failure").isNull()
 
 
 def unwrap_records(responses: DataFrame) -> DataFrame:
-    """One row per record of every good response, with its ``position`` and its leaves as unchanged text."""
+    """One row per record of parsed responses, with its ``position`` and its leaves as unchanged text."""
     page = ["response_id", "polled_at", *PAGE_KEY]
-    return flatten_records(
-        responses.select(*page, F.posexplode("records").alias("position", "text")).select(
-            *page, "position", F.inline(F.array(F.from_json("text", FEED_RECORD, _STRICT_JSON)))
-        )
-    )
+    records = responses.select(*page, F.posexplode("records").alias("position", "record"))
+    return flatten_records(records.select(*page, "position", "record.*"))
+
 
+def page_slots(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Every page that a poll may have needed, with the first attempt that succeeded as ``taken``, if any.
 
-def best_pages(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """For each page that a poll could ask for, the first attempt that succeeded, without its records."""
-    offset = F.col("page_offset")
-    askable = F.col("direction").isin(*DIRECTIONS) & (offset >= 0) & (offset % paging.page_size == 0)
-    attempts = responses.where(is_good() & askable).select(*PAGE_KEY, "attempt", "response_id", "size")
-    return first_per_key(attempts, PAGE_KEY, ["attempt", "response_id"])
+    A poll may need the first page of both lists, and the page after any that was answered.
+    """
+    direction, offset = F.col("direction"), F.col("page_offset")
+    is_answer = is_good() & direction.isin(*DIRECTIONS) & (offset >= 0) & (offset % paging.page_size == 0)
+    attempt = F.struct("attempt", "response_id", F.zeroifnull("size").alias("size"))
+
+    def slot(direction: Column, offset: Column, answer: Column | None = None) -> Column:
+        return F.struct(direction.alias("direction"), offset.alias("page_offset"), F.lit(answer).alias("answer"))
+
+    slots = [
+        F.when(is_answer, slot(direction, offset, attempt)),
+        F.when(is_answer, slot(direction, offset + paging.page_size)),
+        *[slot(F.lit(first), F.lit(0)) for first in DIRECTIONS],
+    ]
+    return (
+        responses.select("poll_id", F.inline(F.array(*slots)))
+        .dropna(subset="direction")
+        .groupBy(*PAGE_KEY)
+        .agg(F.min("answer").alias("taken"))
+    )
 
 
-def poll_stops(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Per poll, where each list stops (``stop_0``, ``stop_1``) and the first page it needed but didn't get.
+def poll_stops(slots: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Per poll, the offsets at which its two lists stop, and the first page it needed but didn't get.
 
-    A list needs its first page and the successor of every full page. It stops at the least offset that is
-    needed but missing, or that holds a last page; so this takes aggregations, not a walk along the list.
+    A list stops at the least offset whose page is missing, short, or the last one allowed. That takes an
+    aggregation, not a walk along the list.
     """
-    offset, size = F.col("page_offset"), F.col("size")
-    goes_on = size >= paging.page_size
+    is_missing = F.col("taken").isNull()
+    is_stop = is_missing | (F.col("taken.size") < paging.page_size)
     if paging.max_pages is not None:
-        goes_on &= offset < (paging.max_pages - 1) * paging.page_size
-
-    def mark(page_offset: Column, page_size: Column) -> Column:
-        return F.struct(page_offset.alias("page_offset"), page_size.cast("int").alias("size"))
-
-    answered, needed = mark(offset, size), mark(offset + paging.page_size, F.lit(None))
-    marks = best_pages(responses, paging).select(
-        "poll_id", "direction", F.inline(F.when(goes_on, F.array(answered, needed)).otherwise(F.array(answered)))
+        is_stop |= F.col("page_offset") >= (paging.max_pages - 1) * paging.page_size
+    stop = F.struct("page_offset", "direction", is_missing.alias("missing"))
+    stops = [F.min(F.when(is_stop & (F.col("direction") == direction), stop)) for direction in DIRECTIONS]
+    return slots.groupBy("poll_id").agg(
+        F.array(*[first["page_offset"] for first in stops]).alias("stops"),
+        F.coalesce(*[F.when(first["missing"], first) for first in stops]).alias("failed"),
     )
-    first_pages = responses.select("poll_id", F.explode(F.lit(list(DIRECTIONS))), F.lit(0), F.lit(None))
-    stops = marks.union(first_pages).groupBy(*PAGE_KEY).agg(F.max("size").alias("size"))
 
-    def first_stop(direction: int) -> Column:
-        stop = F.struct("page_offset", "direction", size.isNull().alias("missing"))
-        return F.min(F.when(F.col("direction") == direction, stop))
 
-    return (
-        stops.where(size.isNull() | ~goes_on)
+def poll_outcomes(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """Whether each poll succeeded, and what it took. A poll gives up at its first missing page."""
+    attempts = (
+        responses.select("poll_id", "response_id", "polled_at", "failure")
+        .distinct()
         .groupBy("poll_id")
         .agg(
-            *[first_stop(direction)["page_offset"].alias(f"stop_{direction}") for direction in DIRECTIONS],
-            F.coalesce(*[F.when(first_stop(d)["missing"], first_stop(d)) for d in DIRECTIONS]).alias("failed"),
+            F.min("polled_at").alias("polled_at"),
+            F.count("*").alias("responses"),
+            F.count("failure").alias("failed_responses"),
         )
     )
-
-
-def pages_read(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """The pages that each poll took before it ended or ``failed``. A poll gives up at its first failure."""
-    is_departures = F.col("direction") == DIRECTIONS[0]
-    before_stop = F.col("page_offset") <= F.when(is_departures, F.col("stop_0")).otherwise(F.col("stop_1"))
-    before_failure = F.col("failed").isNull() | (F.col("direction") <= F.col("failed.direction"))
-    pages = lookup(best_pages(responses, paging), poll_stops(responses, paging), ["poll_id"])
-    return pages.where(before_stop & before_failure)
-
-
-def poll_outcomes(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Whether each poll succeeded, and what it took. ``responses`` must be free of repeated rows."""
-    attempts = responses.groupBy("poll_id").agg(
-        F.min("polled_at").alias("polled_at"),
-        F.count("*").alias("responses"),
-        F.count("failure").alias("failed_responses"),
-    )
-    taken = (
-        pages_read(responses, paging)
-        .groupBy("poll_id")
-        .agg(F.count("*").alias("pages_read"), F.sum("size").alias("records_read"))
-    )
-    return (
-        attempts.join(poll_stops(responses, paging), "poll_id")
-        .join(taken, "poll_id", "left")
-        .select(
-            *attempts.columns,
-            F.zeroifnull("pages_read").alias("pages_read"),
-            F.zeroifnull("records_read").alias("records_read"),
+    outcomes = (
+        _pages_asked_for(responses, paging)
+        .groupBy("poll_id", "failed")
+        .agg(
+            F.count("taken").alias("pages_read"),
+            F.zeroifnull(F.sum("taken.size")).alias("records_read"),
             F.col("failed").isNull().alias("succeeded"),
             F.col("failed.direction").alias("failed_direction"),
             F.col("failed.page_offset").alias("failed_offset"),
         )
     )
+    return attempts.join(outcomes, "poll_id").drop("failed")
 
 
 def extract_records(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """The distinct raw records of every poll that succeeded. ``LIST_ORDER`` gives their order in the poll."""
-    taken = pages_read(responses, paging).where(F.col("failed").isNull()).select("response_id")
+    """The distinct raw records of every poll that succeeded. ``LIST_ORDER`` is their order in the poll."""
+    taken = _pages_asked_for(responses, paging).where(F.col("failed").isNull()).select("taken.response_id")
     return dedupe_observations(unwrap_records(responses.join(taken, "response_id", "left_semi")), LIST_ORDER)
 
 
 def number_records(extracted: DataFrame) -> DataFrame:
     """Number each poll's extracted records from 1 as ``seq``, page by page."""
-    page = F.struct("direction", "page_offset")
-    numbered = running_total(extracted, ["poll_id"], ["position"], page, F.lit(1))
-    return numbered.select("poll_id", F.col("running_total").cast("int").alias("seq"), "polled_at", *FEED_COLUMNS)
+    numbered = running_total(extracted, ["poll_id"], ["position"], F.struct("direction", "page_offset"), F.lit(1))
+    seq = F.col("running_total").cast("int").alias("seq")
+    return numbered.select("poll_id", seq, "polled_at", *FEED_COLUMNS)
+
+
+def _read_envelopes(pages: DataFrame, paging: Paging, record_type: str) -> DataFrame:
+    # from_json ignores text after the first value. Followed by a marker in an array, the body has to be
+    # one complete value for the marker to be read.
+    wrapped = F.concat(F.lit("["), "body", F.format_string(',{"end_of":%d}]', "response_id"))
+    schema = f"array<struct<data: array<{record_type}>, error: string, end_of: bigint>>"
+    envelope, marker = F.get("_parsed", 0), F.get("_parsed", 1)
+    failure = (
+        F.when(F.col("attempt") > paging.max_attempts, "too_many_attempts")
+        .when(F.col("http_status").isNull(), "no_response")
+        .when(F.col("http_status") >= 400, "http_error")
+        .when(envelope.isNull() | ~marker["end_of"].eqNullSafe(F.col("response_id")), "malformed_body")
+        .when(~envelope["error"].isin(*_EMPTY_ERRORS), "feed_error")
+    )
+    return (
+        # The generator keeps Spark from copying the parser into every later filter.
+        pages.withColumn("_parsed", F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
+        .withColumn("failure", failure)
+        .withColumn("records", F.when(is_good(), envelope["data"]))
+        .drop("_parsed")
+    )
+
+
+def _pages_asked_for(responses: DataFrame, paging: Paging) -> DataFrame:
+    slots = page_slots(responses, paging)
+    before_stop = F.col("page_offset") <= F.get("stops", "direction")
+    before_failure = F.col("failed").isNull() | (F.col("direction") <= F.col("failed.direction"))
+    return lookup(slots, poll_stops(slots, paging), ["poll_id"]).where(before_stop & before_failure)

@@ -17,8 +17,9 @@ OBSERVATION_KEY = ["flight_iata", "scheduled_departure", "arr_iata", "flight_sta
 POLL_ORDER = ["direction", "record_id"]
 SIGHTING_ORDER = ["polled_at", "record_id"]
 
-# The columns that decide whether a record is accepted.
+# The columns that decide whether a record is accepted, and the others.
 DECIDING_COLUMNS = ["flight_iata", "dep_iata", "arr_iata", "scheduled_departure"]
+DETAIL_COLUMNS = [column for column in FEED_COLUMNS if column not in DECIDING_COLUMNS]
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
@@ -28,14 +29,14 @@ def flatten_records(records: DataFrame) -> DataFrame:
     return records.select(*others, *[F.col(path).alias(column) for column, path in FEED_PATHS.items()])
 
 
-def observation_key() -> Column:
+def observation_key() -> list[Column]:
     """What identifies an observation within a poll, before any cleaning. Null equals empty text."""
-    return F.struct(*[F.coalesce(column, F.lit("")).alias(column) for column in OBSERVATION_KEY])
+    return [F.coalesce(column, F.lit("")) for column in OBSERVATION_KEY]
 
 
 def dedupe_observations(flat: DataFrame, order: list[str] = POLL_ORDER) -> DataFrame:
     """Keep each poll's first record of every observation, with the number of its ``copies``."""
-    return first_per_key(flat, ["poll_id", observation_key()], order, copies=F.count("*"))
+    return first_per_key(flat, ["poll_id", *observation_key()], order, copies=F.count("*"))
 
 
 def clean_value(column: str, raw: Column) -> Column:
@@ -43,9 +44,9 @@ def clean_value(column: str, raw: Column) -> Column:
     return clean_text(raw, TEXT_LIMITS[column]) if column in TEXT_LIMITS else parse_utc(raw)
 
 
-def clean_records(flat: DataFrame) -> DataFrame:
-    """Clean the feed columns that ``flat`` has: texts are stripped and cut, times become UTC or null."""
-    present = [column for column in FEED_COLUMNS if column in flat.columns]
+def clean_records(flat: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
+    """Clean those of ``columns`` that ``flat`` has: texts are stripped and cut, times become UTC or null."""
+    present = [column for column in columns if column in flat.columns]
     others = [column for column in flat.columns if column not in present]
     cleaned = F.struct(*[clean_value(column, F.col(column)).alias(column) for column in present])
     # The generator keeps Spark from copying the cleaning into every later filter.

@@ -6,6 +6,8 @@ expression must not be null and must never decrease along the order; the hour of
 Keys must not be null.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,13 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
 
 
 def first_per_key(rows: DataFrame, keys: list[Column | str], order: list[str], **extra: Column) -> DataFrame:
-    """Each group's first row by ``order``, whole, with any ``extra`` aggregates. Combines before the shuffle."""
-    return _pick(rows, keys, F.min_by(F.struct(*rows.columns), F.struct(*order)), extra)
+    """Each group's first row by ``order``, with any ``extra`` aggregates. Combines before the shuffle."""
+    return _pick(rows, keys, order, F.min_by, extra)
 
 
 def last_per_key(rows: DataFrame, keys: list[Column | str], order: list[str], **extra: Column) -> DataFrame:
-    """Each group's last row by ``order``, whole, with any ``extra`` aggregates. Combines before the shuffle."""
-    return _pick(rows, keys, F.max_by(F.struct(*rows.columns), F.struct(*order)), extra)
+    """Each group's last row by ``order``, with any ``extra`` aggregates. Combines before the shuffle."""
+    return _pick(rows, keys, order, F.max_by, extra)
 
 
 def running_total(rows: DataFrame, keys: list[str], order: list[str], block: Column, amount: Column) -> DataFrame:
@@ -76,46 +78,22 @@ def runs(
     first ``order`` column at its first row (``first_at``), at its last row (``last_at``) and at the row
     after it (``next_at``, null for the group's last run).
     """
-    sums = [F.sum(name).alias(name) for name in amounts]
-    inside = Window.partitionBy(*keys, "_block")
-
-    def changes(window: WindowSpec) -> Column:
-        return (~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(window))).cast("bigint")
-
-    # A piece is the part of a run that lies in one block.
-    pieces = (
-        rows.withColumns({"_block": block, **amounts})
-        .withColumn("_change", changes(inside.orderBy(*order)))
-        .withColumn("_piece", F.sum("_change").over(inside.orderBy(*order)))
-        .groupBy(*keys, "_block", "_piece", value)
-        .agg(F.min(order[0]).alias("first_at"), F.max(order[0]).alias("last_at"), *sums)
-        .withColumn("next_at", F.lead("first_at").over(inside.orderBy("_piece")))
-    )
-    opens_block, closes_block = F.col("_piece") == 1, F.col("next_at").isNull()
-
-    # Only a block's first and last piece can continue in another block.
-    across = Window.partitionBy(*keys).orderBy("_block", "_piece")
-    edges = (
-        pieces.where(opens_block | closes_block)
-        .withColumn("_step", F.when(opens_block, changes(across)).otherwise(F.col("_piece") - 1))
-        .withColumn("run", F.sum("_step").over(across))
-        .withColumn("_after", F.coalesce("next_at", F.lead("first_at").over(across)))
-    )
-    stitched = edges.groupBy(*keys, "run", value).agg(
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-        F.when(F.count("_after") == F.count("*"), F.max("_after")).alias("next_at"),
-        *sums,
-    )
+    at = F.col(order[0])
+    singles = {"run": F.lit(1), "first_at": at, "last_at": at, "next_at": F.lit(None), **amounts}
 
-    # The pieces between them are whole runs, and only need their numbers.
-    first_runs = edges.where(opens_block & ~closes_block).select(*keys, "_block", "run")
-    whole = (
-        pieces.where(~opens_block & ~closes_block)
-        .join(first_runs, [*keys, "_block"])
-        .withColumn("run", F.col("run") + F.col("_piece") - 1)
-    )
-    return stitched.unionByName(whole.select(*stitched.columns))
+    # First, rows are joined into pieces: the parts of runs that lie in one block.
+    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
+    pieces = _join_runs(rows.withColumns({"_block": block, **singles}), inside, value, list(amounts))
+
+    # Only a block's first and last piece can continue in another block, so only those meet their group.
+    is_inner = (F.col("run") > 1) & F.col("next_at").isNotNull()
+    pieces = pieces.withColumns({"_piece": F.col("run"), "_apart": F.when(is_inner, F.col("_block"))})
+    whole = _join_runs(pieces, Window.partitionBy(*keys, "_apart").orderBy(*order), value, list(amounts))
+
+    # The inner pieces count on from the first. Spark leaves this step out if ``run`` isn't used.
+    counted_on = F.first("run").over(inside) + F.col("_piece") - 1
+    number = F.when(F.col("_apart").isNull(), F.col("run")).otherwise(counted_on)
+    return whole.select(*keys, number.alias("run"), value, "first_at", "last_at", "next_at", *amounts)
 
 
 def overlapping_blocks(position: Column, width: int, before: int, after: int) -> Column:
@@ -149,9 +127,47 @@ def halves(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     )
 
 
-def _pick(rows: DataFrame, keys: list[Column | str], row: Column, extra: dict[str, Column]) -> DataFrame:
-    aggregates = [aggregate.alias(name) for name, aggregate in extra.items()]
-    return rows.groupBy(*keys).agg(row.alias("_row"), *aggregates).select("_row.*", *extra)
+def _pick(
+    rows: DataFrame, keys: list[Column | str], order: list[str], pick_by: Callable, extra: dict[str, Column]
+) -> DataFrame:
+    named = [key for key in keys if isinstance(key, str)]
+    row = pick_by(F.struct(*[column for column in rows.columns if column not in named]), F.struct(*order))
+    # Spark sorts for this kind of aggregate, and does so much faster by a leading hash than by text.
+    return (
+        rows.groupBy(F.xxhash64(*keys), *keys)
+        .agg(row.alias("_row"), *[aggregate.alias(name) for name, aggregate in extra.items()])
+        .select(*[column if column in named else f"_row.{column}" for column in rows.columns], *extra)
+    )
+
+
+def _join_runs(parts: DataFrame, window: WindowSpec, value: str, amounts: list[str]) -> DataFrame:
+    """Join neighbouring parts of runs, and number the results.
+
+    A part is known to start a run if it isn't the first of its own numbering, and to end one if it
+    already has a ``next_at``.
+    """
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+
+    def differs(neighbour: Callable[[str], Column]) -> Column:
+        is_absent = neighbour("first_at").over(window).isNull()
+        return is_absent | ~neighbour(value).over(window).eqNullSafe(F.col(value))
+
+    def at_start(column: Column) -> Column:
+        return F.last(F.when(F.col("_starts"), column), ignorenulls=True).over(so_far)
+
+    totals = {name: F.col(f"_total_{name}") for name in amounts}
+    marks = {
+        "_starts": (F.col("run") > 1) | differs(F.lag),
+        "_ends": F.col("next_at").isNotNull() | differs(F.lead),
+        "next_at": F.coalesce("next_at", F.lead("first_at").over(window)),
+        **{f"_total_{name}": F.sum(name).over(so_far) for name in amounts},
+    }
+    joined = {
+        "run": F.sum(F.when(F.col("_starts"), F.greatest(F.col("run") - 1, F.lit(1)))).over(so_far),
+        "first_at": at_start(F.col("first_at")),
+        **{name: total - at_start(total - F.col(name)) for name, total in totals.items()},
+    }
+    return parts.withColumns(marks).withColumns(joined).where("_ends")
 
 
 def _before(keys: list[str], order: list[str]) -> WindowSpec:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.base import enrich_flights
-from offblock.session import scratch_folder
+from offblock.session import scratch_folder, spread
 from offblock.sources.inputs import input_path, read_input
 
 # The calculation time unless the caller gives another. A fixed one makes results repeatable.
@@ -18,6 +18,11 @@ def read_base(spark: SparkSession, data_dir: str, hub: str) -> DataFrame:
     return enrich_flights(read_input(spark, data_dir, "flights"), hub)
 
 
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw feed records, ready to be cleaned on all cores."""
+    return spread(read_input(spark, data_dir, "feed_records"))
+
+
 def scratch_warehouse(spark: SparkSession, data_dir: str, with_history: bool = False) -> Warehouse:
     """A new warehouse that starts with the folder's flights, and its KPI history if asked, without copying them."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.config import DEFAULT_HUB, Paging
 from offblock.jobs import extract
 from offblock.operators import feed_quality, pages, records, sightings
+from offblock.plans.common import read_records
 from offblock.schemas import FEED_COLUMNS
-from offblock.session import materialize, scratch_folder
+from offblock.session import materialize, scratch_folder, spread
 from offblock.sources.feed import FEED_FORMAT, register_feed, write_archive
 from offblock.sources.files import Files
 from offblock.sources.inputs import read_input
@@ -24,8 +25,9 @@ def live_feed_read(spark: SparkSession, data_dir: str, lanes: int = 8) -> DataFr
     write_archive(read_input(spark, data_dir, "feed_pages"), archive, lanes=lanes)
     register_feed(spark)
     options = {"archive": Files(spark, archive).absolute(archive), "lanes": lanes, "max_pages": 0}
-    responses = extract.parse_pages(spark.read.format(FEED_FORMAT).options(**options).load())
-    return pages.extract_records(responses).select("poll_id", "polled_at", *pages.LIST_ORDER, *FEED_COLUMNS)
+    answers = spark.read.format(FEED_FORMAT).options(**options).load()
+    landed = materialize(pages.parse_responses(answers), "responses")
+    return pages.extract_records(landed).select("poll_id", "polled_at", *pages.LIST_ORDER, *FEED_COLUMNS)
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,24 +39,26 @@ def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_outcomes(spark: SparkSession, data_dir: str, paging: Paging = Paging()) -> DataFrame:
     """Whether each poll succeeded, and how many attempts, pages and records it took."""
-    responses = pages.parse_responses(read_input(spark, data_dir, "feed_pages"), paging)
-    return pages.poll_outcomes(materialize(responses.drop("body", "records").distinct(), "responses"), paging)
+    responses = pages.screen_responses(spread(read_input(spark, data_dir, "feed_pages")), paging)
+    return pages.poll_outcomes(materialize(responses.drop("body", "records"), "responses"), paging)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and JSON types the feed really sends, and since when."""
-    return feed_quality.schema_drift(pages.parse_responses(read_input(spark, data_dir, "feed_pages").distinct()))
+    responses = pages.screen_responses(read_input(spark, data_dir, "feed_pages").distinct())
+    return feed_quality.schema_drift(responses)
 
 
 def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's records without the repeats between and within its two lists."""
     flat = records.flatten_records(read_input(spark, data_dir, "feed_records"))
-    return records.dedupe_observations(flat.select("record_id", "poll_id", "direction", *records.OBSERVATION_KEY).distinct())
+    identifying = flat.select("record_id", "poll_id", "direction", *records.OBSERVATION_KEY)
+    return records.dedupe_observations(identifying.distinct())
 
 
 def normalize_flights(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """The hub's raw records as clean, typed flight rows."""
-    return records.normalize_flights(read_input(spark, data_dir, "feed_records"), hub)
+    return records.normalize_flights(read_records(spark, data_dir), hub)
 
 
 def rejected_records(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -66,19 +70,19 @@ def rejected_records(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB)
 
 def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning does to each feed field, day by day."""
-    return feed_quality.field_quality(read_input(spark, data_dir, "feed_records"))
+    return feed_quality.field_quality(read_records(spark, data_dir))
 
 
 def load_counts(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """The records that each poll received, extracted, found valid, inserted and skipped."""
-    return sightings.load_counts(read_input(spark, data_dir, "feed_records"), read_input(spark, data_dir, "flights"), hub)
+    return sightings.load_counts(read_records(spark, data_dir), read_input(spark, data_dir, "flights"), hub)
 
 
 def first_write_bias(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """How much keeping only first sightings distorts each airline's on-time arrival rate."""
-    return sightings.first_write_bias(read_input(spark, data_dir, "feed_records"), hub)
+    return sightings.first_write_bias(read_records(spark, data_dir), hub)
 
 
 def flight_status_history(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """Each flight's status over time, as validity periods."""
-    return sightings.flight_status_history(read_input(spark, data_dir, "feed_records"), hub)
+    return sightings.flight_status_history(read_records(spark, data_dir), hub)

@@ -105,9 +105,18 @@ class Table:
             for folder in folders
         ]
         if not paths:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
+            return self._conformed(self.spark.range(1).drop("id")).limit(0)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def matching(self, rows: DataFrame, key: list[str], periods: Collection[str], version: Version) -> DataFrame:
+        """The stored rows that share their ``key`` with any of ``rows``, which lie in ``periods``.
+
+        Joining a batch to this, rather than to the table, lets Spark broadcast the keys of a batch that is
+        small enough. The table's rows are then scanned but not shuffled. Nulls are equal.
+        """
+        wanted = rows.select(F.struct(*key).alias("wanted"))
+        return self.read(periods, version).join(wanted, F.struct(*key) == F.col("wanted"), "left_semi")
+
     def period(self) -> Column:
         """The period that a row belongs to."""
         if self._partition_by is None:
@@ -152,12 +161,13 @@ class Table:
 
     def append_unseen(self, rows: DataFrame) -> Written:
         """Add those of ``rows`` that the table doesn't hold yet, once each. Nulls are equal."""
-        with cached(rows.select(*self.schema.names).distinct()) as distinct:
-            periods = self.periods_of(distinct)
+        names = self.schema.names
+        with cached(rows.select(*names).distinct()) as distinct:
 
             def plan(version: Version) -> Change:
-                stored = self.read(periods, version).select(F.struct("*").alias("stored"))
-                return Change(distinct.join(stored, F.struct(*self.schema.names) == F.col("stored"), "left_anti"))
+                periods = self.periods_of(distinct) if version.folders else ()
+                stored = self.matching(distinct, names, periods, version).select(F.struct(*names).alias("stored"))
+                return Change(distinct.join(stored, F.struct(*names) == F.col("stored"), "left_anti"))
 
             return self.commit(plan)
 
@@ -165,11 +175,17 @@ class Table:
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> Written:
         """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; ``batch_id`` as in ``append``."""
-        with cached(rows):
-            periods = self.periods_of(rows)
-            return self.commit(
-                lambda version: _once(version, batch_id, combine(self.read(periods, version), rows), periods)
-            )
+
+        def plan(version: Version) -> Change | None:
+            if not version.folders:
+                return _once(version, batch_id, rows)
+            periods = self.periods_of(rows.persist())
+            return _once(version, batch_id, combine(self.read(periods, version), rows), periods)
+
+        try:
+            return self.commit(plan)
+        finally:
+            rows.unpersist()
 
     def compact(self, max_folders: int = 1) -> Written:
         """Rewrite the periods that frequent small appends have left in more than ``max_folders`` folders."""
@@ -183,14 +199,11 @@ class Table:
     def _write(self, rows: DataFrame, last_id: int) -> tuple[dict[str, str], Written, int]:
         """Write to a new folder. Rebalancing splits a hot period over many files and gives a small one one."""
         folder = f"data/{uuid.uuid4().hex}"
-        present = set(rows.columns)
-        typed = rows.select(
-            *[(F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema]
-        )
         counts = Observation()
         measures = [F.count("*"), F.count_if(self._id() > last_id), F.greatest(F.max(self._id()), F.lit(last_id))]
         (
-            typed.select("*", self.period())
+            self._conformed(rows)
+            .select("*", self.period())
             .hint("rebalance", "period")
             .observe(counts, *[measure.alias(name) for name, measure in zip(("rows", "inserted", "last_id"), measures)])
             .write.partitionBy("period")
@@ -203,6 +216,11 @@ class Table:
         folders = {name.removeprefix("period="): f"{folder}/{name}" for name in names}
         return folders, Written(seen["rows"], seen["inserted"]), seen["last_id"]
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns with their declared types; those that ``rows`` lacks are null."""
+        values = {name: F.col(name) for name in rows.columns}
+        return rows.select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema])
+
     def _publish(self, version: Version) -> bool:
         """Try to claim the version's number. If it is taken, the rename lands inside the winner's folder."""
         pending, target = f"_pending-{uuid.uuid4().hex}", self._version_path(version.number)

@@ -11,7 +11,7 @@ from offblock.functions.times import floor_div, micros, micros_since, minutes_be
 from offblock.operators.records import SIGHTING_ORDER, valid_sightings
 from offblock.operators.skew import overlapping_blocks
 from offblock.schemas import FLIGHT_KEY
-from offblock.session import cached
+from offblock.session import cached, spread
 from offblock.sources.table import Table
 from offblock.streaming.batches import for_each_batch
 
@@ -40,7 +40,7 @@ def announce_statuses(
     """Append each status of each flight exactly once, however many polls repeat it."""
 
     def write(batch: DataFrame, _: int) -> None:
-        table.append_unseen(valid_sightings(batch, hub, ["flight_status"]))
+        table.append_unseen(valid_sightings(spread(batch), hub, ["flight_status"]))
 
     return for_each_batch(records, table, write, every)
 
@@ -71,7 +71,7 @@ def update_board(
             for column in _BOARD_COLUMNS
         }
         seen = {"first_seen": F.col("polled_at"), "last_seen": F.col("polled_at")}
-        entries = _newest(valid_sightings(batch, hub, list(_BOARD_COLUMNS)).withColumns(values | seen))
+        entries = _newest(valid_sightings(spread(batch), hub, list(_BOARD_COLUMNS)).withColumns(values | seen))
         table.merge(entries, lambda stored, new: _newest(stored.unionByName(new)))
 
     return for_each_batch(records, table, write, every)
@@ -92,7 +92,7 @@ def match_takeoffs_and_landings(
     reports = Table(table.spark, f"{table.path}/reports", f"{_KEY}, {_ACTUAL_TIMES}", "scheduled_departure").create()
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(_reports(batch, hub)) as new:
+        with cached(_reports(spread(batch), hub)) as new:
             earlier = reports.read(reports.periods_of(new))
             table.append_unseen(_flown(new, earlier.union(new)).union(_flown(earlier, new)))
             reports.append_unseen(new)

@@ -24,7 +24,7 @@ from offblock.operators.records import (
 )
 from offblock.operators.skew import first_per_key
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
-from offblock.session import cached
+from offblock.session import cached, spread
 from offblock.sources.table import MONTH, Change, Table, Version, with_new_ids
 from offblock.streaming.batches import for_each_batch
 
@@ -32,8 +32,7 @@ logger = logging.getLogger(__name__)
 
 _OBSERVATIONS = """
     record_id bigint, poll_id bigint, polled_at timestamp_ntz, direction int, valid boolean,
-    observation struct<flight_iata: string, scheduled_departure: string, arr_iata: string, flight_status: string>,
-    flight_iata string, airline_name string, dep_iata string, arr_iata string,
+    observation array<string>, flight_iata string, airline_name string, dep_iata string, arr_iata string,
     scheduled_departure timestamp_ntz, actual_departure timestamp_ntz,
     scheduled_arrival timestamp_ntz, actual_arrival timestamp_ntz, flight_status string
 """
@@ -90,7 +89,8 @@ def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB)
     """Load one batch of a record stream. Batches may come in any order, split polls, and be repeated."""
     table = warehouse.flights.create()
     log = Table(warehouse.spark, f"{warehouse.path}/observations", _OBSERVATIONS, "scheduled_departure", MONTH)
-    extracted = dedupe_observations(flatten_records(records)).withColumn("observation", observation_key())
+    extracted = dedupe_observations(flatten_records(spread(records)))
+    extracted = extracted.withColumn("observation", F.array(*observation_key()))
 
     with cached(clean_records(extracted).withColumn("valid", is_valid(hub))) as observed:
         count, valid, periods, first_poll, last_poll = observed.agg(
@@ -98,11 +98,11 @@ def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB)
         ).first()
 
         def plan(version: Version) -> Change:
-            stored = table.read(periods, version).select(*FLIGHT_KEY, "id", "ingestion_time", "streamed_from")
+            stored = table.matching(observed, FLIGHT_KEY, periods, version)
             is_new = F.col("id").isNull()
             ours = (
                 observed.dropna(subset=FLIGHT_KEY)
-                .join(stored, FLIGHT_KEY, "left")
+                .join(stored.select(*FLIGHT_KEY, "id", "ingestion_time", "streamed_from"), FLIGHT_KEY, "left")
                 .where(is_new | F.col("streamed_from").isNotNull())
             )
             # Later sightings are logged too, in case a late part of a poll invalidates the first one.
