@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offblock import plans, schemas
+from offblock import plans
 from offblock.config import (
     DEFAULT_HUB,
     DEFAULT_WINDOW,
@@ -28,6 +28,7 @@ from offblock.operators.base import enrich_flights
 from offblock.operators.kpis import REPORT_ORDERS, in_report_order, unified_kpis
 from offblock.session import build_session
 from offblock.sources.feed import FEED_FORMAT, FeedOptions, register_feed
+from offblock.sources.inputs import read_path, stream_path
 from offblock.streaming import ingest
 from offblock.streaming.snapshots import snapshot_on_schedule
 
@@ -44,6 +45,13 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _binding(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the flight and KPI tables"},
     "--pages": {"required": True, "help": "Parquet path of landed feed responses"},
@@ -60,6 +68,7 @@ _OPTIONS = {
     "--end": {"type": _time, "required": True, "help": "last calculation time"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "interval (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "work off what has landed, then stop"},
+    "--files-per-batch": {"type": int, "help": "most files in one cycle (default: all that have landed)"},
     "--window": {"choices": WINDOWS, "default": DEFAULT_WINDOW},
     "--airline": {"help": "an airline code (default: all)"},
     "--text": {"help": "what the search page looks for"},
@@ -68,7 +77,7 @@ _OPTIONS = {
     "--page-size": {"type": int, "default": Paging.page_size},
     "--max-attempts": {"type": int, "default": Paging.max_attempts},
     "--max-pages": {"type": int, "help": "pages per direction, 0 for all (default: %(default)s)"},
-    "--param": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "bind :NAME; repeatable"},
+    "--param": {"type": _binding, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "binds :NAME"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of printing"},
     "statement": {"help": f"Spark SQL over {views.BASE_VIEW} and {views.KPI_VIEW}"},
@@ -79,8 +88,8 @@ _OPTIONS = {
 
 def run_init(spark: SparkSession, args: Arguments) -> None:
     """Create the warehouse and take over existing flights and snapshots."""
-    flights = spark.read.schema(schemas.FLIGHTS).parquet(args.flights)
-    kpi_metrics = spark.read.schema(schemas.KPI_METRICS).parquet(args.kpi_metrics)
+    flights = read_path(spark, args.flights, "flights")
+    kpi_metrics = read_path(spark, args.kpi_metrics, "kpi_metrics")
     print(init_warehouse(Warehouse(spark, args.warehouse), flights, kpi_metrics, args.as_of, args.hub))
 
 
@@ -128,15 +137,16 @@ def run_export(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files that frequent loads leave."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in (warehouse.create().flights, warehouse.kpi_metrics):
+    """Merge the small files that frequent loads leave, and list the folders that are no longer in use."""
+    for table in Warehouse(spark, args.warehouse).tables():
         print(f"{table.path}: {table.compact().rows} rows rewritten")
+        for folder in table.unused_folders():
+            print(f"unused: {folder}")
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
     """Keep loading the raw records that land in a folder."""
-    records = spark.readStream.schema(schemas.FEED_RECORDS).parquet(args.records)
+    records = stream_path(spark, args.records, "feed_records", args.files_per_batch)
     every = None if args.once else args.every
     ingest.ingest_records(records, Warehouse(spark, args.warehouse), args.hub, every).awaitTermination()
 
@@ -159,7 +169,7 @@ def run_poll(spark: SparkSession, args: Arguments) -> None:
 
 def run_keep_snapshots(spark: SparkSession, args: Arguments) -> None:
     """Take a snapshot at every tick, of the flights that land in a folder."""
-    flights = spark.readStream.schema(schemas.FLIGHTS).parquet(args.flights)
+    flights = stream_path(spark, args.flights, "flights")
     history = Warehouse(spark, args.warehouse).kpi_metrics
     snapshot_on_schedule(flights, history, Ticks(args.start, args.end, args.every), args.hub)
 
@@ -181,8 +191,7 @@ def run_dashboard(spark: SparkSession, args: Arguments) -> None:
 def run_sql(spark: SparkSession, args: Arguments) -> None:
     """Answer SQL over the published views."""
     views.publish_views(_flights(spark, args), args.as_of, args.hub)
-    parameters = dict(parameter.split("=", 1) for parameter in args.param)
-    _deliver(views.query_views(spark, args.statement, **parameters), args)
+    _deliver(views.query_views(spark, args.statement, **dict(args.param)), args)
 
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
@@ -213,7 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", run_backfill, "--warehouse --output --start --end --every --hub", every=timedelta(days=1))
     command("export", run_export, "--warehouse --output --window --hub --as-of")
     command("compact", run_compact, "--warehouse")
-    command("ingest", run_ingest, "--warehouse --records --hub --every --once", every=POLL_INTERVAL)
+    command("ingest", run_ingest, "--warehouse --records --hub --every --once --files-per-batch", every=POLL_INTERVAL)
     command(
         "poll",
         run_poll,
@@ -238,15 +247,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (ValueError, FileNotFoundError, IsADirectoryError) as refusal:
+        raise SystemExit(f"offblock: {refusal}") from refusal
 
 
 def _pages(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.FEED_PAGES).parquet(args.pages)
+    return read_path(spark, args.pages, "feed_pages")
 
 
 def _records(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.FEED_RECORDS).parquet(args.records)
+    return read_path(spark, args.records, "feed_records")
 
 
 def _flights(spark: SparkSession, args: Arguments) -> DataFrame:

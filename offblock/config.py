@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
 DEFAULT_HUB = "BLR"
 
@@ -47,9 +48,9 @@ class Ticks:
 
     def __post_init__(self) -> None:
         if self.step <= timedelta(0) or self.end < self.start:
-            raise ValueError(f"ticks must move forward: {self}")
+            raise ValueError(f"can't step from {self.start} to {self.end} by {self.step}")
 
-    @property
+    @cached_property
     def times(self) -> list[datetime]:
         return [self.start + index * self.step for index in range((self.end - self.start) // self.step + 1)]
 

@@ -1,6 +1,5 @@
 """The leaderboard as a CSV file."""
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +36,13 @@ def export_leaderboard(
     """
     board = leaderboard(kpi_wide(enrich_flights(flights, hub), as_of), window).select(*LEADERBOARD_COLUMNS)
     files = Files(flights.sparkSession, path)
-    staging = f"{path}.{uuid.uuid4().hex}.staging"
-    files.make_temporary_folder(staging)
-    board.coalesce(1).sortWithinPartitions("rank").write.options(**_CSV_OPTIONS).csv(f"{staging}/rows")
-    (part,) = [name for name in files.names(f"{staging}/rows") if name.startswith("part-")]
-    files.publish_file(f"{staging}/rows/{part}", path)
+    with files.staging_folder(beside=path) as staging:
+        board.coalesce(1).sortWithinPartitions("rank").write.options(**_CSV_OPTIONS).csv(f"{staging}/rows")
+        (part,) = [name for name in files.names(f"{staging}/rows") if name.startswith("part-")]
+        files.publish_file(f"{staging}/rows/{part}", path)
 
 
 def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported leaderboard. The declared schema keeps all-digit airline codes as text."""
-    return spark.read.schema(LEADERBOARD_SCHEMA).options(**_CSV_OPTIONS).csv(path, mode="FAILFAST")
+    board = spark.read.schema(LEADERBOARD_SCHEMA).options(**_CSV_OPTIONS).csv(path, mode="FAILFAST")
+    return board.fillna("", "airline_iata")

@@ -12,12 +12,21 @@ from offblock import schemas
 from offblock.config import DEFAULT_HUB
 from offblock.functions.times import day_of
 from offblock.jobs.views import publish_views
-from offblock.sources.table import Change, Table, Version
+from offblock.sources.table import MONTH, Change, Table, Version
 
 logger = logging.getLogger(__name__)
 
-# Which feed record a row came from, kept only for rows that the ingest stream wrote.
-_STREAMED_FROM = "streamed_from struct<poll_id: bigint, direction: int, record_id: bigint>"
+# Rows that the ingest service wrote also say which feed record they came from.
+_STORED_FLIGHTS = f"{schemas.FLIGHTS}, streamed_from struct<poll_id: bigint, direction: int, record_id: bigint>"
+
+# A cleaned record with its raw key, and how it stood to the stored flight when it was logged.
+_OBSERVATIONS = """
+    record_id bigint, poll_id bigint, polled_at timestamp_ntz, direction int, observation array<string>,
+    flight_iata string, airline_name string, dep_iata string, arr_iata string,
+    scheduled_departure timestamp_ntz, actual_departure timestamp_ntz,
+    scheduled_arrival timestamp_ntz, actual_arrival timestamp_ntz, flight_status string,
+    valid boolean, stored_id bigint, contests boolean
+"""
 
 
 class ConstraintError(ValueError):
@@ -30,23 +39,33 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 class Warehouse:
-    """``flights`` holds one row per flight code and scheduled departure; ``kpi_metrics`` the snapshots."""
+    """The tables under one folder.
+
+    ``flights`` holds one row per flight code and scheduled departure, and ``kpi_metrics`` the snapshots.
+    The ingest service adds the ``feed_pages`` it polled and its ``observations`` of the flights it stored.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.flights = Table(
-            spark, f"{self.path}/flights", f"{schemas.FLIGHTS}, {_STREAMED_FROM}", partition_by="scheduled_departure"
-        )
+        self.flights = Table(spark, f"{self.path}/flights", _STORED_FLIGHTS, "scheduled_departure")
         self.kpi_metrics = history_table(spark, f"{self.path}/kpi_metrics")
+        self.feed_pages = Table(spark, f"{self.path}/feed_pages", schemas.FEED_PAGES, "polled_at")
+        self.observations = Table(spark, f"{self.path}/observations", _OBSERVATIONS, "scheduled_departure", MONTH)
 
     def create(self) -> Self:
-        """Create whichever of the two tables is absent."""
+        """Create the flight table and the snapshot table where they are absent."""
         self.flights.create()
         self.kpi_metrics.create()
         return self
 
+    def tables(self) -> list[Table]:
+        """The tables that exist."""
+        possible = [self.flights, self.kpi_metrics, self.feed_pages, self.observations]
+        return [table for table in possible if table.exists()]
+
     def read_flights(self) -> DataFrame:
+        """The stored flights."""
         return self.flights.read().select(*schemas.FLIGHT_COLUMNS)
 
     def inventory(self) -> DataFrame:

@@ -75,7 +75,7 @@ def retimed_flights(base: DataFrame, reach: timedelta = timedelta(hours=6)) -> D
         span.alias("span"),
     )
     stored_later = (
-        Window.partitionBy(*service, "span", "cell")
+        Window.partitionBy("cell", "span", *service)
         .orderBy(F.desc("stored"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )

@@ -26,7 +26,7 @@ from offblock.functions.metrics import (
     tally_flights,
 )
 from offblock.operators.base import split_legs
-from offblock.operators.windows import for_window, in_windows, window_table
+from offblock.operators.windows import in_windows, window_table
 
 SELECTION = ["window_type", "airline_choice"]
 

@@ -110,7 +110,8 @@ def unify_tallies(tallies: DataFrame) -> DataFrame:
     """Turn tallies with breakdowns, for one or many ``calculated_at``, into unified KPI rows."""
     is_total = F.col("breakdown").isNull()
     # Breakdown rows pass through in scopes of their own airline, so that only the totals meet for ranking.
-    scored = add_scores(tallies, ["calculated_at", "window_type", F.when(~is_total, F.col("airline_iata"))])
+    apart = tallies.withColumn("apart", F.when(~is_total, F.col("airline_iata")))
+    scored = add_scores(apart, ["calculated_at", "window_type", "apart"])
     values = _core_values()
     totals = F.array(*[_metric(F.lit(name), value) for name, value in values.items()])
     breakdown = F.array(_metric(_metric_name(ON_TIME_DEPARTURE, list(BREAKDOWNS)), values[ON_TIME_DEPARTURE]))

@@ -25,7 +25,7 @@ def airline_tallies(base: DataFrame, as_of: datetime, *scope: str) -> DataFrame:
     return flights.groupBy(*scope, "window_type", "airline_iata").agg(*window_tallies())
 
 
-def add_scores(tallies: DataFrame, scope: list[Column | str]) -> DataFrame:
+def add_scores(tallies: DataFrame, scope: list[str]) -> DataFrame:
     """Add ``score`` and ``airline_rank`` among the tally rows of each ``scope``; both are null if unranked.
 
     An airline is ranked with five arrivals and one departure in the window, of any status, provided that

@@ -99,7 +99,8 @@ def kpi_coverage(core: DataFrame) -> DataFrame:
 def leaderboards(wide: DataFrame) -> DataFrame:
     """The scored airlines of every window, numbered by ``rank``; equal scores go by airline code."""
     by_score = Window.partitionBy("window_type").orderBy(F.desc(SCORE), "airline_iata")
-    return wide.where(F.col(SCORE).isNotNull()).withColumn("rank", F.row_number().over(by_score))
+    places = {"window_order": window_order(), "rank": F.row_number().over(by_score)}
+    return wide.where(F.col(SCORE).isNotNull()).withColumns(places)
 
 
 def leaderboard(wide: DataFrame, window: str = DEFAULT_WINDOW, top: int | None = None) -> DataFrame:
@@ -110,11 +111,7 @@ def leaderboard(wide: DataFrame, window: str = DEFAULT_WINDOW, top: int | None =
 
 def top_per_window(wide: DataFrame, top: int = TOP_AIRLINES) -> DataFrame:
     """The head of every window's leaderboard."""
-    return (
-        leaderboards(wide)
-        .where(F.col("rank") <= top)
-        .select("window_type", window_order().alias("window_order"), *LEADERBOARD_COLUMNS)
-    )
+    return leaderboards(wide).where(F.col("rank") <= top).select("window_type", "window_order", *LEADERBOARD_COLUMNS)
 
 
 def score_trend(wide: DataFrame, window: str = DEFAULT_WINDOW, top: int = TOP_AIRLINES) -> DataFrame:
@@ -124,7 +121,7 @@ def score_trend(wide: DataFrame, window: str = DEFAULT_WINDOW, top: int = TOP_AI
         leaderboards(wide)
         .withColumn(f"rank_{window}", rank_there.over(Window.partitionBy("airline_iata")))
         .where(F.col(f"rank_{window}") <= top)
-        .select("airline_iata", f"rank_{window}", "window_type", window_order().alias("window_order"), SCORE)
+        .select("airline_iata", f"rank_{window}", "window_type", "window_order", SCORE)
     )
 
 

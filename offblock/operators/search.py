@@ -2,29 +2,26 @@
 
 A request's text is a case-insensitive LIKE pattern that may match anywhere in the flight code, the airline
 name or the route. (The airline code is the start of the flight code, so it needs no test of its own.)
-Whether it matches depends only on those three texts, called a service here. Services are far fewer than
-flights, and meet the requests in an equi-join on a few letters that a match has to contain.
+
+Requests are never tried against all flights. Flights with the same three texts form a service; each text
+keeps only its most recent services; and a text meets a request in an equi-join on a few letters that any
+match has to contain. Only the services that this shortlists are joined back to their flights.
 """
 
-import operator
 from datetime import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.config import ALL_AIRLINES
 from offblock.functions.flights import LEGS, latest_event
 from offblock.functions.text import fold_case, strip
-from offblock.functions.times import timestamp
 from offblock.operators.windows import recent, window_start
 from offblock.schemas import TIME_COLUMNS
+from offblock.session import materialize
 
 SEARCH_LIMIT = 20
 
-# The shortlist holds at most ``limit`` rows per request. Up to this many rows, it is broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
 _SEARCHED = ["flight_iata", "airline_name", "route"]
 _GRAM_LENGTH = 3
 
@@ -36,80 +33,70 @@ def search_request(spark: SparkSession, text: str | None, window: str, airline:
     return spark.range(1, 2, numPartitions=1).toDF("request_id").withColumns(values)
 
 
-def search_flights(
-    base: DataFrame,
-    requests: DataFrame,
-    as_of: datetime,
-    limit: int = SEARCH_LIMIT,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
+def search_flights(base: DataFrame, requests: DataFrame, as_of: datetime, limit: int = SEARCH_LIMIT) -> DataFrame:
     """Each request's ``limit`` most recent flights that match its text, window and airline choice."""
-    flights = recent(base, as_of).withColumns(
-        {"service": F.struct("airline_iata", *_SEARCHED), "age": timestamp(as_of) - latest_event()}
-    )
-    # The most recent flights all belong to the services whose newest flights are the most recent.
-    services = (
-        flights.groupBy("service")
-        .agg(F.min(F.struct("age", "scheduled_departure")).alias("newest"))
-        .select("service", "newest.*")
+    flights = recent(base, as_of).withColumns({"service": F.struct(*_SEARCHED), "time": latest_event()})
+    in_window = F.col("time") >= F.col("window_start")
+    services = flights.groupBy("service", "airline_iata").agg(F.max("time").alias("time"))
+    matches = _matching_texts(_index(services, limit), _prepared(requests, as_of))
+    candidates = matches.select("request_id", "window_start", F.inline("services")).where(in_window)
+    shortlist = materialize(_newest_services(candidates, ["request_id"], limit).drop("time").distinct(), "search")
+
+    recency = Window.partitionBy("request_id").orderBy(F.desc("time"), "flight_iata", "scheduled_departure")
+    return (
+        flights.join(shortlist, "service")
+        .where(in_window)
+        .withColumn("position", F.row_number().over(recency))
+        .where(F.col("position") <= limit)
+        .withColumns({leg.delay: F.round(leg.delay, 1) for leg in LEGS})
+        .select("request_id", "position", *_SEARCHED, "flight_status", *[leg.delay for leg in LEGS], *TIME_COLUMNS)
     )
-    candidates = _matches(services, _prepared(requests, as_of))
-    shortlist = _most_recent(candidates, limit).select("request_id", "max_age", "service")
-    if requests.count() * limit <= max_broadcast_rows:
-        shortlist = F.broadcast(shortlist)
 
-    return _most_recent(flights.join(shortlist, "service"), limit).select(
-        "request_id",
-        "position",
-        *_SEARCHED,
-        "flight_status",
-        *[F.round(leg.delay, 1).alias(leg.delay) for leg in LEGS],
-        *TIME_COLUMNS,
+
+def _newest_services(rows: DataFrame, group: list[str], limit: int) -> DataFrame:
+    """A group's most recent flights all belong to these, the services whose newest flights come first.
+
+    Spark trims each task's rows to the limit before the shuffle, so a broad request makes no big group.
+    """
+    recency = Window.partitionBy(*group).orderBy(F.desc("time"), "service.flight_iata")
+    return rows.withColumn("place", F.dense_rank().over(recency)).where(F.col("place") <= limit).drop("place")
+
+
+def _index(services: DataFrame, limit: int) -> DataFrame:
+    """Per searchable ``text`` and airline, the only ``services`` that a match on that text can bring up."""
+    key = ["text", "airline_iata"]
+    texts = services.withColumn("text", F.explode(F.array(*[f"service.{name}" for name in _SEARCHED])))
+    return (
+        _newest_services(texts.dropna(subset="text"), key, limit)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("service", "time")).alias("services"))
+        .withColumn("text", fold_case("text"))
     )
 
 
 def _prepared(requests: DataFrame, as_of: datetime) -> DataFrame:
-    """Add each request's LIKE ``pattern`` and its longest ``literal`` stretch."""
+    """Each request's LIKE ``pattern``, its longest ``literal`` stretch, and the start of that as ``gram``."""
     wrapped = F.concat(F.lit("%"), fold_case(strip(F.coalesce("search_text", F.lit("")))), F.lit("%"))
     # A backslash may stand before any character, but Spark accepts it only before %, _ and itself.
     pattern = F.regexp_replace(wrapped, r"(\\[%_\\])|\\", "$1")
-    by_length = F.transform(F.split("pattern", r"[%_\\]"), lambda text: F.struct(F.length(text), text.alias("text")))
+    stretches = F.split(pattern, r"[%_\\]")
+    literal = F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
     return requests.select(
         "request_id",
-        (timestamp(as_of) - window_start(as_of)).alias("max_age"),
+        window_start(as_of).alias("window_start"),
         F.when(~F.col("airline_choice").isin("", ALL_AIRLINES), F.col("airline_choice")).alias("airline"),
         pattern.alias("pattern"),
-    ).withColumn("literal", F.array_max(by_length)["text"])
-
-
-def _matches(services: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every pair of a request and a service that it matches, once."""
-    folded = {f"folded_{name}": fold_case(f"service.{name}") for name in _SEARCHED}
-    grams = (
-        services.withColumns(folded)
-        .withColumn("text", F.concat_ws(" ", *folded, F.lit("")))
-        .withColumn("width", F.explode(F.sequence(F.lit(0), F.lit(_GRAM_LENGTH))))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.when(F.col("width") > 0, F.length("text")).otherwise(1))))
-        .withColumn("gram", F.substr("text", "at", "width"))
-    )
-    wanted = requests.withColumn("gram", F.left("literal", F.lit(_GRAM_LENGTH))).withColumn("width", F.length("gram"))
-    is_plain = F.col("pattern") == F.concat(F.lit("%"), "literal", F.lit("%"))
-
-    def found_in(column: str) -> Column:
-        return F.contains(column, "literal") & (is_plain | F.like(column, "pattern"))
-
-    is_first_occurrence = F.position("gram", "text") == F.col("at")
-    admits_airline = F.col("airline").isNull() | (F.col("airline") == F.col("service.airline_iata"))
-    return grams.join(wanted, ["gram", "width"]).where(
-        admits_airline & is_first_occurrence & reduce(operator.or_, map(found_in, folded))
+        literal.alias("literal"),
+        F.substring(literal, 1, _GRAM_LENGTH).alias("gram"),
     )
 
 
-def _most_recent(rows: DataFrame, limit: int) -> DataFrame:
-    """Spark trims each task's rows to the limit before the shuffle, so a broad request makes no big group."""
-    recency = Window.partitionBy("request_id").orderBy("age", "service.flight_iata", "scheduled_departure")
-    return (
-        rows.where(F.col("age") <= F.col("max_age"))
-        .withColumn("position", F.row_number().over(recency))
-        .where(F.col("position") <= limit)
-    )
+def _matching_texts(index: DataFrame, requests: DataFrame) -> DataFrame:
+    widths = range(1, _GRAM_LENGTH + 1)
+    stretches = [F.regexp_extract_all("text", F.lit(f"(?s)(?=({'.' * width}))"), 1) for width in widths]
+    grams = F.explode(F.array_distinct(F.concat(F.lit([""]), *stretches)))
+    admits_airline = F.col("airline").isNull() | (F.col("airline") == F.col("airline_iata"))
+    # LIKE compiles its pattern for every row, so it runs only where there are wildcards to decide.
+    is_plain = F.col("pattern") == F.concat(F.lit("%"), "literal", F.lit("%"))
+    is_match = F.contains("text", "literal") & (is_plain | F.like("text", "pattern"))
+    return index.withColumn("gram", grams).join(requests, "gram").where(admits_airline & is_match)

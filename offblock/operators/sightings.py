@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB
 from offblock.functions.flights import ARRIVAL, airline_code, operational_status
-from offblock.functions.metrics import percent, rounded
+from offblock.functions.metrics import mean_minutes, percent, rounded
+from offblock.functions.times import minutes_between
 from offblock.operators.records import (
     DECIDING_COLUMNS,
     SIGHTING_ORDER,
@@ -37,9 +38,7 @@ def flight_status_history(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFra
 
 def first_write_bias(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """Per airline, the on-time arrival rate by its flights' first sightings beside that by their last."""
-    sightings = valid_sightings(records, hub, ["flight_status", ARRIVAL.scheduled, ARRIVAL.actual]).withColumns(
-        {"ops_status_normalized": operational_status(), **ARRIVAL.derived_columns()}
-    )
+    sightings = _with_arrival_leg(records, hub)
     state = F.struct("flight_status", ARRIVAL.completed().alias("arrived"), ARRIVAL.on_time().alias("on_time"))
     flights = sightings.groupBy(*FLIGHT_KEY).agg(
         F.min_by(state, F.struct(*SIGHTING_ORDER)).alias("first"),
@@ -59,6 +58,19 @@ def first_write_bias(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     )
 
 
+def reporting_lag(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Per airline, how long after a flight's arrival a poll first reported it: how stale its rate can be."""
+    arrivals = _with_arrival_leg(records, hub).where(ARRIVAL.completed())
+    lag = minutes_between(ARRIVAL.actual, "polled_at")
+    flights = arrivals.groupBy(*FLIGHT_KEY).agg(F.min_by(lag, F.struct(*SIGHTING_ORDER)).alias("lag"))
+    return flights.groupBy(airline_code().alias("airline_iata")).agg(
+        F.count("*").alias("arrivals"),
+        rounded(mean_minutes(F.col("lag"))).alias("avg_lag_min"),
+        F.max("lag").alias("max_lag_min"),
+        rounded(percent(F.count_if(F.col("lag") <= 60), F.count("*"))).alias("within_hour_pct"),
+    )
+
+
 def load_counts(records: DataFrame, flights: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """The load log: how many records each poll received, extracted, found valid, inserted and skipped."""
     flat = flatten_records(records).select(
@@ -84,3 +96,9 @@ def load_counts(records: DataFrame, flights: DataFrame, hub: str = DEFAULT_HUB)
         .fillna(0, "inserted")
         .withColumn("skipped", F.col("valid") - F.col("inserted"))
     )
+
+
+def _with_arrival_leg(records: DataFrame, hub: str) -> DataFrame:
+    """Sightings with the base view's columns for the arrival."""
+    sightings = valid_sightings(records, hub, ["flight_status", ARRIVAL.scheduled, ARRIVAL.actual])
+    return sightings.withColumns({"ops_status_normalized": operational_status(), **ARRIVAL.derived_columns()})

@@ -69,9 +69,7 @@ def carry_forward(rows: DataFrame, keys: list[str], order: list[str], block: Col
     )
 
 
-def runs(
-    rows: DataFrame, keys: list[str], order: list[str], block: Column, value: str, **amounts: Column
-) -> DataFrame:
+def runs(rows: DataFrame, keys: list[str], order: list[str], block: Column, value: str, **amounts: Column) -> DataFrame:
     """One row per unbroken run of equal ``value`` in each group; null is a value like any other.
 
     Besides keys and value, a run has its number ``run`` from 1, the sum of each of ``amounts``, and the
@@ -111,18 +109,14 @@ def halves(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """
     group = Window.partitionBy(*keys)
     levels = F.sequence(F.lit(0), F.length(F.bin("_last")) - 1)
+    # A cell is named by its middle place, mixed with a hash of the group so that it sorts quickly.
+    middle = F.expr("shiftleft(shiftright(_place, _level) | 1, _level)")
     return (
         rows.withColumn("_place", F.dense_rank().over(group.orderBy(*order)) - 1)
         .withColumn("_last", F.max("_place").over(group))
         .where(F.col("_last") > 0)
         .withColumn("_level", F.explode(levels))
-        .withColumns(
-            {
-                # A cell is named by the place at which its upper half starts.
-                "cell": F.expr("shiftleft(shiftright(_place, _level) | 1, _level)"),
-                "upper": F.bit_get("_place", "_level") == 1,
-            }
-        )
+        .withColumns({"cell": F.xxhash64(*keys).bitwiseXOR(middle), "upper": F.bit_get("_place", "_level") == 1})
         .drop("_place", "_last", "_level")
     )
 

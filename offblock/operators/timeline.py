@@ -48,25 +48,27 @@ def span_tallies(base: DataFrame, ticks: Ticks, breakdowns: bool = False) -> Dat
 
 def ranking_timeline(spans: DataFrame, ticks: Ticks) -> DataFrame:
     """The warehouse ranking at every tick."""
-    tallies = _at_ticks(spans, ticks).groupBy(*_SCOPE, "airline_iata").agg(*_live_tallies())
+    tallies = _at_ticks(spans, ticks, None).groupBy(*_SCOPE, "airline_iata").agg(*_live_tallies())
     return rank_tallies(tallies, _SCOPE)
 
 
-def unified_timeline(spans: DataFrame, ticks: Ticks) -> DataFrame:
-    """The unified KPIs at every tick."""
-    keys = [*_SCOPE, "airline_iata"]
-    return unify_tallies(group_with_breakdowns(_at_ticks(spans, ticks), keys, list(BREAKDOWNS), _live_tallies()))
+def unified_timeline(spans: DataFrame, ticks: Ticks, numbers: range | None = None) -> DataFrame:
+    """The unified KPIs at every tick, or at the consecutive ticks with these ``numbers``, counted from 0."""
+    rows, keys = _at_ticks(spans, ticks, numbers), [*_SCOPE, "airline_iata"]
+    return unify_tallies(group_with_breakdowns(rows, keys, list(BREAKDOWNS), _live_tallies()))
 
 
 def _last_tick(leg: Leg) -> str:
     return f"{leg.name}_last_tick"
 
 
-def _at_ticks(spans: DataFrame, ticks: Ticks) -> DataFrame:
-    last = F.greatest(*[_last_tick(leg) for leg in LEGS])
+def _at_ticks(spans: DataFrame, ticks: Ticks, numbers: range | None) -> DataFrame:
+    first, last = F.col("first_tick"), F.greatest(*[_last_tick(leg) for leg in LEGS])
+    if numbers is not None:
+        first, last = F.greatest(first, F.lit(numbers.start)), F.least(last, F.lit(numbers.stop - 1))
     return (
-        spans.where(F.col("first_tick") <= last)
-        .withColumn("tick", F.explode(F.sequence("first_tick", last)))
+        spans.where(first <= last)
+        .withColumn("tick", F.explode(F.sequence(first, last)))
         .withColumn("calculated_at", timestamp(ticks.start) + F.lit(ticks.step) * F.col("tick"))
     )
 

@@ -16,9 +16,7 @@ MIN_CONNECTION = timedelta(minutes=45)
 MAX_CONNECTION = timedelta(minutes=180)
 
 
-def hub_load_vs_delay(
-    base: DataFrame, hub: str = DEFAULT_HUB, reach: timedelta = timedelta(minutes=15)
-) -> DataFrame:
+def hub_load_vs_delay(base: DataFrame, hub: str = DEFAULT_HUB, reach: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Each movement's delay beside the number of other departures and arrivals scheduled within ``reach``."""
     movements = hub_movements(base.where(~F.col("flight_status").eqNullSafe("cancelled")), hub)
     instants = (
@@ -66,14 +64,14 @@ def missed_connections(
     are then the outbound flights after its own place in one block and before that place in the next.
     Halving each block (see ``skew.halves``) counts them, and those that left too early, by running sums.
     """
-    block = ["airline_iata", "block"]
+    block = ["block", "airline_iata"]
     outbound, upper = F.col("outbound"), F.col("upper")
     cells = (
         halves(_connection_ends(base, hub, shortest, longest), block, ["place", "outbound"])
         .where(outbound | (F.col("looks_ahead") != upper))
         .withColumn("half", outbound == upper)
     )
-    half = Window.partitionBy(*block, "cell", "half")
+    half = Window.partitionBy("cell", *block, "half")
     departures = F.sum(F.when(outbound, F.col("flights")).otherwise(0))
     pairs = cells.select(
         "airline_iata",

@@ -104,8 +104,6 @@ def frequent_feed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.frequent_feed_codes(read_input(spark, data_dir, "feed_records"))
 
 
-def score_intervals(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def score_intervals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """How far each airline's 30-day score can be trusted: a 90 percent bootstrap interval."""
     return estimates.score_intervals(read_base(spark, data_dir, hub), as_of)

@@ -10,23 +10,17 @@ from offblock.plans.common import AS_OF, read_base
 from offblock.sources.inputs import read_input
 
 
-def list_airlines(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def list_airlines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The airline choices of each window, in menu order."""
     return dashboard.list_airlines(read_base(spark, data_dir, hub), as_of)
 
 
-def overview_kpis(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def overview_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Flights, on-time arrivals, mean delay and cancellations, with traffic-light bands."""
     return dashboard.overview(read_base(spark, data_dir, hub), as_of)
 
 
-def airline_scorecard(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def airline_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Each airline's name, volume, rates, mean delay, score and position."""
     return dashboard.airline_scorecard(read_base(spark, data_dir, hub), as_of)
 
@@ -38,9 +32,7 @@ def selected_airline_scorecard(
     return dashboard.selected_airline_scorecard(read_base(spark, data_dir, hub), as_of)
 
 
-def route_performance(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def route_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The ten most and the five least punctual routes."""
     return dashboard.route_performance(read_base(spark, data_dir, hub), as_of)
 
@@ -52,16 +44,12 @@ def congestion_heatmap(
     return dashboard.congestion_heatmap(read_base(spark, data_dir, hub), as_of, hub)
 
 
-def peak_hours(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The worst hour of day for departures and for arrivals, with its label."""
     return dashboard.peak_hours(congestion_heatmap(spark, data_dir, as_of, hub))
 
 
-def search_flights(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def search_flights(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The twenty most recent flights that match each search request."""
     requests = read_input(spark, data_dir, "search_requests")
     return search.search_flights(read_base(spark, data_dir, hub), requests, as_of)

@@ -65,7 +65,8 @@ def rejected_records(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB)
     """The records that ingest drops, as read back from their quarantine, with the reason."""
     quarantine = extract.record_quarantine(spark, scratch_folder(spark, "rejected-records"))
     extract.quarantine_records(read_input(spark, data_dir, "feed_records"), quarantine, hub)
-    return records.flatten_records(quarantine.read()).select("record_id", "poll_id", "reason", *records.DECIDING_COLUMNS)
+    rejected = records.flatten_records(quarantine.read())
+    return rejected.select("record_id", "poll_id", "reason", *records.DECIDING_COLUMNS)
 
 
 def feed_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +87,8 @@ def first_write_bias(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB)
 def flight_status_history(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """Each flight's status over time, as validity periods."""
     return sightings.flight_status_history(read_records(spark, data_dir), hub)
+
+
+def reporting_lag(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
+    """How long each airline's arrivals take to show up in the feed."""
+    return sightings.reporting_lag(read_records(spark, data_dir), hub)

@@ -25,16 +25,12 @@ def enrich_flights(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -
     return read_base(spark, data_dir, hub)
 
 
-def otd_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def otd_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """On-time departure rate per airline: overall, by route and by hour."""
     return kpis.otd_report(read_base(spark, data_dir, hub), as_of)
 
 
-def ota_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def ota_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """On-time arrival rate per airline: overall and by route."""
     return kpis.ota_report(read_base(spark, data_dir, hub), as_of)
 
@@ -46,16 +42,12 @@ def avg_departure_delay(
     return kpis.avg_departure_delay(read_base(spark, data_dir, hub), as_of)
 
 
-def avg_arrival_delay(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def avg_arrival_delay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Mean arrival delay per airline."""
     return kpis.avg_arrival_delay(read_base(spark, data_dir, hub), as_of)
 
 
-def airline_ranking(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def airline_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Each airline's composite punctuality score and rank."""
     return ranking.airline_ranking(read_base(spark, data_dir, hub), as_of)
 
@@ -65,23 +57,17 @@ def multi_hub_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return ranking.multi_hub_ranking(read_input(spark, data_dir, "flights"), as_of)
 
 
-def ranking_report(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def ranking_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Score, rank and their ingredients as metric rows."""
     return kpis.ranking_report(read_base(spark, data_dir, hub), as_of)
 
 
-def unified_kpis(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def unified_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """All rates, mean delays, scores and ranks in one long table."""
     return kpis.unified_kpis(read_base(spark, data_dir, hub), as_of)
 
 
-def publish_kpi_views(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def publish_kpi_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Publish both views, and ask them in SQL for the core metrics with each airline's all-time volume."""
     views.publish_views(read_input(spark, data_dir, "flights"), as_of, hub)
     return views.query_views(spark, KPIS_WITH_VOLUME, metrics=CORE_METRICS)

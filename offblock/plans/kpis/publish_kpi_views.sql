@@ -1,6 +1,2 @@
--- uses: unified_kpis, derived_flights
-SELECT unified_kpis.*, flight_count
-FROM unified_kpis
-JOIN (SELECT airline_iata, count(*) AS flight_count FROM derived_flights WHERE at_hub GROUP BY ALL)
-    USING (airline_iata)
-WHERE NOT contains(metric_name, '|')
+-- uses: unified_kpis, flight_counts
+SELECT * FROM unified_kpis JOIN flight_counts USING (airline_iata) WHERE NOT contains(metric_name, '|')

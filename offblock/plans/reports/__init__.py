@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, DEFAULT_WINDOW
 from offblock.jobs import exports
@@ -12,23 +13,22 @@ from offblock.session import scratch_folder
 from offblock.sources.inputs import read_input
 
 
-def kpi_wide(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def flight_counts(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Each airline's flights over all time, largest first."""
+    return reports.flight_counts(read_base(spark, data_dir, hub)).orderBy(F.desc("flight_count"), "airline_iata")
+
+
+def kpi_wide(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The six core KPIs side by side, with all-time volume and a display label."""
     return reports.kpi_wide(read_base(spark, data_dir, hub), as_of)
 
 
-def kpi_coverage(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def kpi_coverage(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """How many core KPI values and airlines the calculation covers."""
     return reports.kpi_coverage(kpis.core_kpis(read_base(spark, data_dir, hub), as_of))
 
 
-def on_time_matrix(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def on_time_matrix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """All on-time metrics of an airline and window in one row."""
     return reports.on_time_matrix(kpis.unified_kpis(read_base(spark, data_dir, hub), as_of))
 
@@ -46,38 +46,33 @@ def export_ranking_csv(
     return exports.read_leaderboard(spark, path)
 
 
-def top_per_window(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def leaderboards(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Every window's whole leaderboard."""
+    return reports.leaderboards(kpi_wide(spark, data_dir, as_of, hub))
+
+
+def top_per_window(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The fifteen best airlines of each window."""
     return reports.top_per_window(kpi_wide(spark, data_dir, as_of, hub))
 
 
-def score_trend(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def score_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The scores, in all windows, of the fifteen best airlines over 30 days."""
     return reports.score_trend(kpis.core_kpis(read_base(spark, data_dir, hub), as_of))
 
 
-def kpi_zscores(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def kpi_zscores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The KPI profile of the fifteen best airlines, as standard scores among them."""
     core = kpis.core_kpis(read_base(spark, data_dir, hub), as_of)
     return reports.kpi_zscores(reports.leaderboard(core, top=reports.TOP_AIRLINES))
 
 
-def melt_kpis(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def melt_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Arrival against departure for the fifteen best airlines, as labelled long rows."""
     wide = kpi_wide(spark, data_dir, as_of, hub)
     return reports.melt_kpis(reports.leaderboard(wide, top=reports.TOP_AIRLINES))
 
 
-def performance_map(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def performance_map(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Every ranked airline by on-time arrival and mean arrival delay, with the median rate."""
     return reports.performance_map(reports.leaderboard(kpi_wide(spark, data_dir, as_of, hub)))

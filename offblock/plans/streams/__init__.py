@@ -21,9 +21,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) ->
     return warehouse.read_flights()
 
 
-def stream_snapshots(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def stream_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The snapshots of every quarter hour in the hour up to ``as_of``, from streaming flights."""
     history = history_table(spark, scratch_folder(spark, "snapshots"))
     ticks = Ticks(as_of - timedelta(hours=1), as_of)

@@ -68,9 +68,7 @@ def snapshot_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, h
     return warehouse.kpi_metrics.read()
 
 
-def scheduled_etl_run(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
-) -> DataFrame:
+def scheduled_etl_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The snapshot that one scheduled run stores, from feed pages through flights and views."""
     warehouse = scratch_warehouse(spark, data_dir, with_history=True)
     etl.run_etl(warehouse, read_input(spark, data_dir, "feed_pages"), as_of, hub)

@@ -1,7 +1,6 @@
 """The Spark session, and working space for intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -47,9 +46,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir``, to be removed when the application ends."""
-    folder = f"{_checkpoint_root(spark).rstrip('/')}/offblock-{label}-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
+    root = _checkpoint_root(spark)
+    return Files(spark, root).make_temporary_folder(root, f"offblock-{label}")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

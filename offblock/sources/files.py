@@ -1,5 +1,9 @@
 """The few file operations that Spark's DataFrame API lacks, on whichever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,15 +47,24 @@ class Files:
     def publish_file(self, source: str, target: str) -> None:
         """Put the file ``source`` in place as ``target``, superseding an earlier edition of that file."""
         if self._system.isDirectory(self._path(target)):
-            raise IsADirectoryError(target)
+            raise IsADirectoryError(f"{target} is a folder, not a file")
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
         context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
         context.rename(self._path(self.absolute(source)), self._path(self.absolute(target)), options)
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Make a folder that doesn't exist yet, and have it removed when the application ends."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
+    def make_temporary_folder(self, parent: str, label: str) -> str:
+        """Make a new folder in ``parent``, and have it removed when the application ends."""
+        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def staging_folder(self, beside: str) -> Iterator[str]:
+        """A new folder next to the path ``beside``, for the duration of the block."""
+        folder = self.make_temporary_folder(self.absolute(beside).rpartition("/")[0], "_staging")
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

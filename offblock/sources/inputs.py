@@ -1,6 +1,6 @@
-"""The input tables of a data folder, read with their declared schemas.
+"""The five kinds of input table, read with their declared schemas.
 
-Each table is ``<folder>/<name>.parquet``, either one file or a folder of files.
+In a data folder, each table is ``<name>.parquet``: either one file or a folder of files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +15,37 @@ INPUT_SCHEMAS = {
     "search_requests": schemas.SEARCH_REQUESTS,
 }
 
+# By default a stream ignores a file that is a week older than its newest, but polls can land later than that.
+_MAX_FILE_AGE = "3650d"
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table of a data folder as a stream. The file source takes a single file only as a glob, hence the braces."""
+    return stream_path(spark, input_path(data_dir, "{" + name + "}"), name, files_per_batch)
+
+
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path`` as the table ``name``. Fails on missing columns, which would read as null."""
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    found = spark.read.parquet(path).columns
+    missing = [column for column in rows.columns if column not in found]
+    if missing:
+        raise ValueError(f"{path} is no {name} table: it lacks {', '.join(missing)}")
+    return rows
+
+
+def stream_path(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the table ``name`` that picks up the Parquet files landing at ``path``."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes a single file only through a glob, hence the braces.
-    return reader.parquet(input_path(data_dir, "{" + name + "}"))
+    return reader.parquet(path)

@@ -1,4 +1,4 @@
-"""Parquet tables whose writes are all or nothing, also with several writers.
+"""Partitioned Parquet tables whose writes are all or nothing, also with several writers.
 
 Spark writes each change to a new folder under ``data/``. The change becomes visible when a small list of
 the table's current folders is renamed to the next number under ``versions/``. Only one writer can get a
@@ -11,7 +11,7 @@ The file system must rename folders atomically, as HDFS, POSIX and hierarchical
 import json
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from typing import Any, Self
 
@@ -34,16 +34,6 @@ _MAX_CONFLICTS = 20
 _ID_LANES = 1 << 14
 
 
-@dataclass(frozen=True)
-class Version:
-    """A table's folders by period, its highest id so far, and the notes that jobs keep with it."""
-
-    number: int
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    last_id: int = 0
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Change:
     """Rows to add. With ``replaces``, they take the place of what ``Table.read`` gives for those periods."""
@@ -55,10 +45,27 @@ class Change:
 
 @dataclass(frozen=True)
 class Written:
-    """How many rows a change wrote, and how many of them have new ids."""
+    """What a change wrote: a folder per period, its ``rows``, and how many of these have new ids."""
 
+    folders: dict[str, str] = field(default_factory=dict)
     rows: int = 0
     inserted: int = 0
+    last_id: int = 0
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table's folders by period, its highest id so far, and the notes that jobs keep with it."""
+
+    number: int
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    last_id: int = 0
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def after(self, change: Change, written: Written) -> "Version":
+        folders = {period: held for period, held in self.folders.items() if not _may_hold(period, change.replaces)}
+        folders |= {period: [*folders.get(period, []), folder] for period, folder in written.folders.items()}
+        return Version(self.number + 1, folders, max(self.last_id, written.last_id), self.notes | change.notes)
 
 
 class Table:
@@ -74,19 +81,23 @@ class Table:
         self._period = period
         self._files = Files(spark, path)
 
+    def exists(self) -> bool:
+        return self._has_version(0)
+
     def create(self, adopt: str | None = None) -> Self:
         """Create the table if it is absent: empty, or starting with the Parquet files at ``adopt``, in place."""
-        if not self._has_version(0):
+        if not self.exists():
             first = Version(0)
             if adopt is not None:
-                last_id = self.spark.read.schema(self.schema).parquet(adopt).agg(F.max(self._id())).first()[0]
-                first = Version(0, {ANY_PERIOD: [Files(self.spark, adopt).absolute(adopt)]}, last_id or 0)
+                folder = Files(self.spark, adopt).absolute(adopt)
+                last_id = self.read_folders([folder]).agg(F.max(self._id())).first()[0]
+                first = Version(0, {ANY_PERIOD: [folder]}, last_id or 0)
             self._publish(first)
         return self
 
     def latest(self) -> Version:
         """The current version, found in logarithmically many probes."""
-        if not self._has_version(0):
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
         number, stride = 0, 1
         while stride:
@@ -98,14 +109,15 @@ class Table:
 
     def read(self, periods: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """The whole table, or the rows of those folders that may hold one of ``periods``."""
-        paths = [
-            f"{self.path}/{folder}" if folder.startswith("data/") else folder
-            for period, folders in (version or self.latest()).folders.items()
-            if periods is None or _may_hold(period, periods)
-            for folder in folders
-        ]
-        if not paths:
+        by_period = (version or self.latest()).folders
+        wanted = [period for period in by_period if periods is None or _may_hold(period, periods)]
+        return self.read_folders([folder for period in wanted for folder in by_period[period]])
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in folders that a ``Version`` or ``Written`` names."""
+        if not folders:
             return self._conformed(self.spark.range(1).drop("id")).limit(0)
+        paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def matching(self, rows: DataFrame, key: list[str], periods: Collection[str], version: Version) -> DataFrame:
@@ -137,17 +149,10 @@ class Table:
             change = plan(version)
             if change is None:
                 return Written()
-            folders = {
-                period: list(names)
-                for period, names in version.folders.items()
-                if not _may_hold(period, change.replaces)
-            }
-            new_folders, written, last_id = self._write(change.rows, version.last_id)
-            for period, folder in new_folders.items():
-                folders.setdefault(period, []).append(folder)
-            notes = version.notes | change.notes
-            is_unchanged = folders == version.folders and notes == version.notes
-            if is_unchanged or self._publish(Version(version.number + 1, folders, last_id, notes)):
+            written = self._write(change.rows, version.last_id)
+            following = version.after(change, written)
+            is_unchanged = (following.folders, following.notes) == (version.folders, version.notes)
+            if is_unchanged or self._publish(following):
                 return written
         raise RuntimeError(f"other writers kept changing {self.path}")
 
@@ -174,7 +179,10 @@ class Table:
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
     ) -> Written:
-        """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; ``batch_id`` as in ``append``."""
+        """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; ``batch_id`` as in ``append``.
+
+        An empty table takes ``rows`` as they are.
+        """
 
         def plan(version: Version) -> Change | None:
             if not version.folders:
@@ -196,38 +204,43 @@ class Table:
 
         return self.commit(plan)
 
-    def _write(self, rows: DataFrame, last_id: int) -> tuple[dict[str, str], Written, int]:
+    def unused_folders(self) -> list[str]:
+        """Folders outside the current version. They can be discarded once no read or write is under way."""
+        used = {folder for folders in self.latest().folders.values() for folder in folders}
+        writes = self._files.names(f"{self.path}/data") if self._files.exists(f"{self.path}/data") else []
+        found = [folder for write in writes for folder in self._period_folders(f"data/{write}").values()]
+        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+
+    def _write(self, rows: DataFrame, last_id: int) -> Written:
         """Write to a new folder. Rebalancing splits a hot period over many files and gives a small one one."""
-        folder = f"data/{uuid.uuid4().hex}"
-        counts = Observation()
-        measures = [F.count("*"), F.count_if(self._id() > last_id), F.greatest(F.max(self._id()), F.lit(last_id))]
-        (
-            self._conformed(rows)
-            .select("*", self.period())
-            .hint("rebalance", "period")
-            .observe(counts, *[measure.alias(name) for name, measure in zip(("rows", "inserted", "last_id"), measures)])
-            .write.partitionBy("period")
-            .parquet(f"{self.path}/{folder}")
+        folder, counts = f"data/{uuid.uuid4().hex}", Observation()
+        balanced = self._conformed(rows).select("*", self.period()).hint("rebalance", "period")
+        counted = balanced.observe(
+            counts,
+            F.count("*").alias("rows"),
+            F.count_if(self._id() > last_id).alias("inserted"),
+            F.max(self._id()).alias("last_id"),
         )
-        names = [name for name in self._files.names(f"{self.path}/{folder}") if name.startswith("period=")]
-        if not names:
-            return {}, Written(), last_id
-        seen = counts.get
-        folders = {name.removeprefix("period="): f"{folder}/{name}" for name in names}
-        return folders, Written(seen["rows"], seen["inserted"]), seen["last_id"]
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns with their declared types; those that ``rows`` lacks are null."""
-        values = {name: F.col(name) for name in rows.columns}
-        return rows.select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema])
+        counted.write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        folders = self._period_folders(folder)
+        return Written(folders, **counts.get) if folders else Written()
 
     def _publish(self, version: Version) -> bool:
         """Try to claim the version's number. If it is taken, the rename lands inside the winner's folder."""
         pending, target = f"_pending-{uuid.uuid4().hex}", self._version_path(version.number)
-        self._files.write_text(f"{self.path}/versions/{pending}/version.json", json.dumps(vars(version)))
+        self._files.write_text(f"{self.path}/versions/{pending}/version.json", json.dumps(asdict(version)))
         renamed = self._files.rename(f"{self.path}/versions/{pending}", target)
         return renamed and not self._files.exists(f"{target}/{pending}")
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns with their declared types; those that ``rows`` lacks are null."""
+        values = {name: F.col(name) for name in rows.columns}
+        return rows.select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema])
+
+    def _period_folders(self, folder: str) -> dict[str, str]:
+        names = self._files.names(f"{self.path}/{folder}")
+        return {name.removeprefix("period="): f"{folder}/{name}" for name in names if name.startswith("period=")}
+
     def _id(self) -> Column:
         return F.col("id") if "id" in self.schema.names else F.lit(0)
 

@@ -111,7 +111,8 @@ def _newest(entries: DataFrame) -> DataFrame:
 def _reports(records: DataFrame, hub: str) -> DataFrame:
     """The distinct take-off and landing reports; each has one of the two actual times."""
     reported_when = {"actual_departure": "active", "actual_arrival": "landed"}
-    times = [F.when(F.col("flight_status") == status, F.col(time)).alias(time) for time, status in reported_when.items()]
+    status = F.col("flight_status")
+    times = [F.when(status == wanted, F.col(time)).alias(time) for time, wanted in reported_when.items()]
     sightings = valid_sightings(records, hub, ["flight_status", *reported_when])
     return sightings.select(*FLIGHT_KEY, *times).dropna(how="all", subset=list(reported_when)).distinct()
 

@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock import schemas
 from offblock.config import DEFAULT_HUB, POLL_INTERVAL, Paging
 from offblock.jobs.load import LoadReport, extract_and_load
 from offblock.jobs.warehouse import Warehouse
@@ -22,21 +21,14 @@ from offblock.operators.records import (
     is_valid,
     observation_key,
 )
-from offblock.operators.skew import first_per_key
+from offblock.operators.skew import first_per_key, lookup
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 from offblock.session import cached, spread
-from offblock.sources.table import MONTH, Change, Table, Version, with_new_ids
+from offblock.sources.table import Change, Version, with_new_ids
 from offblock.streaming.batches import for_each_batch
 
 logger = logging.getLogger(__name__)
 
-_OBSERVATIONS = """
-    record_id bigint, poll_id bigint, polled_at timestamp_ntz, direction int, valid boolean,
-    observation array<string>, flight_iata string, airline_name string, dep_iata string, arr_iata string,
-    scheduled_departure timestamp_ntz, actual_departure timestamp_ntz,
-    scheduled_arrival timestamp_ntz, actual_arrival timestamp_ntz, flight_status string
-"""
-
 
 def log_cycle(cycle: int, report: LoadReport) -> None:
     logger.info("cycle %d: %s", cycle, report)
@@ -71,15 +63,12 @@ def ingest_polls(
 ) -> StreamingQuery:
     """Load the live feed, whose micro-batches are whole polls. A poll that fails costs only its own cycle.
 
-    The responses are landed in the warehouse's ``feed_pages`` first, and loaded from there.
+    The responses are landed in the warehouse first and loaded from there, so the feed is asked only once.
     """
-    landed = Table(warehouse.spark, f"{warehouse.path}/feed_pages", schemas.FEED_PAGES, partition_by="polled_at")
+    landed = warehouse.feed_pages
 
     def write(batch: DataFrame, cycle: int) -> None:
-        landed.append(batch, cycle)
-        version = landed.latest()
-        today = max(version.folders)
-        poll = landed.read(version=replace(version, folders={today: version.folders[today][-1:]}))
+        poll = landed.read_folders(landed.append(batch).folders.values())
         on_cycle(cycle, extract_and_load(warehouse, poll, hub, paging))
 
     return for_each_batch(pages, landed, write, every)
@@ -88,41 +77,51 @@ def ingest_polls(
 def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> LoadReport:
     """Load one batch of a record stream. Batches may come in any order, split polls, and be repeated."""
     table = warehouse.flights.create()
-    log = Table(warehouse.spark, f"{warehouse.path}/observations", _OBSERVATIONS, "scheduled_departure", MONTH)
     extracted = dedupe_observations(flatten_records(spread(records)))
-    extracted = extracted.withColumn("observation", F.array(*observation_key()))
+    cleaned = clean_records(extracted.withColumn("observation", F.array(*observation_key())))
 
-    with cached(clean_records(extracted).withColumn("valid", is_valid(hub))) as observed:
-        count, valid, periods, first_poll, last_poll = observed.agg(
+    with cached(cleaned.withColumn("valid", is_valid(hub))) as observed:
+        count, valid, days, first_poll, last_poll = observed.agg(
             F.count("*"), F.count_if("valid"), F.collect_set(table.period()), F.min("poll_id"), F.max("poll_id")
         ).first()
-
-        def plan(version: Version) -> Change:
-            stored = table.matching(observed, FLIGHT_KEY, periods, version)
-            is_new = F.col("id").isNull()
-            ours = (
-                observed.dropna(subset=FLIGHT_KEY)
-                .join(stored.select(*FLIGHT_KEY, "id", "ingestion_time", "streamed_from"), FLIGHT_KEY, "left")
-                .where(is_new | F.col("streamed_from").isNotNull())
-            )
-            # Later sightings are logged too, in case a late part of a poll invalidates the first one.
-            log.create().append(ours)
-            contested = table.periods_of(ours.where(_precedes_stored())) if version.number else set()
-            unsettled = ours.where(is_new | _precedes_stored()).select(*FLIGHT_KEY, "id").distinct()
-
-            # A new flight depends only on this batch's polls; a contested one on its whole log.
-            relevant = F.col("poll_id").between(first_poll, last_poll) | table.period().isin(*contested)
-            firsts = _first_sightings(log.read().where(relevant).join(unsettled, FLIGHT_KEY))
-            rows = with_new_ids(firsts.where(is_new), FLIGHT_KEY, version)
-            if contested:
-                kept = table.read(contested, version).join(unsettled, FLIGHT_KEY, "left_anti")
-                rows = rows.unionByName(firsts.where(~is_new)).unionByName(kept)
-            return Change(rows, replaces=contested)
-
-        inserted = table.commit(plan).inserted
+        in_these_polls = F.col("poll_id").between(first_poll, last_poll)
+        inserted = table.commit(partial(_plan_cycle, warehouse, observed, days, in_these_polls)).inserted
     return LoadReport(count, inserted, skipped=valid - inserted)
 
 
+def _plan_cycle(
+    warehouse: Warehouse, observed: DataFrame, days: list[str], in_these_polls: Column, version: Version
+) -> Change:
+    """Log what was observed of the service's own flights, and settle those that are new or contested.
+
+    Later sightings are logged too, since a late part of a poll can still invalidate the first one. Logging
+    something twice does no harm.
+    """
+    table, log = warehouse.flights, warehouse.observations.create()
+    keyed = observed.dropna(subset=FLIGHT_KEY)
+    stored = table.matching(keyed.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, days, version).select(
+        *FLIGHT_KEY, F.col("id").alias("stored_id"), "ingestion_time", "streamed_from"
+    )
+    compared = lookup(keyed, stored, FLIGHT_KEY, "left")
+    is_new = F.col("stored_id").isNull()
+    ours = compared.where(is_new | F.col("streamed_from").isNotNull()).withColumn("contests", _precedes_stored())
+    logged = log.read_folders(log.append(ours).folders.values())
+
+    unsettled = logged.where(is_new | F.col("contests")).select(*FLIGHT_KEY, "stored_id").distinct()
+    contested_days = table.periods_of(logged.where("contests"))
+    # A new flight depends only on this batch's polls; a contested one on its whole log.
+    relevant = log.read({log.period_at(datetime.fromisoformat(day)) for day in days}).where(
+        in_these_polls | table.period().isin(*contested_days)
+    )
+    firsts = _first_sightings(lookup(relevant.drop("stored_id"), unsettled, FLIGHT_KEY))
+
+    rows = with_new_ids(firsts.where(is_new), FLIGHT_KEY, version)
+    if contested_days:
+        kept = table.read(contested_days, version).join(unsettled, FLIGHT_KEY, "left_anti")
+        rows = rows.unionByName(firsts.where(~is_new)).unionByName(kept)
+    return Change(rows, replaces=contested_days)
+
+
 def _precedes_stored() -> Column:
     """Whether an observation comes before the one that the stored row was taken from, in time or in its poll."""
     source = F.col("streamed_from")
@@ -134,7 +133,7 @@ def _precedes_stored() -> Column:
 def _first_sightings(observations: DataFrame) -> DataFrame:
     counted = first_per_key(observations, ["poll_id", "observation"], POLL_ORDER).where("valid")
     return first_per_key(counted, FLIGHT_KEY, SIGHTING_ORDER).select(
-        "id",
+        F.col("stored_id").alias("id"),
         *FEED_COLUMNS,
         F.col("polled_at").alias("ingestion_time"),
         F.struct("poll_id", *POLL_ORDER).alias("streamed_from"),

@@ -40,14 +40,14 @@ def snapshot_on_schedule(
     tick the stream is worked off, and the snapshots that are due are written, new flights or not.
     """
     for tick in ticks.times:
-        if tick == ticks.times[-1] or tick + ticks.step > clock():
+        next_tick = tick + ticks.step
+        # Ticks that are overdue, as after a restart, are written together with the last of them.
+        if next_tick > min(clock(), ticks.end):
             wait(max((tick - clock()).total_seconds(), 0))
             take_due_snapshots(flights, history, ticks, tick, hub)
 
 
-def take_due_snapshots(
-    flights: DataFrame, history: Table, ticks: Ticks, now: datetime, hub: str = DEFAULT_HUB
-) -> None:
+def take_due_snapshots(flights: DataFrame, history: Table, ticks: Ticks, now: datetime, hub: str = DEFAULT_HUB) -> None:
     """Work off the stream, then write the ticks up to ``now`` that are missing or that its flights belong to.
 
     Only additive tallies of each batch are kept, so a snapshot never reads flights again. Each schedule
@@ -72,7 +72,7 @@ def take_due_snapshots(
     due = max(sum(tick <= now for tick in ticks.times), done["ticks"])
     times = ticks.times[first_stale:due]
     if times:
-        kpis = unified_timeline(spans, ticks).where(F.col("calculated_at").between(*map(timestamp, (times[0], times[-1]))))
+        kpis = unified_timeline(spans, ticks, range(first_stale, due))
         progress = {"ticks": due, "batch": tallies.latest().notes.get("batch_id", -1)}
         store_snapshots(history, kpis, times, {schedule: progress})
 

@@ -38,8 +38,11 @@ NOT_TIMES = [
     "0000-01-01",
     "٢٠٢٤-01-30",
 ]
-BAD_BODIES = [None, "", "<html>", "null", "[]", '{"data": [{}', '{"data": []} more', '{"error": {"code": 1}, "data": [{}]}']
-SEARCHES = [None, "", " ab1\t", "%", "_", "a_1", "b%2", "\\%", "\\_", "\\\\", "a\\b", "éra", "-", "r-a", "100\\", "航", "o a"]
+BAD_BODIES = [None, "", "<html>", "null", "[]", '{"data": [{}', '{"data": []} more', '{"error": "busy", "data": [{}]}']
+ODD_RECORDS = [{}, None, 7, [], {"flight": {"iata": 12}}, {"flight": "AB1", "a.b": 1, "a": {"b": 2, "c": {"d": [1.5]}}}]
+PLAIN_SEARCHES = [None, "", " ab1\t", "éra", "-", "r-a", "航", "😀", "o a"]
+PATTERN_SEARCHES = ["%", "_", "_z", "a_1", "b%2", "\\%", "\\_", "\\\\", "a\\b", "100\\"]
+CHOICES = [None, "", "All Airlines", "AB", "ab"]
 
 # A time that doesn't exist in the tests' session zone, where clocks go forward that night.
 IN_CLOCK_CHANGE = datetime(2024, 3, 10, 2, 30)
@@ -50,8 +53,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     flights = _flights(random, 1500)
     sighted = [*flights[:40], *_flights(random, 60)]
     requests = [
-        {"window_type": window, "airline_choice": random.choice([None, "", "All Airlines", "AB", "ab"]), "search_text": text}
-        for text in SEARCHES
+        {"window_type": window, "airline_choice": random.choice(CHOICES), "search_text": text}
+        for text in PLAIN_SEARCHES + PATTERN_SEARCHES
         for window in ("24h", "30d", random.choice(["7d", "1y"]))
     ]
     return write_tables(
@@ -152,10 +155,11 @@ def _feed_records(random: Random, flights: list[dict]) -> list[dict]:
 
 
 def _feed_pages(random: Random, flights: list[dict]) -> list[dict]:
-    odd_records = [{}, None, 7, [], {"flight": {"iata": 1234}}, {"flight": "AB1", "a.b": True, "a": {"b": False, "c": {"d": [1.5]}}}]
+    def element() -> object:
+        return random.choice(ODD_RECORDS) if random.random() < 0.05 else _raw_record(random, flights)
 
     def body(size: int) -> str:
-        data = [random.choice(odd_records) if random.random() < 0.05 else _raw_record(random, flights) for _ in range(size)]
+        data = [element() for _ in range(size)]
         page = {"data": data or random.choice([[], None, {"a": 1}]), "error": random.choice([None, {}, ""])}
         return json.dumps(page, indent=random.choice([None, 1]), ensure_ascii=random.random() < 0.5)
 

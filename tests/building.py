@@ -44,7 +44,14 @@ SCHEMAS = {
         "departure": _END,
         "arrival": _END,
     },
-    "feed_pages": {"response_id": _ID, **_POLL, "page_offset": _ID, "attempt": _INT, "http_status": _INT, "body": _TEXT},
+    "feed_pages": {
+        "response_id": _ID,
+        **_POLL,
+        "page_offset": _ID,
+        "attempt": _INT,
+        "http_status": _INT,
+        "body": _TEXT,
+    },
     "kpi_metrics": {
         "id": _ID,
         "airline_iata": _TEXT,
@@ -106,7 +113,12 @@ def polled(raw: dict, record_id: int, poll: int = 1, direction: int = 0) -> dict
 
 
 def response(
-    body: list | str | None, poll: int = 1, direction: int = 0, offset: int = 0, attempt: int = 1, status: int | None = 200
+    body: list | str | None,
+    poll: int = 1,
+    direction: int = 0,
+    offset: int = 0,
+    attempt: int = 1,
+    status: int | None = 200,
 ) -> dict:
     """A landed response, whose body is given as text or as its list of records."""
     return {

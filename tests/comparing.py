@@ -6,6 +6,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from offblock.plans.common import AS_OF
@@ -42,9 +43,10 @@ def stated_snapshots(data_dir: str, times: list[datetime], flights: pa.Table | N
 
 def assert_flight_table(table: DataFrame, data_dir: str, added: pa.Table) -> None:
     """The table holds the folder's flights unchanged and ``added`` under new ids, with no id twice."""
-    rows = table.toArrow()
-    assert_same_rows(duck(data_dir, "FROM result SEMI JOIN flights USING (id)", result=rows), duck(data_dir, "FROM flights"))
-    assert_same_rows(duck(data_dir, "SELECT * EXCLUDE (id) FROM result ANTI JOIN flights USING (id)", result=rows), added)
+    rows, stored = table.toArrow(), duck(data_dir, "FROM flights")
+    was_stored = pc.is_in(rows["id"], stored["id"])
+    assert_same_rows(rows.filter(was_stored), stored)
+    assert_same_rows(rows.filter(pc.invert(was_stored)).drop("id"), added)
     assert len(rows["id"].drop_null().unique()) == len(rows)
 
 

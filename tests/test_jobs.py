@@ -84,7 +84,8 @@ def test_upserting(spark, data_dir):
 def test_an_upsert_counts_its_changes_and_then_has_none(spark, warehouse):
     first = [polled(record("AB1"), 1), polled(record("AB2"), 2)]
     load.load_records(warehouse, frame(spark, "feed_records", first))
-    later = frame(spark, "feed_records", [*first, polled(record("AB1", status="landed"), 3, 2), polled(record("AB3"), 4, 2)])
+    second = [polled(record("AB1", status="landed"), 3, poll=2), polled(record("AB3"), 4, poll=2)]
+    later = frame(spark, "feed_records", first + second)
     assert load.upsert_latest_state(warehouse, later) == load.UpsertReport(inserted=1, updated=1)
     version = warehouse.flights.latest()
     assert load.upsert_latest_state(warehouse, later) == load.UpsertReport(inserted=0, updated=0)

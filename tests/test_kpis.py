@@ -125,10 +125,10 @@ def test_search_folds_case_letter_by_letter(spark):
     assert tuples(found.select("Flight")) == [("AA1",)]
 
 
-def test_search_gives_the_same_without_broadcasting(spark, awkward_dir):
+def test_a_short_search_is_the_head_of_a_long_one(spark, awkward_dir):
     base, requests = read_base(spark, awkward_dir, "BLR"), read_input(spark, awkward_dir, "search_requests")
-    found = search_flights(base, requests, AS_OF, max_broadcast_rows=0)
-    assert_same_rows(found, stated(awkward_dir, "search_flights"))
+    heads = [row for row in tuples(stated(awkward_dir, "search_flights")) if row[1] <= 2]
+    assert_same_rows(search_flights(base, requests, AS_OF, limit=2), heads)
 
 
 def test_a_timeline_needs_no_step_that_divides_the_windows(spark, awkward_dir):

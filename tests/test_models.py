@@ -57,7 +57,8 @@ def test_late_arrivals_are_told_apart_and_calibrated(spark, sample_dir):
 def test_arrival_delays_beat_the_departure_delay(spark, sample_dir):
     rows = models.arrival_delay_model(spark, sample_dir).toArrow().to_pandas().set_index("id").sort_index()
     assert rows.index.equals(held_out(sample_dir).dropna(subset=["actual_departure", "scheduled_arrival"]).index)
-    error, baseline = rows[["predicted_delay_min", "departure_delay_min"]].sub(rows.arrival_delay_min, axis=0).abs().median()
+    error = (rows.predicted_delay_min - rows.arrival_delay_min).abs().median()
+    baseline = (rows.departure_delay_min - rows.arrival_delay_min).abs().median()
     assert error <= 0.8 * baseline
 
 
@@ -66,7 +67,8 @@ def test_arrival_delays_beat_the_departure_delay(spark, sample_dir):
     [(models.late_arrival_model, "late_probability"), (models.arrival_delay_model, "predicted_delay_min")],
 )
 def test_predictions_are_finite_and_ignore_held_out_outcomes(spark, awkward_dir, altered_dir, query, prediction):
-    before, after = (dict(tuples(query(spark, folder).select("id", prediction))) for folder in (awkward_dir, altered_dir))
+    before = dict(query(spark, awkward_dir).select("id", prediction).collect())
+    after = dict(query(spark, altered_dir).select("id", prediction).collect())
     assert all(map(math.isfinite, before.values()))
     assert after == pytest.approx(before)
 
@@ -141,5 +143,5 @@ def test_spikes_are_anomalies_but_drift_and_lasting_changes_are_not(spark):
         "wakes": [80.0] * 29 + [40.0],
     }
     history = [metric(value, NOON + step * HOUR, name) for name in series for step, value in enumerate(series[name])]
-    found = kpi_anomalies(frame(spark, "kpi_metrics", history))
-    assert tuples(found.select("airline_iata", "calculated_at")) == [("spikes", NOON + 12 * HOUR), ("wakes", NOON + 29 * HOUR)]
+    found = kpi_anomalies(frame(spark, "kpi_metrics", history)).select("airline_iata", "calculated_at")
+    assert tuples(found) == [("spikes", NOON + 12 * HOUR), ("wakes", NOON + 29 * HOUR)]

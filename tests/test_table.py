@@ -97,6 +97,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
     table.compact()
     assert ids(table.read()) == [0, 1, 2]
     assert len(table.read().inputFiles()) == 1
+    assert len(table.unused_folders()) == 3
 
 
 def test_new_ids_are_unique_unused_and_independent_of_partitioning(spark, table):
