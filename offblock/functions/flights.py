@@ -16,7 +16,10 @@ def touches_hub(hub: str) -> Column:
 
 def airline_code() -> Column:
     """The flight code's first three characters if all are capitals (``AXB12``), else its first two."""
-    return F.left("flight_iata", F.when(F.col("flight_iata").rlike("^[A-Z]{3}"), 3).otherwise(2))
+    code = F.col("flight_iata")
+    # The third character is usually a digit, which spares most rows the pattern.
+    has_three = F.substring(code, 3, 1).between("A", "Z") & code.rlike("^[A-Z]{2}")
+    return F.substring(code, 1, F.when(has_three, 3).otherwise(2))
 
 
 def route() -> Column:

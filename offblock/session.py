@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the partitions of a small cached batch too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Flight data takes about 20 bytes a row, so far less than Spark's usual minimum is worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",

@@ -230,8 +230,13 @@ class _ArchiveReader(DataSourceReader):
         pages = itertools.groupby(rows, itemgetter("page_offset"))
 
         def answers_at(offset: int) -> Iterator[Answer]:
-            recorded = next((attempts for page_offset, attempts in pages if page_offset == offset), ())
-            return ((row["http_status"], row["body"]) for row in recorded)
+            recorded = next((page for page_offset, page in pages if page_offset == offset), ())
+            answers: dict[int, Answer] = {}
+            for row in recorded:
+                # Of several answers to the same attempt, the first usable one counts.
+                if row["attempt"] not in answers or record_count(*answers[row["attempt"]]) is None:
+                    answers[row["attempt"]] = row["http_status"], row["body"]
+            return (answers.get(attempt, NO_ANSWER) for attempt in itertools.count(1))
 
         return page_through(answers_at, self.options, lane, wait=lambda seconds: None)
 

@@ -1,9 +1,10 @@
 """Starting a stream whose micro-batches are written by batch code."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.sources.table import Table
@@ -26,3 +27,15 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a stream that is started in this block ``count`` state stores, not one per shuffle partition."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

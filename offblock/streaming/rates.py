@@ -12,7 +12,7 @@ from offblock.functions.metrics import mean_minutes, percent, rounded
 from offblock.functions.times import hour_start
 from offblock.operators.base import enrich_flights, hub_movements
 from offblock.sources.table import MONTH, Table
-from offblock.streaming.batches import for_each_batch
+from offblock.streaming.batches import for_each_batch, state_partitions
 
 _HOURLY_CONGESTION = "hour_start timestamp_ntz, leg string, flights bigint, late_flights bigint, avg_delay_min double"
 _SLIDING_OTA = """
@@ -31,7 +31,7 @@ def track_congestion(
 ) -> StreamingQuery:
     """Keep movements, late movements and mean delay per scheduled hour current.
 
-    The state store holds two rows per hour, which is small enough to keep without a watermark.
+    The state is two rows per hour, which a few stores can keep without a watermark.
     """
     delay, key = F.col("delay_min"), ["hour_start", "leg"]
     hours = (
@@ -48,7 +48,8 @@ def track_congestion(
     def write(changed: DataFrame, _: int) -> None:
         table.merge(changed, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
 
-    return for_each_batch(hours, table, write, every, mode="update")
+    with state_partitions(flights.sparkSession, 4):
+        return for_each_batch(hours, table, write, every, mode="update")
 
 
 def sliding_ota_table(spark: SparkSession, path: str) -> Table:

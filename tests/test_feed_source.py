@@ -12,7 +12,7 @@ from offblock.jobs.load import LoadReport
 from offblock.jobs.warehouse import Warehouse
 from offblock.sources import feed
 from offblock.streaming.ingest import ingest_polls
-from tests.building import record
+from tests.building import frame, record, response
 from tests.comparing import tuples
 
 
@@ -84,6 +84,19 @@ def test_a_batch_read_polls_each_hub_on_its_own(spark, options):
     assert len({row.poll_id for row in answered}) == 1
 
 
+def test_a_replay_answers_each_attempt_as_it_was_recorded(spark, tmp_path):
+    recorded = [
+        response("<html>", attempt=2),
+        response([], attempt=2),
+        response([], direction=1, attempt=6),
+    ]
+    feed.write_archive(frame(spark, "feed_pages", recorded), f"{tmp_path}/archive")
+    feed.register_feed(spark)
+    replayed = spark.read.format(feed.FEED_FORMAT).load(archive=f"{tmp_path}/archive")
+    expected = [(0, 1, None), (0, 2, '{"data": []}'), *[(1, attempt, None) for attempt in range(1, 6)]]
+    assert tuples(replayed.select("direction", "attempt", "body")) == expected
+
+
 def test_polling_loads_each_flight_once(spark, options, tmp_path):
     warehouse, reports = Warehouse(spark, str(tmp_path / "warehouse")), {}
     pages = spark.readStream.format(feed.FEED_FORMAT).load(**options)

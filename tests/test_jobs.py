@@ -73,6 +73,24 @@ def test_two_writers_store_each_flight_once_and_whole(spark, sample_dir):
     assert len(rows["id"].unique()) == len(rows)
 
 
+def test_a_load_that_is_overtaken_counts_only_what_it_added(spark, warehouse, monkeypatch):
+    records = frame(spark, "feed_records", [polled(record("AB1"), 1), polled(record("BOTH"), 2)])
+    pages = frame(spark, "feed_pages", [response([record("BOTH"), record("CD1")]), response([], direction=1)])
+    reports = []
+
+    def overtake(*arguments):
+        monkeypatch.undo()
+        reports.append(load.extract_and_load(warehouse, pages))
+        return load.with_new_ids(*arguments)
+
+    monkeypatch.setattr(load, "with_new_ids", overtake)
+    reports.append(load.load_records(warehouse, records))
+    flights = warehouse.read_flights().collect()
+    assert [report.inserted for report in reports] == [2, 1]
+    assert sorted(row.flight_iata for row in flights) == ["AB1", "BOTH", "CD1"]
+    assert len({row.id for row in flights}) == 3
+
+
 def test_upserting(spark, data_dir):
     rows = plans.upsert_latest_state(spark, data_dir).toArrow()
     assert_same_rows(rows.drop("id"), stated(data_dir, "flights_after_upsert"))
