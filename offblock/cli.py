@@ -21,7 +21,7 @@ from offblock.config import (
     naive_utc,
     utc_now,
 )
-from offblock.jobs import etl, exports, extract, load, snapshots, views
+from offblock.jobs import etl, exports, extract, load, snapshots, summaries, views
 from offblock.jobs.warehouse import Warehouse, init_warehouse
 from offblock.operators import screens
 from offblock.operators.base import enrich_flights
@@ -66,6 +66,7 @@ _OPTIONS = {
     "--as-of": {"type": _time, "help": "calculation time, ISO 8601 (default: now)"},
     "--start": {"type": _time, "required": True, "help": "first calculation time"},
     "--end": {"type": _time, "required": True, "help": "last calculation time"},
+    "--stored-before": {"type": _time, "help": "leave out flights stored from this time on (default: none)"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "interval (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "work off what has landed, then stop"},
     "--files-per-batch": {"type": int, "help": "most files in one cycle (default: all that have landed)"},
@@ -131,6 +132,18 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     print(f"{snapshots.backfill_rankings(_flights(spark, args), table, ticks, args.hub)} rows written")
 
 
+def run_rollup(spark: SparkSession, args: Arguments) -> None:
+    """Add newly stored flights to the daily punctuality counts."""
+    table = summaries.rollup_table(spark, args.output)
+    print(f"{summaries.refresh_rollup(_flights(spark, args), table, args.stored_before, args.hub)} rows written")
+
+
+def run_shrink_history(spark: SparkSession, args: Arguments) -> None:
+    """Write the KPI history with one row per period in which a value stayed the same."""
+    history = Warehouse(spark, args.warehouse).kpi_metrics.read()
+    print(f"{snapshots.compact_history(history, snapshots.compact_history_table(spark, args.output))} rows written")
+
+
 def run_export(spark: SparkSession, args: Arguments) -> None:
     """Export a window's leaderboard as one CSV file."""
     exports.export_leaderboard(_flights(spark, args), args.output, args.as_of, args.window, args.hub)
@@ -220,6 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("snapshot", run_snapshot, "--warehouse --hub --as-of")
     command("etl", run_etl, f"--warehouse --pages --hub --as-of {paging}", max_pages=0)
     command("backfill", run_backfill, "--warehouse --output --start --end --every --hub", every=timedelta(days=1))
+    command("rollup", run_rollup, "--warehouse --output --stored-before --hub")
+    command("shrink-history", run_shrink_history, "--warehouse --output")
     command("export", run_export, "--warehouse --output --window --hub --as-of")
     command("compact", run_compact, "--warehouse")
     command("ingest", run_ingest, "--warehouse --records --hub --every --once --files-per-batch", every=POLL_INTERVAL)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ from offblock.operators.records import (
 from offblock.operators.skew import first_per_key, lookup
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 from offblock.session import cached, spread
-from offblock.sources.table import Change, Version, with_new_ids
+from offblock.sources.table import MONTH, Change, Version, with_new_ids
 from offblock.streaming.batches import for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -110,9 +110,7 @@ def _plan_cycle(
     unsettled = logged.where(is_new | F.col("contests")).select(*FLIGHT_KEY, "stored_id").distinct()
     contested_days = table.periods_of(logged.where("contests"))
     # A new flight depends only on this batch's polls; a contested one on its whole log.
-    relevant = log.read({log.period_at(datetime.fromisoformat(day)) for day in days}).where(
-        in_these_polls | table.period().isin(*contested_days)
-    )
+    relevant = log.read({day[:MONTH] for day in days}).where(in_these_polls | table.period().isin(*contested_days))
     firsts = _first_sightings(lookup(relevant.drop("stored_id"), unsettled, FLIGHT_KEY))
 
     rows = with_new_ids(firsts.where(is_new), FLIGHT_KEY, version)

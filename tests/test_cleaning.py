@@ -75,6 +75,13 @@ def test_a_response_fails_for_its_first_fault(spark):
     assert [row.failure for row in parsed.orderBy("response_id").collect()] == [failure for _, failure in cases]
 
 
+@pytest.mark.parametrize("odd", [7, "text", [1], None, {"flight": ""}, {"flight": [{"iata": "XX1"}]}])
+def test_an_odd_element_is_an_empty_record_and_spares_its_page(spark, odd):
+    landed = frame(spark, "feed_pages", [response([record("AB1"), odd, record(1234)])])
+    unwrapped = pages.unwrap_records(pages.parse_responses(landed))
+    assert tuples(unwrapped.select("position", "flight_iata")) == [(0, "AB1"), (1, None), (2, "1234")]
+
+
 @pytest.mark.parametrize(
     ("max_pages", "codes", "report"),
     [

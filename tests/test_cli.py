@@ -61,6 +61,15 @@ def test_tables_are_printed(run, arguments, shown):
     assert shown in run(*arguments)
 
 
+@pytest.mark.parametrize(
+    "command",
+    ["rollup --hub XYZ", "shrink-history", "backfill --hub XYZ --start 2024-01-31 --end 2024-02-01"],
+)
+def test_derived_tables_are_written(folder, tmp_path, capsys, command):
+    main(f"{command} --warehouse {folder}/w --output {tmp_path}".split())
+    assert int(capsys.readouterr().out.removesuffix(" rows written\n")) > 0
+
+
 def test_export(run, tmp_path):
     run("export", "--window", "7d", "--output", f"{tmp_path}/board.csv")
     assert Path(tmp_path, "board.csv").read_text().splitlines()[1].startswith("1,AB,5,100.0")
