@@ -48,7 +48,10 @@ def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[tuple[Da
 
 
 def extract_feed(pages: DataFrame, paging: Paging = Paging()) -> tuple[DataFrame, ExtractReport]:
-    """Each successful poll's distinct raw records, numbered in list order. A failed poll stops no other."""
+    """Each successful poll's distinct raw records, numbered in list order.
+
+    A failed poll stops no other. Failures are counted and logged; ``operators.pages.poll_outcomes`` lists them all.
+    """
     with extracting(pages, paging) as (extracted, polls, failed_polls):
         records = materialize(extracted, "extracted")
     report = ExtractReport(polls, failed_polls, records.count())

@@ -38,8 +38,15 @@ def collapse_codeshares(base: DataFrame) -> DataFrame:
 
 
 def codeshare_families(base: DataFrame, min_shared: int = 3) -> DataFrame:
-    """Each flight code with its family: the codes tied to it, directly or not, by ``min_shared`` flights."""
-    roots = connected_components(_links(_memberships(base), min_shared)).toDF("flight_iata", "family")
+    """Each flight code with its family: the codes tied to it, directly or not, by ``min_shared`` flights.
+
+    The codes of a flight are never all paired. Linking each only to the flight's least code already finds
+    nearly whole families; pairs are then formed just for the strays on a flight of another family.
+    """
+    members = _memberships(base)
+    draft = connected_components(_linked(members.select("code", "leader", "flight"), min_shared))
+    links = draft.union(_linked(_flights_across_families(members, draft, min_shared), min_shared))
+    roots = connected_components(links).toDF("flight_iata", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     codes = (
         base.select("flight_iata")
@@ -66,35 +73,46 @@ def _memberships(base: DataFrame) -> DataFrame:
     return materialize(members, "codeshares")
 
 
-def _links(members: DataFrame, min_shared: int) -> DataFrame:
-    """Enough of the links between codes to connect each family, without pairing all codes of a flight.
+def _linked(shared: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that have enough distinct rows of (code, other code, flight)."""
+    pair = shared.columns[:2]
+    return shared.groupBy(*pair).count().where(F.col("count") >= min_shared).select(*pair)
 
-    Most codes follow the same leader often enough to be linked to it. Those that do so are connected
-    through it, so a flight can add something new only through its other codes, the strays.
-    """
-    followers = members.where(F.col("code") != F.col("leader"))
-    to_leaders = followers.groupBy("leader", "code").count().where(F.col("count") >= min_shared).drop("count")
 
+def _flights_across_families(members: DataFrame, draft: DataFrame, min_shared: int) -> DataFrame:
+    """The flights shared by each pair of codes from different ``draft`` families that could be linked."""
     # Two linked codes share a flight that is not among the ``min_shared - 1`` most crowded of either.
-    # Those are set aside, so a freak flight with a million codes proposes no pairs.
+    # Those are set aside, so a freak flight with a million unrelated codes proposes no pairs.
     crowding = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "flight"))
     set_aside = members.withColumn("crowding", crowding).where(F.col("crowding") < min_shared)
-    proposing = members.join(set_aside, ["flight", "code"], "left_anti")
-    strays = lookup(proposing.where(F.col("code") != F.col("leader")), to_leaders, ["leader", "code"], "left_anti")
-    pair = [F.least("code", "partner").alias("code"), F.greatest("code", "partner").alias("partner")]
-    proposed = materialize(
-        strays.join(proposing.select("flight", F.col("code").alias("partner")), "flight")
-        .where(F.col("code") != F.col("partner"))
-        .select(*pair, "flight"),
-        "codeshare-pairs",
-    )
+    mixed = _mixed_flights(members.join(set_aside, ["flight", "code"], "left_anti"), draft)
+
+    partners = mixed.select("flight", F.col("code").alias("partner"), F.col("family").alias("partner_family"))
+    proposed = mixed.where("is_stray").join(partners, "flight").where(F.col("family") != F.col("partner_family"))
 
     # The flights that were set aside count too, for the pairs that were proposed.
-    candidates = proposed.select("code", "partner").union(proposed.select("partner", "code")).distinct()
+    both_ways = F.array(F.array("code", "partner"), F.array("partner", "code"))
+    pairs = proposed.select(F.explode(both_ways).alias("pair")).distinct()
     also_shared = (
-        candidates.join(set_aside, "code")
+        pairs.select(F.get("pair", 0).alias("code"), F.get("pair", 1).alias("partner"))
+        .join(set_aside, "code")
         .join(members.select("flight", F.col("code").alias("partner")), ["flight", "partner"], "left_semi")
-        .select(*pair, "flight")
     )
-    shared = proposed.union(also_shared).groupBy("code", "partner").agg(F.count_distinct("flight").alias("flights"))
-    return to_leaders.union(shared.where(F.col("flights") >= min_shared).drop("flights"))
+    ordered = [F.least("code", "partner").alias("code"), F.greatest("code", "partner").alias("partner"), "flight"]
+    return proposed.select(*ordered).union(also_shared.select(*ordered)).distinct()
+
+
+def _mixed_flights(members: DataFrame, draft: DataFrame) -> DataFrame:
+    """The members of flights with several families on board. All but the flight's largest family are strays."""
+    labelled = lookup(members, draft.toDF("code", "root"), ["code"], "left").select(
+        "flight", "code", F.coalesce("root", "code").alias("family")
+    )
+    largest = (
+        labelled.groupBy("flight", "family")
+        .count()
+        .groupBy("flight")
+        .agg(F.max_by("family", F.struct("count", "family")).alias("largest"), F.count("*").alias("families"))
+        .where(F.col("families") > 1)
+    )
+    is_stray = (F.col("family") != F.col("largest")).alias("is_stray")
+    return materialize(lookup(labelled, largest, ["flight"]).select(*labelled.columns, is_stray), "mixed-flights")

@@ -1,4 +1,7 @@
-"""The dashboard's tables, for every window and airline choice."""
+"""The dashboard's tables, for every window and airline choice.
+
+``operators.screens`` gives them for one selection, sorted (``sort_scorecard``) and with display headers.
+"""
 
 from datetime import datetime
 

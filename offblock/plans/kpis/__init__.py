@@ -1,4 +1,7 @@
-"""The KPIs of the warehouse, over trailing windows of 24 hours, 7 days and 30 days."""
+"""The KPIs of the warehouse, over trailing windows of 24 hours, 7 days and 30 days.
+
+The long reports come unordered. ``operators.kpis.in_report_order`` sorts any of them, whole or as a preview.
+"""
 
 from datetime import datetime
 

@@ -7,11 +7,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from offblock.functions.times import timestamp
 from offblock.operators.codeshares import codeshare_families
 from offblock.plans import analysis
 from offblock.plans.statements import statement
-from tests.building import HOUR, MINUTE, NOON, arrow_table, base_of, flight
+from offblock.schemas import TIME_COLUMNS
+from tests.building import DAY, HOUR, MINUTE, NOON, arrow_table, base_of, flight
 from tests.comparing import assert_same_rows, duck, stated, tuples
 
 
@@ -62,6 +65,20 @@ def test_families_of_codes_that_mix_at_random(spark, empty_dir, seed):
     assert_same_rows(codeshare_families(base_of(spark, flights)), expected)
 
 
+def test_crowded_flights_are_not_paired_up(spark):
+    """Twenty flights with 20,000 of 30,000 codes each would make four billion pairs."""
+    seats = spark.range(600_000).selectExpr("id", "id % 20 AS day", "id div 20 AS number")
+    departs = timestamp(NOON) - F.lit(DAY) * F.col("day")
+    flights = seats.where("(day + number) % 3 > 0").withColumns(
+        {name: F.lit(value) for name, value in flight("").items() if isinstance(value, str)}
+        | dict.fromkeys(TIME_COLUMNS, departs)
+        # On most days, the least codes are strangers that fly only once.
+        | {"flight_iata": F.expr("if(number < 3 AND day > 8, concat('AA', id), concat('AB', number))")}
+    )
+    sizes = codeshare_families(flights).groupBy("family_size").count()
+    assert tuples(sizes) == [(1, 22), (30_000, 30_000)]
+
+
 def test_approximate_quantiles_are_within_their_rank_error(spark, data_dir):
     delays = defaultdict(list)
     for route, delay in tuples(derived(data_dir, "route, arrival_delay_min", "at_hub AND arrival_delay_min NOTNULL")):

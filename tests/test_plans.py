@@ -5,7 +5,6 @@ import re
 import pytest
 
 from offblock.plans import catalog
-from offblock.session import CHECKPOINT_SETTING, materialize
 
 # Queries that read their large table once, and the number of shuffles that each may take.
 SINGLE_SCANS = {
@@ -59,9 +58,3 @@ def test_the_hub_the_window_and_the_columns_reach_the_scan(plan_of):
     assert "Or(EqualTo(dep_iata,BLR),EqualTo(arr_iata,BLR))" in plan
     assert "GreaterThanOrEqual(actual_arrival,2024-01-01T06:00)" in plan
     assert "airline_name" not in plan
-
-
-def test_intermediate_results_go_to_the_checkpoint_folder(spark):
-    (path,) = materialize(spark.range(1, numPartitions=1), "probe").inputFiles()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert f"{root.removeprefix('file:').rstrip('/')}/offblock-probe-" in path

@@ -83,9 +83,12 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_components_of_a_long_shuffled_chain_and_a_star(spark):
+@pytest.mark.parametrize("in_one_partition", [True, False])
+def test_components_of_a_long_shuffled_chain_and_a_star(spark, in_one_partition):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", in_one_partition)
     chain = Random(2).sample(range(1, 60), 59)
     edges = [*itertools.pairwise(chain), *[(500, leaf) for leaf in range(100, 140)], (900, 900)]
-    roots = connected_components(spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])))
+    roots = connected_components(session.createDataFrame(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])))
     expected = [(node, 1) for node in range(2, 60)] + [(node, 100) for node in [*range(101, 140), 500]]
     assert tuples(roots) == tuples(expected)
