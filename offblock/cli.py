@@ -215,6 +215,7 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result carries the command's function as ``run``."""
     parser = argparse.ArgumentParser(prog="offblock", description="Airline punctuality analytics for a hub airport.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -259,6 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A refused request ends with a message and exit status 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("offblock").setLevel(logging.INFO)

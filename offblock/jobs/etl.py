@@ -14,6 +14,8 @@ from offblock.jobs.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RunReport:
+    """The counts of both writing stages."""
+
     load: LoadReport
     snapshot: SnapshotReport
 

@@ -29,6 +29,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExtractReport:
+    """``extracted`` counts the distinct records of the polls that didn't fail."""
+
     polls: int
     failed_polls: int
     extracted: int

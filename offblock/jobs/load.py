@@ -37,6 +37,8 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class UpsertReport:
+    """How many flights were new, and how many stored ones a later sighting replaced."""
+
     inserted: int
     updated: int
 

@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB
@@ -32,27 +32,33 @@ def refresh_rollup(
 ) -> int:
     """Add the flights stored since the last refresh and before ``stored_before`` (default: all there are).
 
-    How far the rollup reaches is committed together with its rows, so no flight is counted twice. If polls
-    can land late, keep ``stored_before`` behind the oldest one that may still come. Returns the rows written.
+    How far the rollup reaches is committed together with its rows, so no flight is counted twice. If the
+    number of flights behind that point has changed, as after a late poll or an upsert, the rollup is rebuilt.
+    Keeping ``stored_before`` behind late polls avoids that cost. Returns the number of rows written.
     """
-    if stored_before is None:
-        newest = flights.agg(F.max("ingestion_time")).first()[0]
-        stored_before = (newest or datetime.min) + timedelta(microseconds=1)
+
+    def stored_by(moment: datetime) -> Column:
+        return F.col("ingestion_time") < timestamp(moment)
 
     def plan(version: Version) -> Change | None:
         done = datetime.fromisoformat(version.notes.get("stored_before", datetime.min.isoformat()))
-        if stored_before <= done:
+        limit = max(stored_before or datetime.max, done)
+        behind, covered, newest = flights.agg(
+            F.count_if(stored_by(done)), F.count_if(stored_by(limit)), F.max("ingestion_time")
+        ).first()
+        if behind == covered == version.notes.get("flights", 0):
             return None
-        stored_at = F.col("ingestion_time")
-        new_flights = flights.where((stored_at >= timestamp(done)) & (stored_at < timestamp(stored_before)))
-        rows, periods = daily_rollup(enrich_flights(new_flights, hub)), set()
-        if version.folders:
-            periods = table.periods_of(rows)
-            rows = merge_rollups(table.read(periods, version).unionByName(rows))
-        return Change(rows, periods, {"stored_before": stored_before.isoformat()})
+        reach = min(limit, (newest or done) + timedelta(microseconds=1))
+        notes = {"stored_before": reach.isoformat(), "flights": covered}
+        base = enrich_flights(flights.where(stored_by(reach)), hub)
+        if behind != version.notes.get("flights"):
+            return Change(daily_rollup(base), list(version.folders), notes)
+        added = daily_rollup(base.where(~stored_by(done)))
+        periods = table.periods_of(added)
+        return Change(merge_rollups(table.read(periods, version).unionByName(added)), periods, notes)
 
     written = table.create().commit(plan).rows
-    logger.info("the rollup reaches to %s; %d rows written", stored_before, written)
+    logger.info("refreshed the rollup; %d rows written", written)
     return written
 
 

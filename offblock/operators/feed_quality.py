@@ -21,10 +21,12 @@ def field_quality(records: DataFrame) -> DataFrame:
     Each record is reduced to its findings first, so that dropping repeated rows shuffles no text.
     """
     stripped = {f"stripped_{column}": strip(F.col(column)) for column in FEED_PATHS}
+    # Under a generator, the findings get a method of their own, which is short enough for the JVM to compile.
+    findings = F.struct(*map(_findings, FEED_PATHS))
     patterns = (
         flatten_records(records)
         .withColumns(stripped)
-        .select("record_id", day_of("polled_at").alias("day"), *map(_findings, FEED_PATHS))
+        .select("record_id", day_of("polled_at").alias("day"), F.inline(F.array(findings)))
         .distinct()
         .groupBy("day", *FEED_PATHS)
         .count()
@@ -82,13 +84,14 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def _findings(column: str) -> Column:
     raw, text = F.col(column), F.col(f"stripped_{column}")
     if column in TEXT_LIMITS:
-        fault = F.when(F.length(text) > TEXT_LIMITS[column], _FINDINGS["too_long"])
+        fault, has_fault = "too_long", F.length(text) > TEXT_LIMITS[column]
     else:
-        fault = F.when(parse_utc(text).isNull(), _FINDINGS["unparseable"])
+        fault, has_fault = "unparseable", parse_utc(text).isNull()
     return (
         F.when(raw.isNull(), _FINDINGS["missing"])
         .when(text == "", _FINDINGS["blank"])
-        .otherwise(F.when(text != raw, _FINDINGS["padded"]).otherwise(0) + fault.otherwise(0))
+        .when(has_fault, F.when(text == raw, _FINDINGS[fault]).otherwise(_FINDINGS[fault] | _FINDINGS["padded"]))
+        .when(text != raw, _FINDINGS["padded"])
         .alias(column)
     )
 

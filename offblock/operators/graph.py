@@ -13,23 +13,23 @@ from offblock.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root``, the least node of its component; roots themselves have no row.
 
-    ``edges`` has two columns. Each partition's edges are first contracted on their own. What spans
+    ``edges`` has two columns. Each partition's edges are first collapsed on their own. What spans
     partitions is then merged by the alternating large-star and small-star method of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and a long
     chain takes about logarithmically many passes.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(_contract_partitions(links.distinct()), "components")
+    links = materialize(_collapse_partitions(links.distinct()), "components")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "components")
     return links
 
 
-def _contract_partitions(links: DataFrame) -> DataFrame:
+def _collapse_partitions(links: DataFrame) -> DataFrame:
     """Replace each partition's links by stars around the least nodes, with union-find inside the task."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
         def root_of(node: object) -> object:
@@ -47,7 +47,7 @@ def _contract_partitions(links: DataFrame) -> DataFrame:
         if parents:
             yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=batch.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(collapse, links.schema)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -61,17 +61,20 @@ def sort_scorecard(scorecard: DataFrame, by: str = "position") -> DataFrame:
 
 
 def overview_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """The headline figures and their traffic lights."""
     totals = dashboard.overview(for_airline(base, selection.airline), selection.as_of)
     return {"Overview": _totals(totals, selection)}
 
 
 def rankings_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """The scorecard. A selected airline is scored on its own."""
     scorecard = dashboard.airline_scorecard(for_airline(base, selection.airline), selection.as_of)
     ordered = sort_scorecard(for_window(scorecard, selection.window), selection.sort)
     return {"Airline rankings": ordered.drop("window_type").withColumnsRenamed(SCORECARD_HEADERS)}
 
 
 def routes_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """The most and the least punctual routes."""
     routes = _totals(dashboard.route_performance(for_airline(base, selection.airline), selection.as_of), selection)
 
     def side(name: str) -> DataFrame:
@@ -82,6 +85,7 @@ def routes_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
 
 
 def congestion_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """Delays at the hub by hour of day, and the worst hours."""
     heatmap = dashboard.congestion_heatmap(for_airline(base, selection.airline), selection.as_of, selection.hub)
     return {
         "Delay by hour": _totals(heatmap, selection).orderBy("hour", "leg"),
@@ -90,6 +94,7 @@ def congestion_page(base: DataFrame, selection: Selection) -> dict[str, DataFram
 
 
 def search_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
+    """The most recent flights that match the selection's text."""
     request = search_request(base.sparkSession, selection.text, selection.window, selection.airline)
     found = search_flights(base, request, selection.as_of).orderBy("position")
     return {"Flights": found.select(*SEARCH_HEADERS).withColumnsRenamed(SEARCH_HEADERS)}

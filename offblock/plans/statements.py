@@ -10,6 +10,7 @@ _USES = "-- uses:"
 
 
 def statement_files() -> dict[str, Path]:
+    """Every statement's file by name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 

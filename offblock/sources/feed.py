@@ -68,6 +68,7 @@ class FeedOptions:
 
     @classmethod
     def parse(cls, options: dict[str, str]) -> "FeedOptions":
+        """Read Spark's text options. A misspelt one is refused rather than ignored."""
         types = {option.name: type(option.default) for option in fields(cls)}
         unknown = sorted(set(options) - set(types))
         if unknown:

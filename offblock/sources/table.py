@@ -63,6 +63,7 @@ class Version:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def after(self, change: Change, written: Written) -> "Version":
+        """The next version, once ``change`` has been written."""
         folders = {period: held for period, held in self.folders.items() if not _may_hold(period, change.replaces)}
         folders |= {period: [*folders.get(period, []), folder] for period, folder in written.folders.items()}
         return Version(self.number + 1, folders, max(self.last_id, written.last_id), self.notes | change.notes)
@@ -136,6 +137,7 @@ class Table:
         return F.substring(day_of(self._partition_by).cast("string"), 1, self._period).alias("period")
 
     def period_at(self, moment: datetime) -> str:
+        """The period that holds ``moment``."""
         return moment.isoformat()[: self._period]
 
     def periods_of(self, rows: DataFrame) -> set[str]:

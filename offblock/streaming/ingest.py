@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 
 def log_cycle(cycle: int, report: LoadReport) -> None:
+    """The default way to report a cycle."""
     logger.info("cycle %d: %s", cycle, report)
 
 

@@ -209,6 +209,21 @@ def test_repeated_refreshes_count_nothing_twice(spark, awkward_dir, tmp_path):
     assert_same_rows(table.read(), stated(awkward_dir, "daily_rollup_refresh"))
 
 
+def test_a_refresh_writes_only_its_months_unless_flights_appear_behind_it(spark, tmp_path):
+    table = summaries.rollup_table(spark, str(tmp_path))
+    flights = [flight("AB1", NOON - 60 * DAY), flight("AB2"), flight("AB3", ingestion_time=NOON - DAY)]
+    written = [summaries.refresh_rollup(frame(spark, "flights", flights[:known]), table) for known in (1, 2, 3)]
+    assert written == [2, 2, 4]
+    assert tuples(table.read().where("leg = 'dep'").select("flights")) == [(1,), (2,)]
+
+
+def test_a_refresh_notices_a_flight_that_was_stored_anew(spark, tmp_path):
+    table = summaries.rollup_table(spark, str(tmp_path))
+    for stored in (flight("AB1", status="scheduled"), flight("AB1", ingestion_time=AS_OF)):
+        summaries.refresh_rollup(frame(spark, "flights", [stored]), table)
+    assert tuples(table.read().select("leg", "flights", "eligible")) == [("arr", 1, 1), ("dep", 1, 1)]
+
+
 def test_compacting_again_replaces_the_table(spark, tmp_path):
     table = snapshots.compact_history_table(spark, str(tmp_path))
     snapshots.compact_history(frame(spark, "kpi_metrics", [metric(1, AS_OF - 90 * DAY)]), table)
