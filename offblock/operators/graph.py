@@ -1,8 +1,5 @@
 """Connected components of a graph that doesn't fit on one machine."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,43 +10,18 @@ from offblock.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root``, the least node of its component; roots themselves have no row.
 
-    ``edges`` has two columns. Each partition's edges are first collapsed on their own. What spans
-    partitions is then merged by the alternating large-star and small-star method of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and a long
-    chain takes about logarithmically many passes.
+    ``edges`` has two columns. They are merged by the alternating large-star and small-star method of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, a long
+    chain takes about logarithmically many passes, and no step holds a node's neighbours in one task.
     """
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    links = materialize(_collapse_partitions(links.distinct()), "components")
+    links = materialize(_small_star(links.where(F.col("node") != F.col("root"))), "components")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)), "components")
     return links
 
 
-def _collapse_partitions(links: DataFrame) -> DataFrame:
-    """Replace each partition's links by stars around the least nodes, with union-find inside the task."""
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root_of(node: object) -> object:
-            while node in parents:
-                parent = parents[node]
-                parents[node] = parents.get(parent, parent)
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for ends in zip(*batch.to_pydict().values(), strict=True):
-                lesser, greater = sorted(map(root_of, ends))
-                if lesser != greater:
-                    parents[greater] = lesser
-        if parents:
-            yield pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=batch.schema)
-
-    return links.mapInArrow(collapse, links.schema)
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to its least neighbour."""
     least = links.groupBy("node").agg(F.min("root")).toDF("root", "least")

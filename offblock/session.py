@@ -1,7 +1,8 @@
 """The Spark session, and working space for intermediate results."""
 
+import itertools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Writes rows to scratch space and reads them back.
+Store = Callable[[DataFrame], DataFrame]
 
 # Settings that can only be made when a session starts.
 STARTUP_SETTINGS = {
@@ -69,9 +74,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later steps read only the columns
     they need, and Spark knows the true size when it chooses between a broadcast and a shuffle.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Give a function that works like ``materialize``, but whose tables are removed when the block ends."""
+    folder, numbers = scratch_folder(spark, label), itertools.count()
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+    finally:
+        Files(spark, folder).remove_temporary_folder(folder)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing needs the shuffle files behind a written table, so Spark is told to free them at once."""
+    spark = rows.sparkSession
+    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -60,6 +60,11 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder that ``make_temporary_folder`` made in this application; any other is left alone."""
+        if self._system.cancelDeleteOnExit(self._path(folder)):
+            self._system.delete(self._path(folder), True)
+
     @contextmanager
     def staging_folder(self, beside: str) -> Iterator[str]:
         """A new folder next to the path ``beside``, for the duration of the block."""
@@ -67,4 +72,4 @@ class Files:
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_temporary_folder(folder)
