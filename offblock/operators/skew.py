@@ -18,10 +18,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner")
     """Join ``rows`` to a table with one row per key, such that a hot key can be split. Nulls match.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a table
-    that was just aggregated by the key does not. Joining on the packed key gives it that shuffle.
+    that was just aggregated by the key does not. A null-safe comparison gives it that shuffle.
     """
-    key = F.struct(*on).alias("_key")
-    return rows.select("*", key).join(table.select("*", key).drop(*on), "_key", how).drop("_key")
+    renamed = {name: f"_key_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(key)) for name, key in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def first_per_key(rows: DataFrame, keys: list[Column | str], order: list[str], **extra: Column) -> DataFrame:
