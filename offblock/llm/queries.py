@@ -1,7 +1,7 @@
 """Each operator, ready-made over one folder of input tables. A query takes ``(spark, data_dir)``.
 
-The folder holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as ``<name>.parquet``. A ``.sql``
-file of a query's name states its result, or the columns that SQL can express, independently for DuckDB.
+The folder holds ``documents``, ``embeddings``, ``benchmark`` and ``labels`` as ``<name>.parquet``. The ``.sql``
+files beside this module state results, or the columns that SQL can express, independently for DuckDB.
 """
 
 from pathlib import Path
@@ -9,7 +9,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offblock.llm import licenses, mixing, quality, token_counts, vector_search
+from offblock.llm import (
+    backoff_lm,
+    decontamination,
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality,
+    secret_scan,
+    token_counts,
+    vector_search,
+)
 from offblock.sources.inputs import input_path
 
 # The grades that the labels give: junk, fluent but toxic, and fit for training.
@@ -24,10 +35,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def statement(name: str) -> str:
-    """The SQL that states the query ``name``."""
+    """The text of ``<name>.sql``."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share at least 85% of their three-word shingles."""
+    rule = near_duplicates.NearDuplicateRule(shingle_words=3, threshold=0.85)
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), rule)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are within two edits of an earlier one, and how many those are."""
+    return line_dedup.dedupe_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product, in fixed point with 8 bits."""
 
@@ -59,6 +81,18 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document copies a benchmark item, and where its closest copy stands."""
+    documents = read_table(spark, data_dir, "documents")
+    copies = decontamination.find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contamination(documents, copies)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score and perplexity under a trigram model of all the others."""
+    return backoff_lm.score_documents(read_table(spark, data_dir, "documents"))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels and the similarity of its best notice, with the exact base phrases apart."""
     scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
@@ -81,6 +115,22 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of what the fixed rules alone find."""
+    documents = read_table(spark, data_dir, "documents")
+    scanned = secret_scan.scan_secrets(documents, secret_scan.fit_secret_tagger(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES],
+        F.sha2(_listed(of_kinds(*secret_scan.RULES), "kind"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind").alias("spans"),
+    )
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether that is likely enough to keep it."""
     graded = grade_by_labels(spark, read_table(spark, data_dir, "documents"), data_dir)

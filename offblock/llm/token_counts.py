@@ -19,7 +19,7 @@ import tokenizers
 from pyspark.sql import DataFrame
 
 from offblock.llm.batches import annotate, numbers, text_portions
-from offblock.llm.words import utf8
+from offblock.llm.words import end_to_end
 
 _FIELDS = pa.struct([("n_bytes", pa.int64()), ("n_tokens", pa.int64())])
 _BYTES_PER_CALL = 1 << 18
@@ -115,7 +115,7 @@ def _count(encoder: _Encoder, texts: pa.Array) -> np.ndarray:
 
 def _cut(texts: pa.Array, drop_spaces: bool) -> tuple[pa.Array, np.ndarray]:
     """Cut before each inner space that follows a visible character. Gives the pieces, and each text's first."""
-    text_bytes, offsets = utf8(texts)
+    text_bytes, offsets = end_to_end(texts)
     data = np.frombuffer(text_bytes, np.uint8)
     is_cut = np.append(data == ord(" "), False)
     is_cut[offsets] = is_cut[offsets - 1] = False

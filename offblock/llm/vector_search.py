@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from offblock.llm.batches import numbers
+from offblock.llm.tiles import every_block, own_block
 from offblock.llm.words import places
 
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
@@ -66,8 +67,8 @@ def nearest_neighbours(
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         return _search_block(asked, stored, k, metric, segment_lengths)
 
-    asked = tiles(queries, _own_block(query_blocks), _every_block(vector_blocks))
-    stored = tiles(vectors, _every_block(query_blocks), _own_block(vector_blocks))
+    asked = tiles(queries, own_block("id", query_blocks), every_block(vector_blocks))
+    stored = tiles(vectors, every_block(query_blocks), own_block("id", vector_blocks))
     found = (
         asked.groupBy("row", "column")
         .cogroup(stored.groupBy("row", "column"))
@@ -94,14 +95,6 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def _own_block(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-
-
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-
 def _search_block(asked: pa.Table, stored: pa.Table, k: int, metric: str, segment_lengths: Sequence[int]) -> pa.Table:
     """The best of one block of vectors for one block of queries.
 

@@ -31,12 +31,17 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array, alphabet: bytes = NON_BLANK) -> "Words":
         """Words are the longest runs of ``alphabet``. A null text has none."""
-        data, offsets = utf8(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n"))
+        data, offsets = end_to_end(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n"))
         inside = np.frombuffer(b"\0" + data.translate(alphabet), np.bool_)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2].copy(), edges[1::2].copy()
         return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
+    @classmethod
+    def folded(cls, texts: pa.Array) -> "Words":
+        """Words regardless of case and punctuation. Characters keep their positions."""
+        return cls.of(pc.utf8_lower(texts), ALPHANUMERIC)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -48,7 +53,7 @@ class Words:
 
     def prefixes(self, size: int) -> np.ndarray:
         """Each word's first bytes, at most 8, as a number."""
-        return self._read(self.starts, np.minimum(self.ends - self.starts, size))
+        return self.read(self.starts, np.minimum(self.ends - self.starts, size))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
@@ -58,7 +63,7 @@ class Words:
         if len(long):
             chunks = (lengths[long] - 1) // 8
             word, skipped = np.repeat(long, chunks), 8 * (places(chunks) + 1)
-            tails = self._read(self.starts[word] + skipped, np.minimum(lengths[word] - skipped, 8))
+            tails = self.read(self.starts[word] + skipped, np.minimum(lengths[word] - skipped, 8))
             tails = scramble(tails + skipped.view(np.uint64) * _GOLDEN)
             hashes[long] += np.add.reduceat(tails, np.cumsum(chunks) - chunks)
         return scramble(hashes)
@@ -69,14 +74,17 @@ class Words:
         continuations = np.flatnonzero(np.frombuffer(self.data, np.uint8)[first:last] >> 6 == 2)
         return positions - first - np.searchsorted(continuations, positions - first)
 
-    def _read(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def read(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The bytes of ``data`` at each position, at most 8, as a number."""
         at_every_byte = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         return at_every_byte[positions] & _LOW_BYTES[sizes]
 
 
-def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+def end_to_end(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets at which they start and end."""
-    texts = texts.cast(pa.large_string())
+    if not len(texts):
+        return b"", np.zeros(1, np.int64)
+    texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
