@@ -27,10 +27,10 @@ from offblock.operators import screens
 from offblock.operators.base import enrich_flights
 from offblock.operators.kpis import REPORT_ORDERS, in_report_order, unified_kpis
 from offblock.session import build_session
-from offblock.sources.feed import FEED_FORMAT, FeedOptions, register_feed
+from offblock.sources.feed import LiveFeed, Polling, RecordedFeed
 from offblock.sources.inputs import read_path, stream_path
 from offblock.streaming import ingest
-from offblock.streaming.snapshots import snapshot_on_schedule
+from offblock.streaming.snapshots import Schedule, keep_snapshots, run_warehouse
 
 ACCESS_KEY_VARIABLE = "FLIGHT_FEED_ACCESS_KEY"
 
@@ -45,6 +45,14 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _items(text: str) -> tuple[str, ...]:
+    return tuple(item.strip() for item in text.split(","))
+
+
+def _numbers(text: str) -> tuple[int, ...]:
+    return tuple(map(int, _items(text)))
+
+
 def _binding(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -61,14 +69,16 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--output": {"required": True, "help": "where to write the result"},
     "--url": {"required": True, "help": f"the feed's endpoint; the key is read from {ACCESS_KEY_VARIABLE}"},
-    "--dates": {"default": "", "help": "flight dates to ask for, comma-separated (default: current flights)"},
+    "--recording": {"help": "Parquet path of landed responses that stand in for the feed"},
+    "--dates": {"type": _items, "default": (), "help": "flight dates to ask for, comma-separated (default: current)"},
+    "--directions": {"type": _numbers, "default": Paging.directions, "help": "0: departures, 1: arrivals, or 0,1"},
     "--hub": {"default": DEFAULT_HUB, "help": "the hub's airport code (default: %(default)s)"},
     "--as-of": {"type": _time, "help": "calculation time, ISO 8601 (default: now)"},
     "--start": {"type": _time, "required": True, "help": "first calculation time"},
     "--end": {"type": _time, "required": True, "help": "last calculation time"},
     "--stored-before": {"type": _time, "help": "leave out flights stored from this time on (default: none)"},
     "--every": {"type": _seconds, "metavar": "SECONDS", "help": "interval (default: %(default)s)"},
-    "--once": {"action": "store_true", "help": "work off what has landed, then stop"},
+    "--once": {"action": "store_true", "help": "make one pass, then stop"},
     "--files-per-batch": {"type": int, "help": "most files in one cycle (default: all that have landed)"},
     "--window": {"choices": WINDOWS, "default": DEFAULT_WINDOW},
     "--airline": {"help": "an airline code (default: all)"},
@@ -77,7 +87,7 @@ _OPTIONS = {
     "--order": {"choices": REPORT_ORDERS, "default": "metric"},
     "--page-size": {"type": int, "default": Paging.page_size},
     "--max-attempts": {"type": int, "default": Paging.max_attempts},
-    "--max-pages": {"type": int, "help": "pages per direction, 0 for all (default: %(default)s)"},
+    "--max-pages": {"type": int, "help": "pages per direction; a poll cut off is reported (default: all)"},
     "--param": {"type": _binding, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "binds :NAME"},
     "--rows": {"type": int, "default": 50, "help": "rows to print (default: %(default)s)"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of printing"},
@@ -122,8 +132,17 @@ def run_snapshot(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_etl(spark: SparkSession, args: Arguments) -> None:
-    """Load landed pages, publish the views and take a snapshot."""
-    print(etl.run_etl(Warehouse(spark, args.warehouse), _pages(spark, args), args.as_of, args.hub, _paging(args)))
+    """Poll the feed once or take landed pages, load them, publish the views and take a snapshot."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if sum(source is not None for source in (args.url, args.recording, args.pages)) != 1:
+        raise ValueError("give one of --url, --recording and --pages")
+    if args.pages and args.dates:
+        raise ValueError("landed pages can't be asked for --dates")
+    if args.pages:
+        print(etl.run_etl(warehouse, _pages(spark, args), args.as_of, args.hub, _paging(args)))
+        return
+    feed = _feed(spark, args) if args.url else RecordedFeed(read_path(spark, args.recording, "feed_pages"), args.hub)
+    print(etl.run_live_etl(warehouse, feed, args.as_of, _polling(args)))
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
@@ -133,9 +152,9 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_rollup(spark: SparkSession, args: Arguments) -> None:
-    """Add newly stored flights to the daily punctuality counts."""
-    table = summaries.rollup_table(spark, args.output)
-    print(f"{summaries.refresh_rollup(_flights(spark, args), table, args.stored_before, args.hub)} rows written")
+    """Bring the daily punctuality counts up to date with the stored flights."""
+    flights, table = Warehouse(spark, args.warehouse).flights, summaries.rollup_table(spark, args.output)
+    print(f"{summaries.refresh_rollup(flights, table, args.stored_before, args.hub)} rows written")
 
 
 def run_shrink_history(spark: SparkSession, args: Arguments) -> None:
@@ -150,11 +169,9 @@ def run_export(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files that frequent loads leave, and list the folders that are no longer in use."""
-    for table in Warehouse(spark, args.warehouse).tables():
-        print(f"{table.path}: {table.compact().rows} rows rewritten")
-        for folder in table.unused_folders():
-            print(f"unused: {folder}")
+    """Copy the warehouse to a new folder, without the small files and replaced rows that frequent loads leave."""
+    for path, rows in Warehouse(spark, args.warehouse).copy_to(args.output).items():
+        print(f"{path}: {rows} rows")
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -166,44 +183,39 @@ def run_ingest(spark: SparkSession, args: Arguments) -> None:
 
 def run_poll(spark: SparkSession, args: Arguments) -> None:
     """Keep polling the remote feed and loading its flights."""
-    register_feed(spark)
-    pages = spark.readStream.format(FEED_FORMAT).load(
-        url=args.url,
-        access_key=os.environ.get(ACCESS_KEY_VARIABLE, ""),
-        hubs=args.hub,
-        dates=args.dates,
-        page_size=args.page_size,
-        max_attempts=args.max_attempts,
-        max_pages=args.max_pages,
-    )
-    warehouse = Warehouse(spark, args.warehouse)
-    ingest.ingest_polls(pages, warehouse, args.hub, _paging(args), args.every).awaitTermination()
+    feed, every = _feed(spark, args, streaming=True), None if args.once else args.every
+    ingest.ingest_polls(feed, Warehouse(spark, args.warehouse), _polling(args), every).awaitTermination()
 
 
 def run_keep_snapshots(spark: SparkSession, args: Arguments) -> None:
-    """Take a snapshot at every tick, of the flights that land in a folder."""
-    flights = stream_path(spark, args.flights, "flights")
-    history = Warehouse(spark, args.warehouse).kpi_metrics
-    snapshot_on_schedule(flights, history, Ticks(args.start, args.end, args.every), args.hub)
+    """Snapshot the warehouse's flights at every tick until stopped, and with --records also keep loading them."""
+    warehouse, now = Warehouse(spark, args.warehouse), utc_now()
+    schedule = Schedule(args.start or now - (now - datetime.min) % args.every, args.end, args.every)
+    if args.records:
+        run_warehouse(stream_path(spark, args.records, "feed_records"), warehouse, schedule, args.hub)
+    else:
+        keep_snapshots(warehouse, schedule, args.hub)
 
 
 def run_kpis(spark: SparkSession, args: Arguments) -> None:
     """Preview the unified KPIs."""
-    kpis = unified_kpis(enrich_flights(_flights(spark, args), args.hub), args.as_of)
+    flights = Warehouse(spark, args.warehouse).recent_flights(args.as_of)
+    kpis = unified_kpis(enrich_flights(flights, args.hub), args.as_of)
     in_report_order(kpis, args.order, first=args.rows).show(args.rows, truncate=False)
 
 
 def run_dashboard(spark: SparkSession, args: Arguments) -> None:
     """Print the tables of one dashboard page."""
     selection = screens.Selection(args.as_of, args.window, args.airline, args.hub, args.text, args.sort)
-    for title, table in screens.PAGES[args.page](enrich_flights(_flights(spark, args), args.hub), selection).items():
+    flights = Warehouse(spark, args.warehouse).recent_flights(args.as_of, window=args.window)
+    for title, table in screens.PAGES[args.page](enrich_flights(flights, args.hub), selection).items():
         print(title)
         table.show(args.rows, truncate=False)
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> None:
     """Answer SQL over the published views."""
-    views.publish_views(_flights(spark, args), args.as_of, args.hub)
+    Warehouse(spark, args.warehouse).publish_views(args.as_of, args.hub)
     _deliver(views.query_views(spark, args.statement, **dict(args.param)), args)
 
 
@@ -220,36 +232,32 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], options: str, **defaults: object) -> None:
+        """An option in brackets may be left out."""
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in options.split():
-            subparser.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            subparser.add_argument(flag, **_OPTIONS[flag] | ({} if flag == option else {"required": False}))
         subparser.set_defaults(run=run, as_of=utc_now(), **defaults)
 
-    paging = "--page-size --max-attempts --max-pages"
+    paging = "--page-size --max-attempts --max-pages --directions"
     command("init", run_init, "--warehouse --flights --kpi-metrics --hub --as-of")
-    command("extract", run_extract, f"--pages --output {paging}", max_pages=0)
-    command("load-pages", run_load_pages, f"--warehouse --pages --hub {paging}", max_pages=0)
+    command("extract", run_extract, f"--pages --output {paging}")
+    command("load-pages", run_load_pages, f"--warehouse --pages --hub {paging}")
     command("load-records", run_load_records, "--warehouse --records --hub")
     command("upsert", run_upsert, "--warehouse --records --hub")
     command("snapshot", run_snapshot, "--warehouse --hub --as-of")
-    command("etl", run_etl, f"--warehouse --pages --hub --as-of {paging}", max_pages=0)
+    command("etl", run_etl, f"--warehouse [--url] [--recording] [--pages] --dates --hub --as-of {paging}")
     command("backfill", run_backfill, "--warehouse --output --start --end --every --hub", every=timedelta(days=1))
     command("rollup", run_rollup, "--warehouse --output --stored-before --hub")
     command("shrink-history", run_shrink_history, "--warehouse --output")
     command("export", run_export, "--warehouse --output --window --hub --as-of")
-    command("compact", run_compact, "--warehouse")
+    command("compact", run_compact, "--warehouse --output")
     command("ingest", run_ingest, "--warehouse --records --hub --every --once --files-per-batch", every=POLL_INTERVAL)
-    command(
-        "poll",
-        run_poll,
-        f"--warehouse --url --hub --dates --every {paging}",
-        every=POLL_INTERVAL,
-        max_pages=FeedOptions.max_pages,
-    )
+    command("poll", run_poll, f"--warehouse --url --hub --dates --every --once {paging}", every=POLL_INTERVAL)
     command(
         "keep-snapshots",
         run_keep_snapshots,
-        "--warehouse --flights --start --end --every --hub",
+        "--warehouse [--records] [--start] [--end] --every --hub",
         every=SNAPSHOT_INTERVAL,
     )
     command("kpis", run_kpis, "--warehouse --order --rows --hub --as-of")
@@ -283,7 +291,15 @@ def _flights(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _paging(args: Arguments) -> Paging:
-    return Paging(args.page_size, args.max_attempts, args.max_pages or None)
+    return Paging(args.page_size, args.max_attempts, args.max_pages or None, args.directions)
+
+
+def _polling(args: Arguments) -> Polling:
+    return Polling((args.hub,), args.dates, _paging(args))
+
+
+def _feed(spark: SparkSession, args: Arguments, streaming: bool = False) -> LiveFeed:
+    return LiveFeed(spark, args.url, os.environ.get(ACCESS_KEY_VARIABLE, ""), streaming)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

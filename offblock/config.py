@@ -27,15 +27,22 @@ SNAPSHOT_INTERVAL = timedelta(minutes=15)
 
 @dataclass(frozen=True)
 class Paging:
-    """How the feed is paged: records per full page, tries per page, and pages per direction (None: all)."""
+    """How the feed is paged: records per full page, tries per page, and pages per direction (None: all).
+
+    ``directions`` are the lists that a poll reads: 0 for the hub's departures and 1 for its arrivals. Whoever
+    polls and whoever loads the responses must use the same settings.
+    """
 
     page_size: int = 100
     max_attempts: int = 5
     max_pages: int | None = None
+    directions: tuple[int, ...] = (0, 1)
 
     def __post_init__(self) -> None:
         if self.page_size < 1 or self.max_attempts < 1 or (self.max_pages is not None and self.max_pages < 1):
             raise ValueError(f"paging limits must be positive: {self}")
+        if self.directions not in ((0,), (1,), (0, 1)):
+            raise ValueError(f"the feed's directions are 0, 1 or both, not {self.directions}")
 
 
 @dataclass(frozen=True)

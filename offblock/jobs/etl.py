@@ -1,15 +1,27 @@
-"""The scheduled run, from landed feed pages to a stored KPI snapshot."""
+"""The scheduled run, from the feed or its landed pages to a stored KPI snapshot.
+
+A stage that fails raises and stops the later ones. Every stage can be repeated, so the scheduler just runs the job
+again with the same ``as_of``.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, Paging
-from offblock.jobs.load import LoadReport, extract_and_load
+from offblock.functions.times import timestamp
+from offblock.jobs.extract import Extraction, extracting
+from offblock.jobs.load import LoadReport, extract_and_load, load_extraction
 from offblock.jobs.snapshots import SnapshotReport, store_snapshots
-from offblock.jobs.views import KPI_VIEW, publish_views
+from offblock.jobs.views import KPI_VIEW
 from offblock.jobs.warehouse import Warehouse
+from offblock.operators.pages import poll_effort
+from offblock.operators.records import clean_records
+from offblock.session import cached
+from offblock.sources.feed import Polling, Transport, read_feed
+from offblock.sources.table import in_periods
 
 
 @dataclass(frozen=True)
@@ -23,12 +35,36 @@ class RunReport:
 def run_etl(
     warehouse: Warehouse, pages: DataFrame, as_of: datetime, hub: str = DEFAULT_HUB, paging: Paging = Paging()
 ) -> RunReport:
-    """Extract and load, publish the views, and take a snapshot.
-
-    A stage that fails raises and stops the later ones. Every stage can be repeated, so the scheduler just
-    runs the job again with the same ``as_of``.
-    """
+    """Extract and load landed pages, publish the views, and take a snapshot."""
     load = extract_and_load(warehouse.create(), pages, hub, paging)
-    publish_views(warehouse.read_flights(), as_of, hub)
-    snapshot = store_snapshots(warehouse.kpi_metrics, warehouse.spark.table(KPI_VIEW), [as_of])
-    return RunReport(load, snapshot)
+    return RunReport(load, _transform_and_snapshot(warehouse, as_of, hub))
+
+
+def run_live_etl(warehouse: Warehouse, feed: Transport, as_of: datetime, polling: Polling = Polling()) -> RunReport:
+    """Poll the feed, land and load its responses, publish the views, take a snapshot, and log each poll."""
+    hub, responses = polling.only_hub(), read_feed(feed, polling)
+    landed = warehouse.create().feed_pages.create().append(responses)
+    with extracting(landed, polling.paging) as extraction, cached(extraction.records):
+        report = RunReport(load_extraction(warehouse, extraction, hub), _transform_and_snapshot(warehouse, as_of, hub))
+        _log_polls(warehouse, extraction, polling, as_of, report.snapshot)
+    return report
+
+
+def _transform_and_snapshot(warehouse: Warehouse, as_of: datetime, hub: str) -> SnapshotReport:
+    warehouse.publish_views(as_of, hub)
+    return store_snapshots(warehouse.kpi_metrics, warehouse.spark.table(KPI_VIEW), [as_of])
+
+
+def _log_polls(
+    warehouse: Warehouse, extraction: Extraction, polling: Polling, as_of: datetime, snapshot: SnapshotReport
+) -> None:
+    """Flights are counted by the poll that they are stored with, so a repeated run logs what one clean run does."""
+    flights, log = warehouse.flights, warehouse.poll_log.create()
+    days = flights.periods_of(clean_records(extraction.records.select("scheduled_departure")))
+    polls = poll_effort(extraction.pages, polling.paging, polling.backoff_seconds)
+    for name, rows in {"extracted": extraction.records, "inserted": flights.read(in_periods(days))}.items():
+        polls = polls.join(rows.groupBy("poll_id").agg(F.count("*").alias(name)), "poll_id", "left").fillna(0, name)
+    run = {"calculated_at": timestamp(as_of), "snapshot_rows": F.lit(snapshot.inserted)}
+    with cached(polls.withColumns(run)) as entries:
+        seen = log.last_batch()
+        log.publish(entries, seen, replaced=log.matching(entries, [log.period_at(as_of)], seen))

@@ -14,10 +14,8 @@ from offblock.operators.pages import (
     extract_records,
     is_good,
     number_records,
-    page_slots,
+    pages_asked_for,
     parse_responses,
-    poll_stops,
-    screen_responses,
     unwrap_records,
 )
 from offblock.operators.records import rejected_records
@@ -29,24 +27,40 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExtractReport:
-    """``extracted`` counts the distinct records of the polls that didn't fail."""
+    """``extracted`` counts the distinct records of the polls that didn't fail, truncated ones included."""
 
     polls: int
     failed_polls: int
     extracted: int
+    truncated_polls: int = 0
+
+
+@dataclass(frozen=True)
+class Extraction:
+    """The ``records`` of the polls that succeeded, and the ``pages`` that all polls asked for."""
+
+    records: DataFrame
+    pages: DataFrame
+    polls: int
+    failed_polls: int
+    truncated_polls: int
 
 
 @contextmanager
-def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[tuple[DataFrame, int, int]]:
-    """Give the extracted records, the number of polls and that of failed polls, parsing each body once."""
-    with cached(parse_responses(spread(pages), paging)) as responses:
+def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[Extraction]:
+    """Give the extraction of landed responses, parsing each body and working out the paging once."""
+    parsed = parse_responses(spread(pages), paging).drop("body")
+    with cached(parsed) as responses, cached(pages_asked_for(responses, paging)) as asked:
         has_failed = F.col("failed").isNotNull()
         example = F.max(F.when(has_failed, F.struct("poll_id", "failed.direction", "failed.page_offset")))
-        stops = poll_stops(page_slots(responses, paging), paging)
-        polls, failed, missing = stops.agg(F.count("*"), F.count_if(has_failed), example).first()
+        openings = asked.where((F.col("direction") == paging.directions[0]) & (F.col("page_offset") == 0))
+        counts = F.count("*"), F.count_if(has_failed), F.count_if("truncated")
+        polls, failed, truncated, missing = openings.agg(*counts, example).first()
         if failed:
             logger.warning("%d of %d polls lack a page and are skipped, such as %s", failed, polls, missing)
-        yield extract_records(responses, paging), polls, failed
+        if truncated:
+            logger.warning("%d of %d polls are truncated by the page limit and may lack flights", truncated, polls)
+        yield Extraction(extract_records(responses, asked), asked, polls, failed, truncated)
 
 
 def extract_feed(pages: DataFrame, paging: Paging = Paging()) -> tuple[DataFrame, ExtractReport]:
@@ -54,32 +68,39 @@ def extract_feed(pages: DataFrame, paging: Paging = Paging()) -> tuple[DataFrame
 
     A failed poll stops no other. Failures are counted and logged; ``operators.pages.poll_outcomes`` lists them all.
     """
-    with extracting(pages, paging) as (extracted, polls, failed_polls):
-        records = materialize(extracted, "extracted")
-    report = ExtractReport(polls, failed_polls, records.count())
+    with extracting(pages, paging) as extraction:
+        records = materialize(extraction.records, "extracted")
+    report = ExtractReport(extraction.polls, extraction.failed_polls, records.count(), extraction.truncated_polls)
     logger.info("%s", report)
     return number_records(records), report
 
 
 def page_quarantine(spark: SparkSession, path: str) -> Table:
     """A table of unusable responses, each with the reason."""
-    return Table(spark, path, f"{schemas.FEED_PAGES}, reason string", "polled_at", MONTH)
+    return Table(spark, path, f"{schemas.FEED_PAGES}, reason string", "polled_at", ["response_id"], MONTH)
 
 
 def record_quarantine(spark: SparkSession, path: str) -> Table:
     """A table of rejected records, each with the reason."""
-    return Table(spark, path, f"{schemas.FEED_RECORDS}, reason string", "polled_at", MONTH)
+    return Table(spark, path, f"{schemas.FEED_RECORDS}, reason string", "polled_at", ["record_id"], MONTH)
 
 
 def unwrap_pages(pages: DataFrame, quarantine: Table, paging: Paging = Paging()) -> DataFrame:
     """The records of all good responses, without paging rules. The other responses go to ``quarantine``."""
-    failed = screen_responses(spread(pages), paging).where(~is_good()).withColumnRenamed("failure", "reason")
-    logger.info("%d responses newly quarantined", quarantine.create().append_unseen(failed).rows)
-    return unwrap_records(parse_responses(pages.distinct(), paging))
+    parsed = parse_responses(spread(pages), paging).withColumn("body", F.when(~is_good(), F.col("body")))
+    responses = materialize(parsed.withColumn("row", F.monotonically_increasing_id()), "responses")
+    failed = responses.where(~is_good()).withColumnRenamed("failure", "reason")
+    logger.info("%d responses newly quarantined", quarantine.create().append_unseen(failed).added)
+
+    # Repeats are found on two narrow columns. While they are few, Spark drops them without moving any records.
+    copies = responses.groupBy("response_id").agg(F.min("row").alias("first_row"), F.count("*").alias("copies"))
+    repeated = materialize(copies.where(F.col("copies") > 1), "repeats")
+    is_first = F.col("row") == F.coalesce("first_row", "row")
+    return unwrap_records(responses.join(repeated, "response_id", "left").where(is_first))
 
 
 def quarantine_records(records: DataFrame, quarantine: Table, hub: str = DEFAULT_HUB) -> int:
     """Add the records that ingest drops to ``quarantine``, unless they are there. Returns how many."""
-    added = quarantine.create().append_unseen(rejected_records(spread(records), hub)).rows
+    added = quarantine.create().append_unseen(rejected_records(spread(records), hub)).added
     logger.info("%d records newly quarantined", added)
     return added

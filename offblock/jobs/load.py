@@ -1,13 +1,13 @@
 """Loading the flight table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, Paging
-from offblock.jobs.extract import extracting
+from offblock.jobs.extract import Extraction, extracting
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.pages import LIST_ORDER
 from offblock.operators.records import (
@@ -21,18 +21,24 @@ from offblock.operators.records import (
 from offblock.operators.skew import first_per_key, last_per_key
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 from offblock.session import cached, spread
-from offblock.sources.table import Change, Table, Version, with_new_ids
+from offblock.sources.ids import with_new_ids
+from offblock.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Of the ``extracted`` records, the valid ones were either ``inserted`` or ``skipped`` as already known."""
+    """Of the ``extracted`` records, the valid ones were either ``inserted`` or ``skipped`` as already known.
+
+    A failed poll lacked a page and gave nothing. A truncated one was cut off by a page limit and gave what it had.
+    """
 
     extracted: int
     inserted: int
     skipped: int
+    failed_polls: int = 0
+    truncated_polls: int = 0
 
 
 @dataclass(frozen=True)
@@ -56,36 +62,36 @@ def extract_and_load(
     warehouse: Warehouse, pages: DataFrame, hub: str = DEFAULT_HUB, paging: Paging = Paging()
 ) -> LoadReport:
     """Append the unseen flights of every poll in ``pages`` that succeeded. The first write wins."""
-    with extracting(pages, paging) as (extracted, _, _):
-        return _append_unseen_flights(warehouse.flights, extracted, ["polled_at", "poll_id", *LIST_ORDER], hub)
+    with extracting(pages, paging) as extraction:
+        return load_extraction(warehouse, extraction, hub)
+
+
+def load_extraction(warehouse: Warehouse, extraction: Extraction, hub: str = DEFAULT_HUB) -> LoadReport:
+    """Append the unseen flights among extracted records."""
+    report = _append_unseen_flights(warehouse.flights, extraction.records, ["polled_at", "poll_id", *LIST_ORDER], hub)
+    return replace(report, failed_polls=extraction.failed_polls, truncated_polls=extraction.truncated_polls)
 
 
 def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> UpsertReport:
     """Store each flight's last sighting, if it is new or later than the stored row. Stored ids are kept.
 
-    Only the days that have an update are rewritten; new flights on other days are appended.
+    Only the flights that change are written. Those that another writer changed meanwhile are compared again.
     """
     table = warehouse.flights.create()
     valid = clean_records(flatten_records(spread(records)), DECIDING_COLUMNS).where(is_valid(hub))
-    updates_by_period: dict[str, int] = {}
-
-    with cached(_as_flights(last_per_key(valid, FLIGHT_KEY, SIGHTING_ORDER))) as sightings:
+    writes = []
+    with cached(_as_flights(last_per_key(valid.drop("poll_id"), FLIGHT_KEY, SIGHTING_ORDER))) as sightings:
         periods = table.periods_of(sightings)
-
-        def plan(version: Version) -> Change:
-            nonlocal updates_by_period
-            stored = table.matching(sightings, FLIGHT_KEY, periods, version).select(
-                *FLIGHT_KEY, "id", F.col("ingestion_time").alias("stored_at")
-            )
-            updates = sightings.join(stored, FLIGHT_KEY).where(F.col("ingestion_time") > F.col("stored_at"))
-            updates_by_period = dict(updates.groupBy(table.period()).count().collect())
-            inserts = with_new_ids(sightings.join(stored, FLIGHT_KEY, "left_anti"), FLIGHT_KEY, version)
-            kept = table.read(updates_by_period, version).join(updates, "id", "left_anti")
-            rows = kept.unionByName(updates, allowMissingColumns=True).unionByName(inserts, allowMissingColumns=True)
-            return Change(rows, replaces=updates_by_period)
-
-        inserted = table.commit(plan).inserted
-    report = UpsertReport(inserted, updated=sum(updates_by_period.values()))
+        while not writes or writes[-1].overtaken:
+            seen = table.last_batch()
+            stored = table.matching(sightings, periods, seen).select(*FLIGHT_KEY, "id", F.struct("*").alias("stored"))
+            is_change = F.col("id").isNull() | (F.col("ingestion_time") > F.col("stored.ingestion_time"))
+            with cached(sightings.join(stored, FLIGHT_KEY, "left").where(is_change)) as changes:
+                updates = changes.where(F.col("id").isNotNull())
+                inserts = with_new_ids(changes.where(F.col("id").isNull()), FLIGHT_KEY, table)
+                writes.append(table.publish(updates.unionByName(inserts), seen, replaced=updates.select("stored.*")))
+    updated = sum(written.removed for written in writes)
+    report = UpsertReport(sum(written.added for written in writes) - updated, updated)
     logger.info("%s", report)
     return report
 
@@ -99,13 +105,9 @@ def _append_unseen_flights(table: Table, flat: DataFrame, order: list[str], hub:
             F.zeroifnull(F.sum(F.when(F.col("valid"), F.col("records")))),
             F.collect_set(F.when(F.col("valid"), table.period())),
         ).first()
-        sightings = firsts.where("valid")
-
-        def plan(version: Version) -> Change:
-            unseen = sightings.join(table.matching(sightings, FLIGHT_KEY, periods, version), FLIGHT_KEY, "left_anti")
-            return Change(with_new_ids(_as_flights(unseen), FLIGHT_KEY, version))
-
-        inserted = table.create().commit(plan).inserted
+        seen = table.create().last_batch()
+        unseen = _as_flights(table.unseen(firsts.where("valid"), periods, seen))
+        inserted = table.publish(with_new_ids(unseen, FLIGHT_KEY, table), seen).added
     report = LoadReport(extracted, inserted, skipped=valid - inserted)
     logger.info("%s", report)
     return report
@@ -113,4 +115,4 @@ def _append_unseen_flights(table: Table, flat: DataFrame, order: list[str], hub:
 
 def _as_flights(chosen: DataFrame) -> DataFrame:
     """Finish the cleaning. Most sightings are never chosen, so their details are never parsed."""
-    return clean_records(chosen, DETAIL_COLUMNS).select(*FEED_COLUMNS, F.col("polled_at").alias("ingestion_time"))
+    return clean_records(chosen, DETAIL_COLUMNS).withColumnRenamed("polled_at", "ingestion_time")

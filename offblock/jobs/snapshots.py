@@ -1,9 +1,9 @@
 """Jobs that write and tend the history of KPIs."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from offblock.operators.kpis import unified_kpis
 from offblock.operators.timeline import ranking_timeline, span_tallies
 from offblock.schemas import SERIES_KEY
 from offblock.session import cached
-from offblock.sources.table import MONTH, Change, Table, Version, with_new_ids
+from offblock.sources.ids import with_new_ids
+from offblock.sources.table import MONTH, Editions, Table, Written, in_periods
 
 logger = logging.getLogger(__name__)
 
@@ -41,57 +42,52 @@ class SnapshotReport:
 
 def snapshot_kpis(warehouse: Warehouse, as_of: datetime, hub: str = DEFAULT_HUB) -> SnapshotReport:
     """Add the unified KPIs of the stored flights to the history, under the time ``as_of``."""
-    kpis = unified_kpis(enrich_flights(warehouse.create().read_flights(), hub), as_of)
+    kpis = unified_kpis(enrich_flights(warehouse.create().recent_flights(as_of), hub), as_of)
     return store_snapshots(warehouse.kpi_metrics, kpis, [as_of])
 
 
 def store_snapshots(
-    table: Table, kpis: DataFrame, times: list[datetime], notes: dict[str, Any] | None = None
+    table: Table, kpis: DataFrame, times: list[datetime], progress: Mapping[str, dict] | None = None
 ) -> SnapshotReport:
     """Store long KPI rows as the snapshots of ``times``, in place of any earlier ones for those times."""
     with cached(kpis):
         unnamed = kpis.where(F.col("metric_name").isNull()).count()
-        named = kpis.dropna(subset="metric_name")
-
-        def plan(version: Version) -> Change:
-            rows = with_new_ids(named, ["calculated_at", *SERIES_KEY], version)
-            return _replacing_times(table, version, rows, times, notes or {})
-
-        report = SnapshotReport(table.create().commit(plan).inserted, unnamed)
+        named = with_new_ids(kpis.dropna(subset="metric_name"), ["calculated_at", *SERIES_KEY], table.create())
+        report = SnapshotReport(_replace_times(table, named, times, progress).added, unnamed)
     logger.info("%s", report)
     return report
 
 
 def ranking_history_table(spark: SparkSession, path: str) -> Table:
     """A table of past rankings."""
-    return Table(spark, path, _RANKING_HISTORY, partition_by="calculated_at", period=MONTH)
+    return Table(spark, path, _RANKING_HISTORY, "calculated_at", ["calculated_at"], MONTH)
 
 
 def backfill_rankings(flights: DataFrame, table: Table, ticks: Ticks, hub: str = DEFAULT_HUB) -> int:
     """Rebuild the ranking of every tick from the flights stored by then. Other times are left as they are."""
     rankings = ranking_timeline(span_tallies(enrich_flights(flights, hub), ticks), ticks)
-    written = table.create().commit(lambda version: _replacing_times(table, version, rankings, ticks.times, {}))
+    written = _replace_times(table.create(), rankings, ticks.times)
     logger.info("backfilled %d rankings into %s", len(ticks.times), table.path)
-    return written.rows
+    return written.added
 
 
-def compact_history_table(spark: SparkSession, path: str) -> Table:
+def compact_history_table(spark: SparkSession, path: str) -> Editions:
     """A table of the periods in which a KPI kept its value."""
-    return Table(spark, path, _COMPACT_HISTORY, partition_by="valid_from", period=MONTH)
+    return Editions(spark, path, _COMPACT_HISTORY, "valid_from", unit=MONTH)
 
 
-def compact_history(kpi_metrics: DataFrame, table: Table) -> int:
+def compact_history(kpi_metrics: DataFrame, table: Editions) -> int:
     """Replace the content of ``table`` by the compacted form of ``kpi_metrics``. Returns its number of rows."""
-    periods = table.create().overwrite(history.compact_snapshots(kpi_metrics)).rows
+    periods = table.create().overwrite(history.compact_snapshots(kpi_metrics)).added
     logger.info("compacted the history to %d periods", periods)
     return periods
 
 
-def _replacing_times(
-    table: Table, version: Version, rows: DataFrame, times: list[datetime], notes: dict[str, Any]
-) -> Change:
-    """An append in the usual case; only periods that already hold one of ``times`` are rewritten."""
-    is_replaced = F.col("calculated_at").isin(*map(timestamp, times))
-    occupied = table.periods_of(table.read({*map(table.period_at, times)}, version).where(is_replaced))
-    kept = table.read(occupied, version).where(~is_replaced)
-    return Change(kept.unionByName(rows, allowMissingColumns=True), occupied, notes)
+def _replace_times(
+    table: Table, rows: DataFrame, times: list[datetime], progress: Mapping[str, dict] | None = None
+) -> Written:
+    """A plain append, unless the table already holds some of ``times``."""
+    seen = table.last_batch()
+    stored = table.read(in_periods({*map(table.period_at, times)}), seen).select("calculated_at")
+    occupied = stored.where(F.col("calculated_at").isin(*map(timestamp, times))).distinct()
+    return table.publish(rows, seen, occupied, progress)

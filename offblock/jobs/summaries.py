@@ -1,17 +1,18 @@
 """Stored daily summaries, from which questions are answered without reading the flights again."""
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB
-from offblock.functions.times import timestamp
+from offblock.functions.flights import LEGS
+from offblock.functions.times import day_of, timestamp
 from offblock.operators.base import enrich_flights
 from offblock.operators.estimates import daily_code_sketches
-from offblock.operators.rollup import daily_rollup, merge_rollups
-from offblock.sources.table import MONTH, Change, Table, Version
+from offblock.operators.rollup import daily_rollup
+from offblock.sources.table import MONTH, Editions, Table
 
 logger = logging.getLogger(__name__)
 
@@ -24,49 +25,50 @@ _CODE_SKETCHES = "day_start timestamp_ntz, airline_iata string, flights bigint,
 
 def rollup_table(spark: SparkSession, path: str) -> Table:
     """A table of punctuality counts per day, airline, route and leg."""
-    return Table(spark, path, _DAILY_ROLLUP, partition_by="day", period=MONTH)
+    return Table(spark, path, _DAILY_ROLLUP, "day", ["day"], MONTH)
 
 
-def refresh_rollup(
-    flights: DataFrame, table: Table, stored_before: datetime | None = None, hub: str = DEFAULT_HUB
-) -> int:
-    """Add the flights stored since the last refresh and before ``stored_before`` (default: all there are).
+def refresh_rollup(flights: Table, table: Table, stored_before: datetime | None = None, hub: str = DEFAULT_HUB) -> int:
+    """Bring the rollup up to the flights stored before ``stored_before`` (default: all there are).
 
-    How far the rollup reaches is committed together with its rows, so no flight is counted twice. If the
-    number of flights behind that point has changed, as after a late poll or an upsert, the rollup is rebuilt.
-    Keeping ``stored_before`` behind late polls avoids that cost. Returns the number of rows written.
+    Only the days on which a flight was added, corrected or withdrawn since the last refresh are worked out again,
+    so the result equals a full rebuild. How far the rollup reaches is published together with its rows, so nothing
+    is counted twice. Returns the number of rows written.
     """
-
-    def stored_by(moment: datetime) -> Column:
-        return F.col("ingestion_time") < timestamp(moment)
-
-    def plan(version: Version) -> Change | None:
-        done = datetime.fromisoformat(version.notes.get("stored_before", datetime.min.isoformat()))
-        limit = max(stored_before or datetime.max, done)
-        behind, covered, newest = flights.agg(
-            F.count_if(stored_by(done)), F.count_if(stored_by(limit)), F.max("ingestion_time")
-        ).first()
-        if behind == covered == version.notes.get("flights", 0):
-            return None
-        reach = min(limit, (newest or done) + timedelta(microseconds=1))
-        notes = {"stored_before": reach.isoformat(), "flights": covered}
-        base = enrich_flights(flights.where(stored_by(reach)), hub)
-        if behind != version.notes.get("flights"):
-            return Change(daily_rollup(base), list(version.folders), notes)
-        added = daily_rollup(base.where(~stored_by(done)))
-        periods = table.periods_of(added)
-        return Change(merge_rollups(table.read(periods, version).unionByName(added)), periods, notes)
-
-    written = table.create().commit(plan).rows
+    seen, reach = flights.last_batch(), stored_before or datetime.max
+    stored_at, done = F.col("ingestion_time"), table.create().progress("rollup")
+    is_changed = may_be_changed = F.lit(True)
+    if done:
+        changed = flights.read_batches(done["flights"] + 1, seen, changes=("add", "remove"))
+        earlier, later = sorted([datetime.fromisoformat(done["stored_before"]), reach])
+        if earlier < later:
+            is_between = (stored_at >= timestamp(earlier)) & (stored_at < timestamp(later))
+            changed = changed.union(flights.read(through=seen).where(is_between))
+        days = _event_days(enrich_flights(changed, hub))
+        if not days:
+            return 0
+        is_changed, may_be_changed = F.unix_date("day").isin(*days), F.unix_date("last_day") >= min(days)
+
+    counted = flights.read(may_be_changed, seen).where(stored_at < timestamp(reach))
+    rows, last = daily_rollup(enrich_flights(counted, hub)).where(is_changed), table.last_batch()
+    replaced = table.read(through=last).where(is_changed).select("day").distinct()
+    progress = {"rollup": {"flights": seen, "stored_before": reach.isoformat()}}
+    written = table.publish(rows, last, replaced, progress).added
     logger.info("refreshed the rollup; %d rows written", written)
     return written
 
 
-def code_sketch_table(spark: SparkSession, path: str) -> Table:
+def code_sketch_table(spark: SparkSession, path: str) -> Editions:
     """A table of flight-code sketches per day and airline."""
-    return Table(spark, path, _CODE_SKETCHES, partition_by="day_start", period=MONTH)
+    return Editions(spark, path, _CODE_SKETCHES, "day_start", unit=MONTH)
 
 
-def write_code_sketches(flights: DataFrame, table: Table, day_boundary: datetime, hub: str = DEFAULT_HUB) -> int:
+def write_code_sketches(flights: DataFrame, table: Editions, day_boundary: datetime, hub: str = DEFAULT_HUB) -> int:
     """Rebuild the sketches, with days that start at the time of day of ``day_boundary``."""
-    return table.create().overwrite(daily_code_sketches(enrich_flights(flights, hub), day_boundary)).rows
+    return table.create().overwrite(daily_code_sketches(enrich_flights(flights, hub), day_boundary)).added
+
+
+def _event_days(base: DataFrame) -> list[int]:
+    """The days since 1970 on which these flights count; the calendar bounds their number."""
+    days = base.select(F.explode(F.array(*[F.unix_date(day_of(leg.event)) for leg in LEGS])).alias("day"))
+    return days.agg(F.collect_set("day")).first()[0]

@@ -13,10 +13,14 @@ BASE_VIEW = "flight_kpi_base"
 KPI_VIEW = "v_kpi_metrics_unified"
 
 
-def publish_views(flights: DataFrame, as_of: datetime, hub: str = DEFAULT_HUB) -> None:
-    """Define or replace the session's base view, and then the unified KPI view on top of it."""
-    enrich_flights(flights, hub).createOrReplaceTempView(BASE_VIEW)
-    unified_kpis(flights.sparkSession.table(BASE_VIEW), as_of).createOrReplaceTempView(KPI_VIEW)
+def publish_views(flights: DataFrame, as_of: datetime, hub: str = DEFAULT_HUB, recent: DataFrame | None = None) -> None:
+    """Define or replace the session's base view, and then the unified KPI view.
+
+    ``recent`` may give the KPI view a cheaper scan that has at least the flights of its windows.
+    """
+    base = enrich_flights(flights, hub)
+    base.createOrReplaceTempView(BASE_VIEW)
+    unified_kpis(base if recent is None else enrich_flights(recent, hub), as_of).createOrReplaceTempView(KPI_VIEW)
 
 
 def query_views(spark: SparkSession, sql: str, /, **parameters: Any) -> DataFrame:

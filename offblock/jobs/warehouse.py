@@ -1,6 +1,7 @@
 """The warehouse: the flight table and the history of KPI snapshots, under one folder."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 from typing import Self
@@ -9,15 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offblock import schemas
-from offblock.config import DEFAULT_HUB
+from offblock.config import DEFAULT_HUB, naive_utc
 from offblock.functions.times import day_of
 from offblock.jobs.views import publish_views
-from offblock.sources.table import MONTH, Change, Table, Version
+from offblock.operators.windows import earliest_start
+from offblock.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
-# Rows that the ingest service wrote also say which feed record they came from.
-_STORED_FLIGHTS = f"{schemas.FLIGHTS}, streamed_from struct<poll_id: bigint, direction: int, record_id: bigint>"
+# A flight from the feed's pages says which poll brought it, and one from the ingest service which record.
+_STORED_FLIGHTS = f"""
+    {schemas.FLIGHTS}, poll_id bigint, streamed_from struct<poll_id: bigint, direction: int, record_id: bigint>
+"""
+
+_POLL_LOG = """
+    calculated_at timestamp_ntz, poll_id bigint, requests bigint, wait_seconds bigint, succeeded boolean,
+    truncated boolean, extracted bigint, inserted bigint, snapshot_rows bigint
+"""
 
 # A cleaned record with its raw key, and how it stood to the stored flight when it was logged.
 _OBSERVATIONS = """
@@ -33,25 +42,36 @@ class ConstraintError(ValueError):
     """Rows were refused because they would break a rule of the warehouse."""
 
 
-def history_table(spark: SparkSession, path: str) -> Table:
-    """A table of KPI snapshots."""
-    return Table(spark, path, schemas.KPI_METRICS, partition_by="calculated_at")
-
-
 class Warehouse:
     """The tables under one folder.
 
-    ``flights`` holds one row per flight code and scheduled departure, and ``kpi_metrics`` the snapshots.
-    The ingest service adds the ``feed_pages`` it polled and its ``observations`` of the flights it stored.
+    ``flights`` holds one row per flight code and scheduled departure, and ``kpi_metrics`` the snapshots. Polling
+    adds the ``feed_pages`` that it received and its ``poll_log``, and the ingest service its ``observations`` of the
+    flights that it stored. For a trial run, the two main tables can start with given rows, which aren't copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, flights: DataFrame | None = None, kpi_metrics: DataFrame | None = None
+    ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.flights = Table(spark, f"{self.path}/flights", _STORED_FLIGHTS, "scheduled_departure")
-        self.kpi_metrics = history_table(spark, f"{self.path}/kpi_metrics")
-        self.feed_pages = Table(spark, f"{self.path}/feed_pages", schemas.FEED_PAGES, "polled_at")
-        self.observations = Table(spark, f"{self.path}/observations", _OBSERVATIONS, "scheduled_departure", MONTH)
+        self.path = path = path.rstrip("/")
+        # A flight can be delayed by any length, so windows can't be pruned by its scheduled day.
+        last_day = {"last_day": F.greatest(*schemas.TIME_COLUMNS).cast("date")}
+        self.flights = Table(
+            spark,
+            f"{path}/flights",
+            _STORED_FLIGHTS,
+            "scheduled_departure",
+            schemas.FLIGHT_KEY,
+            more_dates=last_day,
+            initial=flights,
+        )
+        self.kpi_metrics = Table(
+            spark, f"{path}/kpi_metrics", schemas.KPI_METRICS, "calculated_at", ["calculated_at"], initial=kpi_metrics
+        )
+        self.feed_pages = Table(spark, f"{path}/feed_pages", schemas.FEED_PAGES, "polled_at")
+        self.poll_log = Table(spark, f"{path}/poll_log", _POLL_LOG, "calculated_at", ["calculated_at", "poll_id"])
+        self.observations = Table(spark, f"{path}/observations", _OBSERVATIONS, "scheduled_departure")
 
     def create(self) -> Self:
         """Create the flight table and the snapshot table where they are absent."""
@@ -61,13 +81,30 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The tables that exist."""
-        possible = [self.flights, self.kpi_metrics, self.feed_pages, self.observations]
+        possible = [self.flights, self.kpi_metrics, self.feed_pages, self.poll_log, self.observations]
         return [table for table in possible if table.exists()]
 
     def read_flights(self) -> DataFrame:
         """The stored flights."""
         return self.flights.read().select(*schemas.FLIGHT_COLUMNS)
 
+    def recent_flights(self, as_of: datetime, through: int | None = None, window: str | None = None) -> DataFrame:
+        """The stored flights of the partitions that can reach into a trailing window, by default the longest."""
+        may_reach = F.col("last_day") >= earliest_start(naive_utc(as_of), window).date()
+        return self.flights.read(may_reach, through).select(*schemas.FLIGHT_COLUMNS)
+
+    def publish_views(self, as_of: datetime, hub: str = DEFAULT_HUB) -> None:
+        """Publish the base view over all stored flights, and the unified KPI view over the recent ones."""
+        publish_views(self.read_flights(), as_of, hub, self.recent_flights(as_of))
+
+    def copy_to(self, path: str) -> dict[str, int]:
+        """Write the current rows to a new warehouse, in few files and without what was replaced. Counts them."""
+        names = {table: table.path.removeprefix(self.path) for table in self.tables()}
+        copies = {table: replace(table, path=path.rstrip("/") + name, initial=None) for table, name in names.items()}
+        if any(copy.exists() for copy in copies.values()):
+            raise ConstraintError(f"{path} already holds a warehouse")
+        return {copy.path: copy.create().publish(table.read(), seen=0).added for table, copy in copies.items()}
+
     def inventory(self) -> DataFrame:
         """The number of rows and the range of ids in each table, by day."""
 
@@ -106,20 +143,17 @@ def init_warehouse(
         "flights": _import_once(warehouse.flights, flights),
         "kpi_metrics": _import_once(warehouse.kpi_metrics, kpi_metrics),
     }
-    publish_views(warehouse.read_flights(), as_of, hub)
+    warehouse.publish_views(as_of, hub)
     logger.info("imported into %s: %s", warehouse.path, imported)
     return imported
 
 
 def _import_once(table: Table, rows: DataFrame) -> int:
-    def plan(version: Version) -> Change | None:
-        if version.notes.get("imported"):
-            return None
-        if version.folders:
-            raise ConstraintError(f"import refused: {table.path} already holds other rows")
-        return Change(rows, notes={"imported": True})
-
-    return table.commit(plan).rows
+    if table.progress("import") is not None:
+        return 0
+    if table.last_batch():
+        raise ConstraintError(f"import refused: {table.path} already holds other rows")
+    return table.publish(rows, seen=0, progress={"import": {}}).added
 
 
 def _repeats(rows: DataFrame, table: str, key: list[str]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offblock.functions.metrics import rounded
-from offblock.functions.times import micros, micros_since, minutes_between, timestamp
-from offblock.operators.skew import halves, overlapping_blocks
+from offblock.functions.times import floor_div, floor_time, micros, micros_since, minutes_between, timestamp
+from offblock.operators.skew import halves, overlapping_blocks, running_extremes
 from offblock.schemas import FLIGHT_KEY
 
 # The statuses that the feed documents.
@@ -71,27 +71,22 @@ def retimed_flights(base: DataFrame, reach: timedelta = timedelta(hours=6)) -> D
         *service,
         "scheduled_departure",
         F.col("actual_departure").isNull().alias("never_left"),
-        micros_since("ingestion_time").alias("stored"),
+        (-micros_since("ingestion_time")).alias("age"),
         span.alias("span"),
     )
-    stored_later = (
-        Window.partitionBy("cell", "span", *service)
-        .orderBy(F.desc("stored"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
 
     def in_half(half: Column) -> Column:
         time = F.col("scheduled_departure").alias("new_scheduled_departure")
         return F.when(half, F.struct(time, F.col("id").alias("new_id")))
 
-    upper = F.col("upper")
-    nearest_across = F.when(upper, F.max(in_half(~upper)).over(stored_later)).otherwise(
-        F.min(in_half(upper)).over(stored_later)
-    )
+    upper, minute = F.col("upper"), timedelta(minutes=1)
+    departure_minute = floor_time("scheduled_departure", minute)
+    cells = halves(flights, [*service, "span"], ["scheduled_departure", "id"], departure_minute)
+    block = floor_div(F.col("age"), micros(minute))
     distance = F.abs(F.col("successor.new_scheduled_departure") - F.col("scheduled_departure"))
     return (
-        halves(flights, [*service, "span"], ["scheduled_departure", "id"])
-        .withColumn("successor", nearest_across)
+        running_extremes(cells, ["cell", "span", *service], "age", block, in_half(upper), in_half(~upper))
+        .withColumn("successor", F.when(upper, F.col("greatest")).otherwise(F.col("least")))
         .where(F.col("never_left") & (distance <= F.lit(reach)))
         .groupBy("id", *FLIGHT_KEY)
         .agg(F.min_by("successor", F.struct(distance, "successor")).alias("successor"))

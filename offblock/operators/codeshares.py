@@ -40,12 +40,17 @@ def collapse_codeshares(base: DataFrame) -> DataFrame:
 def codeshare_families(base: DataFrame, min_shared: int = 3) -> DataFrame:
     """Each flight code with its family: the codes tied to it, directly or not, by ``min_shared`` flights.
 
-    The codes of a flight are never all paired. Linking each only to the flight's least code already finds
-    nearly whole families; pairs are then formed just for the strays on a flight of another family.
+    The codes of a flight are never all paired. Codes with the same flights are linked at once and go on as one.
+    Linking each of those to its flights' least codes, and to the codes with the same most crowded flights, already
+    finds nearly whole families. Pairs are then formed just for the strays on a flight of another family.
     """
     members = _memberships(base)
-    draft = connected_components(_linked(members.select("code", "leader", "flight"), min_shared))
-    links = draft.union(_linked(_flights_across_families(members, draft, min_shared), min_shared))
+    twins = _twins(members, min_shared)
+    members = members.join(twins.where(F.col("code") == F.col("twin")), "code", "left_semi")
+    members = materialize(_with_flight_summary(members), "codeshares")
+    led = _linked(members.select("code", "leader", "flight"), min_shared)
+    draft = connected_components(led.union(_on_the_same_crowded_flights(members, min_shared)))
+    links = draft.union(twins).union(_linked(_flights_across_families(members, draft, min_shared), min_shared))
     roots = connected_components(links).toDF("flight_iata", "family")
     sizes = roots.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
     codes = (
@@ -62,15 +67,38 @@ def _is_identifiable() -> Column:
 
 
 def _memberships(base: DataFrame) -> DataFrame:
-    """Each ``code`` of each shared ``flight``, with the flight's ``size`` and its least code as ``leader``."""
+    """Each ``code`` of each shared ``flight``."""
     rows = base.where(_is_identifiable()).select("id", F.col("flight_iata").alias("code"), *PHYSICAL_KEY)
     shared = (
         rows.groupBy(*PHYSICAL_KEY)
-        .agg(F.min("id").alias("flight"), F.count("*").alias("size"), F.min("code").alias("leader"))
+        .agg(F.min("id").alias("flight"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    members = lookup(rows, shared, PHYSICAL_KEY).select("flight", "size", "leader", "code").distinct()
-    return materialize(members, "codeshares")
+    return materialize(lookup(rows, shared, PHYSICAL_KEY).select("flight", "code").distinct(), "codeshares")
+
+
+def _twins(members: DataFrame, min_shared: int) -> DataFrame:
+    """Each ``code`` with enough flights to be linked at all, and as ``twin`` the least code with just those flights."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "flight")).alias(f"digest_{seed}") for seed in range(2)]
+    sets = members.groupBy("code").agg(F.count("*").alias("flights"), *digests).where(F.col("flights") >= min_shared)
+    identity = sets.columns[1:]
+    least = sets.groupBy(*identity).agg(F.min("code").alias("twin"))
+    return materialize(lookup(sets, least, identity).select("code", "twin"), "twins")
+
+
+def _with_flight_summary(members: DataFrame) -> DataFrame:
+    """Add each flight's ``size`` and its least code as ``leader``."""
+    flights = members.groupBy("flight").agg(F.count("*").alias("size"), F.min("code").alias("leader"))
+    return lookup(members, flights.where(F.col("size") > 1), ["flight"])
+
+
+def _most_crowded(members: DataFrame, count: int) -> DataFrame:
+    crowding = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "flight"))
+    return members.withColumn("crowding", crowding).where(F.col("crowding") <= count)
+
+
+def _on_the_same_crowded_flights(members: DataFrame, min_shared: int) -> DataFrame:
+    return _twins(_most_crowded(members, min_shared), min_shared)
 
 
 def _linked(shared: DataFrame, min_shared: int) -> DataFrame:
@@ -83,8 +111,7 @@ def _flights_across_families(members: DataFrame, draft: DataFrame, min_shared: i
     """The flights shared by each pair of codes from different ``draft`` families that could be linked."""
     # Two linked codes share a flight that is not among the ``min_shared - 1`` most crowded of either.
     # Those are set aside, so a freak flight with a million unrelated codes proposes no pairs.
-    crowding = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("size"), "flight"))
-    set_aside = members.withColumn("crowding", crowding).where(F.col("crowding") < min_shared)
+    set_aside = _most_crowded(members, min_shared - 1)
     mixed = _mixed_flights(members.join(set_aside, ["flight", "code"], "left_anti"), draft)
 
     partners = mixed.select("flight", F.col("code").alias("partner"), F.col("family").alias("partner_family"))

@@ -1,17 +1,20 @@
-"""Answers from summaries whose size doesn't depend on the number of flights."""
+"""Estimates: quantiles and distinct counts from small summaries, and intervals from resampling."""
 
+import itertools
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.config import ALL_AIRLINES, DEFAULT_WINDOW, MIN_RANKED_FLIGHTS, WINDOWS
 from offblock.functions.flights import ARRIVAL, DEPARTURE, latest_event
-from offblock.functions.metrics import composite_score, merge_tallies, published_score, tally, tally_flights
+from offblock.functions.metrics import composite_score, published_score, tally, tally_flights, whole_micros
 from offblock.functions.text import strip
 from offblock.functions.times import floor_time
 from offblock.operators.delays import PERCENTILES
 from offblock.operators.windows import for_window, in_windows, window_start
+from offblock.session import spread
 
 ALL_ROUTES = "ALL"
 
@@ -21,6 +24,9 @@ QUANTILE_ACCURACY = 2_000
 # A sketch has 2 ** 14 registers: about 8 KB, for a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
 
+# The chance that a Poisson count with mean 1 is at most 0, 1, 2 and so on.
+_POISSON_LEVELS = list(itertools.accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
 
 def approx_delay_quantiles(base: DataFrame) -> DataFrame:
     """Approximate median and tail arrival delays for each route, the unknown one included, and ``ALL``."""
@@ -77,46 +83,45 @@ def frequent_feed_codes(records: DataFrame, one_in: int = 1_000) -> DataFrame:
 
 
 def score_intervals(
-    base: DataFrame,
-    as_of: datetime,
-    window: str = DEFAULT_WINDOW,
-    resamples: int = 500,
-    buckets: int = 256,
-    tail: float = 0.05,
+    base: DataFrame, as_of: datetime, window: str = DEFAULT_WINDOW, resamples: int = 400, tail: float = 0.05
 ) -> DataFrame:
     """Each airline's scorecard score with a bootstrap interval that leaves out ``tail`` on either side.
 
-    An airline's flights are hashed into at most ``buckets`` random groups, and the groups' tallies are
-    resampled. For a small airline the groups are its flights; for a large one the score varies as it would
-    with single flights, at a cost that doesn't grow. Draws are hashes, so reruns and retries agree.
+    In each resample, every flight counts a Poisson number of times with mean 1. That needs no view of an airline's
+    other flights, so resamples add up before the shuffle like any tally. Draws are hashes, so reruns agree.
     """
-    groups = (
-        for_window(in_windows(base, as_of, latest_event()), window)
-        .groupBy("window_type", "airline_iata", F.pmod(F.xxhash64("id"), F.lit(buckets)))
-        .agg(*tally_flights(DEPARTURE), *tally_flights(ARRIVAL))
-    )
-    ingredients = ["dep_completed", "dep_on_time", "arr_completed", "arr_on_time", "arr_delays", "arr_delay_micros"]
+    flights = for_window(in_windows(base, as_of, latest_event()), window)
     airlines = (
-        groups.groupBy("window_type", "airline_iata")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*ingredients))).alias("groups"),
-            *merge_tallies(DEPARTURE),
-            *merge_tallies(ARRIVAL),
-        )
+        flights.groupBy("window_type", "airline_iata")
+        .agg(*tally_flights(DEPARTURE), *tally_flights(ARRIVAL))
         .withColumn("max_delay", F.max(tally(ARRIVAL, "max_delay")).over(Window.partitionBy("window_type")))
         .withColumns({"flights": tally(ARRIVAL, "flights"), "score": published_score(F.col("max_delay"))})
         .where(F.col("flights") >= MIN_RANKED_FLIGHTS)
-        # The rows are few but each stands for much work, which adaptive execution can't know.
-        .repartition(base.sparkSession.sparkContext.defaultParallelism, "airline_iata")
+        .select("airline_iata", "flights", "score", "max_delay")
     )
-    airline = ["airline_iata", "flights", "score"]
-    drawn = F.pmod(F.xxhash64("airline_iata", "resample", "draw"), F.array_size("groups")).cast("int")
-    scores = (
-        airlines.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), F.array_size("groups"))))
-        .withColumn("group", F.get("groups", drawn))
-        .groupBy(*airline, "max_delay", "resample")
-        .agg(*[F.sum(f"group.{name}").alias(name) for name in ingredients])
+    ingredients = {
+        "dep_completed": DEPARTURE.completed(),
+        "dep_on_time": DEPARTURE.on_time(),
+        "arr_completed": ARRIVAL.completed(),
+        "arr_on_time": ARRIVAL.on_time(),
+        "arr_delays": ARRIVAL.timed(),
+        "arr_delay_micros": whole_micros(F.col(ARRIVAL.delay)),
+    }
+    values = [F.zeroifnull(value.cast("double")).alias(name) for name, value in ingredients.items()]
+    resampled = (
+        spread(flights.select("id", "airline_iata", *values))
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("weight", _poisson(F.xxhash64("id", "resample")))
+        .where(F.col("weight") > 0)
+        .groupBy("airline_iata", "resample")
+        .agg(*[F.sum(F.col("weight") * F.col(name)).alias(name) for name in ingredients])
     )
     bounds = F.percentile(composite_score(F.col("max_delay")), [tail, 1 - tail])
-    return scores.groupBy(*airline).agg(bounds[0].alias("score_low"), bounds[1].alias("score_high"))
+    intervals = resampled.join(airlines, "airline_iata").groupBy("airline_iata", "flights", "score")
+    return intervals.agg(bounds[0].alias("score_low"), bounds[1].alias("score_high"))
+
+
+def _poisson(draw: Column) -> Column:
+    """A Poisson count with mean 1, from a 64-bit hash."""
+    counts = [F.when(draw < int((level - 0.5) * 2**64), count) for count, level in enumerate(_POISSON_LEVELS)]
+    return F.coalesce(*counts, F.lit(len(counts)))

@@ -9,7 +9,7 @@ from offblock.functions.text import strip
 from offblock.functions.times import day_of, parse_utc
 from offblock.operators.records import flatten_records
 from offblock.schemas import FEED_PATHS, TEXT_LIMITS
-from offblock.session import materialize
+from offblock.session import materialize, setting
 
 # What cleaning can find in a value, as bits of one small number.
 _FINDINGS = {"missing": 1, "blank": 2, "padded": 4, "too_long": 8, "unparseable": 16}
@@ -48,11 +48,17 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """Every member path and JSON type in the records of screened responses: how often, and when it was seen.
 
     Records are first grouped by shape, that is by their keys and types. Only one example of each shape is
-    then taken apart, a level of nesting at a time, down to any depth. Arrays are not entered.
+    then taken apart, a level of nesting at a time, down to any depth. Arrays are not entered, and of a key
+    that an object repeats, the last value counts.
     """
+    with setting(responses.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return _count_members(responses)
+
+
+def _count_members(responses: DataFrame) -> DataFrame:
     shapes = (
         responses.select("polled_at", F.explode("records").alias("text"))
-        .where(F.col("text").startswith("{"))
+        .dropna(subset="text")
         .groupBy(F.sha2(F.schema_of_variant(F.try_parse_json("text")), 256).alias("shape"))
         .agg(
             F.try_parse_json(F.any_value("text")).alias("value"),

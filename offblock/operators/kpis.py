@@ -1,6 +1,7 @@
 """KPI reports in long form: one row per window, airline and metric name."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from offblock.functions.metrics import (
 )
 from offblock.functions.times import timestamp
 from offblock.operators.ranking import add_scores, airline_ranking, airline_tallies, window_tallies
+from offblock.operators.skew import running_total
 from offblock.operators.windows import in_windows
 from offblock.schemas import KPI_COLUMNS
+from offblock.session import materialize
 
 # The dimensions by which an on-time rate is broken down, and their base columns.
 BREAKDOWNS = {"route": "route", "hour": "dep_hour"}
@@ -131,6 +134,31 @@ def in_report_order(kpis: DataFrame, by: str = "airline", first: int | None = No
     return ordered if first is None else ordered.limit(first)
 
 
+def numbered_reports(base: DataFrame, as_of: datetime) -> DataFrame:
+    """Every report, whole, with each line's ``position`` in the order in which that ``report`` is read.
+
+    All go by window first. The unified KPIs then go by metric, the ranking report by metric and falling value with
+    unknown values first, its rank list by rank, and the others by airline. A line without a metric name comes last.
+    """
+    reports = (unified_kpis, otd_report, ota_report, avg_departure_delay, avg_arrival_delay, ranking_report)
+    named = (make(base, as_of).withColumn("report", F.lit(make.__name__)) for make in reports)
+    stacked = reduce(DataFrame.union, named)
+    report, metric, value, airline = map(F.col, ["report", "metric_name", "metric_value", "airline_iata"])
+    is_ranking = report == ranking_report.__name__
+    listed_in = F.when(is_ranking & (metric == RANK), F.array(report, F.lit("rank_list"))).otherwise(F.array(report))
+
+    by_metric = report.isin(unified_kpis.__name__, ranking_report.__name__, "rank_list")
+    section = F.when(by_metric, metric).otherwise(airline)
+    order = {
+        "section": F.struct("window_type", section.isNull(), section),
+        "by_value": F.when(is_ranking, -value).when(report == "rank_list", value),
+        "by_name": F.struct(airline, metric.isNull(), metric),
+    }
+    lines = materialize(stacked, "reports").withColumn("report", F.explode(listed_in)).withColumns(order)
+    numbered = running_total(lines, ["report"], ["by_value", "by_name"], F.col("section"), F.lit(1))
+    return numbered.select("report", F.col("running_total").alias("position"), *KPI_COLUMNS)
+
+
 def _on_time_report(base: DataFrame, as_of: datetime, leg: Leg, metric: str, dimensions: list[str]) -> DataFrame:
     flights = in_windows(base.where(leg.completed()), as_of, F.col(leg.actual))
     tallies = group_with_breakdowns(flights, ["window_type", "airline_iata"], dimensions, tally_flights(leg))

@@ -10,31 +10,43 @@ from pyspark.sql import functions as F
 from offblock.config import Paging
 from offblock.operators.records import dedupe_observations, flatten_records
 from offblock.operators.skew import lookup, running_total
-from offblock.schemas import FEED_COLUMNS, FEED_RECORD
+from offblock.schemas import FEED_COLUMNS, FEED_PATHS, FEED_RECORD
 
 DIRECTIONS = (0, 1)
 PAGE_KEY = ["poll_id", "direction", "page_offset"]
 LIST_ORDER = ["direction", "page_offset", "position"]
 
-_STRICT_JSON = {"allowSingleQuotes": "false"}
-_EMPTY_ERRORS = ("", "{}", "[]")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The JSON values of ``error`` that report nothing.
+_EMPTY_ERRORS = ("null", '""', "{}", "[]")
+
+# A known field whose value is a number with a fraction or an exponent, which Spark would respell as a double.
+_LEAVES = "|".join(sorted({path.rpartition(".")[2] for path in FEED_PATHS.values()}))
+_FRACTIONAL_LEAF = rf'("(?:{_LEAVES})"\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+
+# The start of a JSON string that begins like an object.
+_OBJECT_IN_STRING = r'"(?:\{|\\u007[bB])'
 
 
 def screen_responses(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Add ``failure``, null for a good response, and a good one's ``records`` as JSON texts and ``size``."""
-    return _read_envelopes(pages, paging, "string").withColumn("size", F.array_size("records"))
+    """Add ``failure``, null for a good response, and a good one's ``size`` and ``records`` as JSON texts.
+
+    An element that is no object gives a null record.
+    """
+    screened = _read_envelopes(pages, F.col("body"), paging, "string")
+    return screened.withColumns({"size": F.array_size("records"), "records": _objects(F.col("records"))})
 
 
 def parse_responses(pages: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Like ``screen_responses``, but ``records`` have the declared feed schema and replace the body."""
+    """Like ``screen_responses``, but ``records`` have the declared feed schema. Numbers keep their spelling."""
+    body = F.regexp_replace("body", _FRACTIONAL_LEAF, '$1"$2"')
     # One element that is no object voids a typed array. Only such a page is read element by element.
-    texts = F.from_json("body", "data array<string>", _STRICT_JSON)["data"]
-    one_by_one = F.transform(texts, lambda text: F.from_json(text, FEED_RECORD, _STRICT_JSON))
+    one_by_one = F.transform(_objects(_elements(body)), lambda text: F.from_json(text, FEED_RECORD, _STRICT_JSON))
     return (
-        _read_envelopes(pages, paging, f"struct<{FEED_RECORD}>")
+        _read_envelopes(pages, body, paging, f"struct<{FEED_RECORD}>")
         .withColumn("records", F.coalesce("records", F.when(is_good(), one_by_one)))
         .withColumn("size", F.array_size("records"))
-        .drop("body")
     )
 
 
@@ -53,10 +65,10 @@ def unwrap_records(responses: DataFrame) -> DataFrame:
 def page_slots(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
     """Every page that a poll may have needed, with the first attempt that succeeded as ``taken``, if any.
 
-    A poll may need the first page of both lists, and the page after any that was answered.
+    A poll may need the first page of its lists, and the page after any that was answered.
     """
     direction, offset = F.col("direction"), F.col("page_offset")
-    is_answer = is_good() & direction.isin(*DIRECTIONS) & (offset >= 0) & (offset % paging.page_size == 0)
+    is_answer = is_good() & direction.isin(*paging.directions) & (offset >= 0) & (offset % paging.page_size == 0)
     attempt = F.struct("attempt", "response_id", F.zeroifnull("size").alias("size"))
 
     def slot(direction: Column, offset: Column, answer: Column | None = None) -> Column:
@@ -65,7 +77,7 @@ def page_slots(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
     slots = [
         F.when(is_answer, slot(direction, offset, attempt)),
         F.when(is_answer, slot(direction, offset + paging.page_size)),
-        *[slot(F.lit(first), F.lit(0)) for first in DIRECTIONS],
+        *[slot(F.lit(first), F.lit(0)) for first in paging.directions],
     ]
     return (
         responses.select("poll_id", F.inline(F.array(*slots)))
@@ -76,20 +88,40 @@ def page_slots(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
 
 
 def poll_stops(slots: DataFrame, paging: Paging = Paging()) -> DataFrame:
-    """Per poll, the offsets at which its two lists stop, and the first page it needed but didn't get.
+    """Per poll, where its lists stop, the first page it needed but didn't get, and whether a page limit cut it off.
 
     A list stops at the least offset whose page is missing, short, or the last one allowed. That takes an
     aggregation, not a walk along the list.
     """
     is_missing = F.col("taken").isNull()
-    is_stop = is_missing | (F.col("taken.size") < paging.page_size)
+    is_full = F.coalesce(F.col("taken.size") >= paging.page_size, F.lit(False))
+    is_stop = ~is_full
     if paging.max_pages is not None:
         is_stop |= F.col("page_offset") >= (paging.max_pages - 1) * paging.page_size
-    stop = F.struct("page_offset", "direction", is_missing.alias("missing"))
+    stop = F.struct("page_offset", "direction", is_missing.alias("missing"), is_full.alias("full"))
     stops = [F.min(F.when(is_stop & (F.col("direction") == direction), stop)) for direction in DIRECTIONS]
+    failed = F.coalesce(*[F.when(first["missing"], first) for first in stops])
     return slots.groupBy("poll_id").agg(
         F.array(*[first["page_offset"] for first in stops]).alias("stops"),
-        F.coalesce(*[F.when(first["missing"], first) for first in stops]).alias("failed"),
+        failed.alias("failed"),
+        (failed.isNull() & F.greatest(*[first["full"] for first in stops])).alias("truncated"),
+    )
+
+
+def pages_asked_for(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
+    """The ``page_slots`` up to where each poll ended or gave up, each with its poll's ``poll_stops``."""
+    slots = page_slots(responses, paging)
+    before_stop = F.col("page_offset") <= F.get("stops", "direction")
+    before_failure = F.col("failed").isNull() | (F.col("direction") <= F.col("failed.direction"))
+    return lookup(slots, poll_stops(slots, paging), ["poll_id"]).where(before_stop & before_failure)
+
+
+def poll_effort(asked: DataFrame, paging: Paging, backoff_seconds: float) -> DataFrame:
+    """Per poll, the ``requests`` and the ``wait_seconds`` before retries that its pages took, and how it ended."""
+    attempts = F.coalesce("taken.attempt", F.lit(paging.max_attempts))
+    return asked.groupBy("poll_id", F.col("failed").isNull().alias("succeeded"), "truncated").agg(
+        F.sum(attempts).alias("requests"),
+        F.ceil(F.sum(attempts * (attempts - 1)) * backoff_seconds / 2).alias("wait_seconds"),
     )
 
 
@@ -106,7 +138,7 @@ def poll_outcomes(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
         )
     )
     outcomes = (
-        _pages_asked_for(responses, paging)
+        pages_asked_for(responses, paging)
         .groupBy("poll_id", "failed")
         .agg(
             F.count("taken").alias("pages_read"),
@@ -119,9 +151,9 @@ def poll_outcomes(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
     return attempts.join(outcomes, "poll_id").drop("failed")
 
 
-def extract_records(responses: DataFrame, paging: Paging = Paging()) -> DataFrame:
+def extract_records(responses: DataFrame, asked: DataFrame) -> DataFrame:
     """The distinct raw records of every poll that succeeded. ``LIST_ORDER`` is their order in the poll."""
-    taken = _pages_asked_for(responses, paging).where(F.col("failed").isNull()).select("taken.response_id")
+    taken = asked.where(F.col("failed").isNull()).select("taken.response_id")
     return dedupe_observations(unwrap_records(responses.join(taken, "response_id", "left_semi")), LIST_ORDER)
 
 
@@ -132,18 +164,18 @@ def number_records(extracted: DataFrame) -> DataFrame:
     return numbered.select("poll_id", seq, "polled_at", *FEED_COLUMNS)
 
 
-def _read_envelopes(pages: DataFrame, paging: Paging, record_type: str) -> DataFrame:
+def _read_envelopes(pages: DataFrame, body: Column, paging: Paging, record_type: str) -> DataFrame:
     # from_json ignores text after the first value. Followed by a marker in an array, the body has to be
     # one complete value for the marker to be read.
-    wrapped = F.concat(F.lit("["), "body", F.format_string(',{"end_of":%d}]', "response_id"))
-    schema = f"array<struct<data: array<{record_type}>, error: string, end_of: bigint>>"
+    wrapped = F.concat(F.lit("["), body, F.format_string(',{"end_of":%d}]', "response_id"))
+    schema = f"array<struct<data: array<{record_type}>, error: variant, end_of: bigint>>"
     envelope, marker = F.get("_parsed", 0), F.get("_parsed", 1)
     failure = (
         F.when(F.col("attempt") > paging.max_attempts, "too_many_attempts")
         .when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
         .when(envelope.isNull() | ~marker["end_of"].eqNullSafe(F.col("response_id")), "malformed_body")
-        .when(~envelope["error"].isin(*_EMPTY_ERRORS), "feed_error")
+        .when(~F.to_json(envelope["error"]).isin(*_EMPTY_ERRORS), "feed_error")
     )
     return (
         # The generator keeps Spark from copying the parser into every later filter.
@@ -154,8 +186,16 @@ def _read_envelopes(pages: DataFrame, paging: Paging, record_type: str) -> DataF
     )
 
 
-def _pages_asked_for(responses: DataFrame, paging: Paging) -> DataFrame:
-    slots = page_slots(responses, paging)
-    before_stop = F.col("page_offset") <= F.get("stops", "direction")
-    before_failure = F.col("failed").isNull() | (F.col("direction") <= F.col("failed.direction"))
-    return lookup(slots, poll_stops(slots, paging), ["poll_id"]).where(before_stop & before_failure)
+def _elements(body: Column) -> Column:
+    return F.from_json(body, "data array<string>", _STRICT_JSON)["data"]
+
+
+def _objects(elements: Column) -> Column:
+    """Keep the elements of the body's data that are objects.
+
+    A string comes without its quotes and could pass for one. Where the body has such a string, it is read once
+    more with the first character of those strings changed, which leaves a brace only on the real objects.
+    """
+    disarmed = _elements(F.regexp_replace("body", _OBJECT_IN_STRING, '"_'))
+    witnesses = F.when(F.col("body").rlike(_OBJECT_IN_STRING) & elements.isNotNull(), disarmed).otherwise(elements)
+    return F.zip_with(elements, witnesses, lambda text, witness: F.when(witness.startswith("{"), text))

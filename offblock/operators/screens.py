@@ -1,17 +1,18 @@
 """The dashboard's five pages for one selection: titled tables, in display order and with display headers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.config import ALL_AIRLINES, DEFAULT_HUB, DEFAULT_WINDOW
+from offblock.functions.labels import scorecard_band
 from offblock.operators import dashboard
 from offblock.operators.base import for_airline
 from offblock.operators.search import search_flights, search_request
-from offblock.operators.windows import for_window
+from offblock.operators.windows import for_window, recent
 
 # Column headers of the dashboard's tables.
 SCORECARD_HEADERS = {
@@ -52,30 +53,42 @@ class Selection:
     sort: str = "position"
 
 
-def sort_scorecard(scorecard: DataFrame, by: str = "position") -> DataFrame:
-    """Order each window by position, or by another of ``SCORECARD_ORDERS``, highest first and nulls last."""
-    if by not in SCORECARD_ORDERS:
-        raise ValueError(f"can't sort the scorecard by {by!r}; choose one of {', '.join(SCORECARD_ORDERS)}")
-    leading = [] if by == "position" else [F.desc_nulls_last(by)]
-    return scorecard.orderBy("window_type", *leading, "position")
+def sorted_scorecards(scorecard: DataFrame, orders: Sequence[str] = SCORECARD_ORDERS) -> DataFrame:
+    """The scorecard under its display headers and with its colour ``band``, once for each of ``orders``.
+
+    ``sort_by`` is the header of the order's column, and ``line`` numbers a window's rows in that order: by rank, or
+    highest first with nulls last and ties by rank.
+    """
+    if unknown := set(orders) - set(SCORECARD_ORDERS):
+        raise ValueError(f"can't sort the scorecard by {min(unknown)!r}; choose one of {', '.join(SCORECARD_ORDERS)}")
+    keys = {SCORECARD_HEADERS[name]: F.col(name).cast("double") * (1 if name == "position" else -1) for name in orders}
+    copies = [F.struct(F.lit(header).alias("sort_by"), key.alias("key")) for header, key in keys.items()]
+    page = Window.partitionBy("window_type", "sort_by").orderBy(F.asc_nulls_last("key"), "position")
+    return (
+        scorecard.select("*", F.inline(F.array(*copies)))
+        .withColumns({"line": F.row_number().over(page), "band": scorecard_band(F.col("ota_pct"))})
+        .select("window_type", "sort_by", "line", *scorecard.drop("window_type").columns, "band")
+        .withColumnsRenamed(SCORECARD_HEADERS)
+        .orderBy("window_type", "sort_by", "line")
+    )
 
 
 def overview_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """The headline figures and their traffic lights."""
-    totals = dashboard.overview(for_airline(base, selection.airline), selection.as_of)
+    totals = dashboard.overview(_selected(base, selection), selection.as_of)
     return {"Overview": _totals(totals, selection)}
 
 
 def rankings_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """The scorecard. A selected airline is scored on its own."""
-    scorecard = dashboard.airline_scorecard(for_airline(base, selection.airline), selection.as_of)
-    ordered = sort_scorecard(for_window(scorecard, selection.window), selection.sort)
-    return {"Airline rankings": ordered.drop("window_type").withColumnsRenamed(SCORECARD_HEADERS)}
+    scorecard = dashboard.airline_scorecard(_selected(base, selection), selection.as_of)
+    ordered = sorted_scorecards(for_window(scorecard, selection.window), [selection.sort])
+    return {"Airline rankings": ordered.drop("window_type", "sort_by", "line")}
 
 
 def routes_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """The most and the least punctual routes."""
-    routes = _totals(dashboard.route_performance(for_airline(base, selection.airline), selection.as_of), selection)
+    routes = _totals(dashboard.route_performance(_selected(base, selection), selection.as_of), selection)
 
     def side(name: str) -> DataFrame:
         listed = routes.where(F.col("side") == name).orderBy("position")
@@ -86,7 +99,7 @@ def routes_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
 
 def congestion_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """Delays at the hub by hour of day, and the worst hours."""
-    heatmap = dashboard.congestion_heatmap(for_airline(base, selection.airline), selection.as_of, selection.hub)
+    heatmap = dashboard.congestion_heatmap(_selected(base, selection), selection.as_of, selection.hub)
     return {
         "Delay by hour": _totals(heatmap, selection).orderBy("hour", "leg"),
         "Peak hours": _totals(dashboard.peak_hours(heatmap), selection).orderBy("leg"),
@@ -96,7 +109,7 @@ def congestion_page(base: DataFrame, selection: Selection) -> dict[str, DataFram
 def search_page(base: DataFrame, selection: Selection) -> dict[str, DataFrame]:
     """The most recent flights that match the selection's text."""
     request = search_request(base.sparkSession, selection.text, selection.window, selection.airline)
-    found = search_flights(base, request, selection.as_of).orderBy("position")
+    found = search_flights(_selected(base, selection), request, selection.as_of).orderBy("position")
     return {"Flights": found.select(*SEARCH_HEADERS).withColumnsRenamed(SEARCH_HEADERS)}
 
 
@@ -109,6 +122,11 @@ PAGES: dict[str, Callable[[DataFrame, Selection], dict[str, DataFrame]]] = {
 }
 
 
+def _selected(base: DataFrame, selection: Selection) -> DataFrame:
+    """The chosen airline's flights, scanned no further back than the chosen window."""
+    return recent(for_airline(base, selection.airline), selection.as_of, selection.window)
+
+
 def _totals(table: DataFrame, selection: Selection) -> DataFrame:
     """The selected window's rows over all flights that passed the airline filter, even if none did."""
     in_window = for_window(table, selection.window)

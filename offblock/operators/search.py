@@ -1,16 +1,18 @@
 """Flight search, for one request or a whole table of them.
 
 A request's text is a case-insensitive LIKE pattern that may match anywhere in the flight code, the airline
-name or the route. (The airline code is the start of the flight code, so it needs no test of its own.)
+name, the airline code or the route.
 
-Requests are never tried against all flights. Flights with the same three texts form a service; each text
-keeps only its most recent services; and a text meets a request in an equi-join on a few letters that any
-match has to contain. Only the services that this shortlists are joined back to their flights.
+Requests are never tried against all flights. Flights with the same texts form a service; each text keeps
+only its most recent services; and a text meets a request in an equi-join on a few letters that any match has
+to contain. A blank request, or one of nothing but wildcards, only asks for texts of some length, so it is
+answered from the most recent services of each length. Only the services that this shortlists are joined back
+to their flights.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offblock.config import ALL_AIRLINES
@@ -38,8 +40,10 @@ def search_flights(base: DataFrame, requests: DataFrame, as_of: datetime, limit:
     flights = recent(base, as_of).withColumns({"service": F.struct(*_SEARCHED), "time": latest_event()})
     in_window = F.col("time") >= F.col("window_start")
     services = flights.groupBy("service", "airline_iata").agg(F.max("time").alias("time"))
-    matches = _matching_texts(_index(services, limit), _prepared(requests, as_of))
-    candidates = matches.select("request_id", "window_start", F.inline("services")).where(in_window)
+    prepared, has_letters = _prepared(requests, as_of), F.col("literal").isNotNull()
+    by_text = _matching_texts(_index(services, limit), prepared.where(has_letters))
+    by_length = _matching_lengths(services, prepared.where(~has_letters), limit)
+    candidates = by_text.select("request_id", "window_start", F.inline("services")).union(by_length).where(in_window)
     shortlist = materialize(_newest_services(candidates, ["request_id"], limit).drop("time").distinct(), "search")
 
     recency = Window.partitionBy("request_id").orderBy(F.desc("time"), "flight_iata", "scheduled_departure")
@@ -62,10 +66,14 @@ def _newest_services(rows: DataFrame, group: list[str], limit: int) -> DataFrame
     return rows.withColumn("place", F.dense_rank().over(recency)).where(F.col("place") <= limit).drop("place")
 
 
+def _texts() -> Column:
+    return F.array("airline_iata", *[f"service.{name}" for name in _SEARCHED])
+
+
 def _index(services: DataFrame, limit: int) -> DataFrame:
     """Per searchable ``text`` and airline, the only ``services`` that a match on that text can bring up."""
     key = ["text", "airline_iata"]
-    texts = services.withColumn("text", F.explode(F.array(*[f"service.{name}" for name in _SEARCHED])))
+    texts = services.withColumn("text", F.explode(_texts()))
     return (
         _newest_services(texts.dropna(subset="text"), key, limit)
         .groupBy(*key)
@@ -79,7 +87,8 @@ def _prepared(requests: DataFrame, as_of: datetime) -> DataFrame:
     wrapped = F.concat(F.lit("%"), fold_case(strip(F.coalesce("search_text", F.lit("")))), F.lit("%"))
     # A backslash may stand before any character, but Spark accepts it only before %, _ and itself.
     pattern = F.regexp_replace(wrapped, r"(\\[%_\\])|\\", "$1")
-    stretches = F.split(pattern, r"[%_\\]")
+    escaped = F.regexp_extract_all(pattern, F.lit(r"(?:[^%_\\]++|\\.)++"), 0)
+    stretches = F.transform(escaped, lambda text: F.regexp_replace(text, r"\\(.)", "$1"))
     literal = F.array_max(F.transform(stretches, lambda text: F.struct(F.length(text), text.alias("text"))))["text"]
     return requests.select(
         "request_id",
@@ -94,9 +103,22 @@ def _prepared(requests: DataFrame, as_of: datetime) -> DataFrame:
 def _matching_texts(index: DataFrame, requests: DataFrame) -> DataFrame:
     widths = range(1, _GRAM_LENGTH + 1)
     stretches = [F.regexp_extract_all("text", F.lit(f"(?s)(?=({'.' * width}))"), 1) for width in widths]
-    grams = F.explode(F.array_distinct(F.concat(F.lit([""]), *stretches)))
+    grams = F.explode(F.array_distinct(F.concat(*stretches)))
     admits_airline = F.col("airline").isNull() | (F.col("airline") == F.col("airline_iata"))
     # LIKE compiles its pattern for every row, so it runs only where there are wildcards to decide.
     is_plain = F.col("pattern") == F.concat(F.lit("%"), "literal", F.lit("%"))
     is_match = F.contains("text", "literal") & (is_plain | F.like("text", "pattern"))
     return index.withColumn("gram", grams).join(requests, "gram").where(admits_airline & is_match)
+
+
+def _matching_lengths(services: DataFrame, requests: DataFrame, limit: int) -> DataFrame:
+    """The services for requests without letters, which match any text with as many characters as they have ``_``."""
+    choices = services.withColumn("length", F.array_max(F.transform(_texts(), F.length))).withColumn(
+        "choice", F.explode(F.array("airline_iata", F.lit(None)))
+    )
+    is_long_enough = F.col("length") >= F.length(F.replace("pattern", F.lit("%")))
+    return (
+        _newest_services(choices, ["choice", "length"], limit)
+        .join(requests, F.col("choice").eqNullSafe(F.col("airline")) & is_long_enough)
+        .select("request_id", "window_start", "service", "time")
+    )

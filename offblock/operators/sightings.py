@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB
 from offblock.functions.flights import ARRIVAL, airline_code, operational_status
-from offblock.functions.metrics import mean_minutes, percent, rounded
+from offblock.functions.metrics import per_flight_minutes, percent, rounded, whole_micros
 from offblock.functions.times import minutes_between
+from offblock.operators.pages import LIST_ORDER
 from offblock.operators.records import (
     DECIDING_COLUMNS,
+    DETAIL_COLUMNS,
     SIGHTING_ORDER,
     clean_records,
     dedupe_observations,
@@ -16,8 +18,8 @@ from offblock.operators.records import (
     is_valid,
     valid_sightings,
 )
-from offblock.operators.skew import first_per_key, runs
-from offblock.schemas import FLIGHT_KEY
+from offblock.operators.skew import first_per_key, last_per_key, runs
+from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 
 
 def flight_status_history(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -59,15 +61,77 @@ def first_write_bias(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
 
 
 def reporting_lag(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
-    """Per airline, how long after a flight's arrival a poll first reported it: how stale its rate can be."""
-    arrivals = _with_arrival_leg(records, hub).where(ARRIVAL.completed())
-    lag = minutes_between(ARRIVAL.actual, "polled_at")
-    flights = arrivals.groupBy(*FLIGHT_KEY).agg(F.min_by(lag, F.struct(*SIGHTING_ORDER)).alias("lag"))
-    return flights.groupBy(airline_code().alias("airline_iata")).agg(
-        F.count("*").alias("arrivals"),
-        rounded(mean_minutes(F.col("lag"))).alias("avg_lag_min"),
-        F.max("lag").alias("max_lag_min"),
-        rounded(percent(F.count_if(F.col("lag") <= 60), F.count("*"))).alias("within_hour_pct"),
+    """Per airline, how long after a flight's arrival a poll first reported it: how stale its rate can be.
+
+    Two kinds of arrivals have no such lag and are counted apart: those ``before_first_poll``, when nobody was asking,
+    and those ``reported_early``, before their own time. Percentiles are in minutes, rounded up.
+    """
+    report = F.struct(F.col(ARRIVAL.actual).alias("landed"), minutes_between(ARRIVAL.actual, "polled_at").alias("lag"))
+    is_before = F.col("landed") < records.agg(F.min("polled_at")).scalar()
+    kind = F.when(is_before, "before_first_poll").when(F.col("lag") < 0, "reported_early").otherwise("arrivals")
+    lag, minute, flights = F.when(F.col("kind") == "arrivals", F.col("lag")), F.col("minute"), F.col("flights")
+    by_minute = (
+        _with_arrival_leg(records, hub)
+        .where(ARRIVAL.completed())
+        .groupBy(*FLIGHT_KEY)
+        .agg(F.min_by(report, F.struct(*SIGHTING_ORDER)).alias("report"))
+        .select(airline_code().alias("airline_iata"), "report.*")
+        .withColumn("kind", kind)
+        .groupBy("airline_iata", "kind", F.ceil(lag).alias("minute"))
+        .agg(F.count("*").alias("flights"), F.sum(whole_micros(lag)).alias("micros"), F.max(lag).alias("longest"))
+    )
+
+    def flights_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, flights).otherwise(0))
+
+    counts = {name: flights_with(F.col("kind") == name) for name in ("arrivals", "before_first_poll", "reported_early")}
+    percentiles = F.percentile(minute, [0.5, 0.9], flights)
+    return by_minute.groupBy("airline_iata").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        rounded(per_flight_minutes(F.sum("micros"), counts["arrivals"])).alias("avg_lag_min"),
+        percentiles[0].alias("p50_lag_min"),
+        percentiles[1].alias("p90_lag_min"),
+        F.max("longest").alias("max_lag_min"),
+        rounded(percent(flights_with(minute <= 60), counts["arrivals"])).alias("within_hour_pct"),
+    )
+
+
+def reconcile_flights(
+    records: DataFrame, extracted: DataFrame, flights: DataFrame, hub: str = DEFAULT_HUB
+) -> DataFrame:
+    """Hold each flight that raw ``records`` or ``extracted`` pages delivered against the stored one.
+
+    Its ``verdict`` is missing, differs or equal, by its newest sighting. At equal times, records count as newer
+    than pages.
+    """
+    is_record = F.col("is_record")
+
+    def sightings(rows: DataFrame, from_records: bool, *order: str) -> DataFrame:
+        place = F.array(*[F.col(name).cast("bigint") for name in order])
+        return rows.select("polled_at", F.lit(from_records).alias("is_record"), place.alias("place"), *FEED_COLUMNS)
+
+    from_pages = sightings(extracted, False, "poll_id", *LIST_ORDER)
+    both = sightings(flatten_records(records), True, "record_id").union(from_pages)
+    valid = clean_records(both, DECIDING_COLUMNS).where(is_valid(hub))
+    seen_in = F.when(F.every(is_record), "records").when(F.some(is_record), "both").otherwise("pages")
+    newest = last_per_key(valid, FLIGHT_KEY, ["polled_at", "is_record", "place"], seen_in=seen_in)
+
+    is_stored = F.col("stored").isNotNull()
+    compared = [name for name in FEED_COLUMNS if name not in FLIGHT_KEY]
+    differences = [F.when(is_stored & ~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in compared]
+    verdict = F.when(~is_stored, "missing").when(F.coalesce(*differences).isNull(), "equal").otherwise("differs")
+    stored = flights.select(*FLIGHT_KEY, F.struct("id", *compared).alias("stored"))
+    return (
+        clean_records(newest, DETAIL_COLUMNS)
+        .join(stored, FLIGHT_KEY, "left")
+        .select(
+            *FLIGHT_KEY,
+            "seen_in",
+            F.col("polled_at").alias("last_seen"),
+            F.col("stored.id").alias("stored_id"),
+            verdict.alias("verdict"),
+            F.array_compact(F.array(*differences)).alias("differing_columns"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offblock.functions.times import floor_div
+from offblock.session import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -70,6 +71,22 @@ def carry_forward(rows: DataFrame, keys: list[str], order: list[str], block: Col
     )
 
 
+def running_extremes(rows: DataFrame, keys: list[str], at: str, block: Column, low: Column, high: Column) -> DataFrame:
+    """Add ``least`` of ``low`` and ``greatest`` of ``high`` over the group's rows with a smaller integer ``at``."""
+    blocked, earlier_blocks = rows.withColumn("_block", block), _before(keys, ["_block"])
+    openings = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.min(low).alias("least"), F.max(high).alias("greatest"))
+        .withColumns({"least": F.min("least").over(earlier_blocks), "greatest": F.max("greatest").over(earlier_blocks)})
+    )
+    inside = Window.partitionBy(*keys, "_block").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    extremes = {
+        "least": F.least("least", F.min(low).over(inside)),
+        "greatest": F.greatest("greatest", F.max(high).over(inside)),
+    }
+    return blocked.join(openings, [*keys, "_block"]).withColumns(extremes).drop("_block")
+
+
 def runs(rows: DataFrame, keys: list[str], order: list[str], block: Column, value: str, **amounts: Column) -> DataFrame:
     """One row per unbroken run of equal ``value`` in each group; null is a value like any other.
 
@@ -100,25 +117,27 @@ def overlapping_blocks(position: Column, width: int, before: int, after: int) ->
     return F.explode(F.sequence(floor_div(position - before, width), floor_div(position + after, width)))
 
 
-def halves(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def halves(rows: DataFrame, keys: list[str], order: list[str], block: Column) -> DataFrame:
     """Halve each group along ``order`` again and again, giving a copy of each row at every level.
 
     A copy has the ``cell`` that is being halved, and says whether it lies in the ``upper`` half. Any two
-    rows of a group that differ in ``order`` meet in exactly one cell on opposite sides. A running aggregate
+    rows of a group meet in exactly one cell on opposite sides, ties in either order. A running aggregate
     over the other half of each cell therefore answers questions about all earlier or later rows from
     n log n copies, where a self-join would make n squared pairs. A group that can't be halved disappears.
+
+    The top cell is the whole group, so run over cells block by block, as the scans here do.
     """
-    group = Window.partitionBy(*keys)
-    levels = F.sequence(F.lit(0), F.length(F.bin("_last")) - 1)
+    numbered = running_total(materialize(rows, "halves"), keys, order, block, F.lit(1))
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.col("group_total") - 1)) - 1)
     # A cell is named by its middle place, mixed with a hash of the group so that it sorts quickly.
     middle = F.expr("shiftleft(shiftright(_place, _level) | 1, _level)")
     return (
-        rows.withColumn("_place", F.dense_rank().over(group.orderBy(*order)) - 1)
-        .withColumn("_last", F.max("_place").over(group))
-        .where(F.col("_last") > 0)
+        # Stored places keep their order among ties when a later step is run again.
+        materialize(numbered.where(F.col("group_total") > 1), "halves")
+        .withColumn("_place", F.col("running_total") - 1)
         .withColumn("_level", F.explode(levels))
         .withColumns({"cell": F.xxhash64(*keys).bitwiseXOR(middle), "upper": F.bit_get("_place", "_level") == 1})
-        .drop("_place", "_last", "_level")
+        .drop("_place", "_level", "running_total", "group_total")
     )
 
 

@@ -22,8 +22,7 @@ _SCOPE = ["calculated_at", "window_type"]
 def span_tallies(base: DataFrame, ticks: Ticks, breakdowns: bool = False) -> DataFrame:
     """Tallies per window, airline and span of ticks in which they count.
 
-    The tallies of separate batches of flights can simply be put together. ``unified_timeline`` needs
-    them with ``breakdowns``.
+    ``unified_timeline`` needs them with ``breakdowns``.
     """
     step = micros(ticks.step)
     lengths = F.create_map(*[F.lit(item) for name, length in WINDOWS.items() for item in (name, micros(length))])
@@ -48,13 +47,13 @@ def span_tallies(base: DataFrame, ticks: Ticks, breakdowns: bool = False) -> Dat
 
 def ranking_timeline(spans: DataFrame, ticks: Ticks) -> DataFrame:
     """The warehouse ranking at every tick."""
-    tallies = _at_ticks(spans, ticks, None).groupBy(*_SCOPE, "airline_iata").agg(*_live_tallies())
+    tallies = _at_ticks(spans, ticks).groupBy(*_SCOPE, "airline_iata").agg(*_live_tallies())
     return rank_tallies(tallies, _SCOPE)
 
 
-def unified_timeline(spans: DataFrame, ticks: Ticks, numbers: range | None = None) -> DataFrame:
-    """The unified KPIs at every tick, or at the consecutive ticks with these ``numbers``, counted from 0."""
-    rows, keys = _at_ticks(spans, ticks, numbers), [*_SCOPE, "airline_iata"]
+def unified_timeline(spans: DataFrame, ticks: Ticks) -> DataFrame:
+    """The unified KPIs at every tick."""
+    rows, keys = _at_ticks(spans, ticks), [*_SCOPE, "airline_iata"]
     return unify_tallies(group_with_breakdowns(rows, keys, list(BREAKDOWNS), _live_tallies()))
 
 
@@ -62,10 +61,8 @@ def _last_tick(leg: Leg) -> str:
     return f"{leg.name}_last_tick"
 
 
-def _at_ticks(spans: DataFrame, ticks: Ticks, numbers: range | None) -> DataFrame:
+def _at_ticks(spans: DataFrame, ticks: Ticks) -> DataFrame:
     first, last = F.col("first_tick"), F.greatest(*[_last_tick(leg) for leg in LEGS])
-    if numbers is not None:
-        first, last = F.greatest(first, F.lit(numbers.start)), F.least(last, F.lit(numbers.stop - 1))
     return (
         spans.where(first <= last)
         .withColumn("tick", F.explode(F.sequence(first, last)))

@@ -10,11 +10,14 @@ from offblock.functions.flights import ARRIVAL, DEPARTURE, LEGS, Leg
 from offblock.functions.metrics import percent, rounded
 from offblock.functions.times import day_of, floor_div, micros, micros_since
 from offblock.operators.base import hub_movements
-from offblock.operators.skew import halves, lookup, overlapping_blocks
+from offblock.operators.skew import halves, lookup, overlapping_blocks, running_total
 
 MIN_CONNECTION = timedelta(minutes=45)
 MAX_CONNECTION = timedelta(minutes=180)
 
+# An airline's flights are ordered in stretches of this many microseconds, each by one task.
+_STRETCH = micros(timedelta(minutes=5))
+
 
 def hub_load_vs_delay(base: DataFrame, hub: str = DEFAULT_HUB, reach: timedelta = timedelta(minutes=15)) -> DataFrame:
     """Each movement's delay beside the number of other departures and arrivals scheduled within ``reach``."""
@@ -66,19 +69,20 @@ def missed_connections(
     """
     block = ["block", "airline_iata"]
     outbound, upper = F.col("outbound"), F.col("upper")
+    ends = _connection_ends(base, hub, shortest, longest)
     cells = (
-        halves(_connection_ends(base, hub, shortest, longest), block, ["place", "outbound"])
+        halves(ends, block, ["place", "outbound"], floor_div(F.col("place"), _STRETCH))
         .where(outbound | (F.col("looks_ahead") != upper))
         .withColumn("half", outbound == upper)
     )
-    half = Window.partitionBy("cell", *block, "half")
-    departures = F.sum(F.when(outbound, F.col("flights")).otherwise(0))
-    pairs = cells.select(
+    departures = F.when(outbound, F.col("flights")).otherwise(0)
+    stretch = floor_div(F.col("moment"), _STRETCH)
+    pairs = running_total(cells, ["cell", *block, "half"], ["moment", "outbound"], stretch, departures).select(
         "airline_iata",
         "day",
         "outbound",
-        (F.col("flights") * departures.over(half.orderBy("moment", "outbound"))).alias("missed"),
-        (F.col("flights") * departures.over(half)).alias("connections"),
+        (F.col("flights") * F.col("running_total")).alias("missed"),
+        (F.col("flights") * F.col("group_total")).alias("connections"),
     )
     return (
         pairs.where(~outbound)
@@ -108,7 +112,7 @@ def _connection_ends(base: DataFrame, hub: str, shortest: timedelta, longest: ti
             F.lit(leg is DEPARTURE).alias("outbound"),
             F.lit(looks_ahead).alias("looks_ahead"),
             planned.alias("planned"),
-            (F.col(leg.actual) + F.lit(wait)).alias("moment"),
+            (micros_since(leg.actual) + micros(wait)).alias("moment"),
             day_of(leg.scheduled).alias("day"),
         )
         return F.when(_timed_at_hub(leg, hub), values)

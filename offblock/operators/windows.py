@@ -21,9 +21,14 @@ def window_table(spark: SparkSession, as_of: datetime) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_each_window(as_of))
 
 
-def recent(flights: DataFrame, as_of: datetime) -> DataFrame:
-    """Drop flights that lie in no window, by a test on stored columns that lets Parquet skip old data."""
-    earliest = timestamp(as_of - max(WINDOWS.values()))
+def earliest_start(as_of: datetime, window: str | None = None) -> datetime:
+    """The start of a window, by default of the longest."""
+    return as_of - (WINDOWS[_known(window)] if window else max(WINDOWS.values()))
+
+
+def recent(flights: DataFrame, as_of: datetime, window: str | None = None) -> DataFrame:
+    """Drop flights that lie in no window, or not in this one, by a test that lets Parquet skip old data."""
+    earliest = timestamp(earliest_start(as_of, window))
     return flights.where(reduce(operator.or_, [F.col(column) >= earliest for column in TIME_COLUMNS]))
 
 
@@ -34,9 +39,7 @@ def in_windows(flights: DataFrame, as_of: datetime, clock: Column) -> DataFrame:
 
 def for_window(rows: DataFrame, window: str) -> DataFrame:
     """Keep one window of a result."""
-    if window not in WINDOWS:
-        raise ValueError(f"unknown window {window!r}; choose one of {', '.join(WINDOWS)}")
-    return rows.where(F.col("window_type") == window)
+    return rows.where(F.col("window_type") == _known(window))
 
 
 def window_order() -> Column:
@@ -51,6 +54,12 @@ def window_start(as_of: datetime) -> Column:
     )
 
 
+def _known(window: str) -> str:
+    if window not in WINDOWS:
+        raise ValueError(f"unknown window {window!r}; choose one of {', '.join(WINDOWS)}")
+    return window
+
+
 def _each_window(as_of: datetime) -> Column:
     windows = [
         F.struct(F.lit(name).alias("window_type"), timestamp(as_of - length).alias("window_start"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.config import DEFAULT_HUB
 from offblock.jobs import summaries
-from offblock.operators import audits, codeshares, dashboard, delays, estimates, ranking, reach, traffic
+from offblock.operators import audits, codeshares, dashboard, delays, estimates, ranking, reach, rotations, traffic
 from offblock.plans.common import AS_OF, read_base
 from offblock.session import scratch_folder
 from offblock.sources.inputs import read_input
@@ -80,6 +80,12 @@ def missed_connections(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HU
     return traffic.missed_connections(read_base(spark, data_dir, hub), hub)
 
 
+def delay_propagation(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
+    """How much of an aircraft's arrival delay at the hub it passes on to its next departure."""
+    flights, assignments = (read_input(spark, data_dir, name) for name in ("flights", "aircraft_assignments"))
+    return rotations.delay_propagation(flights, assignments, hub)
+
+
 def earliest_arrivals(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """The earliest arrival at every airport for a traveller who leaves the hub on each day."""
     return reach.earliest_arrivals(read_input(spark, data_dir, "flights"), hub)

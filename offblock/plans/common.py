@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.base import enrich_flights
 from offblock.session import scratch_folder, spread
-from offblock.sources.inputs import input_path, read_input
+from offblock.sources.inputs import read_input
 
 # The calculation time unless the caller gives another. A fixed one makes results repeatable.
 AS_OF = datetime(2024, 1, 31, 6)
@@ -25,8 +25,6 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scratch_warehouse(spark: SparkSession, data_dir: str, with_history: bool = False) -> Warehouse:
     """A new warehouse that starts with the folder's flights, and its KPI history if asked, without copying them."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.flights.create(adopt=input_path(data_dir, "flights"))
-    if with_history:
-        warehouse.kpi_metrics.create(adopt=input_path(data_dir, "kpi_metrics"))
-    return warehouse
+    flights = read_input(spark, data_dir, "flights")
+    history = read_input(spark, data_dir, "kpi_metrics") if with_history else None
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), flights, history).create()

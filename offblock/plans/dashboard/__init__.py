@@ -1,6 +1,6 @@
 """The dashboard's tables, for every window and airline choice.
 
-``operators.screens`` gives them for one selection, sorted (``sort_scorecard``) and with display headers.
+``operators.screens`` gives them for one selection, sorted and with display headers.
 """
 
 from datetime import datetime
@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from offblock.config import DEFAULT_HUB
-from offblock.operators import dashboard, search
+from offblock.operators import dashboard, screens, search
 from offblock.plans.common import AS_OF, read_base
 from offblock.sources.inputs import read_input
 
@@ -35,6 +35,13 @@ def selected_airline_scorecard(
     return dashboard.selected_airline_scorecard(read_base(spark, data_dir, hub), as_of)
 
 
+def rankings_page(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
+    """The rankings page of each window in each sort order, with row colours. Its headers become column names again."""
+    page = screens.sorted_scorecards(airline_scorecard(spark, data_dir, as_of, hub))
+    names = {header: name for name, header in screens.SCORECARD_HEADERS.items()}
+    return page.withColumnsRenamed(names | {"Rank": "rank", "line": "position"})
+
+
 def route_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The ten most and the five least punctual routes."""
     return dashboard.route_performance(read_base(spark, data_dir, hub), as_of)

@@ -8,8 +8,7 @@ from offblock.operators import feed_quality, pages, records, sightings
 from offblock.plans.common import read_records
 from offblock.schemas import FEED_COLUMNS
 from offblock.session import materialize, scratch_folder, spread
-from offblock.sources.feed import FEED_FORMAT, register_feed, write_archive
-from offblock.sources.files import Files
+from offblock.sources.feed import Polling, RecordedFeed, read_feed
 from offblock.sources.inputs import read_input
 
 
@@ -19,15 +18,12 @@ def extract_feed(spark: SparkSession, data_dir: str, paging: Paging = Paging())
     return extracted
 
 
-def live_feed_read(spark: SparkSession, data_dir: str, lanes: int = 8) -> DataFrame:
-    """The records that the feed connector obtains by its paging and retries when the recorded polls answer it."""
-    archive = f"{scratch_folder(spark, 'feed')}/archive"
-    write_archive(read_input(spark, data_dir, "feed_pages"), archive, lanes=lanes)
-    register_feed(spark)
-    options = {"archive": Files(spark, archive).absolute(archive), "lanes": lanes, "max_pages": 0}
-    answers = spark.read.format(FEED_FORMAT).options(**options).load()
-    landed = materialize(pages.parse_responses(answers), "responses")
-    return pages.extract_records(landed).select("poll_id", "polled_at", *pages.LIST_ORDER, *FEED_COLUMNS)
+def live_feed_read(spark: SparkSession, data_dir: str, polling: Polling = Polling()) -> DataFrame:
+    """The records that the feed reader obtains by its paging and retries, with the folder's pages answering it."""
+    responses = read_feed(RecordedFeed(read_input(spark, data_dir, "feed_pages")), polling)
+    landed = materialize(pages.parse_responses(responses, polling.paging).drop("body"), "responses")
+    extracted = pages.extract_records(landed, pages.pages_asked_for(landed, polling.paging))
+    return extracted.select("poll_id", "polled_at", *pages.LIST_ORDER, *FEED_COLUMNS)
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +88,11 @@ def flight_status_history(spark: SparkSession, data_dir: str, hub: str = DEFAULT
 def reporting_lag(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """How long each airline's arrivals take to show up in the feed."""
     return sightings.reporting_lag(read_records(spark, data_dir), hub)
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
+    """Which flights of both feeds the table lacks, and which stored fields the feed now gives differently."""
+    with extract.extracting(read_input(spark, data_dir, "feed_pages")) as extraction:
+        extracted = materialize(extraction.records, "extracted")
+    flights = read_input(spark, data_dir, "flights")
+    return sightings.reconcile_flights(read_records(spark, data_dir), extracted, flights, hub)

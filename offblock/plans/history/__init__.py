@@ -9,7 +9,7 @@ from offblock.config import DEFAULT_HUB, Ticks
 from offblock.functions.metrics import CORE_METRICS
 from offblock.jobs import snapshots, summaries
 from offblock.operators import delays, history, reports
-from offblock.plans.common import AS_OF, read_base
+from offblock.plans.common import AS_OF, read_base, scratch_warehouse
 from offblock.session import scratch_folder
 from offblock.sources.inputs import read_input
 
@@ -71,7 +71,7 @@ def daily_rollup_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
 ) -> DataFrame:
     """The daily rollup as built a day before ``as_of``, then refreshed with the flights stored since."""
-    flights = read_input(spark, data_dir, "flights")
+    flights = scratch_warehouse(spark, data_dir).flights
     table = summaries.rollup_table(spark, scratch_folder(spark, "rollup"))
     summaries.refresh_rollup(flights, table, stored_before=as_of - _DAY, hub=hub)
     summaries.refresh_rollup(flights, table, hub=hub)

@@ -1,6 +1,6 @@
 """The KPIs of the warehouse, over trailing windows of 24 hours, 7 days and 30 days.
 
-The long reports come unordered. ``operators.kpis.in_report_order`` sorts any of them, whole or as a preview.
+The long reports come unordered. ``ordered_kpi_reports`` numbers the lines of all of them.
 """
 
 from datetime import datetime
@@ -70,6 +70,13 @@ def unified_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hu
     return kpis.unified_kpis(read_base(spark, data_dir, hub), as_of)
 
 
+def ordered_kpi_reports(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
+) -> DataFrame:
+    """The analyst's report run: every KPI report, whole, with its lines numbered in its own reading order."""
+    return kpis.numbered_reports(read_base(spark, data_dir, hub), as_of)
+
+
 def publish_kpi_views(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """Publish both views, and ask them in SQL for the core metrics with each airline's all-time volume."""
     views.publish_views(read_input(spark, data_dir, "flights"), as_of, hub)

@@ -3,14 +3,16 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, Ticks
-from offblock.jobs.warehouse import history_table
+from offblock.functions.times import timestamp
+from offblock.jobs.warehouse import Warehouse
 from offblock.plans.common import AS_OF, scratch_warehouse
 from offblock.schemas import KPI_COLUMNS
 from offblock.session import scratch_folder
 from offblock.sources.inputs import stream_input
-from offblock.streaming import flights, ingest, rates, snapshots
+from offblock.streaming import alerts, flights, ingest, rates, snapshots
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -23,10 +25,21 @@ def stream_ingest(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) ->
 
 def stream_snapshots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
     """The snapshots of every quarter hour in the hour up to ``as_of``, from streaming flights."""
-    history = history_table(spark, scratch_folder(spark, "snapshots"))
-    ticks = Ticks(as_of - timedelta(hours=1), as_of)
-    snapshots.snapshot_on_schedule(stream_input(spark, data_dir, "flights"), history, ticks, hub)
-    return history.read().select(*KPI_COLUMNS)
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    schedule = snapshots.Schedule(as_of - timedelta(hours=1), as_of)
+    snapshots.snapshot_flight_stream(stream_input(spark, data_dir, "flights"), warehouse, schedule, hub)
+    return warehouse.kpi_metrics.read().select(*KPI_COLUMNS)
+
+
+def continuous_warehouse(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB
+) -> DataFrame:
+    """The snapshots of the stored flights in the hour up to ``as_of``, taken while records stream in."""
+    warehouse, ticks = scratch_warehouse(spark, data_dir, with_history=True), Ticks(as_of - timedelta(hours=1), as_of)
+    records = stream_input(spark, data_dir, "feed_records")
+    snapshots.run_warehouse(records, warehouse, snapshots.Schedule(ticks.start, ticks.end), hub)
+    is_tick = F.col("calculated_at").isin(*map(timestamp, ticks.times))
+    return warehouse.kpi_metrics.read().where(is_tick).select(*KPI_COLUMNS)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -62,11 +75,11 @@ def stream_sliding_ota(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HU
     """Each airline's on-time arrival rate over a 24-hour window that slides every hour."""
     table = rates.sliding_ota_table(spark, scratch_folder(spark, "sliding-ota"))
     rates.track_sliding_ota(stream_input(spark, data_dir, "flights"), table, hub).awaitTermination()
-    return table.read()
+    return rates.read_sliding_ota(table)
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times at which an airline's on-time arrival rate changed its colour band."""
-    table = snapshots.alert_table(spark, scratch_folder(spark, "alerts"))
-    snapshots.alert_on_band_changes(stream_input(spark, data_dir, "kpi_metrics"), table).awaitTermination()
+    table = alerts.alert_table(spark, scratch_folder(spark, "alerts"))
+    alerts.alert_on_band_changes(stream_input(spark, data_dir, "kpi_metrics"), table).awaitTermination()
     return table.read()

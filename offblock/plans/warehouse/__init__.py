@@ -13,8 +13,9 @@ from offblock.functions.times import timestamp
 from offblock.jobs import etl, load, snapshots
 from offblock.jobs import warehouse as setup
 from offblock.plans.common import AS_OF, scratch_warehouse
-from offblock.schemas import KPI_COLUMNS
+from offblock.schemas import FLIGHT_COLUMNS, KPI_COLUMNS
 from offblock.session import scratch_folder
+from offblock.sources.feed import Polling, RecordedFeed
 from offblock.sources.inputs import read_input
 
 
@@ -36,9 +37,8 @@ def extract_and_load(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB)
 def load_raw_records(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
     """The flights that loading the raw records appends to the table."""
     warehouse = scratch_warehouse(spark, data_dir)
-    last_stored_id = warehouse.flights.latest().last_id
     load.load_records(warehouse, read_input(spark, data_dir, "feed_records"), hub)
-    return warehouse.read_flights().where(F.col("id") > last_stored_id)
+    return warehouse.flights.read_batches(1, warehouse.flights.last_batch()).select(*FLIGHT_COLUMNS)
 
 
 def two_writer_load(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -47,7 +47,7 @@ def two_writer_load(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB)
 
     @inheritable_thread_target(spark)
     def run(job: Callable[..., load.LoadReport], source: str) -> load.LoadReport:
-        return job(setup.Warehouse(spark, warehouse.path), read_input(spark, data_dir, source), hub)
+        return job(warehouse, read_input(spark, data_dir, source), hub)
 
     with ThreadPoolExecutor(max_workers=2) as writers:
         list(writers.map(run, [load.extract_and_load, load.load_records], ["feed_pages", "feed_records"]))
@@ -73,3 +73,10 @@ def scheduled_etl_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     warehouse = scratch_warehouse(spark, data_dir, with_history=True)
     etl.run_etl(warehouse, read_input(spark, data_dir, "feed_pages"), as_of, hub)
     return warehouse.kpi_metrics.read().where(F.col("calculated_at") == timestamp(as_of)).select(*KPI_COLUMNS)
+
+
+def live_etl_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, hub: str = DEFAULT_HUB) -> DataFrame:
+    """The log of one scheduled run against the feed, with the folder's pages as the recording of that hub's polls."""
+    warehouse = scratch_warehouse(spark, data_dir, with_history=True)
+    etl.run_live_etl(warehouse, RecordedFeed(read_input(spark, data_dir, "feed_pages"), hub), as_of, Polling((hub,)))
+    return warehouse.poll_log.read().drop("calculated_at", "truncated")

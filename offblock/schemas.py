@@ -51,3 +51,8 @@ KPI_METRICS = """
 KPI_COLUMNS = ["airline_iata", "metric_name", "metric_value", "window_type", "calculated_at"]
 
 SEARCH_REQUESTS = "request_id bigint, window_type string, airline_choice string, search_text string"
+
+AIRCRAFT_ASSIGNMENTS = """
+    assignment_id bigint, flight_iata string, scheduled_departure timestamp_ntz,
+    registration string, assigned_at timestamp_ntz
+"""

@@ -90,16 +90,28 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Nothing needs the shuffle files behind a written table, so Spark is told to free them at once."""
     spark = rows.sparkSession
-    chosen = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, chosen or "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP, "true")):
         rows.write.parquet(path)
-    finally:
-        if chosen is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting this value for the duration of the block."""
+    usual = spark.conf.get(name, None)
+    if usual == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, usual)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Spread freshly read rows over all cores if they come in too few splits to keep half of them busy.
 

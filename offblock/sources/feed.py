@@ -1,17 +1,13 @@
-"""The remote flight-status feed as a Spark data source, for batch and streaming reads.
+"""Reading the remote, paged flight-status feed, as a batch or as a stream.
 
-    register_feed(spark)
-    spark.read.format("flight_feed").options(url=..., access_key=..., hubs="BLR,DEL").load()
+    read_feed(LiveFeed(spark, url, access_key), Polling(hubs=("BLR", "DEL")))
 
-Every hub, date and direction is paged by its own task, and a stream makes one poll per micro-batch. The
-result has one row per HTTP attempt, like the landed ``feed_pages`` table, so a page that never succeeds
-fails only its poll. The feed can't be asked the same thing twice: land the rows before using them.
-
-With ``archive`` in place of ``url``, the answers come from recorded polls (see ``write_archive``). That
-tries out paging and retry settings on real traffic without spending the feed's request allowance.
+Every hub and date is polled by its own task. The result has one row per attempt, like the landed ``feed_pages``
+table, so a page that never succeeds fails only its poll. The feed can't be asked the same thing twice: land the
+rows before using them. With a ``RecordedFeed``, the same requests are answered from landed responses, which tries
+out a job on real traffic without spending the feed's request allowance.
 """
 
-import hashlib
 import http.client
 import itertools
 import json
@@ -21,261 +17,230 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, fields
-from datetime import UTC, datetime
-from operator import itemgetter
+from dataclasses import dataclass, field
+from datetime import datetime
+from functools import partial
+from typing import NamedTuple, Protocol
 
-import pyarrow.fs
-import pyarrow.parquet
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from offblock.config import DEFAULT_HUB
+from offblock import config
+from offblock.config import DEFAULT_HUB, Paging, utc_now
+from offblock.functions.times import timestamp
+from offblock.operators.skew import lookup
 from offblock.schemas import FEED_PAGES
 
-FEED_FORMAT = "flight_feed"
+# Task code travels by value, so executors needn't have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(config)
 
 # The request parameter that selects the hub's departures (direction 0) or arrivals (1).
 DIRECTION_PARAMETERS = ("dep_iata", "arr_iata")
 
-Answer = tuple[int | None, str | None]
-NO_ANSWER: Answer = (None, None)
+_RESPONSES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
-class FeedOptions:
-    """The reader's options. Lists are comma-separated.
+class Polling:
+    """What to ask for. ``dates`` are flight dates; without any, the feed's current flights are read.
 
-    ``dates`` are flight dates; without any, the feed's current flights are read. ``max_pages`` of 0 means
-    no limit. ``lanes`` tasks share each list, each taking every n-th page.
+    The n-th retry of a page waits n times ``backoff_seconds``.
     """
 
-    url: str = ""
-    archive: str = ""
-    access_key: str = ""
-    hubs: str = DEFAULT_HUB
-    directions: str = "0,1"
-    dates: str = ""
-    page_size: int = 100
-    max_pages: int = 5
-    max_attempts: int = 5
+    hubs: tuple[str, ...] = (DEFAULT_HUB,)
+    dates: tuple[str, ...] = ()
+    paging: Paging = Paging()
     backoff_seconds: float = 2.0
     page_pause_seconds: float = 1.0
-    timeout_seconds: float = 30.0
-    lanes: int = 1
-
-    @classmethod
-    def parse(cls, options: dict[str, str]) -> "FeedOptions":
-        """Read Spark's text options. A misspelt one is refused rather than ignored."""
-        types = {option.name: type(option.default) for option in fields(cls)}
-        unknown = sorted(set(options) - set(types))
-        if unknown:
-            raise ValueError(f"unknown feed options: {', '.join(unknown)}")
-        parsed = cls(**{name: types[name](value) for name, value in options.items()})
-        if bool(parsed.url) == bool(parsed.archive):
-            raise ValueError("give the feed either a url or an archive")
-        return parsed
-
-
-@dataclass
-class Listing(InputPartition):
-    """One task's share of a poll."""
-
-    polled_at: str
-    hub: str
-    date: str
-    direction: int
-    lane: int
-
-
-def record_count(status: int | None, body: str | None) -> int | None:
-    """How many records an answer holds, or None if the request has to be tried again."""
-    if status is None or status >= 400:
-        return None
-    try:
-        page = json.loads(body or "")
-    except ValueError:
-        return None
-    if not isinstance(page, dict) or page.get("error") not in (None, "", {}, []):
-        return None
-    return len(page["data"]) if isinstance(page.get("data"), list) else 0
-
-
-def page_through(
-    answers_at: Callable[[int], Iterator[Answer]], options: FeedOptions, lane: int, wait: Callable[[float], None]
-) -> Iterator[tuple[int, int, int | None, str | None]]:
-    """Yield (offset, attempt, status, body) for every request of one lane, until its list ends or fails.
-
-    ``answers_at(offset)`` gives the answers to repeated requests for a page.
-    """
-    pages = range(lane, options.max_pages, options.lanes) if options.max_pages else itertools.count(lane, options.lanes)
-    for page in pages:
-        offset, count = page * options.page_size, None
-        answers = answers_at(offset)
-        first_pause = options.page_pause_seconds if page > lane else 0
-        for failures in range(options.max_attempts):
-            wait(options.backoff_seconds * failures if failures else first_pause)
-            answer = next(answers, NO_ANSWER)
-            yield offset, failures + 1, *answer
-            count = record_count(*answer)
-            if count is not None:
-                break
-        if count is None or count < options.page_size:
-            return
-
-
-def http_get(url: str, timeout_seconds: float) -> Answer:
-    """The status and body of a GET request; neither if no complete answer came."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
-            return response.status or 200, response.read().decode(errors="replace")
-    except urllib.error.HTTPError as refusal:
-        return refusal.code, None
-    except (OSError, http.client.HTTPException):
-        return NO_ANSWER
-
-
-def _stable_id(*parts: object) -> int:
-    return int.from_bytes(hashlib.blake2b(repr(parts).encode(), digest_size=8).digest()) >> 1
-
-
-def _response_rows(poll_id: int, polled_at: datetime, direction: int, requests: Iterator[tuple]) -> Iterator[tuple]:
-    for request in requests:
-        row = (poll_id, polled_at, direction, *request)
-        yield _stable_id(*row), *row
-
 
-def _now() -> str:
-    return datetime.now(UTC).replace(tzinfo=None).isoformat()
+    def only_hub(self) -> str:
+        """The hub, for a job that can serve only one."""
+        if len(self.hubs) != 1:
+            raise ValueError(f"a warehouse holds the flights of one hub, not of {self.hubs}")
+        return self.hubs[0]
 
 
-def _listings(options: FeedOptions, polled_at: str) -> list[Listing]:
-    hubs, dates, directions = (
-        [item.strip() for item in text.split(",")] for text in (options.hubs, options.dates, options.directions)
-    )
-    shares = itertools.product(hubs, dates, map(int, directions), range(options.lanes))
-    return [Listing(polled_at, *share) for share in shares]
-
-
-def _poll(options: FeedOptions, listing: Listing) -> Iterator[tuple]:
-    def answers_at(offset: int) -> Iterator[Answer]:
-        parameters = {
-            "access_key": options.access_key,
-            DIRECTION_PARAMETERS[listing.direction]: listing.hub,
-            "flight_date": listing.date,
-            "limit": options.page_size,
-            "offset": offset,
-        }
-        query = urllib.parse.urlencode({name: value for name, value in parameters.items() if value != ""})
-        while True:
-            yield http_get(f"{options.url}?{query}", options.timeout_seconds)
-
-    poll_id = _stable_id(listing.polled_at, listing.hub, listing.date)
-    requests = page_through(answers_at, options, listing.lane, time.sleep)
-    return _response_rows(poll_id, datetime.fromisoformat(listing.polled_at), listing.direction, requests)
-
+class Request(NamedTuple):
+    direction: int
+    page_offset: int
+    attempt: int
 
-class _PollReader(DataSourceReader):
-    def __init__(self, options: FeedOptions) -> None:
-        self.options = options
 
-    def partitions(self) -> list[Listing]:
-        return _listings(self.options, _now())
+class Answer(NamedTuple):
+    """A request that timed out has neither status nor body. Only a recorded answer has a time of its own."""
 
-    def read(self, partition: Listing) -> Iterator[tuple]:
-        return _poll(self.options, partition)
+    http_status: int | None = None
+    body: str | None = None
+    polled_at: datetime | None = None
 
 
-class _PollStreamReader(DataSourceStreamReader):
-    """The offset is the time of the latest poll, so every trigger polls once and missed polls aren't made up."""
+class Line(NamedTuple):
+    """How one task asks the feed, and how it waits."""
 
-    def __init__(self, options: FeedOptions) -> None:
-        self.options = options
+    ask: Callable[[Request], Answer]
+    wait: Callable[[float], None]
 
-    def initialOffset(self) -> dict:
-        return {"polled_at": ""}
 
-    def latestOffset(self) -> dict:
-        return {"polled_at": _now()}
+class Transport(Protocol):
+    """Where answers come from. A poll is shared by ``lanes`` tasks, each of which takes every n-th page."""
 
-    def partitions(self, start: dict, end: dict) -> list[Listing]:
-        return _listings(self.options, end["polled_at"])
+    def lanes_of(self, polling: Polling) -> DataFrame:
+        """Rows for each ``lane`` of each ``poll_id``, with ``polled_at``, ``lanes`` and what ``connector`` needs."""
 
-    def read(self, partition: Listing) -> Iterator[tuple]:
-        return _poll(self.options, partition)
+    def connector(self, polling: Polling) -> Callable[[pa.Table], Line]:
+        """A function that runs in the task and opens the line for one lane's rows."""
 
 
-class _ArchiveReader(DataSourceReader):
-    """One task per file. Files are in request order, so only one page's answers are in memory at a time."""
+@dataclass(frozen=True)
+class LiveFeed:
+    """The feed at ``url``. A batch read polls it once, and a ``streaming`` one once per micro-batch."""
 
-    def __init__(self, options: FeedOptions) -> None:
-        self.options = options
+    spark: SparkSession
+    url: str
+    access_key: str = field(default="", repr=False)
+    streaming: bool = False
+    lanes: int = 1
+    timeout_seconds: float = 30.0
 
-    def partitions(self) -> list[InputPartition]:
-        system, folder = pyarrow.fs.FileSystem.from_uri(self.options.archive)
-        entries = system.get_file_info(pyarrow.fs.FileSelector(folder))
-        return [InputPartition(entry.path) for entry in entries if entry.extension == "parquet"]
+    def lanes_of(self, polling: Polling) -> DataFrame:
+        if self.streaming:
+            ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+            now = timestamp(datetime(1970, 1, 1)) + F.expr("INTERVAL 1 MICROSECOND * unix_micros(now())")
+        else:
+            ticks, now = self.spark.range(1, numPartitions=1), timestamp(utc_now())
+        choices = {"hub": polling.hubs, "date": polling.dates or ("",), "lane": range(self.lanes)}
+        lanes = ticks.select(now.alias("polled_at"), F.lit(self.lanes).alias("lanes"))
+        for name, values in choices.items():
+            lanes = lanes.withColumn(name, F.explode(F.lit(list(values))))
+        # The rows are few but each stands for many requests, which adaptive execution can't know.
+        tasks = len(choices["hub"]) * len(choices["date"]) * self.lanes
+        return lanes.withColumn("poll_id", F.xxhash64("polled_at", "hub", "date")).repartition(tasks, "poll_id", "lane")
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        system, _ = pyarrow.fs.FileSystem.from_uri(self.options.archive)
-        batches = pyarrow.parquet.ParquetFile(partition.value, filesystem=system).iter_batches(batch_size=256)
-        recorded = (row for batch in batches for row in batch.to_pylist())
-        for (poll_id, direction, lane), rows in itertools.groupby(recorded, itemgetter("poll_id", "direction", "lane")):
-            first = next(rows)
-            requests = self._replay(itertools.chain([first], rows), lane)
-            yield from _response_rows(poll_id, first["polled_at"], direction, requests)
+    def connector(self, polling: Polling) -> Callable[[pa.Table], Line]:
+        return partial(_live_line, self.url, self.access_key, polling.paging.page_size, self.timeout_seconds)
 
-    def _replay(self, rows: Iterator[dict], lane: int) -> Iterator[tuple]:
-        pages = itertools.groupby(rows, itemgetter("page_offset"))
 
-        def answers_at(offset: int) -> Iterator[Answer]:
-            recorded = next((page for page_offset, page in pages if page_offset == offset), ())
-            answers: dict[int, Answer] = {}
-            for row in recorded:
-                # Of several answers to the same attempt, the first usable one counts.
-                if row["attempt"] not in answers or record_count(*answers[row["attempt"]]) is None:
-                    answers[row["attempt"]] = row["http_status"], row["body"]
-            return (answers.get(attempt, NO_ANSWER) for attempt in itertools.count(1))
+@dataclass(frozen=True)
+class RecordedFeed:
+    """Landed responses to the polls of one ``hub`` and ``date``, as a batch or as a stream of whole polls.
 
-        return page_through(answers_at, self.options, lane, wait=lambda seconds: None)
+    Every recorded poll is made again. A request receives the matching row with the lowest ``response_id``,
+    or times out if there is none, and nothing really waits. What wasn't recorded is refused.
+    """
 
+    pages: DataFrame
+    hub: str = DEFAULT_HUB
+    date: str | None = None
+    page_size: int = Paging.page_size
+    responses_per_lane: int = 1024
+
+    def lanes_of(self, polling: Polling) -> DataFrame:
+        recorded = (self.hub,), (self.date,) if self.date else (), self.page_size
+        if (asked := (polling.hubs, polling.dates, polling.paging.page_size)) != recorded:
+            raise ValueError(f"the feed was recorded for the hubs, dates and page size {recorded}, not {asked}")
+        if self.pages.isStreaming:
+            return self.pages.withColumns({"lanes": F.lit(1), "lane": F.lit(0)})
+        polls = self.pages.groupBy("poll_id").agg(
+            F.min("polled_at").alias("polled_at"), F.ceil(F.count("*") / self.responses_per_lane).alias("lanes")
+        )
+        lane = F.pmod(F.floor(F.col("page_offset") / self.page_size), "lanes")
+        answers = lookup(self.pages, polls.drop("polled_at"), ["poll_id"]).withColumn("lane", lane)
+        every_lane = polls.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        return answers.unionByName(every_lane, allowMissingColumns=True)
+
+    def connector(self, polling: Polling) -> Callable[[pa.Table], Line]:
+        return _recorded_line
+
+
+def read_feed(transport: Transport, polling: Polling = Polling()) -> DataFrame:
+    """Poll the feed. Pass the same ``polling.paging`` to whatever loads the responses."""
+    connect, schema = transport.connector(polling), StructType.fromDDL(FEED_PAGES)[1:]
+    arrow_schema = to_arrow_schema(schema)
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(list(batches))
+        poll_id, lane, lanes, began = (pc.min(rows[name]).as_py() for name in ("poll_id", "lane", "lanes", "polled_at"))
+        responses = (
+            request._asdict() | answer._asdict() | {"poll_id": poll_id, "polled_at": answer.polled_at or began}
+            for request, answer in page_through(connect(rows), polling, lane, lanes)
+        )
+        while some := list(itertools.islice(responses, _RESPONSES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    responses = transport.lanes_of(polling).groupBy("poll_id", "lane").applyInArrow(poll, schema)
+    return responses.select(F.xxhash64(*schema.names).alias("response_id"), "*")
+
+
+def page_through(line: Line, polling: Polling, lane: int = 0, lanes: int = 1) -> Iterator[tuple[Request, Answer]]:
+    """Every request of one lane with its answer. A list ends at a short page, and the poll at one that never comes.
+
+    One of several lanes can't tell a lost page from one past the end of the list, so it goes on to the next list.
+    """
+    paging = polling.paging
+    for direction in paging.directions:
+        for page in range(lane, paging.max_pages or sys.maxsize, lanes):
+            pause, count = polling.page_pause_seconds if page > lane else 0, None
+            for failures in range(paging.max_attempts):
+                line.wait(polling.backoff_seconds * failures if failures else pause)
+                request = Request(direction, page * paging.page_size, failures + 1)
+                yield request, (answer := line.ask(request))
+                if (count := record_count(answer)) is not None:
+                    break
+            if count is None and lanes == 1:
+                return
+            if count is None or count < paging.page_size:
+                break
 
-class FlightFeed(DataSource):
-    """The ``flight_feed`` format; see ``FeedOptions``."""
 
-    @classmethod
-    def name(cls) -> str:
-        return FEED_FORMAT
+def record_count(answer: Answer) -> int | None:
+    """How many records an answer holds, or None if the request has to be tried again."""
+    if answer.http_status is None or answer.http_status >= 400:
+        return None
+    try:
+        # NaN and Infinity aren't JSON, and reading them as whole numbers fails.
+        page = json.loads(answer.body or "", parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(page, dict) or page.get("error") not in (None, "", {}, []):
+        return None
+    return len(page["data"]) if isinstance(page.get("data"), list) else 0
 
-    def schema(self) -> str:
-        return FEED_PAGES
 
-    def reader(self, schema: object) -> DataSourceReader:
-        options = FeedOptions.parse(self.options)
-        return _ArchiveReader(options) if options.archive else _PollReader(options)
+def http_get(url: str, timeout_seconds: float) -> Answer:
+    """The status and body of a GET request; neither if no complete answer came."""
+    try:
+        with urllib.request.urlopen(url, timeout=timeout_seconds) as response:
+            return Answer(response.status or 200, response.read().decode(errors="replace"))
+    except urllib.error.HTTPError as refusal:
+        return Answer(refusal.code)
+    except (OSError, http.client.HTTPException):
+        return Answer()
 
-    def streamReader(self, schema: object) -> DataSourceStreamReader:
-        options = FeedOptions.parse(self.options)
-        if options.archive:
-            raise ValueError("an archive can only be read as a batch")
-        return _PollStreamReader(options)
 
+def _live_line(url: str, access_key: str, page_size: int, timeout_seconds: float, rows: pa.Table) -> Line:
+    def ask(request: Request) -> Answer:
+        parameters = {
+            "access_key": access_key,
+            DIRECTION_PARAMETERS[request.direction]: rows["hub"][0].as_py(),
+            "flight_date": rows["date"][0].as_py(),
+            "limit": page_size,
+            "offset": request.page_offset,
+        }
+        query = urllib.parse.urlencode({name: value for name, value in parameters.items() if value != ""})
+        return http_get(f"{url}{'&' if '?' in url else '?'}{query}", timeout_seconds)
 
-def register_feed(spark: SparkSession) -> None:
-    """Make the format available. It travels by value, so executors needn't have this package installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(FlightFeed)
+    return Line(ask, time.sleep)
 
 
-def write_archive(pages: DataFrame, path: str, page_size: int = 100, lanes: int = 1) -> None:
-    """Lay out landed responses in a new folder for a reader with the same ``page_size`` and ``lanes``."""
-    share = ["poll_id", "direction", "lane"]
-    (
-        pages.distinct()
-        .withColumn("lane", F.pmod(F.floor(F.col("page_offset") / page_size), F.lit(lanes)))
-        .repartition(*share)
-        .sortWithinPartitions(*share, "page_offset", "attempt", "response_id")
-        .write.parquet(path)
-    )
+def _recorded_line(rows: pa.Table) -> Line:
+    answers = {
+        Request(*map(row.get, Request._fields)): Answer(*map(row.get, Answer._fields))
+        for row in rows.sort_by([("response_id", "descending")]).to_pylist()
+    }
+    return Line(lambda request: answers.get(request, Answer()), lambda seconds: None)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's DataFrame API lacks, on whichever file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,20 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def numbered(self, folder: str, prefix: str) -> list[int]:
+        """The numbers of the entries that are named ``<prefix><number>``."""
+        paths = self._hadoop.FileUtil.stat2Paths(self._system.listStatus(self._path(folder)))
+        # One call for all names, since each call into the JVM takes longer than listing an entry.
+        listing = self._gateway.jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return [int(number) for number in re.findall(rf"/{re.escape(prefix)}(\d+)(?:,|}}$)", listing)]
+
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits the glob."""
+        return bool(self._system.globStatus(self._path(pattern)))
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -40,9 +55,22 @@ class Files:
         finally:
             stream.close()
 
-    def rename(self, source: str, target: str) -> bool:
-        """Rename a file or folder. If ``target`` is an existing folder, ``source`` moves into it."""
-        return self._system.rename(self._path(source), self._path(target))
+    def claim(self, folder: str, target: str) -> bool:
+        """Rename a folder that isn't empty to ``target``, unless that exists. Of several rivals, one succeeds."""
+        if self.exists(target):
+            return False
+        name = f"_claim-{uuid.uuid4().hex}"
+        bid, landed = f"{folder.rpartition('/')[0]}/{name}", f"{target}/{name}"
+        self._rename(folder, bid)
+        self._rename(bid, target)
+        # A rival came first if the rename has put the folder inside the rival's, where its name hides it from Spark.
+        if has_lost := self.exists(landed):
+            self._rename(landed, folder)
+        return not has_lost
+
+    def _rename(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"can't rename {source} to {target}")
 
     def publish_file(self, source: str, target: str) -> None:
         """Put the file ``source`` in place as ``target``, superseding an earlier edition of that file."""

@@ -1,4 +1,4 @@
-"""The five kinds of input table, read with their declared schemas.
+"""The kinds of input table, read with their declared schemas.
 
 In a data folder, each table is ``<name>.parquet``: either one file or a folder of files.
 """
@@ -13,10 +13,12 @@ INPUT_SCHEMAS = {
     "feed_pages": schemas.FEED_PAGES,
     "kpi_metrics": schemas.KPI_METRICS,
     "search_requests": schemas.SEARCH_REQUESTS,
+    "aircraft_assignments": schemas.AIRCRAFT_ASSIGNMENTS,
 }
 
 # By default a stream ignores a file that is a week older than its newest, but polls can land later than that.
-_MAX_FILE_AGE = "3650d"
+# This is more than any file's age, so none is ever ignored.
+_MAX_FILE_AGE = "365000d"
 
 
 def input_path(data_dir: str, name: str) -> str:

@@ -1,21 +1,23 @@
-"""Partitioned Parquet tables whose writes are all or nothing, also with several writers.
+"""Partitioned Parquet tables whose writes are all or nothing.
 
-Spark writes each change to a new folder under ``data/``. The change becomes visible when a small list of
-the table's current folders is renamed to the next number under ``versions/``. Only one writer can get a
-number; the other plans its change again. A failed write leaves a folder that no version lists, and
-nothing is ever deleted or changed in place, so readers need no locks.
+A write is staged in a hidden folder and published by renaming that to the next batch number:
+
+    flights/batch=7/change=add/period=2024-01-30/part-....parquet
+
+Spark discovers and prunes these partitions like any others. Nothing is changed in place or deleted, so readers
+need no locks. A batch that corrects earlier rows lists them under ``change=remove``, and reading leaves them out.
 
 The file system must rename folders atomically, as HDFS, POSIX and hierarchical cloud stores do.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import cached_property
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,249 +29,190 @@ from offblock.sources.files import Files
 DAY = len("yyyy-MM-dd")
 MONTH = len("yyyy-MM")
 
-# Stands for the period of folders that may hold rows of any date.
-ANY_PERIOD = "any"
-
-_MAX_CONFLICTS = 20
-_ID_LANES = 1 << 14
-
-
-@dataclass(frozen=True)
-class Change:
-    """Rows to add. With ``replaces``, they take the place of what ``Table.read`` gives for those periods."""
-
-    rows: DataFrame
-    replaces: Collection[str] = ()
-    notes: dict[str, Any] = field(default_factory=dict)
-
 
 @dataclass(frozen=True)
 class Written:
-    """What a change wrote: a folder per period, its ``rows``, and how many of these have new ids."""
+    """The rows that a ``batch`` added and removed, and those it left out because other writers had their keys first."""
 
-    folders: dict[str, str] = field(default_factory=dict)
-    rows: int = 0
-    inserted: int = 0
-    last_id: int = 0
+    batch: int = 0
+    added: int = 0
+    removed: int = 0
+    overtaken: int = 0
 
 
-@dataclass(frozen=True)
-class Version:
-    """A table's folders by period, its highest id so far, and the notes that jobs keep with it."""
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A table at ``path``, partitioned by the day or month of the column ``dated_by``.
 
-    number: int
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    last_id: int = 0
-    notes: dict[str, Any] = field(default_factory=dict)
+    Rows are replaced, and kept unique between writers, by their ``key``. ``more_dates`` are further partition columns.
+    ``initial`` rows count as batch 0 without being copied, which serves for trial runs on top of existing data.
+    """
 
-    def after(self, change: Change, written: Written) -> "Version":
-        """The next version, once ``change`` has been written."""
-        folders = {period: held for period, held in self.folders.items() if not _may_hold(period, change.replaces)}
-        folders |= {period: [*folders.get(period, []), folder] for period, folder in written.folders.items()}
-        return Version(self.number + 1, folders, max(self.last_id, written.last_id), self.notes | change.notes)
+    spark: SparkSession
+    path: str
+    ddl: str
+    dated_by: str
+    key: Sequence[str] = ()
+    unit: int = DAY
+    more_dates: Mapping[str, Column] = field(default_factory=dict)
+    initial: DataFrame | None = None
 
+    @cached_property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(self.ddl)
 
-class Table:
-    """A table at ``path``, partitioned by the day or month of the column ``partition_by``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, period: int = DAY
-    ) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self._partition_by = partition_by
-        self._period = period
-        self._files = Files(spark, path)
+    @cached_property
+    def files(self) -> Files:
+        return Files(self.spark, self.path)
 
     def exists(self) -> bool:
-        return self._has_version(0)
+        return self.files.exists(self.path)
 
-    def create(self, adopt: str | None = None) -> Self:
-        """Create the table if it is absent: empty, or starting with the Parquet files at ``adopt``, in place."""
-        if not self.exists():
-            first = Version(0)
-            if adopt is not None:
-                folder = Files(self.spark, adopt).absolute(adopt)
-                last_id = self.read_folders([folder]).agg(F.max(self._id())).first()[0]
-                first = Version(0, {ANY_PERIOD: [folder]}, last_id or 0)
-            self._publish(first)
+    def create(self) -> Self:
+        """Create the table if it is absent."""
+        self.files.make_folder(self.path)
         return self
 
-    def latest(self) -> Version:
-        """The current version, found in logarithmically many probes."""
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self.path}")
-        number, stride = 0, 1
-        while stride:
-            if self._has_version(number + stride):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return Version(**json.loads(self._files.read_text(f"{self._version_path(number)}/version.json")))
-
-    def read(self, periods: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
-        """The whole table, or the rows of those folders that may hold one of ``periods``."""
-        by_period = (version or self.latest()).folders
-        wanted = [period for period in by_period if periods is None or _may_hold(period, periods)]
-        return self.read_folders([folder for period in wanted for folder in by_period[period]])
-
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in folders that a ``Version`` or ``Written`` names."""
-        if not folders:
-            return self._conformed(self.spark.range(1).drop("id")).limit(0)
-        paths = [f"{self.path}/{folder}" if folder.startswith("data/") else folder for folder in folders]
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def matching(self, rows: DataFrame, key: list[str], periods: Collection[str], version: Version) -> DataFrame:
-        """The stored rows that share their ``key`` with any of ``rows``, which lie in ``periods``.
+    def last_batch(self) -> int:
+        """The number of the newest batch, or 0."""
+        return max(self._batches(), default=0)
+
+    def read(self, partitions: Column | None = None, through: int | None = None) -> DataFrame:
+        """The rows as of the batch ``through``, by default the newest, under a condition on partition columns."""
+        through = self.last_batch() if through is None else through
+        wanted = (F.col("batch") <= through) & (F.lit(True) if partitions is None else partitions)
+        rows = self._scan(self.path).where(F.col("change") == "add")
+        if self.initial is not None:
+            rows = rows.unionByName(self._laid_out(self.initial, "add").withColumn("batch", F.lit(0)))
+        rows = rows.where(wanted)
+        if self.files.matches(removals := f"{self.path}/batch=*/change=remove"):
+            removed = self._scan(removals).where(wanted)
+            rows = rows.join(_as_other(removed), _same(self.key) & F.expr("batch < other_batch"), "left_anti")
+        return rows.select(*self.schema.names)
+
+    def read_batches(self, first: int, last: int, changes: Collection[str] = ("add",)) -> DataFrame:
+        """The rows that these batches added, or also those that they removed. No other batch is listed."""
+        folders = [f"{self.path}/batch={batch}" for batch in self._batches() if first <= batch <= last]
+        return self._scan(*folders).where(F.col("change").isin(*changes)).select(*self.schema.names)
+
+    def matching(self, rows: DataFrame, periods: Collection[str], through: int, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their key, or the columns ``on``, with any of ``rows``, which lie in ``periods``.
 
         Joining a batch to this, rather than to the table, lets Spark broadcast the keys of a batch that is
         small enough. The table's rows are then scanned but not shuffled. Nulls are equal.
         """
-        wanted = rows.select(F.struct(*key).alias("wanted"))
-        return self.read(periods, version).join(wanted, F.struct(*key) == F.col("wanted"), "left_semi")
+        return self.read(in_periods(periods), through).join(_as_other(rows), _same(on or self.key), "left_semi")
+
+    def unseen(self, rows: DataFrame, periods: Collection[str], through: int) -> DataFrame:
+        """Those of ``rows``, which lie in ``periods``, whose key isn't stored."""
+        return rows.join(_as_other(self.matching(rows, periods, through)), _same(self.key), "left_anti")
 
     def period(self) -> Column:
         """The period that a row belongs to."""
-        if self._partition_by is None:
-            return F.lit(ANY_PERIOD).alias("period")
-        return F.substring(day_of(self._partition_by).cast("string"), 1, self._period).alias("period")
+        return F.substring(day_of(self.dated_by).cast("string"), 1, self.unit).alias("period")
 
     def period_at(self, moment: datetime) -> str:
         """The period that holds ``moment``."""
-        return moment.isoformat()[: self._period]
+        return moment.isoformat()[: self.unit]
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
         return set(rows.agg(F.collect_set(self.period())).first()[0])
 
-    def commit(self, plan: Callable[[Version], Change | None]) -> Written:
-        """Apply the change that ``plan`` derives from the latest version, if any, as one step."""
-        for _ in range(_MAX_CONFLICTS):
-            version = self.latest()
-            change = plan(version)
-            if change is None:
-                return Written()
-            written = self._write(change.rows, version.last_id)
-            following = version.after(change, written)
-            is_unchanged = (following.folders, following.notes) == (version.folders, version.notes)
-            if is_unchanged or self._publish(following):
-                return written
-        raise RuntimeError(f"other writers kept changing {self.path}")
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> Written:
-        """Add ``rows``. With a stream's ``batch_id``, a batch that is delivered again is skipped."""
-        return self.commit(lambda version: _once(version, batch_id, rows))
-
-    def overwrite(self, rows: DataFrame) -> Written:
-        """Make ``rows`` the table's only content."""
-        return self.commit(lambda version: Change(rows, replaces=list(version.folders)))
-
-    def append_unseen(self, rows: DataFrame) -> Written:
-        """Add those of ``rows`` that the table doesn't hold yet, once each. Nulls are equal."""
-        names = self.schema.names
-        with cached(rows.select(*names).distinct()) as distinct:
-
-            def plan(version: Version) -> Change:
-                periods = self.periods_of(distinct) if version.folders else ()
-                stored = self.matching(distinct, names, periods, version).select(F.struct(*names).alias("stored"))
-                return Change(distinct.join(stored, F.struct(*names) == F.col("stored"), "left_anti"))
-
-            return self.commit(plan)
+    def progress(self, job: str) -> dict[str, Any] | None:
+        """What ``job`` recorded with the newest batch that it published."""
+        paths = (f"{self.path}/batch={batch}/_{job}.json" for batch in sorted(self._batches(), reverse=True))
+        return next((json.loads(self.files.read_text(path)) for path in paths if self.files.exists(path)), None)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+    def publish(
+        self, rows: DataFrame, seen: int, replaced: DataFrame | None = None, progress: Mapping[str, dict] | None = None
     ) -> Written:
-        """Rewrite the periods that ``rows`` touch as ``combine(stored, rows)``; ``batch_id`` as in ``append``.
+        """Add ``rows``, remove the stored rows ``replaced`` and record each job's ``progress``, all in one step.
 
-        An empty table takes ``rows`` as they are.
+        Both were worked out from the table as of the batch ``seen``, and are computed only once. If others have
+        published since, only their batches are checked, and the keys that they wrote are left to them.
         """
+        changes = self._laid_out(rows, "add")
+        if replaced is not None:
+            changes = changes.union(self._laid_out(replaced, "remove"))
+        with self.files.staging_folder(f"{self.path}/batch") as staging:
+            folder = f"{staging}/{seen}"
+            planned = staged = self._stage(changes, folder, progress or {})
+            while staged.added or staged.removed or progress:
+                newest = self.last_batch()
+                if newest == seen and self.files.claim(folder, f"{self.path}/batch={seen + 1}"):
+                    staged = replace(staged, batch=seen + 1)
+                    break
+                if self.key:
+                    ours = self._scan(folder, base=folder).drop("batch")
+                    theirs = _as_other(self.read_batches(seen + 1, newest).select(*self.key).distinct())
+                    if not ours.join(theirs, _same(self.key), "left_semi").isEmpty():
+                        folder = f"{staging}/{newest}"
+                        staged = self._stage(ours.join(theirs, _same(self.key), "left_anti"), folder, progress or {})
+                seen = newest
+        return replace(staged, overtaken=planned.added - staged.added)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` whatever is stored, and give them back as they were written."""
+        batch = self.publish(rows, self.last_batch()).batch
+        return self.read_batches(batch, batch)
 
-        def plan(version: Version) -> Change | None:
-            if not version.folders:
-                return _once(version, batch_id, rows)
-            periods = self.periods_of(rows.persist())
-            return _once(version, batch_id, combine(self.read(periods, version), rows), periods)
-
-        try:
-            return self.commit(plan)
-        finally:
-            rows.unpersist()
-
-    def compact(self, max_folders: int = 1) -> Written:
-        """Rewrite the periods that frequent small appends have left in more than ``max_folders`` folders."""
-
-        def plan(version: Version) -> Change | None:
-            crowded = [period for period, folders in version.folders.items() if len(folders) > max_folders]
-            return Change(self.read(crowded, version), replaces=crowded) if crowded else None
-
-        return self.commit(plan)
-
-    def unused_folders(self) -> list[str]:
-        """Folders outside the current version. They can be discarded once no read or write is under way."""
-        used = {folder for folders in self.latest().folders.values() for folder in folders}
-        writes = self._files.names(f"{self.path}/data") if self._files.exists(f"{self.path}/data") else []
-        found = [folder for write in writes for folder in self._period_folders(f"data/{write}").values()]
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
-
-    def _write(self, rows: DataFrame, last_id: int) -> Written:
-        """Write to a new folder. Rebalancing splits a hot period over many files and gives a small one one."""
-        folder, counts = f"data/{uuid.uuid4().hex}", Observation()
-        balanced = self._conformed(rows).select("*", self.period()).hint("rebalance", "period")
-        counted = balanced.observe(
-            counts,
-            F.count("*").alias("rows"),
-            F.count_if(self._id() > last_id).alias("inserted"),
-            F.max(self._id()).alias("last_id"),
+    def append_unseen(self, rows: DataFrame) -> Written:
+        """Add those distinct ``rows`` whose key the table doesn't hold yet."""
+        seen = self.last_batch()
+        with cached(rows.select(*self.schema.names).distinct()) as distinct:
+            is_empty = not seen and self.initial is None
+            return self.publish(distinct if is_empty else self.unseen(distinct, self.periods_of(distinct), seen), seen)
+
+    def _stage(self, changes: DataFrame, folder: str, progress: Mapping[str, dict]) -> Written:
+        """Rebalancing splits a hot period over many files and gives a small one one."""
+        counts, is_added = Observation(), F.col("change") == "add"
+        counted = changes.hint("rebalance", "period").observe(
+            counts, F.count_if(is_added).alias("added"), F.count_if(~is_added).alias("removed")
         )
-        counted.write.partitionBy("period").parquet(f"{self.path}/{folder}")
-        folders = self._period_folders(folder)
-        return Written(folders, **counts.get) if folders else Written()
-
-    def _publish(self, version: Version) -> bool:
-        """Try to claim the version's number. If it is taken, the rename lands inside the winner's folder."""
-        pending, target = f"_pending-{uuid.uuid4().hex}", self._version_path(version.number)
-        self._files.write_text(f"{self.path}/versions/{pending}/version.json", json.dumps(asdict(version)))
-        renamed = self._files.rename(f"{self.path}/versions/{pending}", target)
-        return renamed and not self._files.exists(f"{target}/{pending}")
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The table's columns with their declared types; those that ``rows`` lacks are null."""
+        counted.write.partitionBy("change", "period", *self.more_dates).parquet(folder)
+        for job, reached in progress.items():
+            self.files.write_text(f"{folder}/_{job}.json", json.dumps(reached))
+        return Written(**counts.get) if self.files.matches(f"{folder}/change=*") else Written()
+
+    def _laid_out(self, rows: DataFrame, change: str) -> DataFrame:
+        """The table's columns with their declared types, null where ``rows`` lacks them, and its partition columns."""
         values = {name: F.col(name) for name in rows.columns}
-        return rows.select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema])
+        typed = rows.select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema])
+        return typed.withColumns({"change": F.lit(change), "period": self.period(), **self.more_dates})
 
-    def _period_folders(self, folder: str) -> dict[str, str]:
-        names = self._files.names(f"{self.path}/{folder}")
-        return {name.removeprefix("period="): f"{folder}/{name}" for name in names if name.startswith("period=")}
+    def _scan(self, *paths: str, base: str | None = None) -> DataFrame:
+        partitions = ["batch bigint", "change string", "period string", *[f"{name} date" for name in self.more_dates]]
+        reader = self.spark.read.schema(", ".join([self.ddl, *partitions]))
+        return reader.option("basePath", base or self.path).parquet(*paths)
 
-    def _id(self) -> Column:
-        return F.col("id") if "id" in self.schema.names else F.lit(0)
+    def _batches(self) -> list[int]:
+        if not self.exists():
+            raise FileNotFoundError(f"no table at {self.path}")
+        return self.files.numbered(self.path, "batch=")
 
-    def _has_version(self, number: int) -> bool:
-        return self._files.exists(self._version_path(number))
 
-    def _version_path(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}"
+class Editions(Table):
+    """A table that is rebuilt whole. Each batch is a new edition, and only the newest counts."""
 
+    def read(self, partitions: Column | None = None, through: int | None = None) -> DataFrame:
+        through = self.last_batch() if through is None else through
+        is_current = F.col("batch") == through
+        return super().read(is_current if partitions is None else is_current & partitions, through)
 
-def with_new_ids(rows: DataFrame, key: list[str], version: Version) -> DataFrame:
-    """Give rows that differ in ``key`` unique ids above all that the table has used.
+    def overwrite(self, rows: DataFrame) -> Written:
+        """Make ``rows`` the only content, even if there are none."""
+        return self.publish(rows, self.last_batch(), progress={"edition": {}})
 
-    Rows are numbered in many interleaved lanes, chosen by a hash of the key. That needs no global order,
-    leaves only small gaps, and gives the same ids when a task is retried.
-    """
-    lane = F.pmod(F.xxhash64(*key), F.lit(_ID_LANES))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
-    new_id = place * _ID_LANES + F.col("_lane") + (version.last_id + 1)
-    return rows.withColumn("_lane", lane).withColumn("id", new_id).drop("_lane")
+
+def in_periods(periods: Collection[str]) -> Column:
+    """The condition that selects these periods' partitions."""
+    return F.col("period").isin(*periods)
 
 
-def _may_hold(period: str, periods: Collection[str]) -> bool:
-    return period in periods or (period == ANY_PERIOD and len(periods) > 0)
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
 
 
-def _once(version: Version, batch_id: int | None, rows: DataFrame, replaces: Collection[str] = ()) -> Change | None:
-    if batch_id is None:
-        return Change(rows, replaces)
-    return Change(rows, replaces, {"batch_id": batch_id}) if batch_id > version.notes.get("batch_id", -1) else None
+def _same(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> other_{name}" for name in columns))

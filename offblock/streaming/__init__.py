@@ -6,5 +6,5 @@ starting it again on the same output resumes it. Results don't depend on batch b
 
 Polls land days late and no flight may ever be forgotten, so a watermark can't bound per-flight state. The
 per-flight jobs therefore keep their memory in day-partitioned tables instead of the state store, and read
-only the days that a batch touches.
+only the days that a batch touches. No cycle rewrites stored rows that it doesn't change.
 """

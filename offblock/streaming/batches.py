@@ -1,10 +1,9 @@
 """Starting a stream whose micro-batches are written by batch code."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from offblock.sources.table import Table
@@ -22,20 +21,15 @@ def for_each_batch(
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output.path}/checkpoint")
+        .option("checkpointLocation", f"{output.path}/_state/checkpoint")
         .foreachBatch(write)
         .trigger(**trigger)
         .start()
     )
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a stream that is started in this block ``count`` state stores, not one per shuffle partition."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def publish_once(table: Table, batch_id: int, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    """Publish a micro-batch's result, unless an earlier delivery of that batch did."""
+    done = table.progress("stream")
+    if done is None or batch_id > done["batch_id"]:
+        table.publish(rows, table.last_batch(), replaced, {"stream": {"batch_id": batch_id}})

@@ -13,7 +13,7 @@ from offblock.operators.skew import overlapping_blocks
 from offblock.schemas import FLIGHT_KEY
 from offblock.session import cached, spread
 from offblock.sources.table import Table
-from offblock.streaming.batches import for_each_batch
+from offblock.streaming.batches import for_each_batch, publish_once
 
 LONGEST_FLIGHT = timedelta(hours=24)
 
@@ -31,7 +31,7 @@ _ACTUAL_TIMES = "actual_departure timestamp_ntz, actual_arrival timestamp_ntz"
 
 def status_feed_table(spark: SparkSession, path: str) -> Table:
     """A table of the statuses that each flight has had."""
-    return Table(spark, path, f"{_KEY}, flight_status string", partition_by="scheduled_departure")
+    return Table(spark, path, f"{_KEY}, flight_status string", "scheduled_departure", [*FLIGHT_KEY, "flight_status"])
 
 
 def announce_statuses(
@@ -46,40 +46,40 @@ def announce_statuses(
 
 
 def board_table(spark: SparkSession, path: str) -> Table:
-    """The flight board. Each value is stored with its sighting, so that a late one can't override it."""
+    """What each batch knew of its flights. A value is stored with its sighting, so a late one can't override it."""
     values = [
         f"{column} struct<polled_at: timestamp_ntz, record_id: bigint, value: {data_type}>"
         for column, data_type in _BOARD_COLUMNS.items()
     ]
     schema = ", ".join([_KEY, *values, "first_seen timestamp_ntz, last_seen timestamp_ntz"])
-    return Table(spark, path, schema, partition_by="scheduled_departure")
+    return Table(spark, path, schema, "scheduled_departure")
 
 
 def read_board(table: Table) -> DataFrame:
     """Each flight's newest known status, airports and times."""
-    return table.read().withColumns({column: F.col(f"{column}.value") for column in _BOARD_COLUMNS})
+    return _newest(table.read()).withColumns({column: F.col(f"{column}.value") for column in _BOARD_COLUMNS})
 
 
 def update_board(
     records: DataFrame, table: Table, hub: str = DEFAULT_HUB, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep the board current. A gap in a newer sighting erases nothing."""
+    """Keep the board current. A cycle reads nothing stored, and a gap in a newer sighting erases nothing."""
 
-    def write(batch: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         values = {
             column: F.when(F.col(column).isNotNull(), F.struct(*SIGHTING_ORDER, F.col(column).alias("value")))
             for column in _BOARD_COLUMNS
         }
         seen = {"first_seen": F.col("polled_at"), "last_seen": F.col("polled_at")}
         entries = _newest(valid_sightings(spread(batch), hub, list(_BOARD_COLUMNS)).withColumns(values | seen))
-        table.merge(entries, lambda stored, new: _newest(stored.unionByName(new)))
+        publish_once(table, batch_id, entries)
 
     return for_each_batch(records, table, write, every)
 
 
 def flown_times_table(spark: SparkSession, path: str) -> Table:
     """A table of matched take-offs and landings."""
-    return Table(spark, path, f"{_KEY}, {_ACTUAL_TIMES}, flown_min double", partition_by="scheduled_departure")
+    return Table(spark, path, f"{_KEY}, {_ACTUAL_TIMES}, flown_min double", "scheduled_departure")
 
 
 def match_takeoffs_and_landings(
@@ -89,13 +89,17 @@ def match_takeoffs_and_landings(
 
     A corrected time gives a further row; a repeated report doesn't.
     """
-    reports = Table(table.spark, f"{table.path}/reports", f"{_KEY}, {_ACTUAL_TIMES}", "scheduled_departure").create()
-
-    def write(batch: DataFrame, _: int) -> None:
-        with cached(_reports(spread(batch), hub)) as new:
-            earlier = reports.read(reports.periods_of(new))
-            table.append_unseen(_flown(new, earlier.union(new)).union(_flown(earlier, new)))
-            reports.append_unseen(new)
+    key = [*FLIGHT_KEY, "actual_departure", "actual_arrival"]
+    reports = Table(table.spark, f"{table.path}/_state/reports", f"{_KEY}, {_ACTUAL_TIMES}", "scheduled_departure", key)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(_reports(spread(batch), hub)) as reported:
+            days, seen = reports.periods_of(reported), reports.create().last_batch()
+            # Only a pair with a new report is new. Reports are stored last, so a repeated batch finds them new again.
+            with cached(reports.unseen(reported, days, seen)) as new:
+                with cached(reports.matching(new, days, seen, FLIGHT_KEY)) as earlier:
+                    publish_once(table, batch_id, _flown(new, earlier.union(new)).union(_flown(earlier, new)))
+                publish_once(reports, batch_id, new)
 
     return for_each_batch(records, table, write, every)
 

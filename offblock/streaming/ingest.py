@@ -3,13 +3,12 @@
 import logging
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offblock.config import DEFAULT_HUB, POLL_INTERVAL, Paging
+from offblock.config import DEFAULT_HUB, POLL_INTERVAL
 from offblock.jobs.load import LoadReport, extract_and_load
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.records import (
@@ -24,7 +23,9 @@ from offblock.operators.records import (
 from offblock.operators.skew import first_per_key, lookup
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 from offblock.session import cached, spread
-from offblock.sources.table import MONTH, Change, Version, with_new_ids
+from offblock.sources.feed import Polling, Transport, read_feed
+from offblock.sources.ids import with_new_ids
+from offblock.sources.table import in_periods
 from offblock.streaming.batches import for_each_batch
 
 logger = logging.getLogger(__name__)
@@ -55,24 +56,22 @@ def ingest_records(
 
 
 def ingest_polls(
-    pages: DataFrame,
+    feed: Transport,
     warehouse: Warehouse,
-    hub: str = DEFAULT_HUB,
-    paging: Paging = Paging(),
+    polling: Polling = Polling(),
     every: timedelta | None = POLL_INTERVAL,
     on_cycle: Callable[[int, LoadReport], object] = log_cycle,
 ) -> StreamingQuery:
-    """Load the live feed, whose micro-batches are whole polls. A poll that fails costs only its own cycle.
+    """Poll a streaming feed and load it, cycle after cycle. A poll that fails costs only its own cycle.
 
     The responses are landed in the warehouse first and loaded from there, so the feed is asked only once.
     """
-    landed = warehouse.feed_pages
+    landed, hub = warehouse.feed_pages, polling.only_hub()
 
     def write(batch: DataFrame, cycle: int) -> None:
-        poll = landed.read_folders(landed.append(batch).folders.values())
-        on_cycle(cycle, extract_and_load(warehouse, poll, hub, paging))
+        on_cycle(cycle, extract_and_load(warehouse, landed.append(batch), hub, polling.paging))
 
-    return for_each_batch(pages, landed, write, every)
+    return for_each_batch(read_feed(feed, polling), landed, write, every)
 
 
 def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> LoadReport:
@@ -86,39 +85,41 @@ def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB)
             F.count("*"), F.count_if("valid"), F.collect_set(table.period()), F.min("poll_id"), F.max("poll_id")
         ).first()
         in_these_polls = F.col("poll_id").between(first_poll, last_poll)
-        inserted = table.commit(partial(_plan_cycle, warehouse, observed, days, in_these_polls)).inserted
+        inserted = _settle(warehouse, observed, days, in_these_polls)
     return LoadReport(count, inserted, skipped=valid - inserted)
 
 
-def _plan_cycle(
-    warehouse: Warehouse, observed: DataFrame, days: list[str], in_these_polls: Column, version: Version
-) -> Change:
-    """Log what was observed of the service's own flights, and settle those that are new or contested.
+def _settle(warehouse: Warehouse, observed: DataFrame, days: list[str], in_these_polls: Column) -> int:
+    """Log what was observed of the service's own flights, and store those that are new or contested.
 
     Later sightings are logged too, since a late part of a poll can still invalidate the first one. Logging
-    something twice does no harm.
+    something twice does no harm. Returns the number of new flights.
     """
     table, log = warehouse.flights, warehouse.observations.create()
-    keyed = observed.dropna(subset=FLIGHT_KEY)
-    stored = table.matching(keyed.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, days, version).select(
+    keyed, seen = observed.dropna(subset=FLIGHT_KEY), table.last_batch()
+    stored = table.matching(keyed.select(*FLIGHT_KEY).distinct(), days, seen).select(
         *FLIGHT_KEY, F.col("id").alias("stored_id"), "ingestion_time", "streamed_from"
     )
     compared = lookup(keyed, stored, FLIGHT_KEY, "left")
     is_new = F.col("stored_id").isNull()
-    ours = compared.where(is_new | F.col("streamed_from").isNotNull()).withColumn("contests", _precedes_stored())
-    logged = log.read_folders(log.append(ours).folders.values())
-
-    unsettled = logged.where(is_new | F.col("contests")).select(*FLIGHT_KEY, "stored_id").distinct()
-    contested_days = table.periods_of(logged.where("contests"))
-    # A new flight depends only on this batch's polls; a contested one on its whole log.
-    relevant = log.read({day[:MONTH] for day in days}).where(in_these_polls | table.period().isin(*contested_days))
-    firsts = _first_sightings(lookup(relevant.drop("stored_id"), unsettled, FLIGHT_KEY))
-
-    rows = with_new_ids(firsts.where(is_new), FLIGHT_KEY, version)
-    if contested_days:
-        kept = table.read(contested_days, version).join(unsettled, FLIGHT_KEY, "left_anti")
-        rows = rows.unionByName(firsts.where(~is_new)).unionByName(kept)
-    return Change(rows, replaces=contested_days)
+    ours = compared.where(is_new | F.col("streamed_from").isNotNull())
+    logged = log.append(ours.withColumn("contests", _precedes_stored()))
+
+    def first_sightings(entries: DataFrame, flights: DataFrame) -> DataFrame:
+        unsettled = flights.select(*FLIGHT_KEY, "stored_id").distinct()
+        return _first_sightings(lookup(entries.drop("stored_id"), unsettled, FLIGHT_KEY))
+
+    # A new flight depends only on this batch's polls, whose entries Parquet's statistics pick out of the log.
+    new = first_sightings(log.read(in_periods(days)).where(in_these_polls), logged.where(is_new))
+    rows, replaced = with_new_ids(new, FLIGHT_KEY, table), None
+    contested = logged.where("contests")
+    if contested_days := table.periods_of(contested):
+        rows = rows.unionByName(first_sightings(log.read(in_periods(contested_days)), contested))
+        replaced = table.matching(contested, contested_days, seen)
+    written = table.publish(rows, seen, replaced)
+    if replaced is None:
+        return written.added
+    return table.read_batches(written.batch, written.batch).join(replaced, "id", "left_anti").count()
 
 
 def _precedes_stored() -> Column:

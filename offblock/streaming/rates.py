@@ -11,19 +11,19 @@ from offblock.functions.flights import ARRIVAL
 from offblock.functions.metrics import mean_minutes, percent, rounded
 from offblock.functions.times import hour_start
 from offblock.operators.base import enrich_flights, hub_movements
+from offblock.session import cached, setting
 from offblock.sources.table import MONTH, Table
-from offblock.streaming.batches import for_each_batch, state_partitions
+from offblock.streaming.batches import for_each_batch, publish_once
 
 _HOURLY_CONGESTION = "hour_start timestamp_ntz, leg string, flights bigint, late_flights bigint, avg_delay_min double"
-_SLIDING_OTA = """
-    window_start timestamp_ntz, window_end timestamp_ntz, airline_iata string,
-    arrived bigint, on_time bigint, ota_pct double
+_WINDOW_COUNTS = """
+    window_start timestamp_ntz, window_end timestamp_ntz, airline_iata string, arrived bigint, on_time bigint
 """
 
 
 def congestion_table(spark: SparkSession, path: str) -> Table:
     """A table of the hub's movements per clock hour and leg."""
-    return Table(spark, path, _HOURLY_CONGESTION, partition_by="hour_start", period=MONTH)
+    return Table(spark, path, _HOURLY_CONGESTION, "hour_start", ["hour_start", "leg"], MONTH)
 
 
 def track_congestion(
@@ -33,7 +33,7 @@ def track_congestion(
 
     The state is two rows per hour, which a few stores can keep without a watermark.
     """
-    delay, key = F.col("delay_min"), ["hour_start", "leg"]
+    delay = F.col("delay_min")
     hours = (
         hub_movements(enrich_flights(flights, hub), hub)
         .where(delay.isNotNull())
@@ -45,16 +45,23 @@ def track_congestion(
         )
     )
 
-    def write(changed: DataFrame, _: int) -> None:
-        table.merge(changed, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
+    def write(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            replaced = table.matching(changed, table.periods_of(changed), table.last_batch())
+            publish_once(table, batch_id, changed, replaced)
 
-    with state_partitions(flights.sparkSession, 4):
+    with setting(flights.sparkSession, "spark.sql.shuffle.partitions", "4"):
         return for_each_batch(hours, table, write, every, mode="update")
 
 
 def sliding_ota_table(spark: SparkSession, path: str) -> Table:
-    """A table of on-time arrivals per airline and sliding window."""
-    return Table(spark, path, _SLIDING_OTA, partition_by="window_start", period=MONTH)
+    """A table of the arrivals that each batch added to each airline's sliding windows."""
+    return Table(spark, path, _WINDOW_COUNTS, "window_start", unit=MONTH)
+
+
+def read_sliding_ota(table: Table) -> DataFrame:
+    """Each airline's arrivals and on-time rate in each window."""
+    return _add_up(table.read()).withColumn("ota_pct", rounded(percent(F.col("on_time"), F.col("arrived"))))
 
 
 def track_sliding_ota(
@@ -62,7 +69,7 @@ def track_sliding_ota(
 ) -> StreamingQuery:
     """Keep each airline's on-time arrival rate current, over windows of ``hours`` that start every hour.
 
-    A batch is counted by hour first, and only those counts are copied into their windows and added to the
+    A batch is counted by hour first, and only those counts are copied into their windows and appended to the
     table. Sliding the window over the flights themselves would copy each of them ``hours`` times.
     """
 
@@ -77,14 +84,12 @@ def track_sliding_ota(
         windows = hourly.withColumn("window", window).withColumns(
             {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         )
-        table.merge(_add_up(windows), lambda stored, new: _add_up(stored.unionByName(new)), batch_id)
+        publish_once(table, batch_id, _add_up(windows))
 
     return for_each_batch(flights, table, write, every)
 
 
 def _add_up(windows: DataFrame) -> DataFrame:
-    return (
-        windows.groupBy("window_start", "window_end", "airline_iata")
-        .agg(F.sum("arrived").alias("arrived"), F.sum("on_time").alias("on_time"))
-        .withColumn("ota_pct", rounded(percent(F.col("on_time"), F.col("arrived"))))
+    return windows.groupBy("window_start", "window_end", "airline_iata").agg(
+        F.sum("arrived").alias("arrived"), F.sum("on_time").alias("on_time")
     )

@@ -1,109 +1,121 @@
-"""A KPI snapshot at every tick of a schedule, and alerts on the snapshots."""
+"""A KPI snapshot of the stored flights at every tick of a schedule."""
 
+import logging
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from offblock import schemas
-from offblock.config import DEFAULT_HUB, Ticks, utc_now
-from offblock.functions.metrics import ON_TIME_ARRIVAL
-from offblock.functions.times import timestamp
+from offblock.config import DEFAULT_HUB, POLL_INTERVAL, SNAPSHOT_INTERVAL, Ticks, utc_now
 from offblock.jobs.snapshots import store_snapshots
+from offblock.jobs.warehouse import Warehouse
 from offblock.operators.base import enrich_flights
-from offblock.operators.history import band_changes, latest_snapshot, readings
 from offblock.operators.timeline import span_tallies, unified_timeline
 from offblock.session import cached
-from offblock.sources.table import MONTH, Change, Table, Version
-from offblock.streaming.batches import for_each_batch
+from offblock.streaming.batches import for_each_batch, publish_once
+from offblock.streaming.ingest import ingest_records
 
-_BAND_ALERTS = """
-    airline_iata string, window_type string, calculated_at timestamp_ntz, previous_band string,
-    band string, previous_ota_pct decimal(12,2), ota_pct decimal(12,2)
-"""
+logger = logging.getLogger(__name__)
 
+# Overdue ticks, as after a restart, share one scan of the flights in groups of this many.
+_TICKS_PER_SCAN = 96
 
-def snapshot_on_schedule(
-    flights: DataFrame,
-    history: Table,
-    ticks: Ticks,
-    hub: str = DEFAULT_HUB,
-    clock: Callable[[], datetime] = utc_now,
-    wait: Callable[[float], None] = time.sleep,
-) -> None:
-    """Take a snapshot at every tick, of the streamed flights that were stored by then. Returns after the last.
 
-    Trailing windows move with the clock, and an idle stream fires no batch. So the clock leads: at each
-    tick the stream is worked off, and the snapshots that are due are written, new flights or not.
-    """
-    for tick in ticks.times:
-        next_tick = tick + ticks.step
-        # Ticks that are overdue, as after a restart, are written together with the last of them.
-        if next_tick > min(clock(), ticks.end):
-            wait(max((tick - clock()).total_seconds(), 0))
-            take_due_snapshots(flights, history, ticks, tick, hub)
+@dataclass(frozen=True)
+class Schedule:
+    """Ticks from ``start`` on, ``step`` apart, up to ``end`` or until the job is stopped."""
+
+    start: datetime
+    end: datetime | None = None
+    step: timedelta = SNAPSHOT_INTERVAL
+    clock: Callable[[], datetime] = utc_now
+    wait: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        Ticks(self.start, self.end or self.start, self.step)
 
-def take_due_snapshots(flights: DataFrame, history: Table, ticks: Ticks, now: datetime, hub: str = DEFAULT_HUB) -> None:
-    """Work off the stream, then write the ticks up to ``now`` that are missing or that its flights belong to.
 
-    Only additive tallies of each batch are kept, so a snapshot never reads flights again. Each schedule
-    has its own tallies and checkpoint.
+def keep_snapshots(
+    warehouse: Warehouse,
+    schedule: Schedule,
+    hub: str = DEFAULT_HUB,
+    load: Callable[[], object] | None = None,
+    every: timedelta = POLL_INTERVAL,
+) -> None:
+    """Snapshot the warehouse's flights at every tick, whoever writes them.
+
+    Trailing windows move with the clock, and an idle stream fires no batch. So the clock leads, and a tick gets
+    its snapshot whether or not there are new flights. ``load`` runs before each tick and ``every`` so often.
     """
-    schedule = f"{ticks.start:%Y%m%dT%H%M%S}-{ticks.end:%Y%m%dT%H%M%S}-{ticks.step.total_seconds():g}"
+    warehouse.create()
+    while True:
+        now = min(schedule.clock(), schedule.end or datetime.max)
+        if load:
+            load()
+        take_due_snapshots(warehouse, schedule, now, hub)
+        next_tick = max(_tick_at_or_after(schedule, now + timedelta(microseconds=1)), schedule.start)
+        if schedule.end and next_tick > schedule.end:
+            return
+        wake = min(next_tick, now + every) if load else next_tick
+        schedule.wait(max((wake - schedule.clock()).total_seconds(), 0))
 
-    def tally(batch: DataFrame, batch_id: int) -> DataFrame:
-        return span_tallies(enrich_flights(batch, hub), ticks, breakdowns=True).withColumn("batch", F.lit(batch_id))
 
-    tallies = Table(history.spark, f"{history.path}/tallies-{schedule}", tally(flights, 0).schema.toDDL())
-    history.create()
-    query = for_each_batch(flights, tallies, lambda batch, number: tallies.append(tally(batch, number), number), None)
-    query.awaitTermination()
+def run_warehouse(
+    records: DataFrame,
+    warehouse: Warehouse,
+    schedule: Schedule,
+    hub: str = DEFAULT_HUB,
+    every: timedelta = POLL_INTERVAL,
+) -> None:
+    """Keep loading a stream of raw records into the flight table, and snapshot that table at every tick."""
 
-    done = history.latest().notes.get(schedule, {"ticks": 0, "batch": -1})
-    spans = tallies.read()
-    first_stale = done["ticks"]
-    if first_stale:
-        unused = spans.where(F.col("batch") > done["batch"])
-        first_stale = unused.agg(F.least(F.min("first_tick"), F.lit(first_stale))).first()[0]
-    due = max(sum(tick <= now for tick in ticks.times), done["ticks"])
-    times = ticks.times[first_stale:due]
-    if times:
-        kpis = unified_timeline(spans, ticks, range(first_stale, due))
-        progress = {"ticks": due, "batch": tallies.latest().notes.get("batch_id", -1)}
-        store_snapshots(history, kpis, times, {schedule: progress})
+    def load() -> None:
+        ingest_records(records, warehouse, hub, every=None).awaitTermination()
 
+    keep_snapshots(warehouse, schedule, hub, load, every)
 
-def alert_table(spark: SparkSession, path: str) -> Table:
-    """A table of colour-band changes."""
-    return Table(spark, path, _BAND_ALERTS, partition_by="calculated_at", period=MONTH)
 
+def snapshot_flight_stream(
+    flights: DataFrame, warehouse: Warehouse, schedule: Schedule, hub: str = DEFAULT_HUB
+) -> None:
+    """Keep storing a stream of flights that are unique already, and snapshot them at every tick."""
 
-def alert_on_band_changes(kpi_metrics: DataFrame, table: Table, every: timedelta | None = None) -> StreamingQuery:
-    """Record when an airline's on-time arrival rate changes its colour band.
+    def store(batch: DataFrame, batch_id: int) -> None:
+        publish_once(warehouse.flights, batch_id, batch)
 
-    Alerts are worked out from a batch's earliest time on. Snapshots that come in order only add alerts;
-    one that comes late or is written again also corrects those after it.
-    """
-    seen = Table(table.spark, f"{table.path}/readings", schemas.KPI_METRICS, "calculated_at", MONTH).create()
+    def load() -> None:
+        for_each_batch(flights, warehouse.flights, store, every=None).awaitTermination()
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            seen.append(batch, batch_id)
-            earliest = batch.agg(F.min("calculated_at")).first()[0]
-        if earliest is None:
-            return
-        is_open = F.col("calculated_at") >= timestamp(earliest)
-        rows = seen.read()
-        alerts = band_changes(readings(latest_snapshot(rows.where(~is_open)).union(rows.where(is_open))))
+    keep_snapshots(warehouse, schedule, hub, load, every=schedule.step)
 
-        def plan(version: Version) -> Change:
-            periods = [period for period in version.folders if period >= table.period_at(earliest)]
-            return Change(table.read(periods, version).where(~is_open).unionByName(alerts), periods)
 
-        table.commit(plan)
+def take_due_snapshots(warehouse: Warehouse, schedule: Schedule, now: datetime, hub: str = DEFAULT_HUB) -> None:
+    """Write the ticks up to ``now`` that are missing, each from the flights with an ``ingestion_time`` up to it.
 
-    return for_each_batch(kpi_metrics.where(F.col("metric_name") == ON_TIME_ARRIVAL), table, write, every)
+    A flight that reaches the table after a tick that it belongs to has the snapshots from there on written again.
+    """
+    history, flights = warehouse.kpi_metrics, warehouse.flights
+    job, seen = f"snapshots-{schedule.start:%Y%m%dT%H%M%S}-{schedule.step.total_seconds():g}", flights.last_batch()
+    first = schedule.start
+    if done := history.progress(job):
+        first = datetime.fromisoformat(done["tick"]) + schedule.step
+        if seen > done["flights"]:
+            earliest = flights.read_batches(done["flights"] + 1, seen).agg(F.min("ingestion_time")).first()[0]
+            first = min(first, _tick_at_or_after(schedule, max(earliest or first, schedule.start)))
+
+    while first <= now:
+        ticks = Ticks(first, min(now, first + (_TICKS_PER_SCAN - 1) * schedule.step), schedule.step)
+        base = enrich_flights(warehouse.recent_flights(first, seen), hub)
+        with cached(unified_timeline(span_tallies(base, ticks, breakdowns=True), ticks)) as kpis:
+            rows = dict(kpis.groupBy("calculated_at").agg(F.count("metric_name")).collect())
+            store_snapshots(history, kpis, ticks.times, {job: {"tick": ticks.times[-1].isoformat(), "flights": seen}})
+        for tick in ticks.times:
+            logger.info("snapshot %s: %d rows", tick, rows.get(tick, 0))
+        first = ticks.times[-1] + schedule.step
+
+
+def _tick_at_or_after(schedule: Schedule, moment: datetime) -> datetime:
+    return moment + (schedule.start - moment) % schedule.step

@@ -9,7 +9,7 @@ from pathlib import Path
 from random import Random
 
 from offblock.plans.common import AS_OF
-from tests.building import DAY, HOUR, MINUTE, flight, metric, response, write_tables
+from tests.building import DAY, HOUR, MINUTE, assigned, flight, metric, response, write_tables
 
 SECOND, MICROSECOND = timedelta(seconds=1), timedelta(microseconds=1)
 
@@ -64,6 +64,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         feed_pages=_feed_pages(random, sighted),
         kpi_metrics=_kpi_metrics(random),
         search_requests=requests,
+        aircraft_assignments=_assignments(random, flights),
     )
 
 
@@ -194,6 +195,12 @@ def _kpi_metrics(random: Random) -> list[dict]:
     ]
 
 
+def _assignments(random: Random, flights: list[dict]) -> list[dict]:
+    marks = ["Q0-A", "Q0-A", " q0-a ", "Q0-B", "Q0-C", "\tQ0-C", " ", None]
+    notices = [assigned(row, random.choice(marks), AS_OF - random.randrange(3) * HOUR) for row in random.choices(flights, k=3000)]
+    return _with_repeats(random, [notice | {"assignment_id": number} for number, notice in enumerate(notices)])
+
+
 def _with_repeats(random: Random, rows: list[dict]) -> list[dict]:
     repeated = [*rows, *random.sample(rows, len(rows) // 10), *[rows[0]] * 20]
     random.shuffle(repeated)

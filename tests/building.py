@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offblock.operators.base import enrich_flights
 from offblock.plans.common import AS_OF
+from offblock.schemas import FLIGHT_KEY
 from offblock.sources.inputs import INPUT_SCHEMAS
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
@@ -61,6 +62,13 @@ SCHEMAS = {
         "calculated_at": _TIME,
     },
     "search_requests": {"request_id": _ID, "window_type": _TEXT, "airline_choice": _TEXT, "search_text": _TEXT},
+    "aircraft_assignments": {
+        "assignment_id": _ID,
+        "flight_iata": _TEXT,
+        "scheduled_departure": _TIME,
+        "registration": _TEXT,
+        "assigned_at": _TIME,
+    },
 }
 
 
@@ -145,6 +153,24 @@ def metric(
     }
 
 
+def assigned(row: dict, registration: str | None, at: datetime = NOON) -> dict:
+    """A notice that names a flight's aircraft."""
+    return {name: row[name] for name in FLIGHT_KEY} | {"registration": registration, "assigned_at": at}
+
+
+def write_feed(
+    folder: Path, departures: Sequence[str], arrivals: Sequence[str] = (), hub: str = "BLR", date: str = "", key: str = ""
+) -> str:
+    """Write the pages that list these flight codes as files named like their requests, and give the feed's URL."""
+    for parameter, codes in {"dep_iata": departures, "arr_iata": arrivals}.items():
+        for offset in range(0, len(codes) + 1, 100):
+            query = {"access_key": key, parameter: hub, "flight_date": date, "limit": "100", "offset": str(offset)}
+            records = [record(code, status="active", origin=hub, left="2024-01-30T12:05Z") for code in codes[offset:][:100]]
+            name = "&".join(f"{name}={value}" for name, value in query.items() if value)
+            (folder / f"feed?{name}").write_text(json.dumps({"data": records}))
+    return f"file://{folder}/feed"
+
+
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     """Rows as the named input table. Those without an id are numbered from 1."""
     schema = pa.schema(SCHEMAS[name])

@@ -79,6 +79,16 @@ def test_crowded_flights_are_not_paired_up(spark):
     assert tuples(sizes) == [(1, 22), (30_000, 30_000)]
 
 
+def test_three_flights_of_the_same_codes_under_different_least_codes_are_not_paired_up(spark):
+    seats = spark.range(90_003).selectExpr("id", "id % 3 AS day", "id div 3 AS number")
+    flights = seats.withColumns(
+        {name: F.lit(value) for name, value in flight("").items() if isinstance(value, str)}
+        | dict.fromkeys(TIME_COLUMNS, timestamp(NOON) - F.lit(DAY) * F.col("day"))
+        | {"flight_iata": F.expr("if(number = 0, concat('AA', id), concat('AB', number))")}
+    )
+    assert tuples(codeshare_families(flights).groupBy("family_size").count()) == [(1, 3), (30_000, 30_000)]
+
+
 def test_approximate_quantiles_are_within_their_rank_error(spark, data_dir):
     delays = defaultdict(list)
     for route, delay in tuples(derived(data_dir, "route, arrival_delay_min", "at_hub AND arrival_delay_min NOTNULL")):

@@ -6,8 +6,9 @@ import pytest
 
 from offblock.cli import build_parser, main
 from offblock.config import POLL_INTERVAL
+from offblock.jobs.warehouse import Warehouse
 from offblock.plans.common import AS_OF
-from tests.building import flight, metric, polled, record, response, write_tables
+from tests.building import flight, metric, polled, record, response, write_feed, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,7 @@ def run(folder, capsys):
 
 def test_the_scheduled_run_prints_its_counts(run, folder):
     printed = run("etl", "--pages", f"{folder}/feed_pages.parquet")
-    assert "LoadReport(extracted=1, inserted=1, skipped=0)" in printed
+    assert "LoadReport(extracted=1, inserted=1, skipped=0, failed_polls=0, truncated_polls=0)" in printed
     assert "SnapshotReport(inserted=24, unnamed=0)" in printed
 
 
@@ -86,6 +87,17 @@ def test_a_table_of_the_wrong_kind_is_refused(run, folder):
         run("etl", "--pages", f"{folder}/flights.parquet")
 
 
+def test_the_feed_the_flights_and_the_snapshots_are_connected(spark, tmp_path):
+    where, copy = f"--warehouse {tmp_path}/w", Warehouse(spark, f"{tmp_path}/copy")
+    main(f"etl {where} --url {write_feed(tmp_path, ['AB1'])} --as-of 2024-01-31T05:00".split())
+    main(f"poll --once {where} --url {write_feed(tmp_path, [f'CD{number}' for number in range(700)])}".split())
+    main(f"keep-snapshots {where} --start 2024-01-31T05:45 --end 2024-01-31T06:00".split())
+    main(f"compact {where} --output {copy.path}".split())
+    snapshots = copy.kpi_metrics.read().selectExpr("string(calculated_at)", "airline_iata").distinct().collect()
+    assert sorted(f"{time[11:16]} {airline}" for time, airline in snapshots) == ["05:00 AB", "05:45 AB", "05:45 CD", "06:00 AB", "06:00 CD"]
+    assert copy.read_flights().count() == 701
+
+
 def test_polling_defaults():
     arguments = build_parser().parse_args(["poll", "--warehouse", "w", "--url", "https://feed.example/flights"])
-    assert (arguments.every, arguments.max_pages, arguments.max_attempts) == (POLL_INTERVAL, 5, 5)
+    assert (arguments.every, arguments.max_pages, arguments.max_attempts) == (POLL_INTERVAL, None, 5)

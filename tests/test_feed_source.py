@@ -1,106 +1,125 @@
-"""The feed connector. Files named like the requests stand in for the remote feed; the key is made up."""
+"""The feed reader. Files named like the requests stand in for the remote feed; the key is made up."""
 
 import json
 import time
 import urllib.error
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 
-from offblock.config import Paging
+from offblock.config import Paging, utc_now
+from offblock.jobs.etl import run_live_etl
 from offblock.jobs.load import LoadReport
 from offblock.jobs.warehouse import Warehouse
-from offblock.sources import feed
+from offblock.plans import feed as plans
+from offblock.plans.common import AS_OF
+from offblock.sources.feed import Answer, Line, LiveFeed, Polling, RecordedFeed, http_get, page_through, read_feed
+from offblock.sources.inputs import stream_input
 from offblock.streaming.ingest import ingest_polls
-from tests.building import frame, record, response
+from tests.building import frame, record, response, write_feed, write_tables
 from tests.comparing import tuples
 
+HASTY = Polling(backoff_seconds=0, page_pause_seconds=0)
+
 
 def page(*codes):
-    return 200, json.dumps({"data": [record(code) for code in codes]})
+    return Answer(200, json.dumps({"data": [record(code) for code in codes]}))
 
 
-def requests_made(answers, lane=0, **options):
+def requests_made(answers, lane=0, lanes=1, **paging):
     waits = []
-    options = feed.FeedOptions(page_size=2, **options)
-    made = feed.page_through(lambda offset: iter(answers.get(offset, [])), options, lane, waits.append)
-    return [(offset, attempt) for offset, attempt, *_ in made], [seconds for seconds in waits if seconds]
+    line = Line(lambda request: answers[request.page_offset][request.attempt - 1], waits.append)
+    made = page_through(line, Polling(paging=Paging(**{"page_size": 2, "directions": (0,)} | paging)), lane, lanes)
+    return [request[1:] for request, _ in made], [seconds for seconds in waits if seconds]
 
 
 def test_retries_wait_longer_each_time_and_a_short_page_ends_the_list():
-    faults = [(429, None), (200, "<html>"), (200, '{"error": {"code": "busy"}}')]
+    faults = [Answer(429), Answer(200, '{"data": [NaN]}'), Answer(200, '{"error": {"code": "busy"}}')]
     made, waits = requests_made({0: [*faults, page("A", "B")], 2: [page("C")], 4: [page("never asked")]})
     assert made == [(0, 1), (0, 2), (0, 3), (0, 4), (2, 1)]
     assert waits == [2, 4, 6, 1]
 
 
-def test_a_list_is_given_up_after_five_attempts():
-    made, waits = requests_made({0: [(503, None)] * 5 + [page("too late")]})
+def test_a_poll_is_given_up_after_five_attempts():
+    made, waits = requests_made({0: [Answer(503)] * 5 + [page("too late")]}, directions=(0, 1))
     assert made == [(0, attempt) for attempt in range(1, 6)]
     assert waits == [2, 4, 6, 8]
 
 
-def test_the_page_limit_holds_across_lanes():
-    full = {offset: [page("A", "B")] for offset in range(0, 40, 2)}
-    assert requests_made(full)[0] == [(offset, 1) for offset in (0, 2, 4, 6, 8)]
-    assert requests_made(full, lane=1, lanes=3)[0] == [(2, 1), (8, 1)]
+def test_there_is_no_page_limit_unless_one_is_given_and_then_it_holds_across_lanes():
+    pages = {offset: [page("A", "B")] for offset in range(0, 40, 2)} | {40: [page()]}
+    assert len(requests_made(pages)[0]) == 21
+    assert requests_made(pages, lane=1, lanes=3, max_pages=5)[0] == [(2, 1), (8, 1)]
 
 
 @pytest.mark.parametrize(
-    ("fault", "answer"),
-    [(urllib.error.HTTPError("", 429, "", None, None), (429, None)), (TimeoutError(), feed.NO_ANSWER)],
+    ("fault", "answer"), [(urllib.error.HTTPError("", 429, "", None, None), Answer(429)), (TimeoutError(), Answer())]
 )
 def test_network_faults_are_answers(monkeypatch, fault, answer):
     def fail(*_, **__):
         raise fault
 
     monkeypatch.setattr("urllib.request.urlopen", fail)
-    assert feed.http_get("https://feed.example/flights", 1) == answer
+    assert http_get("https://feed.example/flights", 1) == answer
 
 
-@pytest.mark.parametrize("options", [{}, {"url": "a", "archive": "b"}, {"url": "a", "page_sise": "5"}])
-def test_bad_options_are_refused(options):
-    with pytest.raises(ValueError, match="feed"):
-        feed.FeedOptions.parse(options)
+def test_the_live_feed_is_asked_for_each_hub_date_and_direction(spark, tmp_path):
+    write_feed(tmp_path, ["TODAY"], hub="DEL")
+    write_feed(tmp_path, ["OUT"], ["IN"], hub="DEL", date="2024-01-30", key="made-up")
+    url = write_feed(tmp_path, ["HOME"], ["BACK"], date="2024-01-30", key="made-up")
+    polling = replace(HASTY, hubs=("DEL", "XXX"), dates=("2024-01-30",), paging=Paging(max_attempts=2, directions=(1,)))
+    responses = read_feed(LiveFeed(spark, url, "made-up"), polling).collect()
+    assert [json.loads(row.body)["data"][0]["flight"]["iata"] for row in responses if row.body] == ["IN"]
+    assert len({row.response_id for row in responses}) == 3
+    assert len({row.poll_id for row in responses}) == 2
 
 
-@pytest.fixture
-def options(spark, tmp_path):
-    answers = {("dep_iata", 0): page("A1", "A2"), ("dep_iata", 2): page("A3"), ("arr_iata", 0): page("A1")}
-    for (direction, offset), (_, body) in answers.items():
-        query = f"access_key=made-up&{direction}=BLR&flight_date=2024-01-30&limit=2&offset={offset}"
-        (tmp_path / f"flights?{query}").write_text(body)
-    feed.register_feed(spark)
-    waits = {"backoff_seconds": 0, "page_pause_seconds": 0}
-    return {"url": f"file://{tmp_path}/flights", "access_key": "made-up", "dates": "2024-01-30", "page_size": 2} | waits
+@pytest.mark.parametrize(("max_pages", "lanes", "stored", "truncated"), [(None, 1, 700, 0), (None, 3, 700, 0), (5, 1, 500, 1)])
+def test_a_long_list_is_loaded_whole_or_reported_as_truncated(spark, tmp_path, max_pages, lanes, stored, truncated):
+    feed = LiveFeed(spark, write_feed(tmp_path, [f"AB{number}" for number in range(700)]), lanes=lanes)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    report = run_live_etl(warehouse, feed, AS_OF, replace(HASTY, paging=Paging(max_pages=max_pages)))
+    assert report.load == LoadReport(stored, stored, 0, truncated_polls=truncated)
+    assert warehouse.read_flights().count() == stored
+    assert tuples(warehouse.poll_log.read().select("succeeded", "truncated", "inserted")) == [(True, truncated, stored)]
 
 
-def test_a_batch_read_polls_each_hub_on_its_own(spark, options):
-    responses = spark.read.format(feed.FEED_FORMAT).load(**options, hubs="BLR, XXX", max_attempts=2).collect()
-    answered = [row for row in responses if row.http_status == 200]
-    assert sorted((row.direction, row.page_offset) for row in answered) == [(0, 0), (0, 2), (1, 0)]
-    assert len({row.response_id for row in responses}) == 3 + 2 * 2
-    assert len({row.poll_id for row in responses}) == 2
-    assert len({row.poll_id for row in answered}) == 1
-
-
-def test_a_replay_answers_each_attempt_as_it_was_recorded(spark, tmp_path):
-    recorded = [
-        response("<html>", attempt=2),
-        response([], attempt=2),
-        response([], direction=1, attempt=6),
-    ]
-    feed.write_archive(frame(spark, "feed_pages", recorded), f"{tmp_path}/archive")
-    feed.register_feed(spark)
-    replayed = spark.read.format(feed.FEED_FORMAT).load(archive=f"{tmp_path}/archive")
-    expected = [(0, 1, None), (0, 2, '{"data": []}'), *[(1, attempt, None) for attempt in range(1, 6)]]
+def test_a_recording_answers_each_attempt_with_its_first_row(spark):
+    recorded = [response("<html>", attempt=2), response([], attempt=2), response([], attempt=3), response([], 1, 1, attempt=6)]
+    replayed = read_feed(RecordedFeed(frame(spark, "feed_pages", recorded)))
+    expected = [(0, 1, None), (0, 2, "<html>"), (0, 3, '{"data": []}'), *[(1, attempt, None) for attempt in range(1, 6)]]
     assert tuples(replayed.select("direction", "attempt", "body")) == expected
 
 
-def test_polling_loads_each_flight_once(spark, options, tmp_path):
-    warehouse, reports = Warehouse(spark, str(tmp_path / "warehouse")), {}
-    pages = spark.readStream.format(feed.FEED_FORMAT).load(**options)
-    query = ingest_polls(pages, warehouse, "BLR", Paging(page_size=2), timedelta(seconds=1), reports.__setitem__)
+def test_a_long_recorded_poll_is_shared_by_lanes(spark):
+    recorded = [response([record()] * (offset < 9), offset=offset) for offset in range(10)] + [response([], direction=1)]
+    feed = RecordedFeed(frame(spark, "feed_pages", recorded), page_size=1, responses_per_lane=4)
+    polling = Polling(paging=Paging(page_size=1))
+    assert feed.lanes_of(polling).select("lane").distinct().count() == 3
+    assert tuples(read_feed(feed, polling).dropna().drop("response_id")) == tuples(feed.pages.drop("response_id"))
+
+
+def test_a_recording_honours_the_direction_and_refuses_other_hubs_and_dates(spark, tmp_path):
+    folder = write_tables(tmp_path, feed_pages=[response([record("OUT")]), response([record("IN")], direction=1)])
+    arrivals = plans.live_feed_read(spark, folder, Polling(paging=Paging(directions=(1,))))
+    assert tuples(arrivals.select("flight_iata")) == [("IN",)]
+    for polling in (Polling(hubs=("XXX",)), Polling(dates=("1999-01-01",)), Polling(paging=Paging(page_size=5))):
+        with pytest.raises(ValueError, match="was recorded for"):
+            plans.live_feed_read(spark, folder, polling)
+
+
+def test_a_recording_can_be_streamed(spark, tmp_path):
+    folder = write_tables(tmp_path, feed_pages=[response([record("OUT")]), response([record("IN")], direction=1)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    ingest_polls(RecordedFeed(stream_input(spark, folder, "feed_pages")), warehouse, every=None).awaitTermination()
+    assert tuples(warehouse.read_flights().select("flight_iata")) == [("IN",), ("OUT",)]
+
+
+def test_polling_loads_each_flight_once(spark, tmp_path):
+    warehouse, reports, began = Warehouse(spark, str(tmp_path / "warehouse")), {}, utc_now()
+    feed = LiveFeed(spark, write_feed(tmp_path, ["A1", "A2", "A3"], ["A1"]), streaming=True)
+    query = ingest_polls(feed, warehouse, HASTY, timedelta(seconds=1), reports.__setitem__)
     deadline = time.monotonic() + 180
     try:
         while len(reports) < 2 and time.monotonic() < deadline:
@@ -108,4 +127,5 @@ def test_polling_loads_each_flight_once(spark, options, tmp_path):
     finally:
         query.stop()
     assert (reports[0], reports[1]) == (LoadReport(3, 3, 0), LoadReport(3, 0, 3))
-    assert tuples(warehouse.read_flights().select("flight_iata")) == [("A1",), ("A2",), ("A3",)]
+    stored = tuples(warehouse.read_flights().select("flight_iata", "ingestion_time"))
+    assert [code for code, moment in stored if began <= moment <= utc_now()] == ["A1", "A2", "A3"]

@@ -1,6 +1,8 @@
 """The batch jobs: their results, their counts, and what happens when they run again."""
 
+from collections import defaultdict
 from datetime import timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,9 +12,11 @@ from pyspark.sql import functions as F
 from offblock.config import Ticks
 from offblock.jobs import etl, exports, extract, load, snapshots, summaries, views
 from offblock.jobs.warehouse import ConstraintError, Warehouse, init_warehouse
+from offblock.plans import feed
 from offblock.plans import warehouse as plans
 from offblock.plans.common import AS_OF, scratch_warehouse
 from offblock.plans.statements import statement
+from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
 from offblock.sources.inputs import read_input
 from tests.building import DAY, MINUTE, NOON, flight, frame, metric, polled, record, response
 from tests.comparing import assert_flight_table, assert_same_rows, duck, stated, stated_snapshots, tuples
@@ -105,9 +109,9 @@ def test_an_upsert_counts_its_changes_and_then_has_none(spark, warehouse):
     second = [polled(record("AB1", status="landed"), 3, poll=2), polled(record("AB3"), 4, poll=2)]
     later = frame(spark, "feed_records", first + second)
     assert load.upsert_latest_state(warehouse, later) == load.UpsertReport(inserted=1, updated=1)
-    version = warehouse.flights.latest()
+    batch = warehouse.flights.last_batch()
     assert load.upsert_latest_state(warehouse, later) == load.UpsertReport(inserted=0, updated=0)
-    assert warehouse.flights.latest() == version
+    assert warehouse.flights.last_batch() == batch
 
 
 def test_the_import_keeps_all_values_and_happens_once(spark, warehouse, awkward_dir):
@@ -155,10 +159,49 @@ def test_the_scheduled_run_counts_the_flights_it_loaded(spark, sample_dir):
     assert_same_rows(plans.scheduled_etl_run(spark, sample_dir), stated_snapshots(sample_dir, [AS_OF], loaded))
 
 
+def test_the_live_run_logs_each_poll(spark, data_dir):
+    first_answers = "QUALIFY row_number() OVER (PARTITION BY poll_id, direction, page_offset, attempt ORDER BY response_id) = 1"
+    received = duck(data_dir, f"FROM feed_pages {first_answers}")
+    extracted = duck(data_dir, EXTRACTED_AS_RECORDS, feed_pages=received)
+    added = duck(data_dir, statement("flights_from_records").replace("(record_id, poll_id, polled_at)", "(record_id, polled_at)"), feed_records=extracted)
+    snapshot = stated_snapshots(data_dir, [AS_OF], duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=added))
+    log = f"""
+        SELECT
+            poll_id, sum(tries)::BIGINT, sum(tries * (tries - 1))::BIGINT, bool_and(size IS NOT NULL),
+            (SELECT count(*) FROM extracted WHERE poll_id = asked.poll_id),
+            (SELECT count(*) FROM added WHERE poll_id = asked.poll_id),
+            {len(snapshot)}
+        FROM (
+            SELECT walk.poll_id, size, coalesce(attempt, 5) AS tries
+            FROM ({statement("page_walk")}) AS walk LEFT JOIN feed_pages USING (response_id)
+        ) AS asked
+        GROUP BY poll_id
+    """
+    expected = duck(data_dir, log, feed_pages=received, extracted=extracted, added=added)
+    assert_same_rows(plans.live_etl_run(spark, data_dir), expected)
+
+
+def test_reconciliation_goes_by_each_flights_newest_sighting(spark, data_dir):
+    key = itemgetter(*FLIGHT_KEY)
+    stored = {key(row): row for row in duck(data_dir, "FROM flights").to_pylist()}
+    feeds = {"pages": {"feed_records": duck(data_dir, EXTRACTED_AS_RECORDS)}, "records": {}}
+    sighted, expected = defaultdict(list), []
+    for name, tables in feeds.items():
+        for row in stated(data_dir, "normalize_flights", **tables).to_pylist():
+            sighted[key(row)].append(row | {"feed": name})
+    for name, rows in sighted.items():
+        newest, kept = max(rows, key=itemgetter("polled_at", "feed", "record_id")), stored.get(name, {})
+        differing = [column for column in FEED_COLUMNS if kept and kept[column] != newest[column]]
+        seen_in = "both" if len({row["feed"] for row in rows}) == 2 else newest["feed"]
+        verdict = "differs" if differing else "equal" if kept else "missing"
+        expected.append((*name, seen_in, newest["polled_at"], kept.get("id"), verdict, differing))
+    assert_same_rows(feed.feed_reconciliation(spark, data_dir), expected)
+
+
 def test_a_failed_stage_stops_the_run_and_a_retry_finishes_it(spark, warehouse, monkeypatch):
     pages = frame(spark, "feed_pages", [response([record(left="2024-01-30T12:05Z")]), response([], direction=1)])
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(etl, "publish_views", lambda *_: 1 / 0)
+        broken.setattr(Warehouse, "publish_views", lambda *_: 1 / 0)
         etl.run_etl(warehouse, pages, AS_OF)
     assert warehouse.kpi_metrics.read().isEmpty()
     report = etl.run_etl(warehouse, pages, AS_OF)
@@ -203,25 +246,26 @@ def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path):
 
 
 def test_repeated_refreshes_count_nothing_twice(spark, awkward_dir, tmp_path):
-    table, flights = summaries.rollup_table(spark, str(tmp_path)), read_input(spark, awkward_dir, "flights")
+    table, flights = summaries.rollup_table(spark, str(tmp_path)), scratch_warehouse(spark, awkward_dir).flights
     for stored_before in (AS_OF - 2 * DAY, AS_OF - 3 * DAY, None, None, AS_OF + timedelta(days=9)):
         summaries.refresh_rollup(flights, table, stored_before)
     assert_same_rows(table.read(), stated(awkward_dir, "daily_rollup_refresh"))
 
 
-def test_a_refresh_writes_only_its_months_unless_flights_appear_behind_it(spark, tmp_path):
-    table = summaries.rollup_table(spark, str(tmp_path))
-    flights = [flight("AB1", NOON - 60 * DAY), flight("AB2"), flight("AB3", ingestion_time=NOON - DAY)]
-    written = [summaries.refresh_rollup(frame(spark, "flights", flights[:known]), table) for known in (1, 2, 3)]
-    assert written == [2, 2, 4]
-    assert tuples(table.read().where("leg = 'dep'").select("flights")) == [(1,), (2,)]
+def test_a_late_poll_or_an_upsert_has_only_its_days_worked_out_again(spark, warehouse, tmp_path):
+    table = summaries.rollup_table(spark, str(tmp_path / "rollup"))
 
+    def refreshed_after(job, poll, *raws):
+        job(warehouse, frame(spark, "feed_records", [polled(raw, number, poll) for number, raw in enumerate(raws)]))
+        return summaries.refresh_rollup(warehouse.flights, table)
 
-def test_a_refresh_notices_a_flight_that_was_stored_anew(spark, tmp_path):
-    table = summaries.rollup_table(spark, str(tmp_path))
-    for stored in (flight("AB1", status="scheduled"), flight("AB1", ingestion_time=AS_OF)):
-        summaries.refresh_rollup(frame(spark, "flights", [stored]), table)
-    assert tuples(table.read().select("leg", "flights", "eligible")) == [("arr", 1, 1), ("dep", 1, 1)]
+    days = [record(scheduled=f"2024-01-{day}T12:00Z") for day in (10, 20, 30)]
+    assert refreshed_after(load.load_records, 5, *days[:2]) == 2
+    assert refreshed_after(load.load_records, 9, days[2]) == 1
+    assert refreshed_after(load.load_records, 1, record("AB2", "2024-01-10T12:00Z")) == 1
+    assert refreshed_after(load.upsert_latest_state, 7, record("AB1", "2024-01-20T12:00Z", "active", left="2024-01-21")) == 1
+    assert refreshed_after(load.load_records, 9, *days) == 0
+    assert tuples(table.read().select(F.day("day"), "flights", "eligible")) == [(10, 2, 0), (21, 1, 1), (30, 1, 0)]
 
 
 def test_compacting_again_replaces_the_table(spark, tmp_path):

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from offblock.jobs.views import KPI_VIEW
+from offblock.jobs.warehouse import Warehouse
+from offblock.operators import screens
 from offblock.plans import catalog
+from offblock.plans.common import AS_OF, read_base
+from tests.building import DAY, NOON, flight, frame
 
 # Queries that read their large table once, and the number of shuffles that each may take.
 SINGLE_SCANS = {
@@ -21,10 +26,17 @@ SINGLE_SCANS = {
     "route_performance": 2,
     "peak_hours": 2,
     "late_streaks": 2,
-    "retimed_flights": 2,
     "airline_scorecard": 3,
 }
-JOINING = ["flights_with_known_kpi", "hub_load_vs_delay", "missed_connections", "rank_movements", "search_flights"]
+JOINING = [
+    "delay_propagation",
+    "flights_with_known_kpi",
+    "hub_load_vs_delay",
+    "missed_connections",
+    "rank_movements",
+    "retimed_flights",
+    "search_flights",
+]
 
 
 @pytest.fixture
@@ -58,3 +70,27 @@ def test_the_hub_the_window_and_the_columns_reach_the_scan(plan_of):
     assert "Or(EqualTo(dep_iata,BLR),EqualTo(arr_iata,BLR))" in plan
     assert "GreaterThanOrEqual(actual_arrival,2024-01-01T06:00)" in plan
     assert "airline_name" not in plan
+
+
+@pytest.mark.parametrize("name", ["missed_connections", "retimed_flights"])
+def test_no_window_runs_over_the_rows_of_a_whole_group(plan_of, name):
+    """A window either stays within a block, or runs over one summary row for each."""
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(name))
+    assert [window for window in windows if "moment" in window or "age" in window]
+    assert all("_block" in window for window in windows if "moment" in window or "age" in window)
+
+
+def test_a_dashboard_page_scans_only_its_own_window(spark, sample_dir, capsys):
+    screens.overview_page(read_base(spark, sample_dir, "BLR"), screens.Selection(AS_OF, "24h"))["Overview"].explain("formatted")
+    assert "GreaterThanOrEqual(actual_arrival,2024-01-30T06:00)" in capsys.readouterr().out
+
+
+def test_warehouse_kpis_prune_partitions_without_losing_a_long_delayed_flight(spark, tmp_path, capsys):
+    warehouse, long_ago = Warehouse(spark, str(tmp_path)).create(), NOON - 90 * DAY
+    flights = [flight("AA1", long_ago), flight("BB1", long_ago, arr_delay=90 * 24 * 60), flight("CC1")]
+    warehouse.flights.append(frame(spark, "flights", flights))
+    warehouse.publish_views(AS_OF)
+    spark.table(KPI_VIEW).explain("formatted")
+    assert re.search(r"PartitionFilters: .*last_day#\d+ >= 2024-01-01", capsys.readouterr().out)
+    assert {row.airline_iata for row in spark.table(KPI_VIEW).collect()} == {"BB", "CC"}
+    assert warehouse.recent_flights(AS_OF).count() == 2

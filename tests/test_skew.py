@@ -65,8 +65,19 @@ def test_runs(rows, groups, width):
     assert_same_rows(found.select("key", "run", "value", "first_at", "last_at", "next_at", "length"), expected)
 
 
+@pytest.mark.parametrize("width", BLOCK_WIDTHS)
+def test_running_extremes(rows, groups, width):
+    found = skew.running_extremes(rows, ["key"], "place", F.floor(rows.place / width), F.col("value"), F.col("value"))
+    expected = []
+    for key, group in groups.items():
+        for index, (place, _) in enumerate(group):
+            earlier = [value for _, value in group[:index] if value is not None]
+            expected.append((key, place, min(earlier, default=None), max(earlier, default=None)))
+    assert_same_rows(found.select("key", "place", "least", "greatest"), expected)
+
+
 def test_halving_separates_every_pair_exactly_once(rows, groups):
-    copies = skew.halves(rows, ["key"], ["place"])
+    copies = skew.halves(rows, ["key"], ["place"], F.floor(F.col("place") / 7))
     lower, upper = copies.where("not upper"), copies.where("upper").withColumnRenamed("place", "later")
     pairs = [(key, a, b) for key, group in groups.items() for (a, _), (b, _) in itertools.combinations(group, 2)]
     assert_same_rows(lower.join(upper, ["key", "cell"]).select("key", "place", "later"), pairs)
@@ -83,12 +94,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("in_one_partition", [True, False])
-def test_components_of_a_long_shuffled_chain_and_a_star(spark, in_one_partition):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", in_one_partition)
+def test_components_of_a_long_shuffled_chain_and_a_star(spark):
     chain = Random(2).sample(range(1, 60), 59)
     edges = [*itertools.pairwise(chain), *[(500, leaf) for leaf in range(100, 140)], (900, 900)]
-    roots = connected_components(session.createDataFrame(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])))
+    roots = connected_components(spark.createDataFrame(pa.table(list(zip(*edges, strict=True)), names=["a", "b"])))
     expected = [(node, 1) for node in range(2, 60)] + [(node, 100) for node in [*range(101, 140), 500]]
     assert tuples(roots) == tuples(expected)

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame
 
 from offblock.config import Ticks
 from offblock.jobs.load import LoadReport, load_records
-from offblock.jobs.warehouse import Warehouse, history_table
+from offblock.jobs.warehouse import Warehouse
 from offblock.plans import streams as plans
 from offblock.plans.common import AS_OF, scratch_warehouse
 from offblock.sources.inputs import input_path, stream_input
 from offblock.sources.table import Table
-from offblock.streaming import flights, ingest, rates, snapshots
+from offblock.streaming import alerts, flights, ingest, rates, snapshots
 from tests.building import HOUR, MINUTE, arrow_table, flight, frame, polled, record
-from tests.comparing import assert_flight_table, assert_same_rows, stated, stated_snapshots, tuples
+from tests.comparing import assert_flight_table, assert_same_rows, duck, stated, stated_snapshots, tuples
+
+LAST_HOUR = Ticks(AS_OF - HOUR, AS_OF).times
 
 
 class Landing:
@@ -68,8 +71,8 @@ def run_in_pieces(landing: Landing, data_dir: str, output: str, run: Callable[[D
             Table.read,
         ),
         ("stream_hourly_congestion", "flights", rates.congestion_table, rates.track_congestion, Table.read),
-        ("stream_sliding_ota", "flights", rates.sliding_ota_table, rates.track_sliding_ota, Table.read),
-        ("stream_band_alerts", "kpi_metrics", snapshots.alert_table, snapshots.alert_on_band_changes, Table.read),
+        ("stream_sliding_ota", "flights", rates.sliding_ota_table, rates.track_sliding_ota, rates.read_sliding_ota),
+        ("stream_band_alerts", "kpi_metrics", alerts.alert_table, alerts.alert_on_band_changes, Table.read),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
 )
@@ -127,31 +130,50 @@ def test_a_failed_cycle_is_repeated_and_reported(spark, tmp_path, monkeypatch):
 
 
 def test_snapshots_of_the_sample(spark, sample_dir):
-    expected = stated_snapshots(sample_dir, Ticks(AS_OF - HOUR, AS_OF).times)
+    expected = stated_snapshots(sample_dir, LAST_HOUR)
     assert_same_rows(plans.stream_snapshots(spark, sample_dir), expected)
 
 
 def test_snapshots_in_pieces(spark, awkward_dir, tmp_path):
-    history, ticks = history_table(spark, str(tmp_path / "history")), Ticks(AS_OF - HOUR, AS_OF)
+    warehouse, schedule = Warehouse(spark, str(tmp_path / "warehouse")), snapshots.Schedule(AS_OF - HOUR, AS_OF)
     landing = Landing(spark, tmp_path, "flights")
-    run_in_pieces(landing, awkward_dir, history.path, lambda rows: snapshots.snapshot_on_schedule(rows, history, ticks))
-    assert_same_rows(history.read().drop("id"), stated_snapshots(awkward_dir, ticks.times))
+    run_in_pieces(landing, awkward_dir, warehouse.path, lambda rows: snapshots.snapshot_flight_stream(rows, warehouse, schedule))
+    assert_same_rows(warehouse.kpi_metrics.read().drop("id"), stated_snapshots(awkward_dir, LAST_HOUR))
 
 
-def test_the_schedule_waits_for_each_tick_and_leaves_earlier_snapshots_alone(spark, tmp_path):
-    history, ticks = history_table(spark, str(tmp_path / "history")), Ticks(AS_OF, AS_OF + 30 * MINUTE)
-    landing = Landing(spark, tmp_path, "flights")
-    landing.land(arrow_table("flights", [flight("AA1")]))
-    now, earlier_rows = AS_OF - MINUTE, set()
+def snapshots_while_streaming(data_dir):
+    loaded = duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=stated(data_dir, "flights_from_stream"))
+    known = (duck(data_dir, f"FROM loaded WHERE ingestion_time <= '{tick}'", loaded=loaded) for tick in LAST_HOUR)
+    return pa.concat_tables(stated_snapshots(data_dir, [tick], rows) for tick, rows in zip(LAST_HOUR, known, strict=True))
+
+
+def test_the_continuous_warehouse_on_the_sample(spark, sample_dir):
+    assert_same_rows(plans.continuous_warehouse(spark, sample_dir), snapshots_while_streaming(sample_dir))
+
+
+def test_the_continuous_warehouse_in_pieces(spark, awkward_dir, tmp_path):
+    warehouse, schedule = scratch_warehouse(spark, awkward_dir), snapshots.Schedule(AS_OF - HOUR, AS_OF)
+    landing, output = Landing(spark, tmp_path, "feed_records"), warehouse.path.removeprefix("file:")
+    run_in_pieces(landing, awkward_dir, output, lambda rows: snapshots.run_warehouse(rows, warehouse, schedule))
+    assert_same_rows(warehouse.kpi_metrics.read().drop("id"), snapshots_while_streaming(awkward_dir))
+
+
+def test_the_schedule_runs_until_stopped_and_leaves_earlier_snapshots_alone(spark, tmp_path):
+    warehouse, ticks = Warehouse(spark, str(tmp_path)).create(), Ticks(AS_OF, AS_OF + 30 * MINUTE)
+    warehouse.flights.append(frame(spark, "flights", [flight("AA1")]))
+    now, earlier_rows, history = AS_OF - MINUTE, set(), warehouse.kpi_metrics
 
     def wait(seconds):
         nonlocal now
         now += seconds / 60 * MINUTE
+        if now > ticks.end:
+            raise InterruptedError
         if now == ticks.end:
             earlier_rows.update(tuples(history.read()))
-            landing.land(arrow_table("flights", [flight("BB1", ingestion_time=now - MINUTE)]))
+            warehouse.flights.append(frame(spark, "flights", [flight("BB1", ingestion_time=now - MINUTE)]))
 
-    snapshots.snapshot_on_schedule(landing.stream(), history, ticks, clock=lambda: now, wait=wait)
+    with pytest.raises(InterruptedError):
+        snapshots.keep_snapshots(warehouse, snapshots.Schedule(AS_OF, clock=lambda: now, wait=wait))
     airlines = tuples(history.read().select("calculated_at", "airline_iata").distinct())
     assert airlines == [*[(tick, "AA") for tick in ticks.times], (ticks.end, "BB")]
     assert set() < earlier_rows < set(tuples(history.read()))

@@ -1,21 +1,26 @@
-"""Stored tables: atomic writes, conflicting writers and pruning."""
+"""Stored tables: atomic writes, overlapping writers and pruning."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offblock.sources.table import Change, Table, with_new_ids
+from offblock.sources.files import Files
+from offblock.sources.ids import with_new_ids
+from offblock.sources.table import Editions, Table, Written
+from offblock.streaming.batches import publish_once
 from tests.comparing import tuples
 
 SCHEMA = "id bigint, day date, name string"
 
 
-def rows(spark, *ids, day=1):
-    columns = [F.lit(date(2024, 1, day)).alias("day"), F.lit(None).cast("string").alias("name")]
-    return spark.range(1).select(F.explode(F.lit(list(ids))).alias("id"), *columns)
+def rows(spark, *ids, day=1, name=None):
+    columns = [F.lit(date(2024, 1, day)).alias("day"), F.lit(name).cast("string").alias("name")]
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(ids))).alias("id"), *columns)
 
 
 def ids(frame):
@@ -24,7 +29,7 @@ def ids(frame):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by="day").create()
+    return Table(spark, str(tmp_path / "table"), SCHEMA, "day", ["id"]).create()
 
 
 def test_creating_again_keeps_the_rows(spark, table):
@@ -34,77 +39,97 @@ def test_creating_again_keeps_the_rows(spark, table):
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Table(spark, str(tmp_path), SCHEMA).read()
+        Table(spark, str(tmp_path / "absent"), SCHEMA, "day").read()
 
 
-def test_a_failed_write_leaves_no_rows(spark, table):
+def test_a_table_is_a_plain_partitioned_parquet_folder(spark, table):
+    table.append(rows(spark, 1))
+    table.append(rows(spark, 2, day=2))
+    assert ids(spark.read.parquet(table.path).where("period = '2024-01-02'")) == [2]
+
+
+def test_a_failed_write_leaves_nothing(spark, table):
     table.append(rows(spark, 1))
     broken = rows(spark, 2, 3).withColumn("name", F.when(F.col("id") == 3, F.raise_error("lost")))
     with pytest.raises(PySparkException, match="lost"):
-        table.overwrite(broken)
+        table.publish(broken, 1, replaced=table.read())
     assert ids(table.read()) == [1]
+    assert [path.name for path in Path(table.path).iterdir()] == ["batch=1"]
+
+
+def test_a_write_that_is_overtaken_thirty_times_computes_its_rows_once(spark, table, monkeypatch):
+    evaluations, rivals, claim = spark.sparkContext.accumulator(0), iter(range(30)), Files.claim
+
+    def counted(batches):
+        for batch in batches:
+            evaluations.add(len(batch))
+            yield batch
 
+    def overtaken(files, folder, target):
+        if (rival := next(rivals, None)) is not None:
+            with monkeypatch.context() as plain:
+                plain.setattr(Files, "claim", claim)
+                table.append(rows(spark, rival, name="rival"))
+        return claim(files, folder, target)
 
-def test_a_writer_that_is_overtaken_plans_again(spark, table):
-    planned_from = []
+    slow = rows(spark, 3, 29, 100, name="slow")
+    monkeypatch.setattr(Files, "claim", overtaken)
+    assert table.publish(slow.mapInArrow(counted, slow.schema), seen=0) == Written(batch=31, added=1, overtaken=2)
+    assert evaluations.value == 3
+    assert dict(table.read().select("id", "name").collect()) == dict.fromkeys(range(30), "rival") | {100: "slow"}
+    assert table.read().count() == 31
 
-    def plan(version):
-        planned_from.append(version.number)
-        if version.number == 0:
-            table.append(rows(spark, 7))
-        return Change(rows(spark, version.last_id + 1))
 
-    table.commit(plan)
-    assert planned_from == [0, 1]
-    assert ids(table.read()) == [7, 8]
+def test_a_claim_that_loses_at_the_last_moment_keeps_its_folder(spark, tmp_path, monkeypatch):
+    for name in ("ours", "target"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.txt").touch()
+    files, exists = Files(spark, str(tmp_path)), Files.exists
+    monkeypatch.setattr(Files, "exists", lambda self, path: not path.endswith("/target") and exists(self, path))
+    assert not files.claim(f"{tmp_path}/ours", f"{tmp_path}/target")
+    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.txt")) == ["ours/ours.txt", "target/target.txt"]
 
 
 def test_simultaneous_writers_lose_nothing_and_repeat_nothing(spark, table):
     with ThreadPoolExecutor(4) as writers:
-        written = list(writers.map(lambda own: table.append_unseen(rows(spark, 0, own)).rows, [1, 2, 3, 4]))
+        written = list(writers.map(lambda own: table.append_unseen(rows(spark, 0, own)).added, [1, 2, 3, 4]))
     assert ids(table.read()) == [0, 1, 2, 3, 4]
     assert sum(written) == 5
 
 
 def test_a_batch_that_is_delivered_again_is_skipped(spark, table):
     for batch_id in (0, 0, 1, 0):
-        table.append(rows(spark, batch_id), batch_id)
+        publish_once(table, batch_id, rows(spark, batch_id))
     assert ids(table.read()) == [0, 1]
 
 
-def test_a_merge_rewrites_only_its_own_days_and_readers_keep_their_view(spark, table):
-    table.append(rows(spark, 1).union(rows(spark, 2, day=2)))
+def test_a_correction_writes_only_its_own_rows_and_readers_keep_their_view(spark, table):
+    table.append(rows(spark, 1, 2, 3, name="old"))
     before = table.read()
-    table.merge(rows(spark, 3, day=2), lambda stored, new: new)
-    assert ids(table.read()) == [1, 3]
-    assert ids(before) == [1, 2]
-    assert set(before.inputFiles()) & set(table.read().inputFiles()) == set(table.read(["2024-01-01"]).inputFiles())
+    assert table.publish(rows(spark, 2, name="new"), 1, replaced=rows(spark, 2, 3)) == Written(2, added=1, removed=2)
+    assert tuples(table.read().select("id", "name")) == [(1, "old"), (2, "new")]
+    assert ids(before) == ids(table.read(through=1)) == [1, 2, 3]
 
 
-def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
-    source = str(tmp_path / "source")
-    rows(spark, 1).union(rows(spark, 9, day=2)).withColumn("id", F.col("id").cast("bigint")).write.parquet(source)
-    table = Table(spark, str(tmp_path / "table"), SCHEMA, partition_by="day").create(adopt=source)
-    assert table.latest().last_id == 9
-    table.merge(rows(spark, 10, day=2), lambda stored, new: stored.where("id != 9").union(new))
-    assert ids(table.read()) == [1, 10]
-    assert ids(spark.read.parquet(source)) == [1, 9]
+def test_initial_rows_count_as_stored_without_being_copied(spark, table):
+    table = replace(table, initial=rows(spark, 1, 9))
+    assert table.append_unseen(rows(spark, 1, 2)).added == 1
+    table.publish(rows(spark, 10), 1, replaced=rows(spark, 9))
+    assert ids(table.read()) == [1, 2, 10]
+    assert ids(table.read_batches(0, 2)) == [2, 10]
 
 
-def test_compaction_keeps_the_rows_in_fewer_files(spark, table):
-    for number in range(3):
-        table.append(rows(spark, number))
-    table.compact()
-    assert ids(table.read()) == [0, 1, 2]
-    assert len(table.read().inputFiles()) == 1
-    assert len(table.unused_folders()) == 3
+def test_only_the_newest_edition_counts_even_if_it_is_empty(spark, tmp_path):
+    table = Editions(spark, str(tmp_path), SCHEMA, "day")
+    for edition in (rows(spark, 1), rows(spark, 2, day=2), rows(spark, 3).limit(0)):
+        table.overwrite(edition)
+        assert ids(table.read()) == ids(edition)
 
 
 def test_new_ids_are_unique_unused_and_independent_of_partitioning(spark, table):
-    table.append(rows(spark, 500))
+    table.append(rows(spark, 5 << 40))
     keys = spark.range(40_000).toDF("key")
-    numbered = tuples(with_new_ids(keys, ["key"], table.latest()))
-    assert numbered == tuples(with_new_ids(keys.repartition(3), ["key"], table.latest()))
-    new_ids = {new_id for _, new_id in numbered}
-    assert len(new_ids) == 40_000
-    assert min(new_ids) > 500
+    first, second = (dict(with_new_ids(part, ["key"], table).collect()) for part in (keys, keys.repartition(3)))
+    assert len({*first.values(), *second.values()}) == 80_000
+    assert len({second[key] - first[key] for key in first}) == 1
+    assert min(first.values()) > 5 << 40
