@@ -2,10 +2,10 @@
 WITH first_reports AS (
     SELECT
         flight_iata,
-        actual_arrival < (SELECT min(polled_at) FROM feed_records) AS is_before,
+        actual_arrival < first_poll AS is_before,
         actual_arrival > polled_at AS is_early,
         if(is_before OR is_early, NULL, date_diff('microsecond', actual_arrival, polled_at) / 6e7) AS lag_min
-    FROM normalize_flights
+    FROM normalize_flights, (SELECT min(polled_at) AS first_poll FROM feed_records)
     WHERE actual_arrival IS NOT NULL AND (flight_status = 'landed' OR lower(flight_status) = 'arrived')
     QUALIFY row_number() OVER (PARTITION BY flight_iata, scheduled_departure ORDER BY polled_at, record_id) = 1
 )

@@ -197,7 +197,8 @@ def _kpi_metrics(random: Random) -> list[dict]:
 
 def _assignments(random: Random, flights: list[dict]) -> list[dict]:
     marks = ["Q0-A", "Q0-A", " q0-a ", "Q0-B", "Q0-C", "\tQ0-C", " ", None]
-    notices = [assigned(row, random.choice(marks), AS_OF - random.randrange(3) * HOUR) for row in random.choices(flights, k=3000)]
+    named = random.choices(flights, k=3000)
+    notices = [assigned(row, random.choice(marks), AS_OF - random.randrange(3) * HOUR) for row in named]
     return _with_repeats(random, [notice | {"assignment_id": number} for number, notice in enumerate(notices)])
 
 

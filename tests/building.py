@@ -159,13 +159,14 @@ def assigned(row: dict, registration: str | None, at: datetime = NOON) -> dict:
 
 
 def write_feed(
-    folder: Path, departures: Sequence[str], arrivals: Sequence[str] = (), hub: str = "BLR", date: str = "", key: str = ""
+    folder: Path, outbound: Sequence[str], inbound: Sequence[str] = (), hub: str = "BLR", date: str = "", key: str = ""
 ) -> str:
     """Write the pages that list these flight codes as files named like their requests, and give the feed's URL."""
-    for parameter, codes in {"dep_iata": departures, "arr_iata": arrivals}.items():
+    for parameter, codes in {"dep_iata": outbound, "arr_iata": inbound}.items():
         for offset in range(0, len(codes) + 1, 100):
             query = {"access_key": key, parameter: hub, "flight_date": date, "limit": "100", "offset": str(offset)}
-            records = [record(code, status="active", origin=hub, left="2024-01-30T12:05Z") for code in codes[offset:][:100]]
+            page = codes[offset : offset + 100]
+            records = [record(code, status="active", origin=hub, left="2024-01-30T12:05Z") for code in page]
             name = "&".join(f"{name}={value}" for name, value in query.items() if value)
             (folder / f"feed?{name}").write_text(json.dumps({"data": records}))
     return f"file://{folder}/feed"

@@ -94,7 +94,8 @@ def test_the_feed_the_flights_and_the_snapshots_are_connected(spark, tmp_path):
     main(f"keep-snapshots {where} --start 2024-01-31T05:45 --end 2024-01-31T06:00".split())
     main(f"compact {where} --output {copy.path}".split())
     snapshots = copy.kpi_metrics.read().selectExpr("string(calculated_at)", "airline_iata").distinct().collect()
-    assert sorted(f"{time[11:16]} {airline}" for time, airline in snapshots) == ["05:00 AB", "05:45 AB", "05:45 CD", "06:00 AB", "06:00 CD"]
+    taken = sorted(f"{time[11:16]} {airline}" for time, airline in snapshots)
+    assert taken == ["05:00 AB", "05:45 AB", "05:45 CD", "06:00 AB", "06:00 CD"]
     assert copy.read_flights().count() == 701
 
 

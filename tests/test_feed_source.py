@@ -75,7 +75,9 @@ def test_the_live_feed_is_asked_for_each_hub_date_and_direction(spark, tmp_path)
     assert len({row.poll_id for row in responses}) == 2
 
 
-@pytest.mark.parametrize(("max_pages", "lanes", "stored", "truncated"), [(None, 1, 700, 0), (None, 3, 700, 0), (5, 1, 500, 1)])
+@pytest.mark.parametrize(
+    ("max_pages", "lanes", "stored", "truncated"), [(None, 1, 700, 0), (None, 3, 700, 0), (5, 1, 500, 1)]
+)
 def test_a_long_list_is_loaded_whole_or_reported_as_truncated(spark, tmp_path, max_pages, lanes, stored, truncated):
     feed = LiveFeed(spark, write_feed(tmp_path, [f"AB{number}" for number in range(700)]), lanes=lanes)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -86,14 +88,17 @@ def test_a_long_list_is_loaded_whole_or_reported_as_truncated(spark, tmp_path, m
 
 
 def test_a_recording_answers_each_attempt_with_its_first_row(spark):
-    recorded = [response("<html>", attempt=2), response([], attempt=2), response([], attempt=3), response([], 1, 1, attempt=6)]
+    recorded = [response("<html>", attempt=2), response([], attempt=2), response([], attempt=3)]
+    recorded.append(response([], direction=1, attempt=6))
     replayed = read_feed(RecordedFeed(frame(spark, "feed_pages", recorded)))
-    expected = [(0, 1, None), (0, 2, "<html>"), (0, 3, '{"data": []}'), *[(1, attempt, None) for attempt in range(1, 6)]]
+    timeouts = [(1, attempt, None) for attempt in range(1, 6)]
+    expected = [(0, 1, None), (0, 2, "<html>"), (0, 3, '{"data": []}'), *timeouts]
     assert tuples(replayed.select("direction", "attempt", "body")) == expected
 
 
 def test_a_long_recorded_poll_is_shared_by_lanes(spark):
-    recorded = [response([record()] * (offset < 9), offset=offset) for offset in range(10)] + [response([], direction=1)]
+    recorded = [response([record()] * (offset < 9), offset=offset) for offset in range(10)]
+    recorded.append(response([], direction=1))
     feed = RecordedFeed(frame(spark, "feed_pages", recorded), page_size=1, responses_per_lane=4)
     polling = Polling(paging=Paging(page_size=1))
     assert feed.lanes_of(polling).select("lane").distinct().count() == 3

@@ -160,11 +160,13 @@ def test_the_scheduled_run_counts_the_flights_it_loaded(spark, sample_dir):
 
 
 def test_the_live_run_logs_each_poll(spark, data_dir):
-    first_answers = "QUALIFY row_number() OVER (PARTITION BY poll_id, direction, page_offset, attempt ORDER BY response_id) = 1"
-    received = duck(data_dir, f"FROM feed_pages {first_answers}")
+    answer = "row_number() OVER (PARTITION BY poll_id, direction, page_offset, attempt ORDER BY response_id)"
+    received = duck(data_dir, f"FROM feed_pages QUALIFY {answer} = 1")
     extracted = duck(data_dir, EXTRACTED_AS_RECORDS, feed_pages=received)
-    added = duck(data_dir, statement("flights_from_records").replace("(record_id, poll_id, polled_at)", "(record_id, polled_at)"), feed_records=extracted)
-    snapshot = stated_snapshots(data_dir, [AS_OF], duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=added))
+    with_their_polls = statement("flights_from_records").replace("record_id, poll_id,", "record_id,")
+    added = duck(data_dir, with_their_polls, feed_records=extracted)
+    loaded = duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=added)
+    snapshot = stated_snapshots(data_dir, [AS_OF], loaded)
     log = f"""
         SELECT
             poll_id, sum(tries)::BIGINT, sum(tries * (tries - 1))::BIGINT, bool_and(size IS NOT NULL),
@@ -263,7 +265,8 @@ def test_a_late_poll_or_an_upsert_has_only_its_days_worked_out_again(spark, ware
     assert refreshed_after(load.load_records, 5, *days[:2]) == 2
     assert refreshed_after(load.load_records, 9, days[2]) == 1
     assert refreshed_after(load.load_records, 1, record("AB2", "2024-01-10T12:00Z")) == 1
-    assert refreshed_after(load.upsert_latest_state, 7, record("AB1", "2024-01-20T12:00Z", "active", left="2024-01-21")) == 1
+    left_next_day = record("AB1", "2024-01-20T12:00Z", "active", left="2024-01-21")
+    assert refreshed_after(load.upsert_latest_state, 7, left_next_day) == 1
     assert refreshed_after(load.load_records, 9, *days) == 0
     assert tuples(table.read().select(F.day("day"), "flights", "eligible")) == [(10, 2, 0), (21, 1, 1), (30, 1, 0)]
 

@@ -81,7 +81,8 @@ def test_no_window_runs_over_the_rows_of_a_whole_group(plan_of, name):
 
 
 def test_a_dashboard_page_scans_only_its_own_window(spark, sample_dir, capsys):
-    screens.overview_page(read_base(spark, sample_dir, "BLR"), screens.Selection(AS_OF, "24h"))["Overview"].explain("formatted")
+    page = screens.overview_page(read_base(spark, sample_dir, "BLR"), screens.Selection(AS_OF, "24h"))
+    page["Overview"].explain("formatted")
     assert "GreaterThanOrEqual(actual_arrival,2024-01-30T06:00)" in capsys.readouterr().out
 
 

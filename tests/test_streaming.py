@@ -137,14 +137,16 @@ def test_snapshots_of_the_sample(spark, sample_dir):
 def test_snapshots_in_pieces(spark, awkward_dir, tmp_path):
     warehouse, schedule = Warehouse(spark, str(tmp_path / "warehouse")), snapshots.Schedule(AS_OF - HOUR, AS_OF)
     landing = Landing(spark, tmp_path, "flights")
-    run_in_pieces(landing, awkward_dir, warehouse.path, lambda rows: snapshots.snapshot_flight_stream(rows, warehouse, schedule))
+    run_in_pieces(
+        landing, awkward_dir, warehouse.path, lambda rows: snapshots.snapshot_flight_stream(rows, warehouse, schedule)
+    )
     assert_same_rows(warehouse.kpi_metrics.read().drop("id"), stated_snapshots(awkward_dir, LAST_HOUR))
 
 
 def snapshots_while_streaming(data_dir):
     loaded = duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=stated(data_dir, "flights_from_stream"))
-    known = (duck(data_dir, f"FROM loaded WHERE ingestion_time <= '{tick}'", loaded=loaded) for tick in LAST_HOUR)
-    return pa.concat_tables(stated_snapshots(data_dir, [tick], rows) for tick, rows in zip(LAST_HOUR, known, strict=True))
+    known = {tick: duck(data_dir, f"FROM loaded WHERE ingestion_time <= '{tick}'", loaded=loaded) for tick in LAST_HOUR}
+    return pa.concat_tables(stated_snapshots(data_dir, [tick], rows) for tick, rows in known.items())
 
 
 def test_the_continuous_warehouse_on_the_sample(spark, sample_dir):

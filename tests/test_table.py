@@ -87,7 +87,7 @@ def test_a_claim_that_loses_at_the_last_moment_keeps_its_folder(spark, tmp_path,
     files, exists = Files(spark, str(tmp_path)), Files.exists
     monkeypatch.setattr(Files, "exists", lambda self, path: not path.endswith("/target") and exists(self, path))
     assert not files.claim(f"{tmp_path}/ours", f"{tmp_path}/target")
-    assert sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.txt")) == ["ours/ours.txt", "target/target.txt"]
+    assert sorted(tmp_path.rglob("*.txt")) == [tmp_path / "ours/ours.txt", tmp_path / "target/target.txt"]
 
 
 def test_simultaneous_writers_lose_nothing_and_repeat_nothing(spark, table):

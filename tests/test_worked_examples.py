@@ -5,8 +5,20 @@ from decimal import Decimal
 
 import pytest
 
-from offblock.operators import audits, delays, feed_quality, history, kpis, pages, reports, rotations, screens
-from offblock.operators import search, sightings, traffic
+from offblock.operators import (
+    audits,
+    delays,
+    feed_quality,
+    history,
+    kpis,
+    pages,
+    reports,
+    rotations,
+    screens,
+    search,
+    sightings,
+    traffic,
+)
 from offblock.operators.dashboard import airline_scorecard
 from offblock.plans.common import AS_OF
 from tests.building import DAY, HOUR, MINUTE, NOON, assigned, base_of, flight, frame, metric, polled, record, response
@@ -57,12 +69,13 @@ def test_the_trend_follows_the_leaders_through_the_windows_where_they_have_a_sco
 
 def test_melting_keeps_undefined_values(wide):
     melted = reports.melt_kpis(reports.leaderboard(wide)).where("rank = 3").select("metric", "metric_value")
-    expected = [("On-time arrival", None), ("On-time departure", 75.0), ("Arrival delay", None), ("Departure delay", 3.0)]
-    assert_same_rows(melted, expected)
+    expected = {"On-time arrival": None, "On-time departure": 75.0, "Arrival delay": None, "Departure delay": 3.0}
+    assert_same_rows(melted, expected.items())
 
 
 def test_the_matrix_lists_routes_in_order_and_leaves_other_hours_null(spark):
-    flights = [flight("AB1", arr_iata="ZZZ"), flight("AB2", dep_delay=16), flight("AB3", NOON + HOUR, 15, 16, arr_iata=None)]
+    flights = [flight("AB1", arr_iata="ZZZ"), flight("AB2", dep_delay=16)]
+    flights.append(flight("AB3", NOON + HOUR, 15, 16, arr_iata=None))
     matrix = reports.on_time_matrix(kpis.unified_kpis(base_of(spark, flights), AS_OF)).where("window_type = '24h'")
     columns = ["on_time_arrival_pct", "on_time_departure_pct", "hour_11", "hour_12", "hour_13", "routes", "route_pcts"]
     assert tuples(matrix.select(*columns)) == [(66.67, 66.67, None, 50.0, 100.0, ["BLR-AAA", "BLR-ZZZ"], [0.0, 100.0])]
@@ -72,14 +85,16 @@ def test_the_matrix_lists_routes_in_order_and_leaves_other_hours_null(spark):
 def three_airlines(spark):
     """BB is the best, CC has the most flights, and AA has no times."""
     fleets = {"AA": (5, None), "BB": (5, 0), "CC": (6, 20)}
-    return base_of(spark, [flight(f"{code}{n}", NOON, 0, late) for code, (count, late) in fleets.items() for n in range(count)])
+    flights = [flight(f"{code}{n}", NOON, 0, late) for code, (count, late) in fleets.items() for n in range(count)]
+    return base_of(spark, flights)
 
 
 def test_the_rankings_page_sorts_nulls_last_and_ties_by_rank(three_airlines):
     page = screens.sorted_scorecards(airline_scorecard(three_airlines, AS_OF)).where("window_type = '7d'").collect()
-    orders = {name: [row["airline_iata"] for row in page if row["sort_by"] == name] for name in ("Rank", "OTA %", "Flights")}
-    assert orders == {"Rank": ["BB", "AA", "CC"], "OTA %": ["BB", "CC", "AA"], "Flights": ["CC", "BB", "AA"]}
-    assert {(row["Rank"], row["Score"], row["band"]) for row in page} == {(1, 100, "green"), (2, 60, None), (3, 30, "red")}
+    for order, airlines in {"Rank": "BB AA CC", "OTA %": "BB CC AA", "Flights": "CC BB AA"}.items():
+        assert [row["airline_iata"] for row in page if row["sort_by"] == order] == airlines.split()
+    shown = {(row["Rank"], row["Score"], row["band"]) for row in page}
+    assert shown == {(1, 100, "green"), (2, 60, None), (3, 30, "red")}
 
 
 def test_report_lines_are_numbered_in_each_reports_own_order(three_airlines):
@@ -99,12 +114,18 @@ def test_rank_movements_use_the_last_of_two_writes(spark):
     rows = frame(spark, "kpi_metrics", [metric(rank, at, airline, "airline_rank") for airline, rank, at in ranks])
     moves = history.rank_movements(rows).select("airline_iata", "previous_rank", "new_rank", "movement")
     one, two, three = map(Decimal, ["1.00", "2.00", "3.00"])
-    assert tuples(moves) == [("AA", one, two, "down"), ("BB", two, one, "up"), ("CC", three, None, "left"), ("DD", None, three, "entered")]
+    assert tuples(moves) == [
+        ("AA", one, two, "down"),
+        ("BB", two, one, "up"),
+        ("CC", three, None, "left"),
+        ("DD", None, three, "entered"),
+    ]
 
 
 def test_a_gap_is_a_quarter_hour_without_any_run(spark):
     rows = frame(spark, "kpi_metrics", [metric(1, NOON + minutes * MINUTE) for minutes in (0, 29.9, 16, 60, 61)])
-    assert tuples(history.snapshot_gaps(rows)) == [(NOON + 30 * MINUTE, NOON + HOUR, 2, NOON + 29.9 * MINUTE, NOON + HOUR)]
+    gaps = history.snapshot_gaps(rows)
+    assert tuples(gaps) == [(NOON + 30 * MINUTE, NOON + HOUR, 2, NOON + 29.9 * MINUTE, NOON + HOUR)]
 
 
 def test_connections_include_both_ends_of_their_span(spark):
@@ -119,12 +140,14 @@ def test_hub_load_counts_others_within_a_quarter_hour(spark):
     flights = [flight(f"AB{minutes}", NOON + minutes * MINUTE) for minutes in (0, 15, 31)]
     flights.append(flight("AB9", NOON - 2 * HOUR, arr_delay=None, dep_iata="AAA", arr_iata="BLR"))
     loads = traffic.hub_load_vs_delay(base_of(spark, flights)).drop("scheduled_at")
-    assert tuples(loads) == [(1, "dep", 1, 1, 0.0), (2, "dep", 1, 1, 0.0), (3, "dep", 0, 0, 0.0), (4, "arr", 2, 0, None)]
+    expected = [(1, "dep", 1, 1, 0.0), (2, "dep", 1, 1, 0.0), (3, "dep", 0, 0, 0.0), (4, "arr", 2, 0, None)]
+    assert tuples(loads) == expected
 
 
 def test_a_retimed_flight_goes_to_the_nearest_one_stored_later(spark):
     others = [(10, NOON), (-60, AS_OF), (60, AS_OF)]
-    flights = [flight("AB1", dep_delay=None), *[flight("AB1", NOON + n * MINUTE, ingestion_time=at) for n, at in others]]
+    flights = [flight("AB1", dep_delay=None)]
+    flights += [flight("AB1", NOON + minutes * MINUTE, ingestion_time=at) for minutes, at in others]
     for code, minutes in (("AB2", 360), ("AB3", 361)):
         flights += [flight(code, dep_delay=None), flight(code, NOON + minutes * MINUTE)]
     retimed = audits.retimed_flights(base_of(spark, flights))
@@ -138,10 +161,10 @@ def test_the_rolling_rate_covers_seven_days(spark):
 
 
 def test_flights_that_landed_before_the_first_poll_or_are_reported_early_have_no_lag(spark):
-    reports_at = [("AB1", "11:00", 0), ("AB2", "12:30", 20), ("AB3", "12:00", 10), ("AB3", "12:00", 50), ("AB4", "12:00", 110)]
-    raws = [polled(record(code, status="landed", landed=f"2024-01-30T{at}"), n, poll) for n, (code, at, poll) in enumerate(reports_at)]
+    seen = [("AB1", "11:00", 0), ("AB2", "12:30", 20), ("AB3", "12:00", 10), ("AB3", "12:00", 50), ("AB4", "12:00", 90)]
+    raws = [polled(record(code, status="landed", landed=f"2024-01-30T{at}"), poll, poll) for code, at, poll in seen]
     lags = sightings.reporting_lag(frame(spark, "feed_records", raws))
-    assert_same_rows(lags, [("AB", 2, 1, 1, 60.0, 60.0, 100.0, 110.0, 50.0)])
+    assert_same_rows(lags, [("AB", 2, 1, 1, 50.0, 50.0, 82.0, 90.0, 50.0)])
 
 
 def test_ground_time_absorbs_delay_and_the_last_notice_names_the_aircraft(spark):
@@ -149,8 +172,8 @@ def test_ground_time_absorbs_delay_and_the_last_notice_names_the_aircraft(spark)
         return flight(code, NOON + hours * HOUR, arr_delay=late, dep_iata="AAA", arr_iata="BLR")
 
     cancelled, withdrawn = flight("AB8", NOON + HOUR, status="cancelled"), flight("AB9", NOON + 2 * HOUR)
-    legs = [inbound("AB1", 0, 50), flight("AB2", NOON + 3 * HOUR, 25), inbound("AB3", 20, None), flight("AB4", NOON + 3 * DAY, 5)]
-    flights = [*legs, cancelled, withdrawn]
+    flights = [inbound("AB1", 0, 50), flight("AB2", NOON + 3 * HOUR, 25)]
+    flights += [inbound("AB3", 20, None), flight("AB4", NOON + 3 * DAY, 5), cancelled, withdrawn]
     notices = [assigned(row, " q0-abcd ") for row in flights] + [assigned(withdrawn, "")]
     stops = rotations.delay_propagation(frame(spark, "flights", flights), frame(spark, "aircraft_assignments", notices))
     assert tuples(stops) == [("Q0-ABCD", 1, 2, 50.0, 25.0, 60.0, 20.0), ("Q0-ABCD", 3, 4, None, 5.0, 3000.0, None)]
@@ -160,7 +183,8 @@ def test_search_tries_the_airline_code_and_counts_underscores(spark):
     base = base_of(spark, [flight("A%12", airline_name=None, arr_iata=None), flight("CD1")])
 
     def found(text):
-        return [row.flight_iata for row in search.search_flights(base, search.search_request(spark, text, "7d"), AS_OF).collect()]
+        request = search.search_request(spark, text, "7d")
+        return [row.flight_iata for row in search.search_flights(base, request, AS_OF).collect()]
 
     assert (found("a\\"), found("_" * 11), found("_" * 12)) == (["A%12"], ["CD1"], [])
 
@@ -174,7 +198,8 @@ def test_json_edge_cases_of_bodies(spark):
         json.dumps({"data": ['{"flight": {"iata": "HIDDEN"}}', {"flight": {"iata": "{AB1"}}], "error": []}),
     ]
     parsed = pages.parse_responses(frame(spark, "feed_pages", [response(body) for body in bodies]))
-    assert tuples(parsed.select("response_id", "failure")) == [(1, None), (2, "malformed_body"), (3, "feed_error"), (4, None)]
+    failures = parsed.select("response_id", "failure")
+    assert tuples(failures) == [(1, None), (2, "malformed_body"), (3, "feed_error"), (4, None)]
     records = pages.unwrap_records(parsed).select("response_id", "position", "flight_iata", "flight_status")
     assert tuples(records) == [(1, 0, "12345678.0", 'say "iata": 1.5,'), (4, 0, None, None), (4, 1, "{AB1", None)]
 
