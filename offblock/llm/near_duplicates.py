@@ -9,7 +9,7 @@ share a bucket, and every link within a bucket is found without listing the buck
    out most of those pairs, and never a true one.
 
 Either way a link counts only once it is confirmed on the full sets, and a tile reports just enough links to connect
-what it found. Texts are shuffled once, to pick out those that share a bucket.
+what it found. Only the texts of documents that share a bucket are shuffled.
 """
 
 import itertools
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offblock.llm.batches import identified, numbers, rebatched
+from offblock.llm.bloom import omit_documents, pick_documents
 from offblock.llm.shingles import CirculantMinHash, ShingleSets, band_keys
 from offblock.llm.tiles import every_block, own_block
 from offblock.llm.words import run_starts
@@ -82,7 +83,7 @@ def find_near_duplicates(documents: DataFrame, rule: NearDuplicateRule | None =
         originals = store(sketches.where(F.col("n_shingles") > 0).withColumn("place", place).where("place = 1"))
 
         members = _bucket_members(originals, store)
-        texts = store(identified(documents).join(members, "doc_id", "left_semi"))
+        texts = store(pick_documents(identified(documents), members.select("doc_id").distinct()))
         led = store(_confirm(_leader_tiles(members, rule), texts, rule))
         strays = _confirm(_screen(_stray_tiles(members, led, originals, rule), rule), texts, rule)
         roots = connected_components(store(led.union(strays).select("doc_id", "partner"))).toDF("original", "root")
@@ -96,8 +97,7 @@ def find_near_duplicates(documents: DataFrame, rule: NearDuplicateRule | None =
 
 def drop_near_duplicates(documents: DataFrame, rule: NearDuplicateRule | None = None) -> DataFrame:
     """The documents, with all their columns, less those that ``find_near_duplicates`` doesn't keep."""
-    copies = find_near_duplicates(documents, rule).where(~F.col("kept")).select("doc_id")
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return omit_documents(documents, find_near_duplicates(documents, rule).where(~F.col("kept")))
 
 
 def _sketch(documents: DataFrame, rule: NearDuplicateRule) -> DataFrame:
@@ -154,11 +154,12 @@ def _stray_tiles(members: DataFrame, led: DataFrame, originals: DataFrame, rule:
 
     is_probe = F.col("is_probe")
     own, other = own_block("doc_id", F.when(is_probe, F.col("rows")).otherwise(columns)), F.col("other")
+    tile = F.when(is_probe, F.xxhash64("bucket", own, other)).otherwise(F.xxhash64("bucket", other, own))
     return (
         lookup(followers, rows, ["bucket"])
         .withColumn("is_probe", F.explode(F.array_distinct(F.array(F.lit(False), "is_stray"))))
         .withColumn("other", every_block(F.when(is_probe, columns).otherwise(F.col("rows"))))
-        .withColumn("tile", F.when(is_probe, F.xxhash64("bucket", own, other)).otherwise(F.xxhash64("bucket", other, own)))
+        .withColumn("tile", tile)
         .select(*_TILE_ROW, "n_shingles", "parity")
     )
 
