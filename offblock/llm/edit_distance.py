@@ -45,7 +45,7 @@ def banded_edit_distance(one: Column, other: Column, limit: int) -> Column:
 
 
 def edit_profile(text: Column) -> Column:
-    """A text's ``length``, and 64 bits each in which its ``singles`` and its adjacent ``pairs`` of characters flip one."""
+    """A text's ``length``, and 64 bits each in which its ``singles`` and ``pairs`` of characters flip one."""
 
     def flipped(bits: Column, number: Column) -> Column:
         return bits.bitwiseXOR(F.call_function("shiftleft", _bits(1), number))

@@ -7,6 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A function that gives its value and its gradient at a point.
+Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 _DRAWS = 1 << 52
 
 
@@ -20,10 +23,8 @@ def bounded_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
     return rows.where(draw < share * _DRAWS).orderBy(draw, *rows.columns).limit(size)
 
 
-def minimize(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, max_steps: int, tolerance: float = 1e-6
-) -> np.ndarray:
-    """The least point of a smooth function that returns its value and gradient, by L-BFGS with backtracking."""
+def minimize(objective: Objective, start: np.ndarray, max_steps: int, tolerance: float = 1e-6) -> np.ndarray:
+    """The least point of a smooth function, by L-BFGS with backtracking."""
     point, (value, gradient) = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=8)
     for _ in range(max_steps):

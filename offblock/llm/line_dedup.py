@@ -56,11 +56,11 @@ def _first_lines(documents: DataFrame, max_edits: int, min_length: int) -> DataF
     shifts.sort(key=lambda probe: probe[1] != 0)
 
     def probes(width: Column) -> Column:
-        def start(number: int) -> Column:
-            return number * width if 2 * number <= max_edits else length - (max_edits + 1 - number) * width
+        def key(number: int, shift: int) -> Column:
+            start = number * width if 2 * number <= max_edits else length - (max_edits + 1 - number) * width
+            return F.xxhash64(F.lit(number), F.substring(line, start + shift + 1, width))
 
-        keys = (F.xxhash64(F.lit(number), F.substring(line, start(number) + shift + 1, width)) for number, shift in shifts)
-        return F.array(*keys)
+        return F.array(*[key(*probe) for probe in shifts])
 
     # Widths change by steps so large that the lengths within reach have at most one other.
     neighbouring = F.when(F.col("other_width") != width, probes(F.col("other_width"))).otherwise(F.array())

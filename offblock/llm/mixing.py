@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
 
     The sources split ``share`` times all words by the ``weight`` that ``weights`` gives each ``source``. None
     gets over ``max_epochs`` times its size; the excess goes to the others, again by weight. A null source is a
-    source like any other, and one without a positive weight gets nothing.
+    source like any other, and one without a positive weight gets nothing. One task sees a row for each source.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))

@@ -9,6 +9,7 @@ So the tail probabilities can never cross, their sum is the expected grade, and
 The model is fitted on a bounded sample of rated texts, and grading is one pass without a shuffle.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +28,10 @@ _BUCKETS = 1 << _BUCKET_BITS
 _STEM_BYTES = 6
 
 # Reduces a word to its shape: letters to their case and digits to zero, while punctuation stays.
-_SHAPES = bytes(
-    ord("a" if byte > 127 or chr(byte).islower() else "A" if chr(byte).isupper() else "0" if chr(byte).isdigit() else chr(byte))
-    for byte in range(256)
+_SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
+_SHAPES = bytes.maketrans(
+    (string.ascii_uppercase + string.digits).encode() + _SMALL_LETTERS,
+    b"A" * 26 + b"0" * 10 + b"a" * len(_SMALL_LETTERS),
 )
 
 _FIELDS = pa.struct([("expected_grade", pa.float64()), ("tail_probability", pa.float64()), ("kept", pa.bool_())])
@@ -140,11 +142,11 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = np.append(0, np.cumsum(features.sizes)).astype(np.int32)
         buckets = pa.ListArray.from_arrays(offsets, features.buckets.astype(np.int32))
         values = pa.ListArray.from_arrays(offsets, features.values.astype(np.float32))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "grade": batch["grade"], "buckets": buckets, "values": values})
+        yield batch.select(["doc_id", "grade"]).append_column("buckets", buckets).append_column("values", values)
 
 
 def _fit(features: _Features, ratings: np.ndarray, penalty: float) -> GradeModel:
-    """Maximize the penalized likelihood. The gaps between thresholds are fitted as logarithms, so they stay in order."""
+    """Maximize the penalized likelihood. Gaps between thresholds are fitted as logarithms, to keep their order."""
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
         return GradeModel(grades, np.zeros(0), np.zeros(_BUCKETS))

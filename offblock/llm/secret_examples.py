@@ -36,7 +36,13 @@ _EVIDENT_SECRETS = (
 )
 
 # Formats that are secrets only where the words around them say so.
-_NAMED_SECRETS = ("<hex:24-64>", "<base64:40-44>", "<base62:12-30>", "<upper:1-1><lower:4-8><digit:2-4>", "<lower:5-9><digit:1-4>")
+_NAMED_SECRETS = (
+    "<hex:24-64>",
+    "<base64:40-44>",
+    "<base62:12-30>",
+    "<upper:1-1><lower:4-8><digit:2-4>",
+    "<lower:5-9><digit:1-4>",
+)
 _SECRET_NAMES = (
     "password",
     "passwd",

@@ -34,7 +34,13 @@ _PASSAGE_CHARS = 200
 
 # The classes of a token's bytes, as bits, and the token lengths at which a new shape starts.
 _LOWER, _UPPER, _DIGIT, _BEYOND_HEX, _FOREIGN = 1, 2, 4, 8, 16
-_CLASS_PATTERNS = {_LOWER: b"[a-z]", _UPPER: b"[A-Z]", _DIGIT: b"[0-9]", _BEYOND_HEX: b"[g-zG-Z]", _FOREIGN: b"[\x80-\xff]"}
+_CLASS_PATTERNS = {
+    _LOWER: b"[a-z]",
+    _UPPER: b"[A-Z]",
+    _DIGIT: b"[0-9]",
+    _BEYOND_HEX: b"[g-zG-Z]",
+    _FOREIGN: b"[\x80-\xff]",
+}
 _CLASSES = bytes(
     sum(bit for bit, pattern in _CLASS_PATTERNS.items() if re.match(pattern, bytes([byte]))) for byte in range(256)
 )

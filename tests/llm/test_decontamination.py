@@ -21,7 +21,8 @@ def cell_by_cell(item, passage):
     for word in item:
         above, row = row, [0]
         for column, other in enumerate(passage):
-            row.append(max(0, above[column] + (MATCH if word == other else MISMATCH), above[column + 1] + GAP, row[-1] + GAP))
+            paired = above[column] + (MATCH if word == other else MISMATCH)
+            row.append(max(0, paired, above[column + 1] + GAP, row[-1] + GAP))
         best = max(best, *row)
     return best
 
@@ -40,7 +41,8 @@ def test_copies_equal_those_of_aligning_all_pairs(spark):
     items = [f"{stock} {prose(chance, length)}" for length in (20, 30, 45, 60)]
     words = items[2].split()
     copies = [with_words_replaced(chance, item, edits) for item in items for edits in (0, 2, 4)]
-    copies += [" ".join(words[:20] + ["a", "b", "c"] + words[20:30] + words[34:]), " ".join(words[9:22]), " ".join(words[9:21])]
+    copies += [" ".join(words[:20] + ["a", "b", "c"] + words[20:30] + words[34:])]
+    copies += [" ".join(words[9:22]), " ".join(words[9:21])]
     copies += [items[0]] * 70 + [stock] * 70 + [f"{items[1]} {items[3]}", " ".join(reversed(words))]
     texts = [f"{prose(chance, chance.randint(0, 40))} {copy} {prose(chance, chance.randint(0, 40))}" for copy in copies]
     scores = (

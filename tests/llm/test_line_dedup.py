@@ -15,7 +15,8 @@ def against_all_earlier(spark, texts, max_edits, min_length):
     lines = list(dict.fromkeys(line.strip(" ") for text in texts for line in (text or "").split("\n")))
     long = spark.createDataFrame([row for row in enumerate(lines) if len(row[1]) >= min_length], "at int, line string")
     is_close = (F.col("earlier") < F.col("at")) & (F.levenshtein("line", "other", max_edits) >= 0)
-    near = {row["line"] for row in long.join(F.broadcast(long.toDF("earlier", "other")), is_close, "left_semi").collect()}
+    others = F.broadcast(long.toDF("earlier", "other"))
+    near = {row["line"] for row in long.join(others, is_close, "left_semi").collect()}
     seen = set()
     for number, text in enumerate(texts):
         kept, kinds = [], []

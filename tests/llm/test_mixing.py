@@ -29,8 +29,8 @@ def corpus(spark):
 
 
 def test_what_capped_sources_cannot_take_is_shared_by_weight(corpus):
-    expected = [("web", 7500, 2500.0), ("books", 2000, 6000.0), (None, 400, 1200.0), ("tiny", 100, 300.0), ("empty", 0, 0.0)]
-    assert_same_rows(corpus[2], expected)
+    expected = [("web", 7500, 2500.0), ("books", 2000, 6000.0), (None, 400, 1200.0), ("tiny", 100, 300.0)]
+    assert_same_rows(corpus[2], [*expected, ("empty", 0, 0.0)])
 
 
 def test_slots_follow_the_golden_ratio_and_every_prefix_is_balanced(corpus):

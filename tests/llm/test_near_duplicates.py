@@ -32,7 +32,9 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(spark):
     original = prose(chance, 120)
     crowd = [with_words_replaced(chance, original, chance.randint(1, 4)) for _ in range(120)]
     offshoots = [with_words_replaced(chance, text, chance.randint(1, 3)) for text in crowd[:60]]
-    chain = list(itertools.accumulate(range(12), lambda text, _: with_words_replaced(chance, text, 2), initial=prose(chance, 100)))
+    chain = [prose(chance, 100)]
+    for _ in range(12):
+        chain.append(with_words_replaced(chance, chain[-1], 2))
     words = [f"w{number}" for number in range(22)]
     on_the_threshold = [" ".join(words), " ".join(words[:19]), " ".join(words[4:])]
     short = ["Two Words", "two\twords", "two words three", "É", "é"]

@@ -28,7 +28,8 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
     junk = [prose(chance, 200).upper().replace(" ", "!! ") for _ in range(10)]
     toxic = [prose(chance, 200) + " nitwit" * 6 for _ in range(10)]
     item, own_line = prose(chance, 30), prose(chance, 200)
-    planted = [clean[0], with_words_replaced(chance, clean[1], 2), f"{prose(chance, 200)} {item}", f"{clean[2]}x\n{own_line}"]
+    planted = [clean[0], with_words_replaced(chance, clean[1], 2), f"{prose(chance, 200)} {item}"]
+    planted.append(f"{clean[2]}x\n{own_line}")
     labels = [(number, int(not 40 <= number < 50), int(number >= 50)) for number in range(60)]
     docs = write_tables(spark, tmp_path, [*clean, *junk, *toxic, *planted, None], labels, [item])
 

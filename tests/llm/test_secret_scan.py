@@ -26,13 +26,15 @@ def random_crf(seed):
     return crf, chance.integers(0, 6, (2, LENGTHS.sum())), chance.integers(0, TAGS, LENGTHS.sum())
 
 
+def path_score(crf, emissions, path):
+    return emissions[range(len(path)), path].sum() + crf.transitions[[OUTSIDE, *path], [*path, OUTSIDE]].sum()
+
+
 def all_path_scores(crf, features):
     for emissions in np.split(crf.emissions(features), np.cumsum(LENGTHS)):
         if len(emissions):
-            yield {
-                path: emissions[range(len(path)), path].sum() + crf.transitions[[OUTSIDE, *path], [*path, OUTSIDE]].sum()
-                for path in itertools.product(range(TAGS), repeat=len(emissions))
-            }
+            paths = itertools.product(range(TAGS), repeat=len(emissions))
+            yield {path: path_score(crf, emissions, path) for path in paths}
 
 
 def paths_of(tags):
@@ -50,7 +52,8 @@ def test_likelihood_and_gradient_equal_enumeration_and_differences():
     crf, features, tags = random_crf(0)
     value, gradient = negative_log_likelihood(crf, features, LENGTHS, tags)
     each = zip(all_path_scores(crf, features), paths_of(tags), strict=True)
-    assert value == pytest.approx(sum(np.logaddexp.reduce(list(scores.values())) - scores[path] for scores, path in each))
+    losses = [np.logaddexp.reduce(list(scores.values())) - scores[path] for scores, path in each]
+    assert value == pytest.approx(sum(losses))
     direction, _, _ = random_crf(1)
     moved = Crf(crf.weights + 1e-6 * direction.weights, crf.transitions + 1e-6 * direction.transitions)
     slope = (gradient.weights * direction.weights).sum() + (gradient.transitions * direction.transitions).sum()

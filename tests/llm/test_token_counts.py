@@ -24,8 +24,8 @@ def whole_text_counts(name, texts):
 @pytest.mark.parametrize("name", [SENTENCEPIECE, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_whole_texts(spark, name):
     chance = random.Random(0)
-    parts = [" ", " ", " ", "\n", "\t", "a", "the", "'s", "1", ".", "é", "東", "🙂", "▁", "\u00a0", "\u2003", "\u0301", "\x00"]
-    parts += ["<s>", "<|endoftext|>", "\u0085", "\ufeff", "Σ"]
+    parts = [" ", " ", " ", "\n", "\t", "a", "the", "'s", "1", ".", "é", "東", "🙂", "▁", "\u00a0", "\u2003"]
+    parts += ["\u0301", "\x00", "<s>", "<|endoftext|>", "\u0085", "\ufeff", "Σ"]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(4000)]
     texts += [*ODD_TEXTS, prose(chance, 20_000)]
     counted = count_tokens(cluttered(frame(spark, texts), "n_tokens"), tokenizer_path(name), batch_bytes=5000)
@@ -46,7 +46,8 @@ def test_other_files_are_refused(spark):
 
 
 def test_the_query_flags_documents_over_the_limit(spark, sample_dir):
-    ids, texts = zip(*queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect(), strict=True)
+    documents = queries.read_table(spark, sample_dir, "documents")
+    ids, texts = zip(*documents.select("doc_id", "text").collect(), strict=True)
     counts = zip(ids, texts, whole_text_counts(SENTENCEPIECE, texts), strict=True)
     expected = [(doc_id, len(text.encode()), count, count > 4096) for doc_id, text, count in counts]
     assert_same_rows(queries.document_token_counts(spark, sample_dir), expected)

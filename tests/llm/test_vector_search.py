@@ -17,16 +17,18 @@ def test_search_equals_scoring_every_pair(spark, metric, kind):
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), f"vec_id long, embedding array<{kind}>")
     expected = []
     for query in range(0, 3000, 50):
-        scores = vectors @ vectors[query] if metric == INNER_PRODUCT else np.square(vectors - vectors[query]).sum(axis=1)
-        order = np.argsort(-scores if metric == INNER_PRODUCT else scores, kind="stable")
-        expected += [(query, rank, row, scores[row].item()) for rank, row in enumerate(order[order != query][:4].tolist(), 1)]
+        products, distances = vectors @ vectors[query], np.square(vectors - vectors[query]).sum(axis=1)
+        scores, costs = (products, -products) if metric == INNER_PRODUCT else (distances, distances)
+        best = [row for row in np.argsort(costs, kind="stable").tolist() if row != query][:4]
+        expected += [(query, rank, row, scores[row].item()) for rank, row in enumerate(best, 1)]
     found = nearest_neighbours(table.where("vec_id % 50 = 0"), table, 4, metric, query_block=25, vector_block=1500)
     assert_same_rows(found, expected)
 
 
 def test_bounds_hold_and_tighten_with_the_resolution():
     vectors = np.random.default_rng(1).normal(size=(40, 30))
-    bounds = [statistics @ statistics.T for statistics in (segment_statistics(vectors, length) for length in (16, 4, 2))]
+    levels = [segment_statistics(vectors, length) for length in (16, 4, 2)]
+    bounds = [statistics @ statistics.T for statistics in levels]
     assert (np.diff([*bounds, vectors @ vectors.T], axis=0) <= 1e-9).all()
 
 

@@ -54,6 +54,7 @@ def test_the_minimizer_follows_a_curved_valley():
 
 
 def test_a_sample_is_bounded_and_ignores_partitioning(spark):
-    one, other = (bounded_sample(spark.range(5000, numPartitions=count).toDF("doc_id"), 40).collect() for count in (1, 7))
+    ids = spark.range(5000).toDF("doc_id")
+    one, other = (bounded_sample(ids.repartition(count), 40).collect() for count in (1, 7))
     assert one == other
     assert len(one) == 40
