@@ -1,6 +1,6 @@
 """Finding the passages of training documents that copy a benchmark item, word for word or with edits.
 
-One pass over the corpus lists where the items' word n-grams occur; a filter of bounded size keeps all other
+One pass over the corpus lists where the items' word n-grams occur; a Bloom filter keeps all other
 n-grams out of the shuffle. The rare ones serve as seeds and join those places to the items. Each passage around a
 seed is then aligned with its item, which tolerates replaced, added and missing words. The benchmark is joined like
 any table, so it may be of any size.
@@ -11,21 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offblock.llm.alignment import MATCH, align
-from offblock.llm.batches import identified, numbers, rebatched
+from offblock.llm.batches import identified, rebatched
+from offblock.llm.bloom import BloomFilter, omit_documents, pick_documents
 from offblock.llm.words import Words, ngram_hashes
 from offblock.operators.skew import lookup
 from offblock.session import materialize, workspace
 
-# The seed filter has at most this many cells of 64 bits, 16 MB. A fuller one only lets more n-grams reach the join.
-_MAX_FILTER_CELLS = 1 << 21
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
 _MATCHES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "item_id", "score", "start", "end")] + [("similarity", pa.float64())]
 )
@@ -66,10 +62,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
     documents = identified(documents)
     with workspace(documents.sparkSession, "contamination") as store:
         items = store(_items(benchmark, rule.seed_words))
-        hits = store(_hits(documents, _seed_filter(items), rule.seed_words))
+        hits = store(_hits(documents, BloomFilter.of(items.select(F.explode("seeds"))), rule.seed_words))
         rare_count = max(rule.common_rate * documents.count(), rule.always_rare)
         passages = store(_passages(hits, _rare_seeds(items, hits, rare_count), items))
-        return materialize(_align(documents.join(passages, "doc_id"), rule).distinct(), "contamination")
+        candidates = pick_documents(documents, passages.select("doc_id")).join(passages, "doc_id")
+        return materialize(_align(candidates, rule).distinct(), "contamination")
 
 
 def flag_contamination(documents: DataFrame, copies: DataFrame) -> DataFrame:
@@ -83,8 +80,7 @@ def flag_contamination(documents: DataFrame, copies: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: ContaminationRule | None = None) -> DataFrame:
     """The documents, with all their columns, in which ``find_contamination`` finds nothing."""
-    copies = find_contamination(documents, benchmark, rule).select("doc_id")
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return omit_documents(documents, find_contamination(documents, benchmark, rule))
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -103,36 +99,14 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return encoded.withColumn("seeds", F.slice("seeds", seed_words, F.size("seeds")))
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter: each n-gram of the items sets a few bits of one cell."""
-    count = items.agg(F.zeroifnull(F.sum(F.size("seeds")))).first()[0]
-    cells = np.zeros(min(1 << count.bit_length() + 1, _MAX_FILTER_CELLS), np.int64)
-    seed = F.col("seed")
-    bit = F.explode(F.array(*[F.shiftright(seed, shift).bitwiseAND(63).cast("int") for shift in _FILTER_SHIFTS]))
-    filled = (
-        items.select(F.explode("seeds").alias("seed"))
-        .select(seed.bitwiseAND(len(cells) - 1).alias("cell"), bit.alias("bit"))
-        .groupBy("cell")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-        .toArrow()
-    )
-    cells[numbers(filled["cell"])] = numbers(filled["bits"])
-    return cells
-
-
-def _hits(documents: DataFrame, seed_filter: np.ndarray, seed_words: int) -> DataFrame:
+def _hits(documents: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFrame:
     """The ``position`` of the first word of every n-gram that passes the filter."""
-    shared_filter = documents.sparkSession.sparkContext.broadcast(seed_filter)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = shared_filter.value
         for batch in rebatched(batches):
             words = Words.folded(batch["text"])
             grams = ngram_hashes(words.hashes(), words.counts, seed_words).view(np.int64)
-            bits, passes = cells[grams & len(cells) - 1], 1
-            for shift in _FILTER_SHIFTS:
-                passes = passes & bits >> (grams >> shift & 63)
-            lasts = np.flatnonzero(passes)
+            lasts = np.flatnonzero(seeds.passes(grams))
             owners = np.searchsorted(words.bounds, lasts, side="right") - 1
             positions = lasts - words.bounds[owners] - seed_words + 1
             yield pa.record_batch({"doc_id": batch["doc_id"].take(owners), "position": positions, "seed": grams[lasts]})
