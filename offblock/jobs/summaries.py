@@ -38,7 +38,9 @@ def refresh_rollup(flights: Table, table: Table, stored_before: datetime | None
     seen, reach = flights.last_batch(), stored_before or datetime.max
     stored_at, done = F.col("ingestion_time"), table.create().progress("rollup")
     is_changed = may_be_changed = F.lit(True)
-    if done:
+    source = flights.files.absolute(flights.path)
+    # Batch numbers mean nothing in another table, such as a compacted copy, so that gets a full rebuild.
+    if done and done["source"] == source:
         changed = flights.read_batches(done["flights"] + 1, seen, changes=("add", "remove"))
         earlier, later = sorted([datetime.fromisoformat(done["stored_before"]), reach])
         if earlier < later:
@@ -52,7 +54,7 @@ def refresh_rollup(flights: Table, table: Table, stored_before: datetime | None
     counted = flights.read(may_be_changed, seen).where(stored_at < timestamp(reach))
     rows, last = daily_rollup(enrich_flights(counted, hub)).where(is_changed), table.last_batch()
     replaced = table.read(through=last).where(is_changed).select("day").distinct()
-    progress = {"rollup": {"flights": seen, "stored_before": reach.isoformat()}}
+    progress = {"rollup": {"source": source, "flights": seen, "stored_before": reach.isoformat()}}
     written = table.publish(rows, last, replaced, progress).added
     logger.info("refreshed the rollup; %d rows written", written)
     return written

@@ -92,8 +92,7 @@ class Table:
 
     def read_batches(self, first: int, last: int, changes: Collection[str] = ("add",)) -> DataFrame:
         """The rows that these batches added, or also those that they removed. No other batch is listed."""
-        folders = [f"{self.path}/batch={batch}" for batch in self._batches() if first <= batch <= last]
-        return self._scan(*folders).where(F.col("change").isin(*changes)).select(*self.schema.names)
+        return self._scan(*self._folders(first, last)).where(F.col("change").isin(*changes)).select(*self.schema.names)
 
     def matching(self, rows: DataFrame, periods: Collection[str], through: int, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share their key, or the columns ``on``, with any of ``rows``, which lie in ``periods``.
@@ -186,6 +185,9 @@ class Table:
         reader = self.spark.read.schema(", ".join([self.ddl, *partitions]))
         return reader.option("basePath", base or self.path).parquet(*paths)
 
+    def _folders(self, first: int, last: int) -> list[str]:
+        return [f"{self.path}/batch={batch}" for batch in self._batches() if first <= batch <= last]
+
     def _batches(self) -> list[int]:
         if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
@@ -197,8 +199,8 @@ class Editions(Table):
 
     def read(self, partitions: Column | None = None, through: int | None = None) -> DataFrame:
         through = self.last_batch() if through is None else through
-        is_current = F.col("batch") == through
-        return super().read(is_current if partitions is None else is_current & partitions, through)
+        edition = self._scan(*self._folders(through, through))
+        return (edition if partitions is None else edition.where(partitions)).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> Written:
         """Make ``rows`` the only content, even if there are none."""

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from offblock.config import utc_now
 from offblock.operators.base import enrich_flights
 from offblock.plans.common import AS_OF
 from offblock.schemas import FLIGHT_KEY
@@ -161,12 +162,13 @@ def assigned(row: dict, registration: str | None, at: datetime = NOON) -> dict:
 def write_feed(
     folder: Path, outbound: Sequence[str], inbound: Sequence[str] = (), hub: str = "BLR", date: str = "", key: str = ""
 ) -> str:
-    """Write the pages that list these flight codes as files named like their requests, and give the feed's URL."""
+    """Write the pages that list these flights of today as files named like their requests, and give the feed's URL."""
+    today = utc_now().date().isoformat()
     for parameter, codes in {"dep_iata": outbound, "arr_iata": inbound}.items():
         for offset in range(0, len(codes) + 1, 100):
             query = {"access_key": key, parameter: hub, "flight_date": date, "limit": "100", "offset": str(offset)}
             page = codes[offset : offset + 100]
-            records = [record(code, status="active", origin=hub, left="2024-01-30T12:05Z") for code in page]
+            records = [record(code, today, "active", origin=hub, left=today) for code in page]
             name = "&".join(f"{name}={value}" for name, value in query.items() if value)
             (folder / f"feed?{name}").write_text(json.dumps({"data": records}))
     return f"file://{folder}/feed"

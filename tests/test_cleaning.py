@@ -86,7 +86,7 @@ def test_an_odd_element_is_an_empty_record_and_spares_its_page(spark, odd):
     ("max_pages", "codes", "report"),
     [
         (None, ["A1", "A2", "A3", "A4", "A5", "A6"], ExtractReport(polls=2, failed_polls=1, extracted=6)),
-        (1, ["A1", "A2", "A6", "B1", "B2"], ExtractReport(polls=2, failed_polls=0, extracted=5)),
+        (1, ["A1", "A2", "A6", "B1", "B2"], ExtractReport(polls=2, failed_polls=0, extracted=5, truncated_polls=2)),
     ],
 )
 def test_paging_follows_full_pages_and_skips_failed_polls(spark, max_pages, codes, report):

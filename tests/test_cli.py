@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from offblock.cli import build_parser, main
-from offblock.config import POLL_INTERVAL
+from offblock.config import POLL_INTERVAL, utc_now
 from offblock.jobs.warehouse import Warehouse
 from offblock.plans.common import AS_OF
 from tests.building import flight, metric, polled, record, response, write_feed, write_tables
@@ -89,13 +89,13 @@ def test_a_table_of_the_wrong_kind_is_refused(run, folder):
 
 def test_the_feed_the_flights_and_the_snapshots_are_connected(spark, tmp_path):
     where, copy = f"--warehouse {tmp_path}/w", Warehouse(spark, f"{tmp_path}/copy")
-    main(f"etl {where} --url {write_feed(tmp_path, ['AB1'])} --as-of 2024-01-31T05:00".split())
+    main(f"etl {where} --url {write_feed(tmp_path, ['AB1'])}".split())
     main(f"poll --once {where} --url {write_feed(tmp_path, [f'CD{number}' for number in range(700)])}".split())
-    main(f"keep-snapshots {where} --start 2024-01-31T05:45 --end 2024-01-31T06:00".split())
+    tick = utc_now()
+    main(f"keep-snapshots {where} --start {tick.isoformat()} --end {tick.isoformat()}".split())
     main(f"compact {where} --output {copy.path}".split())
-    snapshots = copy.kpi_metrics.read().selectExpr("string(calculated_at)", "airline_iata").distinct().collect()
-    taken = sorted(f"{time[11:16]} {airline}" for time, airline in snapshots)
-    assert taken == ["05:00 AB", "05:45 AB", "05:45 CD", "06:00 AB", "06:00 CD"]
+    snapshots = copy.kpi_metrics.read().select("calculated_at", "airline_iata").distinct().collect()
+    assert sorted((time == tick, airline) for time, airline in snapshots) == [(False, "AB"), (True, "AB"), (True, "CD")]
     assert copy.read_flights().count() == 701
 
 

@@ -270,6 +270,11 @@ def test_a_late_poll_or_an_upsert_has_only_its_days_worked_out_again(spark, ware
     assert refreshed_after(load.load_records, 9, *days) == 0
     assert tuples(table.read().select(F.day("day"), "flights", "eligible")) == [(10, 2, 0), (21, 1, 1), (30, 1, 0)]
 
+    warehouse.copy_to(str(tmp_path / "copy"))
+    warehouse = Warehouse(spark, str(tmp_path / "copy"))
+    assert refreshed_after(load.load_records, 9, record("AB3")) == 3
+    assert tuples(table.read().select(F.day("day"), "flights")) == [(10, 2), (21, 1), (30, 2)]
+
 
 def test_compacting_again_replaces_the_table(spark, tmp_path):
     table = snapshots.compact_history_table(spark, str(tmp_path))
