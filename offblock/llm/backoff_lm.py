@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offblock.llm.batches import numbers, rebatched
+from offblock.llm.batches import numbers, rebatched, valid_text
 from offblock.llm.words import Words, end_to_end, ngram_hashes, run_starts
 from offblock.session import materialize, workspace
 
@@ -115,7 +115,7 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
             )
 
     schema = "doc_ids array<long>, lengths array<long>, vocabulary binary, words binary"
-    encoded = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+    encoded = documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(encode, schema)
     return encoded.withColumn("chunk", F.monotonically_increasing_id())
 
 

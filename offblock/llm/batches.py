@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -51,13 +51,18 @@ def annotate(
         described = [describe(texts[portion]).cast(fields) for portion in text_portions(texts, budget)]
         return pa.concat_arrays([pa.array([], fields), *described])
 
-    description = F.arrow_udf(describe_batch, from_arrow_type(fields))(F.col("text").cast("string"))
+    description = F.arrow_udf(describe_batch, from_arrow_type(fields))(valid_text())
     return documents.withColumns({name: description[name] for name in fields.names})
 
 
+def valid_text() -> Column:
+    """The ``text``, with the replacement character for any bytes that aren't UTF-8, as crawled text may have."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def identified(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id."""
-    return documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+    return documents.select(F.col("doc_id").cast("long"), valid_text()).where(F.col("doc_id").isNotNull())
 
 
 def numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from offblock.llm.alignment import MATCH, align
-from offblock.llm.batches import identified, rebatched
+from offblock.llm.batches import identified, rebatched, valid_text
 from offblock.llm.bloom import BloomFilter, omit_documents, pick_documents
 from offblock.llm.words import Words, ngram_hashes
 from offblock.operators.skew import lookup
@@ -94,7 +94,7 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
             lists = (pa.ListArray.from_arrays(offsets, values.view(np.int64)) for values in lists)
             yield pa.record_batch([batch["item_id"], *lists], ["item_id", "words", "seeds"])
 
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), valid_text()).dropna().distinct()
     encoded = items.mapInArrow(encode, "item_id long, words array<long>, seeds array<long>")
     return encoded.withColumn("seeds", F.slice("seeds", seed_words, F.size("seeds")))
 

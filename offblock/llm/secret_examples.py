@@ -16,6 +16,7 @@ _ALPHABETS = {
     "lower": string.ascii_lowercase,
     "upper": string.ascii_uppercase,
     "hex": "0123456789abcdef",
+    "upperhex": "0123456789ABCDEF",
     "base36": string.ascii_uppercase + string.digits,
     "base62": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
@@ -38,6 +39,7 @@ _EVIDENT_SECRETS = (
 # Formats that are secrets only where the words around them say so.
 _NAMED_SECRETS = (
     "<hex:24-64>",
+    "<upperhex:24-64>",
     "<base64:40-44>",
     "<base62:12-30>",
     "<upper:1-1><lower:4-8><digit:2-4>",

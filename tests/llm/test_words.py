@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from offblock.llm.batches import portions
+from offblock.llm.batches import annotate, identified, portions
 from offblock.llm.fitting import bounded_sample, minimize
 from offblock.llm.words import Words, ngram_hashes
 
@@ -58,3 +58,11 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     one, other = (bounded_sample(ids.repartition(count), 40).collect() for count in (1, 7))
     assert one == other
     assert len(one) == 40
+
+
+def test_bytes_that_are_no_utf8_reach_the_operators_as_replacement_characters(spark):
+    # The text is deliberately corrupted for the test.
+    documents = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    fields = pa.struct([("seen", pa.string())])
+    described = annotate(documents, lambda texts: pa.array([(text,) for text in texts.to_pylist()], fields), fields)
+    assert described.first()["seen"] == identified(documents).toArrow()["text"][0].as_py() == "a\ufffdb"
