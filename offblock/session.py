@@ -35,6 +35,8 @@ DEFAULT_SETTINGS = {
     # Flight data takes about 20 bytes a row, so far less than Spark's usual minimum is worth a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A few months of day folders are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, since no result may depend on the zone."""
     settings = {
         "spark.driver.memory": "6g",
+        # Most generated code runs once on a few rows, which doesn't repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
