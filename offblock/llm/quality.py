@@ -26,6 +26,7 @@ from offblock.llm.words import ALPHANUMERIC, Words, run_starts, scramble
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _STEM_BYTES = 6
+_SAMPLE_BLOCKS = 32
 
 # Reduces a word to its shape: letters to their case and digits to zero, while punctuation stays.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
@@ -46,11 +47,27 @@ class _Features:
     values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        terms = np.append(weights[self.buckets] * self.values, 0.0)
+        terms = np.append(weights.take(self.buckets) * self.values, 0.0)
         return np.add.reduceat(terms, np.cumsum(self.sizes) - self.sizes) * (self.sizes > 0)
 
+    def add_column_sums(self, row_weights: np.ndarray, sums: np.ndarray) -> None:
+        np.add.at(sums, self.buckets, np.repeat(row_weights, self.sizes) * self.values)
+
+
+@dataclass(frozen=True)
+class _Sample:
+    """The features of the rated texts in blocks of rows, so that fitting never copies all of them."""
+
+    blocks: list[_Features]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([block.times(weights) for block in self.blocks])
+
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.buckets, np.repeat(row_weights, self.sizes) * self.values, _BUCKETS)
+        sums, ends = np.zeros(_BUCKETS), np.cumsum([len(block.sizes) for block in self.blocks])
+        for block, own_weights in zip(self.blocks, np.split(row_weights, ends[:-1]), strict=True):
+            block.add_column_sums(own_weights, sums)
+        return sums
 
 
 @dataclass(frozen=True)
@@ -80,12 +97,12 @@ def fit_grade_model(
     present = rated.agg(F.min("grade").alias("grade")).join(documents.select("doc_id"), "doc_id", "left_semi")
     examples = identified(documents).join(F.broadcast(bounded_sample(present, max_rows, seed)), "doc_id")
     encoded = examples.mapInArrow(_encode, "doc_id long, grade double, buckets array<int>, values array<float>")
-    sample = encoded.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    # A fixed order of rows makes the model independent of how the documents are partitioned.
+    distinct = encoded.repartition(_SAMPLE_BLOCKS, "doc_id").dropDuplicates(["doc_id"])
+    sample = distinct.sortWithinPartitions("doc_id").toArrow()
     if not len(sample):
         return None
-    sizes = numbers(pc.list_value_length(sample["buckets"])).astype(np.int64)
-    buckets, values = (numbers(pc.list_flatten(sample[name])) for name in ("buckets", "values"))
-    return _fit(_Features(sizes, buckets.astype(np.intp), values), numbers(sample["grade"]), penalty)
+    return _fit(_Sample([_decode(batch) for batch in sample.to_batches()]), numbers(sample["grade"]), penalty)
 
 
 def grade_documents(
@@ -145,7 +162,12 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "grade"]).append_column("buckets", buckets).append_column("values", values)
 
 
-def _fit(features: _Features, ratings: np.ndarray, penalty: float) -> GradeModel:
+def _decode(batch: pa.RecordBatch) -> _Features:
+    sizes = numbers(pc.list_value_length(batch["buckets"])).astype(np.int64)
+    return _Features(sizes, numbers(batch["buckets"].flatten()), numbers(batch["values"].flatten()))
+
+
+def _fit(features: _Sample, ratings: np.ndarray, penalty: float) -> GradeModel:
     """Maximize the penalized likelihood. Gaps between thresholds are fitted as logarithms, to keep their order."""
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
@@ -171,12 +193,12 @@ def _fit(features: _Features, ratings: np.ndarray, penalty: float) -> GradeModel
     return GradeModel(grades, thresholds, weights * scales)
 
 
-def _prior_scales(features: _Features, levels: np.ndarray) -> np.ndarray:
+def _prior_scales(features: _Sample, levels: np.ndarray) -> np.ndarray:
     """How large each weight is expected to be: the most that the feature's log odds differ across a threshold.
 
     As in Wang and Manning, "Baselines and Bigrams" (2012), this lets a few telling words count on small samples.
     """
-    presence = _Features(features.sizes, features.buckets, np.float32(1))
+    presence = _Sample([_Features(block.sizes, block.buckets, np.float32(1)) for block in features.blocks])
     everywhere = presence.column_sums(np.ones(len(levels)))
     scales = np.zeros(_BUCKETS)
     for level in range(1, levels.max() + 1):
