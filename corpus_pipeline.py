@@ -17,17 +17,16 @@ from offblock.session import materialize, workspace
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's labels takes to be neither junk nor toxic."""
-    return grade_by_labels(spark, _packed(docs), sf_dir).where("kept").select("row.*")
+    return _unpacked(grade_by_labels(spark, _packed(docs), sf_dir).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out repeated and nearly repeated lines, and the documents that consisted of nothing else."""
     removed = F.col("n_exact") + F.col("n_near")
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    remaining = dedupe_lines(_packed(docs)).where((removed == 0) | (removed < F.col("n_lines")))
-    return remaining.select(row.alias("row")).select("row.*")
+    remaining = _unpacked(dedupe_lines(_packed(docs)).where((removed == 0) | (removed < F.col("n_lines"))))
+    if "n_chars" not in docs.columns:
+        return remaining
+    return remaining.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,5 +65,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Each whole ``row`` beside its id and text, so that no column is lost to one that an operator adds."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """The id and the text beside the rest of each ``row``, so that no column is lost to one that an operator adds."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
