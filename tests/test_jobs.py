@@ -163,7 +163,7 @@ def test_the_live_run_logs_each_poll(spark, data_dir):
     answer = "row_number() OVER (PARTITION BY poll_id, direction, page_offset, attempt ORDER BY response_id)"
     received = duck(data_dir, f"FROM feed_pages QUALIFY {answer} = 1")
     extracted = duck(data_dir, EXTRACTED_AS_RECORDS, feed_pages=received)
-    with_their_polls = statement("flights_from_records").replace("record_id, poll_id,", "record_id,")
+    with_their_polls = statement("flights_from_records").replace("EXCLUDE (record_id, poll_id,", "EXCLUDE (record_id,")
     added = duck(data_dir, with_their_polls, feed_records=extracted)
     loaded = duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=added)
     snapshot = stated_snapshots(data_dir, [AS_OF], loaded)
