@@ -27,12 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offblock.llm.batches import numbers, rebatched, valid_text
-from offblock.llm.words import Words, end_to_end, ngram_hashes, run_starts
+from offblock.llm.packing import HASH_BITS, pack_counts, pack_hashes, unpack_counts, unpack_hashes
+from offblock.llm.words import Words, ngram_hashes, run_starts
 from offblock.session import materialize, workspace
 
-# Hashes and counts travel as this many bytes each, many to a binary value.
-_WIDTH = 6
-
 
 @dataclass(frozen=True)
 class _Sharding:
@@ -51,7 +49,7 @@ class _Sharding:
 
     @property
     def _key_bits(self) -> int:
-        return min(self.bits + 8 * _WIDTH, 64)
+        return min(self.bits + HASH_BITS, 64)
 
 
 def score_documents(
@@ -129,7 +127,7 @@ def _explode(chunks: DataFrame, order: int, sharding: _Sharding) -> DataFrame:
             ngrams, counts = keys[firsts], np.diff(firsts, append=len(keys))
             rows = run_starts(sharding.shards(ngrams))
             columns = {"chunk": np.full(len(rows), chunk["chunk"]), "shard": sharding.shards(ngrams[rows])}
-            yield pa.record_batch(columns | {"ngrams": _pack(ngrams, rows), "counts": _pack(counts, rows)})
+            yield pa.record_batch(columns | {"ngrams": pack_hashes(ngrams, rows), "counts": pack_counts(counts, rows)})
 
     return chunks.drop("doc_ids").mapInArrow(explode, "chunk long, shard long, ngrams binary, counts binary")
 
@@ -138,12 +136,12 @@ def _count_table(exploded: DataFrame) -> DataFrame:
     """Each shard's n-grams and their counts in the corpus. One that occurs once can't help another document."""
 
     def total(shard: pa.Table) -> pa.Table:
-        ngrams = _unpack(shard["ngrams"])
+        ngrams = unpack_hashes(shard["ngrams"])
         order = np.argsort(ngrams)
         firsts = run_starts(ngrams[order])
-        counts = np.add.reduceat(_unpack(shard["counts"])[order], firsts)
-        repeated = {"ngrams": ngrams[order[firsts[counts > 1]]], "counts": counts[counts > 1]}
-        return pa.table({"shard": shard["shard"][:1]} | {name: _pack(kept, [0]) for name, kept in repeated.items()})
+        counts = np.add.reduceat(unpack_counts(shard["counts"])[order], firsts)
+        ngrams, counts = pack_hashes(ngrams[order[firsts[counts > 1]]], [0]), pack_counts(counts[counts > 1], [0])
+        return pa.table({"shard": shard["shard"][:1], "ngrams": ngrams, "counts": counts})
 
     return exploded.drop("chunk").groupBy("shard").applyInArrow(total, "shard long, ngrams binary, counts binary")
 
@@ -152,11 +150,12 @@ def _join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
     """Left join: each exploded n-gram is replaced, in place, by its count in the table or else by 0."""
 
     def join(asked: pa.Table, table: pa.Table) -> pa.Table:
-        ngrams = _unpack(asked["ngrams"])
-        known, counts = np.append(_unpack(table["ngrams"]), 1 << 8 * _WIDTH), np.append(_unpack(table["counts"]), 0)
+        ngrams = unpack_hashes(asked["ngrams"])
+        known = np.append(unpack_hashes(table["ngrams"]), 1 << HASH_BITS)
+        counts = np.append(unpack_counts(table["counts"]), 0)
         found = np.searchsorted(known, ngrams)
-        sizes = numbers(pc.binary_length(asked["ngrams"])) // _WIDTH
-        answers = _pack(counts[found] * (known[found] == ngrams), np.cumsum(sizes) - sizes)
+        sizes = numbers(pc.binary_length(asked["ngrams"])) // (HASH_BITS // 8)
+        answers = pack_counts(counts[found] * (known[found] == ngrams), np.cumsum(sizes) - sizes)
         return asked.select(["chunk", "shard"]).append_column("counts", answers)
 
     shards = exploded.groupBy("shard").cogroup(count_table.groupBy("shard"))
@@ -170,7 +169,7 @@ def _score_chunk(
     owners = np.repeat(np.arange(len(lengths)), lengths)
 
     def counts_elsewhere(size: int) -> np.ndarray:
-        totals = _unpack(answers.filter(pc.field("order") == size).sort_by("shard")["counts"])
+        totals = unpack_counts(answers.filter(pc.field("order") == size).sort_by("shard")["counts"])
         _, ngrams = np.unique(sharding.keys(chunk, size), return_inverse=True)
         _, uses, own = np.unique(ngrams * len(lengths) + owners, return_inverse=True, return_counts=True)
         return np.maximum(totals[ngrams] - own[uses], 0)
@@ -190,16 +189,3 @@ def _score_chunk(
             "n_backed_off": np.bincount(owners[counts == 0], minlength=len(lengths)),
         }
     )
-
-
-def _pack(values: np.ndarray, firsts: np.ndarray | list[int]) -> pa.Array:
-    """One binary value for each run of ``values`` that starts at one of ``firsts``."""
-    data = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WIDTH]).ravel()
-    offsets = (np.append(firsts, len(values)) * _WIDTH).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    """All the numbers of a column that ``_pack`` made."""
-    data, _ = end_to_end(column.combine_chunks())
-    return np.ndarray(len(data) // _WIDTH, "<i8", data + bytes(8), strides=(_WIDTH,)) & (1 << 8 * _WIDTH) - 1

@@ -4,9 +4,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from offblock.llm.backoff_lm import score_documents
+from offblock.llm.packing import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, frame, prose
 
@@ -52,3 +55,11 @@ def test_a_worked_example_with_odd_rows(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert score_documents(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("pack", "unpack"), [(pack_counts, unpack_counts), (pack_hashes, unpack_hashes)])
+def test_packed_numbers_come_back_row_by_row(pack, unpack):
+    values = np.array([0, 1, 127, 128, 16_383, 16_384, 2**47 + 5, 3])
+    rows = pa.chunked_array([pack(values, [0, 3, 3, 7])])
+    for row, part in enumerate(np.split(values, [3, 3, 7])):
+        assert unpack(rows[row : row + 1]).tolist() == part.tolist()
