@@ -1,4 +1,4 @@
-"""Scoring how predictable each document is from the rest of the corpus, with a stupid-backoff language model.
+"""Scoring how predictable each document is, from the others or from a trusted corpus, with stupid backoff.
 
 A word's score is its relative frequency after the longest context with which it was seen, times a fixed factor for
 each step down to a shorter one (Brants et al., "Large Language Models in Machine Translation", 2007). That needs
@@ -52,8 +52,25 @@ class _Sharding:
         return min(self.bits + HASH_BITS, 64)
 
 
+@dataclass(frozen=True)
+class _Model:
+    """All that scoring needs besides the counts. ``includes_scored`` is whether those cover the scored texts too."""
+
+    order: int
+    backoff: float
+    sharding: _Sharding
+    n_words: int
+    n_texts: int
+    includes_scored: bool
+
+
 def score_documents(
-    documents: DataFrame, order: int = 3, backoff: float = 0.4, chunk_bytes: int = 1 << 22, shard_words: int = 1 << 20
+    documents: DataFrame,
+    order: int = 3,
+    backoff: float = 0.4,
+    corpus: DataFrame | None = None,
+    chunk_bytes: int = 1 << 22,
+    shard_words: int = 1 << 20,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, natural ``log_score``, ``perplexity`` and ``n_backed_off`` words.
 
@@ -62,6 +79,9 @@ def score_documents(
     a word scores (count + 1) / (words + 1), so an unseen one stays finite. Scores aren't probabilities; the
     perplexity, exp(-log_score / n_words), serves to compare documents.
 
+    Given a ``corpus``, the counts come from all of its ``text`` instead and nothing is left out, which tells how
+    much each document resembles text that is known to be good. In an empty corpus every word is unseen.
+
     A null or empty text has no words, a log score of 0 and a null perplexity. Every row is scored, also one without
     an id, and a repeated row is another document that predicts its twin. Other columns are ignored. ``chunk_bytes``
     of text and ``shard_words`` of the corpus are what a task holds at once.
@@ -71,21 +91,23 @@ def score_documents(
     spark = documents.sparkSession
     with workspace(spark, "language-model") as store:
         chunks = store(_chunks(documents, chunk_bytes))
-        lengths = chunks.select(F.explode("lengths").alias("length"))
-        n_words, n_texts = lengths.agg(F.zeroifnull(F.sum("length")), F.count_if(F.col("length") > 0)).first()
-        shards = max(n_words / shard_words, 4 * spark.sparkContext.defaultParallelism)
+        counted = chunks if corpus is None else store(_chunks(corpus.withColumn("doc_id", F.lit(None)), chunk_bytes))
+        n_words, n_texts = _totals(counted)
+        all_words = n_words if corpus is None else n_words + _totals(chunks)[0]
+        shards = max(all_words / shard_words, 4 * spark.sparkContext.defaultParallelism)
         sharding = _Sharding(math.ceil(math.log2(shards)))
+        model = _Model(order, backoff, sharding, n_words, n_texts, includes_scored=corpus is None)
 
         # The highest order needs the most room, so it goes first.
         answers = []
         for size in range(order, 0, -1):
             with workspace(spark, "ngram-counts") as store_briefly:
-                counts = store_briefly(_count_table(_explode(chunks, size, sharding)))
+                counts = store_briefly(_count_table(_explode(counted, size, sharding), model))
                 joined = _join_counts(_explode(chunks, size, sharding).drop("counts"), counts)
                 answers.append(store(joined.withColumn("order", F.lit(size))))
 
         def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
-            return _score_chunk(chunk.to_pylist()[0], found, sharding, order, backoff, n_words, n_texts)
+            return _score_chunk(chunk.to_pylist()[0], found, model)
 
         scores = (
             chunks.groupBy("chunk")
@@ -117,6 +139,12 @@ def _chunks(documents: DataFrame, chunk_bytes: int) -> DataFrame:
     return encoded.withColumn("chunk", F.monotonically_increasing_id())
 
 
+def _totals(chunks: DataFrame) -> tuple[int, int]:
+    """The number of words, and of texts that have any."""
+    lengths = chunks.select(F.explode("lengths").alias("length"))
+    return tuple(lengths.agg(F.zeroifnull(F.sum("length")), F.count_if(F.col("length") > 0)).first())
+
+
 def _explode(chunks: DataFrame, order: int, sharding: _Sharding) -> DataFrame:
     """Each chunk's distinct ``ngrams`` and their ``counts`` in it, in rising order, as one row for each ``shard``."""
 
@@ -132,15 +160,17 @@ def _explode(chunks: DataFrame, order: int, sharding: _Sharding) -> DataFrame:
     return chunks.drop("doc_ids").mapInArrow(explode, "chunk long, shard long, ngrams binary, counts binary")
 
 
-def _count_table(exploded: DataFrame) -> DataFrame:
-    """Each shard's n-grams and their counts in the corpus. One that occurs once can't help another document."""
+def _count_table(exploded: DataFrame, model: _Model) -> DataFrame:
+    """Each shard's n-grams and their counts. One that occurs once among the scored texts can't help another."""
+    min_count = 2 if model.includes_scored else 1
 
     def total(shard: pa.Table) -> pa.Table:
         ngrams = unpack_hashes(shard["ngrams"])
         order = np.argsort(ngrams)
         firsts = run_starts(ngrams[order])
         counts = np.add.reduceat(unpack_counts(shard["counts"])[order], firsts)
-        ngrams, counts = pack_hashes(ngrams[order[firsts[counts > 1]]], [0]), pack_counts(counts[counts > 1], [0])
+        helps = counts >= min_count
+        ngrams, counts = pack_hashes(ngrams[order[firsts[helps]]], [0]), pack_counts(counts[helps], [0])
         return pa.table({"shard": shard["shard"][:1], "ngrams": ngrams, "counts": counts})
 
     return exploded.drop("chunk").groupBy("shard").applyInArrow(total, "shard long, ngrams binary, counts binary")
@@ -162,25 +192,25 @@ def _join_counts(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
     return shards.applyInArrow(join, "chunk long, shard long, counts binary")
 
 
-def _score_chunk(
-    chunk: dict, answers: pa.Table, sharding: _Sharding, order: int, backoff: float, n_words: int, n_texts: int
-) -> pa.Table:
+def _score_chunk(chunk: dict, answers: pa.Table, model: _Model) -> pa.Table:
     lengths = np.array(chunk["lengths"], np.int64)
     owners = np.repeat(np.arange(len(lengths)), lengths)
 
     def counts_elsewhere(size: int) -> np.ndarray:
         totals = unpack_counts(answers.filter(pc.field("order") == size).sort_by("shard")["counts"])
-        _, ngrams = np.unique(sharding.keys(chunk, size), return_inverse=True)
+        _, ngrams = np.unique(model.sharding.keys(chunk, size), return_inverse=True)
+        if not model.includes_scored:
+            return totals[ngrams]
         _, uses, own = np.unique(ngrams * len(lengths) + owners, return_inverse=True, return_counts=True)
         return np.maximum(totals[ngrams] - own[uses], 0)
 
     counts = counts_elsewhere(1)
-    scores = (counts + 1) / (n_words - lengths + 1)[owners]
-    for size in range(2, order + 1):
+    scores = (counts + 1) / (model.n_words - model.includes_scored * lengths + 1)[owners]
+    for size in range(2, model.order + 1):
         contexts = np.roll(counts, 1)
-        contexts[run_starts(owners)] = n_texts - 1
+        contexts[run_starts(owners)] = model.n_texts - model.includes_scored
         counts = counts_elsewhere(size)
-        scores = np.where(counts > 0, counts / np.maximum(contexts, 1), backoff * scores)
+        scores = np.where(counts > 0, counts / np.maximum(contexts, 1), model.backoff * scores)
     return pa.table(
         {
             "doc_id": pa.array(chunk["doc_ids"], pa.int64()),

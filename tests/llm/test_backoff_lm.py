@@ -43,6 +43,20 @@ def test_scores_equal_plain_backoff_without_the_document_itself(spark, order):
     assert_same_rows(scores.drop("perplexity"), plain_scores(texts, order))
 
 
+def test_scores_under_another_corpus_equal_plain_backoff(spark):
+    chance = random.Random(7)
+    trusted = [prose(chance, chance.randint(1, 60), chance.choice([4, 30])) for _ in range(40)] + [None, ""]
+    texts = [prose(chance, 40, vocabulary) for vocabulary in (4, 30, 3000)] + [trusted[0], trusted[0], None, ""]
+    scores = score_documents(frame(spark, texts), corpus=frame(spark, trusted).select("text"), chunk_bytes=3000)
+    expected = [(number, *next(plain_scores([text, *trusted], 3))[1:]) for number, text in enumerate(texts)]
+    assert_same_rows(scores.drop("perplexity"), expected)
+
+
+def test_in_an_empty_corpus_every_word_is_unseen(spark):
+    scores = score_documents(frame(spark, ["a b", "a b"]), order=2, corpus=frame(spark, []))
+    assert_same_rows(scores.drop("perplexity"), [(number, 2, 2 * math.log(0.4), 2) for number in range(2)])
+
+
 def test_a_worked_example_with_odd_rows(spark):
     rows = [(1, "A b, c"), (1, "A b, c"), (None, "a b d"), (2, None)]
     scores = score_documents(cluttered(spark.createDataFrame(rows, "doc_id long, text string"), "chunk", "n_words"))
