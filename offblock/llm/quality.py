@@ -25,9 +25,18 @@ from offblock.llm.words import ALPHANUMERIC, Words, run_starts, scramble
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
-_STEM_BYTES = 6
+_STEM_BYTES = range(4, 9)
 _SAMPLE_BLOCKS = 32
 
+# The first buckets are set aside for the traits of whole texts, which all have this value.
+_TRAIT_BUCKETS, _TRAIT_VALUE = 64, 0.25
+
+# Sightings that every feature is granted on both sides of a comparison, so that a rare one can't seem telling.
+_PRIOR_SIGHTINGS = 10
+
+# A feature whose weight is expected to stay below this is left out of the fit.
+_MIN_SCALE = 0.02
+
 # Reduces a word to its shape: letters to their case and digits to zero, while punctuation stays.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
@@ -53,18 +62,32 @@ class _Features:
     def add_column_sums(self, row_weights: np.ndarray, sums: np.ndarray) -> None:
         np.add.at(sums, self.buckets, np.repeat(row_weights, self.sizes) * self.values)
 
+    def renumbered(self, new_numbers: np.ndarray) -> "_Features":
+        """The same rows with each bucket under its new number, and without those whose number is negative."""
+        buckets = new_numbers[self.buckets]
+        cells = np.flatnonzero(buckets >= 0)
+        sizes = np.diff(np.searchsorted(cells, np.cumsum(self.sizes)), prepend=0)
+        return _Features(sizes, buckets[cells], self.values[cells])
+
 
 @dataclass(frozen=True)
 class _Sample:
     """The features of the rated texts in blocks of rows, so that fitting never copies all of them."""
 
     blocks: list[_Features]
+    width: int = _BUCKETS
+
+    def only(self, buckets: np.ndarray) -> "_Sample":
+        """Just these buckets, numbered from 0."""
+        new_numbers = np.full(self.width, -1, np.int32)
+        new_numbers[buckets] = np.arange(len(buckets))
+        return _Sample([block.renumbered(new_numbers) for block in self.blocks], len(buckets))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.concatenate([block.times(weights) for block in self.blocks])
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        sums, ends = np.zeros(_BUCKETS), np.cumsum([len(block.sizes) for block in self.blocks])
+        sums, ends = np.zeros(self.width), np.cumsum([len(block.sizes) for block in self.blocks])
         for block, own_weights in zip(self.blocks, np.split(row_weights, ends[:-1]), strict=True):
             block.add_column_sums(own_weights, sums)
         return sums
@@ -130,9 +153,10 @@ def grade_documents(
 
 
 def _featurize(texts: pa.Array) -> _Features:
-    """Hashed words, their stems, and their shapes together with whether they repeat the word before.
+    """Hashed words, their stems of several lengths, and their shapes with whether they repeat the word before.
 
-    A value is the root of the feature's frequency in the text, which doesn't depend on the text's length.
+    A value is the root of the feature's frequency in the text, which doesn't depend on the text's length. Two traits
+    describe the text as a whole: its share of such repeats in eighths, and its number of words in powers of two.
     """
     words, chunks = Words.of(pc.ascii_lower(texts), ALPHANUMERIC), Words.of(texts)
     shapes = np.frombuffer(chunks.data.translate(_SHAPES), np.uint8)
@@ -143,14 +167,30 @@ def _featurize(texts: pa.Array) -> _Features:
     for position in (chunks.starts, (chunks.starts + chunks.ends) // 2, chunks.ends - 1):
         outline = outline << np.uint64(8) | shapes[position]
 
-    owners = words.owners()
-    hashes = np.concatenate([words.hashes(), scramble(words.prefixes(_STEM_BYTES)), scramble(~outline)])
-    buckets = (hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
-    cells = np.sort(np.concatenate([owners, owners, chunks.owners()]) << _BUCKET_BITS | buckets)
-    firsts = run_starts(cells)
-    rows, counts = cells[firsts] >> _BUCKET_BITS, np.diff(firsts, append=len(cells))
+    views = [(words.owners(), words.hashes()), *_stems(words), (chunks.owners(), scramble(~outline))]
+    owners, hashes = map(np.concatenate, zip(*views, strict=True))
+    buckets = np.maximum((hashes >> np.uint64(64 - _BUCKET_BITS)).view(np.int64), _TRAIT_BUCKETS)
+
     lengths = np.maximum(words.counts, chunks.counts)
-    return _Features(np.bincount(rows, minlength=len(texts)), cells[firsts] % _BUCKETS, np.sqrt(counts / lengths[rows]))
+    filled, repeated = np.flatnonzero(lengths), np.bincount(chunks.owners()[repeats], minlength=len(texts))
+    traits = np.stack([8 * repeated[filled] // lengths[filled], 8 + np.log2(lengths[filled]).astype(np.int64)])
+
+    cells = np.sort(np.append(owners << _BUCKET_BITS | buckets, filled << _BUCKET_BITS | traits))
+    firsts = run_starts(cells)
+    (rows, buckets), counts = np.divmod(cells[firsts], _BUCKETS), np.diff(firsts, append=len(cells))
+    values = np.where(buckets < _TRAIT_BUCKETS, _TRAIT_VALUE, np.sqrt(counts / lengths[rows]))
+    return _Features(np.bincount(rows, minlength=len(texts)), buckets, values)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stem length, the text and the hashed stem of the words that are long enough.
+
+    What is learnt of a word thus carries over to its unseen forms, wherever its ending starts.
+    """
+    owners, lengths, heads = words.owners(), words.ends - words.starts, words.prefixes(max(_STEM_BYTES))
+    for size in _STEM_BYTES:
+        fits = lengths >= size
+        yield owners[fits], scramble(heads[fits] & np.uint64(256**size - 1))
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,15 +208,25 @@ def _decode(batch: pa.RecordBatch) -> _Features:
 
 
 def _fit(features: _Sample, ratings: np.ndarray, penalty: float) -> GradeModel:
-    """Maximize the penalized likelihood. Gaps between thresholds are fitted as logarithms, to keep their order."""
+    """Fit twice. The second time, the features that the first had little use for are expected to weigh less."""
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) == 1:
         return GradeModel(grades, np.zeros(0), np.zeros(_BUCKETS))
     scales = _prior_scales(features, levels)
+    draft = _most_likely(features, grades, levels, scales, penalty)
+    return _most_likely(features, grades, levels, np.sqrt(scales * np.abs(draft.weights)), penalty)
+
+
+def _most_likely(
+    sample: _Sample, grades: np.ndarray, levels: np.ndarray, all_scales: np.ndarray, penalty: float
+) -> GradeModel:
+    """Maximize the penalized likelihood. Gaps between thresholds are fitted as logarithms, to keep their order."""
+    used = np.flatnonzero(all_scales >= _MIN_SCALE)
+    features, scales, width = sample.only(used), all_scales[used], len(used)
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        gaps = np.exp(point[_BUCKETS + 1 :])
-        return point[:_BUCKETS], gaps, np.cumsum(np.append(point[_BUCKETS], gaps))
+        gaps = np.exp(point[width + 1 :])
+        return point[:width], gaps, np.cumsum(np.append(point[width], gaps))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, gaps, thresholds = unpack(point)
@@ -189,24 +239,25 @@ def _fit(features: _Sample, ratings: np.ndarray, penalty: float) -> GradeModel:
         by_weight = scales * features.column_sums(reaches + exceeds - 1) + penalty * weights
         return penalty * np.square(weights).sum() / 2 - np.log(likelihood).sum(), np.append(by_weight, by_gap)
 
-    weights, _, thresholds = unpack(minimize(objective, np.zeros(_BUCKETS + len(grades) - 1), 60, tolerance=1e-4))
-    return GradeModel(grades, thresholds, weights * scales)
+    weights, _, thresholds = unpack(minimize(objective, np.zeros(width + len(grades) - 1), 60, tolerance=1e-4))
+    return GradeModel(grades, thresholds, np.bincount(used, weights * scales, _BUCKETS))
 
 
 def _prior_scales(features: _Sample, levels: np.ndarray) -> np.ndarray:
-    """How large each weight is expected to be: the most that the feature's log odds differ across a threshold.
+    """How large each weight is expected to be, from how well the feature tells any grade from the higher ones.
 
     As in Wang and Manning, "Baselines and Bigrams" (2012), this lets a few telling words count on small samples.
+    Each grade is compared on its own, since the lower ones would dilute its marks. Cubing the log odds keeps the
+    many features that differ by chance from outweighing those few.
     """
     presence = _Sample([_Features(block.sizes, block.buckets, np.float32(1)) for block in features.blocks])
-    everywhere = presence.column_sums(np.ones(len(levels)))
     scales = np.zeros(_BUCKETS)
-    for level in range(1, levels.max() + 1):
-        share = np.mean(levels < level)
-        below = presence.column_sums((levels < level).astype(np.float64))
-        odds = (below / share + 20) / ((everywhere - below) / (1 - share) + 20)
-        scales = np.maximum(scales, np.abs(np.log(odds)))
-    return np.square(scales)
+    for level in range(levels.max()):
+        sides = [presence.column_sums(rows.astype(np.float64)) for rows in (levels == level, levels > level)]
+        total = sum(side.sum() for side in sides)
+        own, higher = (side * total / max(side.sum(), 1) + _PRIOR_SIGHTINGS for side in sides)
+        scales = np.maximum(scales, np.abs(np.log(own / higher)))
+    return scales**3
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -37,6 +37,37 @@ def test_held_out_grades_are_recovered(spark, model):
     assert [graded[number]["kept"] for number in range(200)] == [grade >= 4 for grade in grades]
 
 
+def test_a_few_ratings_carry_over_to_unseen_forms_of_a_marked_word(spark):
+    chance = random.Random(3)
+
+    # Made up for the test: grade 0 is a table of numbers, and grade 1 has three ever new forms of an invented slur.
+    def text_of(grade):
+        if grade == 0:
+            return " | ".join(str(chance.randrange(1000)) for _ in range(60))
+        return prose(chance, 150) + "".join(f" zorg{prose(chance, 1)}" for _ in range(3 * (grade == 1)))
+
+    grades = chance.choices([0, 1, 2], [2, 1, 7], k=600)
+    documents = frame(spark, map(text_of, grades))
+    fitted = fit_grade_model(documents, spark.createDataFrame(list(enumerate(grades[:200])), RATINGS))
+    graded = by_id(grade_documents(documents, fitted, min_grade=2))
+    assert [graded[number]["kept"] for number in range(200, 600)] == [grade == 2 for grade in grades[200:]]
+
+
+def test_one_word_over_and_over_is_rejected_whatever_it_looks_like(spark):
+    chance = random.Random(4)
+    texts = [prose(chance, 100) if number % 4 else f"{prose(chance, 1)} " * 100 for number in range(200)]
+    ratings = spark.createDataFrame([(number, int(number % 4 > 0)) for number in range(200)], RATINGS)
+    fitted = fit_grade_model(frame(spark, texts), ratings)
+    tails = fitted.tail_probabilities(pa.array(["Buy, " * 100, "Ç " * 3000, prose(chance, 100)]))
+    assert (tails[:, 1] > 0.5).tolist() == [False, False, True]
+
+
+def test_a_grade_whose_texts_are_all_empty_gives_a_finite_model(spark):
+    ratings = spark.createDataFrame([(0, 0), (1, 0), (2, 1)], RATINGS)
+    fitted = fit_grade_model(frame(spark, [None, "", "some words"]), ratings)
+    assert np.isfinite(np.append(fitted.weights, fitted.thresholds)).all()
+
+
 def test_thresholds_rise_and_tails_never_cross(model):
     tails = model.tail_probabilities(pa.array(rated_texts(2, 50)[0] + ODD_TEXTS))
     assert model.grades.tolist() == GRADES
