@@ -35,7 +35,7 @@ _TRAIT_BUCKETS, _TRAIT_VALUE = 64, 0.25
 _PRIOR_SIGHTINGS = 10
 
 # A feature whose weight is expected to stay below this is left out of the fit.
-_MIN_SCALE = 0.02
+_MIN_SCALE = 0.25
 
 # Reduces a word to its shape: letters to their case and digits to zero, while punctuation stays.
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(128, 256))
