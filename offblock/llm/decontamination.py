@@ -1,9 +1,9 @@
 """Finding the passages of training documents that copy a benchmark item, word for word or with edits.
 
 One pass over the corpus lists where the items' word n-grams occur; a Bloom filter keeps all other
-n-grams out of the shuffle. The rare ones serve as seeds and join those places to the items. Each passage around a
-seed is then aligned with its item, which tolerates replaced, added and missing words. The benchmark is joined like
-any table, so it may be of any size.
+n-grams out of the shuffle. All of them, however frequent, serve as seeds and join those places to the items. Each
+passage around a seed is then aligned with its item, which tolerates replaced, added and missing words. The benchmark
+is joined like any table, so it may be of any size.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from offblock.functions.times import floor_div
 from offblock.llm.alignment import MATCH, align
 from offblock.llm.batches import identified, rebatched, valid_text
 from offblock.llm.bloom import BloomFilter, omit_documents, pick_documents
@@ -26,15 +27,17 @@ _MATCHES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "item_id", "score", "start", "end")] + [("similarity", pa.float64())]
 )
 
+# A document that shares seeds with more items than this takes several rows, so that none grows with the benchmark.
+_ITEMS_PER_ROW = 256
+
 
 @dataclass(frozen=True)
 class ContaminationRule:
     """What counts as a copy of an item, and which of its n-grams of ``seed_words`` words are rare.
 
     A passage is a copy if it aligns with ``min_similarity`` of the score that the whole item would get, or as well
-    as ``min_run`` consecutive words do. An n-gram is too common to be a seed only if it is among its item's most
-    frequent quarter, and occurs over ``always_rare`` times and over ``common_rate`` times per document. So an item
-    keeps most of its seeds however often it is copied, while stock phrases start no alignments.
+    as ``min_run`` consecutive words do. An n-gram is common if it pairs items with places over ``always_rare`` times
+    and over ``common_rate`` times per document. That only spreads its pairs over tasks, and never changes a result.
     """
 
     seed_words: int = 4
@@ -53,7 +56,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
 
     A row has ``doc_id``, ``item_id``, the alignment's ``score``, its ``start`` and ``end`` in characters of the
     document, and its ``similarity`` from 0 to 1. Of equally good copies the first counts. Words are runs of letters
-    and digits, in any case.
+    and digits, in any case. A copy is found if it shares ``seed_words`` consecutive words with its item.
 
     Null and empty texts, and items shorter than a seed, match nothing. Rows without an id take no part, repeated
     rows count once, and other columns are ignored. If either table is empty, so is the result.
@@ -64,7 +67,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
         items = store(_items(benchmark, rule.seed_words))
         hits = store(_hits(documents, BloomFilter.of(items.select(F.explode("seeds"))), rule.seed_words))
         rare_count = max(rule.common_rate * documents.count(), rule.always_rare)
-        passages = store(_passages(hits, _rare_seeds(items, hits, rare_count), items))
+        common = store(_common_seeds(items, hits, rare_count))
+        passages = store(_passages(_pairs(items, hits, common), items))
         candidates = pick_documents(documents, passages.select("doc_id")).join(passages, "doc_id")
         return materialize(_align(candidates, rule).distinct(), "contamination")
 
@@ -114,26 +118,40 @@ def _hits(documents: DataFrame, seeds: BloomFilter, seed_words: int) -> DataFram
     return documents.mapInArrow(scan, "doc_id long, position long, seed long")
 
 
-def _rare_seeds(items: DataFrame, hits: DataFrame, rare_count: float) -> DataFrame:
-    """The items' rare n-grams with their ``offset``. One that several items share counts once for each of them."""
+def _common_seeds(items: DataFrame, hits: DataFrame, rare_count: float) -> DataFrame:
+    """The seeds that make over ``rare_count`` pairs, each with the number of ``lanes`` that its hits are dealt to."""
+    in_items, in_corpus = F.count_if("is_item"), F.count_if(~F.col("is_item"))
+    return (
+        items.select(F.explode("seeds").alias("seed"), F.lit(True).alias("is_item"))
+        .union(hits.select("seed", F.lit(False)))
+        .groupBy("seed")
+        .agg((in_items * in_corpus).alias("pairs"), F.ceil(F.sqrt(in_corpus)).alias("lanes"))
+        .where(F.col("pairs") > rare_count)
+        .drop("pairs")
+    )
+
+
+def _pairs(items: DataFrame, hits: DataFrame, common: DataFrame) -> DataFrame:
+    """Every hit with every ``offset`` of its seed in an item. A common seed's items are repeated in all its lanes."""
     seeds = items.select("item_id", F.size("words").alias("length"), F.posexplode("seeds").alias("offset", "seed"))
-    uses = seeds.select("seed", F.lit(True).alias("is_item")).union(hits.select("seed", F.lit(False)))
-    counts = uses.groupBy("seed").agg((F.count_if("is_item") * F.count_if(~F.col("is_item"))).alias("count"))
-    share_rarer = F.percent_rank().over(Window.partitionBy("item_id").orderBy("count"))
-    ranked = lookup(seeds, counts, ["seed"]).withColumn("share_rarer", share_rarer)
-    return ranked.where((F.col("count") > 0) & ((F.col("count") <= rare_count) | (F.col("share_rarer") <= 0.75)))
+    lanes = F.coalesce("lanes", F.lit(1))
+    dealt = lookup(hits, common, ["seed"], "left").withColumn("lane", F.pmod(F.xxhash64("doc_id", "position"), lanes))
+    repeated = lookup(seeds, common, ["seed"], "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("lanes").join(repeated.drop("lanes"), ["seed", "lane"])
 
 
-def _passages(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+def _passages(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """For each document, the stretches of words in which its seeds place an item, with room for added words."""
     origin, length = F.col("position") - F.col("offset"), F.col("length")
+    earlier_items = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("item_id")) - 1
     return (
-        hits.join(seeds, "seed")
-        .groupBy("doc_id", "item_id", "length", F.floor(origin / length))
+        pairs.groupBy("doc_id", "item_id", "length", F.floor(origin / length))
         .agg(F.greatest(F.min(origin) - length, F.lit(0)).alias("first"), (F.max(origin) + 2 * length).alias("last"))
         .join(items, "item_id")
-        .groupBy("doc_id")
+        .withColumn("part", floor_div(earlier_items, _ITEMS_PER_ROW))
+        .groupBy("doc_id", "part")
         .agg(F.collect_list(F.struct("item_id", "words", "first", "last")).alias("passages"))
+        .drop("part")
     )
 
 

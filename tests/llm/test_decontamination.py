@@ -56,6 +56,27 @@ def test_copies_equal_those_of_aligning_all_pairs(spark):
     assert_same_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+def test_excerpts_are_found_however_many_documents_share_them(spark):
+    # The items and the documents, also the edited excerpt, are made up for the test.
+    chance = random.Random(1)
+    items = [prose(chance, 60), prose(chance, 200)]
+    short, long = (item.split() for item in items)
+    excerpts = [short[20:33], [*long[50:60], "edited", *long[61:71]], long[100:112]]
+    texts = [f"intro {' '.join(excerpt)} outro" for excerpt in excerpts for _ in range(1000)]
+    found = find_contamination(frame(spark, texts), spark.createDataFrame(list(enumerate(items)), ITEMS))
+    verbatim = [(doc_id, 0, 13 * MATCH) for doc_id in range(1000)]
+    edited = [(doc_id, 1, 20 * MATCH + MISMATCH) for doc_id in range(1000, 2000)]
+    assert_same_rows(found.select("doc_id", "item_id", "score"), verbatim + edited)
+
+
+def test_a_passage_that_many_items_share_is_a_copy_of_each(spark):
+    chance = random.Random(2)
+    passage = prose(chance, 13)
+    benchmark = spark.createDataFrame([(number, f"{passage} {prose(chance, 47)}") for number in range(600)], ITEMS)
+    found = find_contamination(frame(spark, [f"{passage} {'filler ' * 300}{passage}"]), benchmark)
+    assert_same_rows(found.select("item_id", "score", "start"), [(number, 13 * MATCH, 0) for number in range(600)])
+
+
 def test_spans_ignore_case_and_punctuation_and_odd_rows_are_defined(spark):
     text = "🙂 Intro. ÉTÉ, two; three\nfour FIVE! outro"
     rows = [(1, text), (1, text), (None, text), (2, "too short")]
