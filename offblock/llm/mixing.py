@@ -4,7 +4,7 @@ The mix is a sequence of slots that each hold one block of words. Slot i goes to
 unit interval the fractional part of i times the golden ratio falls. Those points are spread so evenly that any
 run of n slots gives each source its share to within about log n slots, where random draws would miss by the square
 root of n. A source's documents are shuffled, laid end to end and cut into blocks, and its r-th slot takes its
-r-th block.
+r-th block. A source whose slots fall short of its target gets extra ones for the remainder, at the end of the mix.
 
 Only sizes are shuffled, not texts, and no step holds a whole source in one task.
 """
@@ -66,16 +66,17 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, block_words: int | None = Non
     """The pieces of documents that fill each ``slot``, given ``document_sizes`` and ``source_targets``.
 
     A piece is the ``n_words`` words from ``first_word`` of ``doc_id``, at ``position`` in its slot. A source is
-    shuffled anew for each ``epoch``, and never starts more epochs than its target calls for. What it gives is
-    within a few blocks of its target. A slot is short or missing only where its source has run out. Blocks have
-    2,048 words by default, or fewer if that would leave under 65,536 slots to meet the targets with.
+    shuffled anew for each ``epoch``, and never starts more epochs than its target calls for. It gives its target,
+    rounded to whole words but at least one. A slot is short or missing only where its source has met that. Blocks
+    have 2,048 words by default, or fewer if that would leave under 65,536 slots to interleave the sources with.
 
     Documents without words give no pieces, and without any words the plan is empty. Reruns agree.
     """
-    sources = materialize(_intervals(targets), "sources")
+    quota = F.greatest(F.round("target").cast("long"), F.lit(1))
+    sources = materialize(_intervals(targets).withColumn("quota", quota), "sources")
     count, total = sources.agg(F.count("*"), F.zeroifnull(F.sum("target"))).first()
     block_words = block_words or min(max(round(total) // _MIN_SLOTS, 1), _MAX_BLOCK_WORDS)
-    slots = _schedule(sources, count, round(total / block_words))
+    slots = _schedule(sources, count, round(total / block_words), block_words)
     return slots.join(_blocks(sizes, sources, block_words, seed), ["stream", "block"]).select(
         "slot", "position", "source", "epoch", "doc_id", "first_word", "n_words"
     )
@@ -130,7 +131,7 @@ def _intervals(targets: DataFrame) -> DataFrame:
     )
 
 
-def _schedule(sources: DataFrame, count: int, slots: int) -> DataFrame:
+def _schedule(sources: DataFrame, count: int, slots: int, block_words: int) -> DataFrame:
     """Each ``slot`` with its source's ``stream``, and its rank there from 0 as the ``block`` that it takes."""
     cells = max(4 * count, math.isqrt(slots), 1 << 14)
     covered = F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells)))
@@ -144,27 +145,42 @@ def _schedule(sources: DataFrame, count: int, slots: int) -> DataFrame:
         .select("slot", "stream")
     )
     ranked = running_total(assigned, ["stream"], ["slot"], floor_div(F.col("slot"), math.isqrt(slots) + 1), F.lit(1))
-    return ranked.select("slot", "stream", (F.col("running_total") - 1).alias("block"))
+    regular = ranked.select("slot", "stream", (F.col("running_total") - 1).alias("block"))
+    return regular.unionByName(_extra_slots(sources, assigned, slots, block_words))
+
+
+def _extra_slots(sources: DataFrame, assigned: DataFrame, first_slot: int, block_words: int) -> DataFrame:
+    """From ``first_slot`` on, a slot for each block of a source's ``quota`` that its ``assigned`` slots don't reach."""
+    given = F.zeroifnull("count")
+    missing = floor_div(F.col("quota") - 1, block_words) + 1 - given
+    return (
+        sources.join(assigned.groupBy("stream").count(), "stream", "left")
+        .where(missing > 0)
+        .withColumn("first", first_slot + F.zeroifnull(F.sum(missing).over(_earlier(Window.orderBy("stream")))))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), missing - 1)))
+        .select((F.col("first") + F.col("step")).alias("slot"), "stream", (given + F.col("step")).alias("block"))
+    )
 
 
 def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
-    """The pieces of each ``stream`` when its shuffled epochs are laid end to end and cut into equal blocks."""
+    """The pieces of each ``stream``: its shuffled epochs laid end to end up to its ``quota``, cut into equal blocks."""
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     visits = (
         lookup(sizes.where(F.col("size") > 0), sources, ["source"])
-        .select("stream", "source", "source_size", "doc_id", "size", F.explode(epochs).alias("epoch"))
+        .select("stream", "source", "source_size", "quota", "doc_id", "size", F.explode(epochs).alias("epoch"))
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "epoch", F.lit(seed)), 11))
     )
     # Offsets are summed within parts of the shuffled order, and a larger source has more and larger parts.
     part = F.floor(F.col("draw") / float(1 << 53) * F.sqrt(F.col("source_size") / 64))
     placed = running_total(visits, ["stream", "epoch"], ["draw", "doc_id", "size"], part, F.col("size"))
 
-    end = F.col("epoch") * F.col("source_size") + F.col("running_total")
-    start = end - F.col("size")
+    start = F.col("epoch") * F.col("source_size") + F.col("running_total") - F.col("size")
+    end = F.least(start + F.col("size"), "quota")
     block_start = F.col("block") * block_words
     piece_start = F.greatest(start, block_start)
     touched = F.explode(F.sequence(floor_div(start, block_words), floor_div(end - 1, block_words)))
-    return placed.withColumn("block", touched).withColumns(
+    needed = placed.where(start < F.col("quota"))
+    return needed.withColumn("block", touched).withColumns(
         {
             "position": piece_start - block_start,
             "first_word": piece_start - start,

@@ -36,7 +36,8 @@ def test_what_capped_sources_cannot_take_is_shared_by_weight(corpus):
 def test_slots_follow_the_golden_ratio_and_every_prefix_is_balanced(corpus):
     slots = sorted(corpus[3].groupBy("slot", "source").agg(F.sum("n_words")).collect())
     shares, seen = {"books": 0.6, "tiny": 0.03, "web": 0.25, None: 0.12}, Counter()
-    assert 621 <= len(slots) == len({slot for slot, _, _ in slots}) <= 625
+    assert len(slots) == len({slot for slot, _, _ in slots}) == 375 + 19 + 157 + 75
+    assert [sum(words for _, source, words in slots if source == name) for name in shares] == [6000, 300, 2500, 1200]
     assert sum(words != 16 for _, _, words in slots) <= len(shares)
     for slot, source, _ in slots:
         point = (slot + 1) * (5**0.5 - 1) / 2 % 1
@@ -45,6 +46,20 @@ def test_slots_follow_the_golden_ratio_and_every_prefix_is_balanced(corpus):
         assert all(abs(seen[name] - share * (slot + 1)) < 4 for name, share in shares.items())
 
 
+def test_tiny_sources_beside_a_large_one_get_their_targets_in_the_largest_blocks(spark):
+    rows = [(number, "web", 100_000) for number in range(1400)]
+    rows += [(-1, "notes", 200), (-2, "poems", 1000), (-3, None, 1)]
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    targets = source_targets(sizes, queries.rotating_weights(sizes))
+    slots = plan_mix(sizes, targets).groupBy("slot", "source").agg(F.sum("n_words")).collect()
+    taken = Counter()
+    for _, source, words in slots:
+        taken[source] += words
+    assert taken == {"notes": 600, "poems": 3000, None: 3, "web": 140_001_201 - 3603}
+    assert max(words for _, _, words in slots) == 2048
+    assert len({slot for slot, _, _ in slots}) == len(slots)
+
+
 def test_pieces_join_up_to_their_documents(corpus):
     documents, _, _, pieces = corpus
     texts, visits = {row["doc_id"]: row["text"] for row in documents.collect()}, {}
