@@ -14,6 +14,7 @@ from offblock.config import DEFAULT_HUB, naive_utc
 from offblock.functions.times import day_of
 from offblock.jobs.views import publish_views
 from offblock.operators.windows import earliest_start
+from offblock.session import portioned
 from offblock.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -157,7 +158,8 @@ def _import_once(table: Table, rows: DataFrame) -> int:
 
 
 def _repeats(rows: DataFrame, table: str, key: list[str]) -> DataFrame:
-    return _described(rows.groupBy(*key).count().where(F.col("count") > 1), f"{table} repeats", key)
+    counts = portioned(rows.select(*key), key).groupBy(*key).count()
+    return _described(counts.where(F.col("count") > 1), f"{table} repeats", key)
 
 
 def _nulls(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """The Spark session, and working space for intermediate results."""
 
 import itertools
+import math
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from offblock.sources.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# This many flat rows take about 100 MB in a task's hash table or sort.
+ROWS_PER_TASK = 250_000
+
 # Writes rows to scratch space and reads them back.
 Store = Callable[[DataFrame], DataFrame]
 
@@ -123,6 +127,16 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def portioned(scan: DataFrame, key: list[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Shuffle freshly read rows by a nearly unique ``key`` into tasks of up to about ``rows_per_task``, on all cores.
+
+    Spark sizes tasks by compressed bytes, of which a row can take twenty times as many in memory. Here the rows
+    are counted instead. Grouping the result by columns that include the key needs no further shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(max(cores, math.ceil(scan.count() / rows_per_task)), *key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the several actions of one job. Lost blocks are recomputed."""

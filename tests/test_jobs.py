@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offblock.config import Ticks
 from offblock.jobs import etl, exports, extract, load, snapshots, summaries, views
-from offblock.jobs.warehouse import ConstraintError, Warehouse, init_warehouse
+from offblock.jobs.warehouse import ConstraintError, Warehouse, _repeats, init_warehouse
 from offblock.plans import feed
 from offblock.plans import warehouse as plans
 from offblock.plans.common import AS_OF, scratch_warehouse
@@ -138,6 +138,14 @@ def test_an_import_that_breaks_a_constraint_writes_nothing(spark, warehouse, fli
     assert warehouse.read_flights().isEmpty()
 
 
+def test_a_large_import_is_checked_for_repeats_in_small_tasks(spark):
+    every_id_twice = spark.range(4_000_000).select((F.col("id") % 2_000_000).alias("id"))
+    tasks = _repeats(every_id_twice, "flights", ["id"]).groupBy(F.spark_partition_id()).count()
+    found = [repeats for _, repeats in tasks.collect()]
+    assert sum(found) == 2_000_000
+    assert max(found) < 150_000
+
+
 def test_a_snapshot_replaces_only_the_rows_of_its_own_time(spark, data_dir):
     history = plans.snapshot_kpis(spark, data_dir).toArrow()
     others = f"FROM kpi_metrics WHERE calculated_at <> '{AS_OF}'"
