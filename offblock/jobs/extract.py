@@ -1,6 +1,7 @@
 """The extract step, and the quarantines for what ingest can't use."""
 
 import logging
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from offblock.operators.pages import (
     unwrap_records,
 )
 from offblock.operators.records import rejected_records
-from offblock.session import cached, materialize, spread
+from offblock.session import ROWS_PER_TASK, cached, materialize, portioned, spread
 from offblock.sources.table import MONTH, Table
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,9 @@ class Extraction:
 @contextmanager
 def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[Extraction]:
     """Give the extraction of landed responses, parsing each body and working out the paging once."""
-    parsed = parse_responses(spread(pages), paging).drop("body")
+    # One small file can hold a whole day's responses, so tasks are sized by the records that their pages can hold.
+    pages_per_task = math.ceil(ROWS_PER_TASK / paging.page_size)
+    parsed = parse_responses(portioned(pages, ["response_id"], pages_per_task), paging).drop("body")
     with cached(parsed) as responses, cached(pages_asked_for(responses, paging)) as asked:
         has_failed = F.col("failed").isNotNull()
         example = F.max(F.when(has_failed, F.struct("poll_id", "failed.direction", "failed.page_offset")))

@@ -191,6 +191,24 @@ def test_the_live_run_logs_each_poll(spark, data_dir):
     assert_same_rows(plans.live_etl_run(spark, data_dir), expected)
 
 
+def test_responses_that_land_in_one_split_are_parsed_and_cached_in_small_tasks(spark, monkeypatch):
+    cores, cached, sizes = spark.sparkContext.defaultParallelism, extract.cached, []
+
+    def measured(rows):
+        if "records" in rows.columns:
+            sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return cached(rows)
+
+    in_first_split = spark.range(30_000 * cores, numPartitions=cores).where("id < 30000")
+    keys = in_first_split.selectExpr("id AS response_id", "id div 2 AS poll_id", "int(id % 2) AS direction")
+    page = frame(spark, "feed_pages", [response([record()])]).drop(*keys.columns)
+    monkeypatch.setattr(extract, "cached", measured)
+    _, report = extract.extract_feed(keys.crossJoin(F.broadcast(page)))
+    assert report == extract.ExtractReport(polls=15_000, failed_polls=0, extracted=15_000)
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 3_000
+
+
 def test_reconciliation_goes_by_each_flights_newest_sighting(spark, data_dir):
     key = itemgetter(*FLIGHT_KEY)
     stored = {key(row): row for row in duck(data_dir, "FROM flights").to_pylist()}
