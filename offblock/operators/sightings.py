@@ -20,6 +20,7 @@ from offblock.operators.records import (
 )
 from offblock.operators.skew import first_per_key, last_per_key, runs
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
+from offblock.session import portioned
 
 
 def flight_status_history(records: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
@@ -137,9 +138,8 @@ def reconcile_flights(
 
 def load_counts(records: DataFrame, flights: DataFrame, hub: str = DEFAULT_HUB) -> DataFrame:
     """The load log: how many records each poll received, extracted, found valid, inserted and skipped."""
-    flat = flatten_records(records).select(
-        "record_id", "poll_id", "polled_at", "direction", "flight_status", *DECIDING_COLUMNS
-    )
+    needed = ["record_id", "poll_id", "polled_at", "direction", "flight_status", *DECIDING_COLUMNS]
+    flat = portioned(flatten_records(records).select(*needed), ["record_id"])
     received = flat.groupBy("poll_id").agg(
         F.min("polled_at").alias("polled_at"), F.count_distinct("record_id").alias("received")
     )

@@ -7,7 +7,7 @@ from offblock.jobs import extract
 from offblock.operators import feed_quality, pages, records, sightings
 from offblock.plans.common import read_records
 from offblock.schemas import FEED_COLUMNS
-from offblock.session import materialize, scratch_folder, spread
+from offblock.session import materialize, portioned, scratch_folder, spread
 from offblock.sources.feed import Polling, RecordedFeed, read_feed
 from offblock.sources.inputs import read_input
 
@@ -49,7 +49,7 @@ def dedupe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's records without the repeats between and within its two lists."""
     flat = records.flatten_records(read_input(spark, data_dir, "feed_records"))
     identifying = flat.select("record_id", "poll_id", "direction", *records.OBSERVATION_KEY)
-    return records.dedupe_observations(identifying.distinct())
+    return records.dedupe_observations(portioned(identifying, ["record_id"]).distinct())
 
 
 def normalize_flights(spark: SparkSession, data_dir: str, hub: str = DEFAULT_HUB) -> DataFrame:

@@ -22,7 +22,7 @@ from offblock.operators.records import (
 )
 from offblock.operators.skew import first_per_key, lookup
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
-from offblock.session import cached, spread
+from offblock.session import cached, portioned
 from offblock.sources.feed import Polling, Transport, read_feed
 from offblock.sources.ids import with_new_ids
 from offblock.sources.table import in_periods
@@ -77,7 +77,7 @@ def ingest_polls(
 def load_cycle(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> LoadReport:
     """Load one batch of a record stream. Batches may come in any order, split polls, and be repeated."""
     table = warehouse.flights.create()
-    extracted = dedupe_observations(flatten_records(spread(records)))
+    extracted = dedupe_observations(portioned(flatten_records(records), ["record_id"]))
     cleaned = clean_records(extracted.withColumn("observation", F.array(*observation_key())))
 
     with cached(cleaned.withColumn("valid", is_valid(hub))) as observed:

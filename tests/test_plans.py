@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from offblock.jobs.views import KPI_VIEW
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators import screens
 from offblock.plans import catalog
 from offblock.plans.common import AS_OF, read_base
-from tests.building import DAY, NOON, flight, frame
+from tests.building import DAY, NOON, flight, frame, polled, record
+from tests.comparing import tuples
 
 # Queries that read their large table once, and the number of shuffles that each may take.
 SINGLE_SCANS = {
@@ -80,6 +82,35 @@ def test_no_window_runs_over_the_rows_of_a_whole_group(plan_of, name):
     assert all("_block" in window for window in windows if "moment" in window or "age" in window)
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(spark, tmp_path_factory):
+    """One poll with 1.5 million records of the same observation, each of which landed twice."""
+    folder = tmp_path_factory.mktemp("flooded")
+    ids = spark.range(3_000_000).select((F.col("id") % 1_500_000).alias("record_id"))
+    stuck = frame(spark, "feed_records", [polled(record(), 0)]).drop("record_id")
+    ids.crossJoin(F.broadcast(stuck)).write.parquet(f"{folder}/feed_records.parquet")
+    frame(spark, "flights", []).write.parquet(f"{folder}/flights.parquet")
+    return str(folder)
+
+
+def tasks_by_record(plan):
+    return [int(tasks) for tasks in re.findall(r"hashpartitioning\(record_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)]
+
+
+def test_many_records_are_deduplicated_in_small_tasks(spark, flooded_dir, capsys):
+    kept = catalog()["dedupe_observations"](spark, flooded_dir)
+    kept.explain("formatted")
+    plan = capsys.readouterr().out
+    assert min(tasks_by_record(plan), default=0) >= 12
+    assert operators(plan).count("Exchange") == 2
+    assert tuples(kept.select("record_id", "copies")) == [(0, 1_500_000)]
+
+
+def test_the_load_log_of_many_records_is_counted_in_small_tasks(spark, flooded_dir, capsys):
+    catalog()["load_counts"](spark, flooded_dir).explain("formatted")
+    assert min(tasks_by_record(capsys.readouterr().out), default=0) >= 12
+
+
 def test_a_dashboard_page_scans_only_its_own_window(spark, sample_dir, capsys):
     page = screens.overview_page(read_base(spark, sample_dir, "BLR"), screens.Selection(AS_OF, "24h"))
     page["Overview"].explain("formatted")
