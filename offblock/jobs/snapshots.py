@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,14 @@ _COMPACT_HISTORY = """
 
 @dataclass(frozen=True)
 class SnapshotReport:
-    """``unnamed`` counts the rows that were left out because their route, and so their name, is unknown."""
+    """``unnamed`` counts the rows that were left out because their route, and so their name, is unknown.
+
+    ``rows_at`` counts the other rows by their calculation time.
+    """
 
     inserted: int
     unnamed: int
+    rows_at: Mapping[datetime, int] = field(default_factory=dict, repr=False, compare=False)
 
 
 def snapshot_kpis(warehouse: Warehouse, as_of: datetime, hub: str = DEFAULT_HUB) -> SnapshotReport:
@@ -51,9 +55,11 @@ def store_snapshots(
 ) -> SnapshotReport:
     """Store long KPI rows as the snapshots of ``times``, in place of any earlier ones for those times."""
     with cached(kpis):
-        unnamed = kpis.where(F.col("metric_name").isNull()).count()
+        counts = kpis.groupBy("calculated_at").agg(F.count("*"), F.count("metric_name")).collect()
+        unnamed = sum(total - with_name for _, total, with_name in counts)
+        rows_at = {time: with_name for time, _, with_name in counts}
         named = with_new_ids(kpis.dropna(subset="metric_name"), ["calculated_at", *SERIES_KEY], table.create())
-        report = SnapshotReport(_replace_times(table, named, times, progress).added, unnamed)
+        report = SnapshotReport(_replace_times(table, named, times, progress).added, unnamed, rows_at)
     logger.info("%s", report)
     return report
 

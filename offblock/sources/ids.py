@@ -28,7 +28,9 @@ def _claim_range(table: Table) -> int:
         files.write_text(f"{staging}/claim/_claimed", "")
         number = max(files.numbered(claims, "range="), default=None)
         if number is None:
-            number = max(table.read().agg(F.max("id")).first()[0] or 0, 0) // _RANGE
+            # Range 0 is never claimed, so its ids don't matter and Parquet's statistics can skip their rows.
+            largest = table.read().where(F.col("id") >= _RANGE).agg(F.max("id")).first()[0]
+            number = (largest or 0) // _RANGE
         while not files.claim(f"{staging}/claim", f"{claims}/range={number + 1}"):
             number += 1
     return number + 1

@@ -14,7 +14,6 @@ from offblock.jobs.snapshots import store_snapshots
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.base import enrich_flights
 from offblock.operators.timeline import span_tallies, unified_timeline
-from offblock.session import cached
 from offblock.streaming.batches import for_each_batch, publish_once
 from offblock.streaming.ingest import ingest_records
 
@@ -109,11 +108,11 @@ def take_due_snapshots(warehouse: Warehouse, schedule: Schedule, now: datetime,
     while first <= now:
         ticks = Ticks(first, min(now, first + (_TICKS_PER_SCAN - 1) * schedule.step), schedule.step)
         base = enrich_flights(warehouse.recent_flights(first, seen), hub)
-        with cached(unified_timeline(span_tallies(base, ticks, breakdowns=True), ticks)) as kpis:
-            rows = dict(kpis.groupBy("calculated_at").agg(F.count("metric_name")).collect())
-            store_snapshots(history, kpis, ticks.times, {job: {"tick": ticks.times[-1].isoformat(), "flights": seen}})
+        kpis = unified_timeline(span_tallies(base, ticks, breakdowns=True), ticks)
+        progress = {job: {"tick": ticks.times[-1].isoformat(), "flights": seen}}
+        report = store_snapshots(history, kpis, ticks.times, progress)
         for tick in ticks.times:
-            logger.info("snapshot %s: %d rows", tick, rows.get(tick, 0))
+            logger.info("snapshot %s: %d rows", tick, report.rows_at.get(tick, 0))
         first = ticks.times[-1] + schedule.step
 
 

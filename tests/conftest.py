@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from offblock.session import build_session
 from tests.awkward import write_awkward_tables
@@ -44,3 +44,24 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def executed(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that the test collects, counts or writes."""
+    plans, explain = [], spark._jvm.PythonSQLUtils.explainString
+
+    def record(owner: type, name: str) -> None:
+        action = getattr(owner, name)
+
+        def recorded(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            plans.append(explain(rows._jdf.queryExecution(), "formatted"))
+            return action(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(type(spark.range(0)), "collect")
+    record(type(spark.range(0)), "count")
+    record(DataFrameWriter, "parquet")
+    return plans

@@ -1,5 +1,6 @@
 """Streams give the batch result when their input comes shuffled, in pieces, and across crashes."""
 
+import logging
 from collections.abc import Callable
 from pathlib import Path
 
@@ -143,6 +144,19 @@ def test_snapshots_in_pieces(spark, awkward_dir, tmp_path):
     assert_same_rows(warehouse.kpi_metrics.read().drop("id"), stated_snapshots(awkward_dir, LAST_HOUR))
 
 
+def test_one_count_reports_the_rows_of_every_snapshot(spark, tmp_path, executed, caplog):
+    warehouse, empty_tick = Warehouse(spark, str(tmp_path)).create(), AS_OF - 15 * MINUTE
+    warehouse.flights.append(frame(spark, "flights", [flight("AB1", arr_iata=None, ingestion_time=AS_OF)]))
+    with caplog.at_level(logging.INFO, "offblock"):
+        snapshots.take_due_snapshots(warehouse, snapshots.Schedule(empty_tick), AS_OF)
+    assert caplog.messages == [
+        "SnapshotReport(inserted=15, unnamed=3)",
+        f"snapshot {empty_tick}: 0 rows",
+        f"snapshot {AS_OF}: 15 rows",
+    ]
+    assert len([plan for plan in executed if "InMemoryTableScan" in plan and "CollectMetrics" not in plan]) == 1
+
+
 def snapshots_while_streaming(data_dir):
     loaded = duck(data_dir, "FROM flights UNION ALL BY NAME FROM added", added=stated(data_dir, "flights_from_stream"))
     known = {tick: duck(data_dir, f"FROM loaded WHERE ingestion_time <= '{tick}'", loaded=loaded) for tick in LAST_HOUR}

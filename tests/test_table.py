@@ -133,3 +133,14 @@ def test_new_ids_are_unique_unused_and_independent_of_partitioning(spark, table)
     assert len({*first.values(), *second.values()}) == 80_000
     assert len({second[key] - first[key] for key in first}) == 1
     assert min(first.values()) > 5 << 40
+
+
+@pytest.mark.parametrize(
+    ("stored", "first_range"),
+    [([None], 1), ([-(3 << 40), 7, 7], 1), ([(1 << 40) - 1], 1), ([None, 1 << 40], 2), ([7, 5 << 40, 5 << 40], 6)],
+)
+def test_the_first_id_range_is_found_without_reading_small_ids(spark, table, executed, stored, first_range):
+    table.append(rows(spark, *stored))
+    numbered = with_new_ids(spark.range(1).toDF("key"), ["key"], table)
+    assert f"GreaterThanOrEqual(id,{1 << 40})" in executed[-1]
+    assert numbered.first().id >> 40 == first_range
