@@ -103,14 +103,20 @@ def _settle(warehouse: Warehouse, observed: DataFrame, days: list[str], in_these
     compared = lookup(keyed, stored, FLIGHT_KEY, "left")
     is_new = F.col("stored_id").isNull()
     ours = compared.where(is_new | F.col("streamed_from").isNotNull())
+    # A new flight depends only on this batch's polls, whose entries Parquet's statistics pick out of the log.
+    earlier_parts = log.read(in_periods(days)).where(in_these_polls)
     logged = log.append(ours.withColumn("contests", _precedes_stored()))
 
     def first_sightings(entries: DataFrame, flights: DataFrame) -> DataFrame:
         unsettled = flights.select(*FLIGHT_KEY, "stored_id").distinct()
-        return _first_sightings(lookup(entries.drop("stored_id"), unsettled, FLIGHT_KEY))
-
-    # A new flight depends only on this batch's polls, whose entries Parquet's statistics pick out of the log.
-    new = first_sightings(log.read(in_periods(days)).where(in_these_polls), logged.where(is_new))
+        wanted = lookup(entries.drop("stored_id"), unsettled, FLIGHT_KEY)
+        return _first_sightings(first_per_key(wanted, ["poll_id", "observation"], POLL_ORDER))
+
+    # The batch is deduplicated already. Only polls that were split or replayed have to be merged with the log.
+    if earlier_parts.isEmpty():
+        new = _first_sightings(_by_flight(logged.where(is_new & in_these_polls)))
+    else:
+        new = first_sightings(earlier_parts.union(logged.where(in_these_polls)), logged.where(is_new))
     rows, replaced = with_new_ids(new, FLIGHT_KEY, table), None
     contested = logged.where("contests")
     if contested_days := table.periods_of(contested):
@@ -130,9 +136,17 @@ def _precedes_stored() -> Column:
     return source.isNotNull() & (in_time | (in_poll & (F.col("poll_id") == source["poll_id"])))
 
 
+def _by_flight(entries: DataFrame) -> DataFrame:
+    """Gather each flight's entries in tasks of even size; one split of the log can hold too many to sort.
+
+    Spark can split a crowded flight only if the shuffle is by another column than those that are grouped by next.
+    """
+    return entries.withColumn("_flight", F.hash(*FLIGHT_KEY)).hint("rebalance", "_flight").drop("_flight")
+
+
 def _first_sightings(observations: DataFrame) -> DataFrame:
-    counted = first_per_key(observations, ["poll_id", "observation"], POLL_ORDER).where("valid")
-    return first_per_key(counted, FLIGHT_KEY, SIGHTING_ORDER).select(
+    """Each flight's row, from observations that are distinct within their poll."""
+    return first_per_key(observations.where("valid"), FLIGHT_KEY, SIGHTING_ORDER).select(
         F.col("stored_id").alias("id"),
         *FEED_COLUMNS,
         F.col("polled_at").alias("ingestion_time"),

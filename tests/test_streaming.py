@@ -1,6 +1,7 @@
 """Streams give the batch result when their input comes shuffled, in pieces, and across crashes."""
 
 import logging
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -117,6 +118,38 @@ def test_a_late_part_of_a_poll_can_correct_or_withdraw_only_the_streams_own_rows
     ) == [("AB1", "earlier"), ("AB2", "later"), ("OWN", "stored")]
 
 
+def test_whole_polls_are_read_back_once_and_not_deduplicated_again(spark, tmp_path, executed):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for poll in (1, 2):
+        records = [polled(record(f"AB{number}"), 10 * poll + number, poll) for number in range(poll)]
+        assert ingest.load_cycle(warehouse, frame(spark, "feed_records", records)).inserted == 1
+        steps = re.findall(r"^\(\d+\) (\w+)", executed[-1], re.MULTILINE)
+        assert (steps.count("Scan"), steps.count("SortAggregate")) == (1, 2)
+        assert not [step for step in steps if "Join" in step]
+        # Sightings are sorted after a shuffle, and a crowded flight's are combined before they meet.
+        order = [step for step in steps if step in ("Exchange", "SortAggregate")]
+        assert order[:4] == ["Exchange", "SortAggregate", "Exchange", "SortAggregate"]
+
+
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_cycle_copes_with_nulls_repeats_and_empty_batches(spark, tmp_path, is_split):
+    warehouse = Warehouse(spark, str(tmp_path))
+    # These broken records are made up for the test.
+    opening = [polled(record("AB1", origin="CCC"), 1), polled(record(None), 2)]
+    rest = [
+        polled(record("AB1"), 3),
+        polled(record("AB2", status=None), 4),
+        polled(record("AB2", status="active"), 5),
+        polled(record("AB3", scheduled=None), 6),
+        polled(record("AB4"), 7) | {"poll_id": None},
+        polled(record("AB5"), 8) | {"polled_at": None},
+    ]
+    for batch in ([], opening, rest * 2) if is_split else (opening + rest * 2, []):
+        ingest.load_cycle(warehouse, frame(spark, "feed_records", batch))
+    stored = tuples(warehouse.read_flights().select("flight_iata", "flight_status"))
+    assert stored == [("AB2", None), ("AB5", "scheduled")]
+
+
 def test_a_failed_cycle_is_repeated_and_reported(spark, tmp_path, monkeypatch):
     warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), Landing(spark, tmp_path, "feed_records")
     landing.land(arrow_table("feed_records", [polled(record(), 1), polled(record(), 2), polled(record(), 3, poll=2)]))
