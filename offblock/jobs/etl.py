@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from offblock.config import DEFAULT_HUB, Paging
 from offblock.functions.times import timestamp
-from offblock.jobs.extract import Extraction, extracting
-from offblock.jobs.load import LoadReport, extract_and_load, load_extraction
+from offblock.jobs.extract import extracting
+from offblock.jobs.load import LoadReport, extract_and_load, judge_records, load_extraction
 from offblock.jobs.snapshots import SnapshotReport, store_snapshots
 from offblock.jobs.views import KPI_VIEW
 from offblock.jobs.warehouse import Warehouse
 from offblock.operators.pages import poll_effort
-from offblock.operators.records import clean_records
 from offblock.session import cached
 from offblock.sources.feed import Polling, Transport, read_feed
 from offblock.sources.table import in_periods
@@ -44,9 +43,11 @@ def run_live_etl(warehouse: Warehouse, feed: Transport, as_of: datetime, polling
     """Poll the feed, land and load its responses, publish the views, take a snapshot, and log each poll."""
     hub, responses = polling.only_hub(), read_feed(feed, polling)
     landed = warehouse.create().feed_pages.create().append(responses)
-    with extracting(landed, polling.paging) as extraction, cached(extraction.records):
+    # The load finds the judged records in the cache too, so they are cleaned once for it and the log.
+    with extracting(landed, polling.paging) as extraction, cached(judge_records(extraction.records, hub)) as judged:
         report = RunReport(load_extraction(warehouse, extraction, hub), _transform_and_snapshot(warehouse, as_of, hub))
-        _log_polls(warehouse, extraction, polling, as_of, report.snapshot)
+        polls = poll_effort(extraction.pages, polling.paging, polling.backoff_seconds)
+        _log_polls(warehouse, polls, judged, as_of, report.snapshot)
     return report
 
 
@@ -56,13 +57,12 @@ def _transform_and_snapshot(warehouse: Warehouse, as_of: datetime, hub: str) ->
 
 
 def _log_polls(
-    warehouse: Warehouse, extraction: Extraction, polling: Polling, as_of: datetime, snapshot: SnapshotReport
+    warehouse: Warehouse, polls: DataFrame, judged: DataFrame, as_of: datetime, snapshot: SnapshotReport
 ) -> None:
     """Flights are counted by the poll that they are stored with, so a repeated run logs what one clean run does."""
     flights, log = warehouse.flights, warehouse.poll_log.create()
-    days = flights.periods_of(clean_records(extraction.records.select("scheduled_departure")))
-    polls = poll_effort(extraction.pages, polling.paging, polling.backoff_seconds)
-    for name, rows in {"extracted": extraction.records, "inserted": flights.read(in_periods(days))}.items():
+    days = flights.periods_of(judged)
+    for name, rows in {"extracted": judged, "inserted": flights.read(in_periods(days))}.items():
         polls = polls.join(rows.groupBy("poll_id").agg(F.count("*").alias(name)), "poll_id", "left").fillna(0, name)
     run = {"calculated_at": timestamp(as_of), "snapshot_rows": F.lit(snapshot.inserted)}
     with cached(polls.withColumns(run)) as entries:

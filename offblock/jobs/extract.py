live_etl_run: parse responses and their departure times once

Symptom: The run repeated its parsing. Both sides of the paging join started filling the response cache at once, and the poll log cleaned every departure time again after the load.
Evidence: On tables at 10 times sf0.1, a second parsing stage redid 6,956 of 23,229 responses, the page slots were built twice from the 201 MB cache, and the log spent 3.2 CPU s on finding its days.
Fix: Cache at the points where the work forks: the narrow page slots, for all jobs that extract pages, and the live run's records after cleaning instead of before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2113 -> 1920 s, shuffle 4.18 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 11.07 -> 8.02 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 337 -> 337 MB; at 6 GB of input CPU 8530 -> 6811 s, shuffle 25.44 -> 25.33 GB, spill 0.00 -> 0.00 GB, read 66.18 -> 46.67 GB, longest task 54 -> 39 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 1937 -> 1759 s, shuffle 3.16 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 8.20 -> 5.80 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 337 -> 337 MB.

@@ -15,6 +15,7 @@ from offblock.operators.pages import (
     extract_records,
     is_good,
     number_records,
+    page_slots,
     pages_asked_for,
     parse_responses,
     unwrap_records,
@@ -53,7 +54,12 @@ def extracting(pages: DataFrame, paging: Paging = Paging()) -> Iterator[Extracti
     # One small file can hold a whole day's responses, so tasks are sized by the records that their pages can hold.
     pages_per_task = math.ceil(ROWS_PER_TASK / paging.page_size)
     parsed = parse_responses(portioned(pages, ["response_id"], pages_per_task), paging).drop("body")
-    with cached(parsed) as responses, cached(pages_asked_for(responses, paging)) as asked:
+    with (
+        cached(parsed) as responses,
+        # The paging joins the slots to their own summary. Uncached, both sides would start parsing at the same time.
+        cached(page_slots(responses, paging)),
+        cached(pages_asked_for(responses, paging)) as asked,
+    ):
         has_failed = F.col("failed").isNotNull()
         example = F.max(F.when(has_failed, F.struct("poll_id", "failed.direction", "failed.page_offset")))
         openings = asked.where((F.col("direction") == paging.directions[0]) & (F.col("page_offset") == 0))

@@ -26,6 +26,8 @@ from offblock.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+_EXTRACTION_ORDER = ["polled_at", "poll_id", *LIST_ORDER]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -55,7 +57,8 @@ def load_records(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HU
     The first write wins: a flight first seen as scheduled never gets its actual times, and so never enters
     a rate. ``upsert_latest_state`` is the alternative, and ``first_write_bias`` measures the difference.
     """
-    return _append_unseen_flights(warehouse.flights, flatten_records(spread(records)), SIGHTING_ORDER, hub)
+    judged = judge_records(flatten_records(spread(records)), hub, SIGHTING_ORDER)
+    return _append_unseen_flights(warehouse.flights, judged, SIGHTING_ORDER)
 
 
 def extract_and_load(
@@ -68,10 +71,15 @@ def extract_and_load(
 
 def load_extraction(warehouse: Warehouse, extraction: Extraction, hub: str = DEFAULT_HUB) -> LoadReport:
     """Append the unseen flights among extracted records."""
-    report = _append_unseen_flights(warehouse.flights, extraction.records, ["polled_at", "poll_id", *LIST_ORDER], hub)
+    report = _append_unseen_flights(warehouse.flights, judge_records(extraction.records, hub), _EXTRACTION_ORDER)
     return replace(report, failed_polls=extraction.failed_polls, truncated_polls=extraction.truncated_polls)
 
 
+def judge_records(flat: DataFrame, hub: str = DEFAULT_HUB, order: list[str] = _EXTRACTION_ORDER) -> DataFrame:
+    """Every record with its ``order`` columns, cleaned just far enough to tell whether it is ``valid``."""
+    return clean_records(flat.select(*order, *FEED_COLUMNS), DECIDING_COLUMNS).withColumn("valid", is_valid(hub))
+
+
 def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEFAULT_HUB) -> UpsertReport:
     """Store each flight's last sighting, if it is new or later than the stored row. Stored ids are kept.
 
@@ -96,8 +104,7 @@ def upsert_latest_state(warehouse: Warehouse, records: DataFrame, hub: str = DEF
     return report
 
 
-def _append_unseen_flights(table: Table, flat: DataFrame, order: list[str], hub: str) -> LoadReport:
-    judged = clean_records(flat.select(*order, *FEED_COLUMNS), DECIDING_COLUMNS).withColumn("valid", is_valid(hub))
+def _append_unseen_flights(table: Table, judged: DataFrame, order: list[str]) -> LoadReport:
     # Invalid records are grouped too, so that the same pass counts them.
     with cached(first_per_key(judged, ["valid", *FLIGHT_KEY], order, records=F.count("*"))) as firsts:
         extracted, valid, periods = firsts.agg(

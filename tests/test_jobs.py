@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from offblock.config import Ticks
 from offblock.jobs import etl, exports, extract, load, snapshots, summaries, views
 from offblock.jobs.warehouse import ConstraintError, Warehouse, _repeats, init_warehouse
+from offblock.operators.pages import PAGE_KEY
 from offblock.plans import feed
 from offblock.plans import warehouse as plans
 from offblock.plans.common import AS_OF, scratch_warehouse
 from offblock.plans.statements import statement
 from offblock.schemas import FEED_COLUMNS, FLIGHT_KEY
+from offblock.sources.feed import RecordedFeed
 from offblock.sources.inputs import read_input
+from offblock.sources.table import Table
 from tests.building import DAY, MINUTE, NOON, flight, frame, metric, polled, record, response
 from tests.comparing import assert_flight_table, assert_same_rows, duck, stated, stated_snapshots, tuples
 
@@ -191,6 +194,51 @@ def test_the_live_run_logs_each_poll(spark, data_dir):
     assert_same_rows(plans.live_etl_run(spark, data_dir), expected)
 
 
+def sources_of(rows):
+    """The columns and types of each cache or table that ``rows`` would be computed from."""
+    leaves = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    schemas = [leaves.apply(number).schema() for number in range(leaves.size())]
+    return [{column.name(): column.dataType().typeName() for column in schema.fields()} for schema in schemas]
+
+
+def watch_sources(monkeypatch, owner, name):
+    """Collects ``sources_of`` the last argument of every call."""
+    function, sources = getattr(owner, name), []
+
+    def watched(*arguments):
+        sources.append(sources_of(arguments[-1]))
+        return function(*arguments)
+
+    monkeypatch.setattr(owner, name, watched)
+    return sources
+
+
+def test_both_sides_of_the_paging_share_one_pass_over_the_responses(spark, monkeypatch):
+    caches = watch_sources(monkeypatch, extract, "cached")
+    with extract.extracting(frame(spark, "feed_pages", [response([record()]), response([], direction=1)])):
+        assert [list(source) for source in caches[-1]] == [[*PAGE_KEY, "taken"]] * 2
+    assert sum("records" in source for sources in caches for source in sources) == 1
+
+
+def test_the_live_run_cleans_its_records_once_for_the_load_and_the_log(spark, warehouse, monkeypatch):
+    loaded, dated = watch_sources(monkeypatch, load, "cached"), watch_sources(monkeypatch, Table, "periods_of")
+    pages = frame(spark, "feed_pages", [response([record()]), response([], direction=1)])
+    etl.run_live_etl(warehouse, RecordedFeed(pages), AS_OF)
+    assert loaded == dated
+    assert [source["scheduled_departure"] for (source,) in loaded] == ["timestamp_ntz"]
+
+
+def test_a_repeated_live_run_logs_odd_polls_once(spark, warehouse):
+    # These broken records and responses are made up for the test.
+    odd = [record(), record(), record(status=None), record(None), record("AB2", scheduled=None), None]
+    pages = [response(odd), response([], direction=1), response([], 2), response([], 2, 1), response(None, 3)]
+    recording = RecordedFeed(frame(spark, "feed_pages", pages).union(frame(spark, "feed_pages", pages)))
+    for _ in range(2):
+        etl.run_live_etl(warehouse, recording, AS_OF)
+        log = warehouse.poll_log.read().select("poll_id", "requests", "succeeded", "extracted", "inserted")
+        assert tuples(log) == [(1, 2, True, 5, 1), (2, 2, True, 0, 0), (3, 5, False, 0, 0)]
+
+
 def test_responses_that_land_in_one_split_are_parsed_and_cached_in_small_tasks(spark, monkeypatch):
     cores, cached, sizes = spark.sparkContext.defaultParallelism, extract.cached, []
 
